@@ -5,11 +5,11 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from closewatch.functions.signals import TRENDS
+from closewatch.functions.signals import TRADE_ZONES, TRENDS
 from closewatch.settings import Thresholds, Windows
 
 # The digest's sections, in the order in which they are printed.
-SECTIONS = ("oversold", "overbought", "bullish", "bearish")
+SECTIONS = (*TRADE_ZONES, *TRENDS)
 EMPTY_SECTION = "None"
 
 
@@ -50,7 +50,6 @@ def one_decimal(value: str) -> Column:
     return F.expr(f"replace(format_number(double({value}), '0.0'), '\N{INFINITY}', 'inf')")
 
 
-def digest_entry(section: str = "section") -> Column:
-    """`- TICKER: RSI 28.1` in a zone's section, and the bare ticker in a trend's."""
-    with_rsi = F.concat(F.lit("- "), "yahoo_ticker", F.lit(": RSI "), one_decimal("rsi"))
-    return F.when(F.expr(f"{section} IN {TRENDS}"), F.col("yahoo_ticker")).otherwise(with_rsi)
+def zone_entry() -> Column:
+    """An asset's line in the section of its zone: `- TICKER: RSI 28.1`."""
+    return F.concat(F.lit("- "), "yahoo_ticker", F.lit(": RSI "), one_decimal("rsi"))

@@ -27,11 +27,21 @@ def _matches(text: str, pattern: str) -> str:
     return rf"{text} RLIKE r'\A{pattern}\z'"
 
 
+def _double(text: str) -> str:
+    return f"try_cast({text} AS double)"
+
+
 def _is_number(text: str) -> str:
-    finite = f"abs(try_cast({text} AS double)) < double('inf')"
+    finite = f"abs({_double(text)}) < double('inf')"
     return f"({_matches(text, _SURELY_FINITE)} OR ({_matches(text, _NUMBER)} AND {finite}))"
 
 
+def _rounded(number: str, decimal_type: str) -> str:
+    # Rescaling a text such as 1e-999999999 would build a number of a billion digits.
+    vanishing = f"(contains({number}, 'e') OR contains({number}, 'E')) AND {_double(number)} = 0"
+    return f"try_cast(if({vanishing}, '0', {number}) AS {decimal_type})"
+
+
 def any_missing(*texts: str) -> Column:
     """Whether any of the fields is null or one of `MISSING_TOKENS`."""
     return F.expr(" OR ".join(f"{text} IS NULL OR {text} IN {MISSING_TOKENS}" for text in texts))
@@ -47,27 +57,27 @@ def is_number(text: str) -> Column:
     return F.expr(_is_number(text))
 
 
+def round_amount(number: str, decimal_type: str) -> Column:
+    """A checked number rounded from its decimal text, half away from zero; null if too large."""
+    return F.expr(_rounded(number, decimal_type))
+
+
 def parse_amount(text: str, decimal_type: str) -> Column:
-    """The number rounded from its decimal text, half away from zero; null if it does not fit."""
-    # Rescaling a text such as 1e-999999999 would build a number of a billion digits.
-    vanishing = f"(contains({text}, 'e') OR contains({text}, 'E')) AND double({text}) = 0"
-    return F.expr(
-        f"CASE WHEN {_is_number(text)} "
-        f"THEN try_cast(if({vanishing}, '0', {text}) AS {decimal_type}) END"
-    )
+    """`round_amount` of any text: null also where it is not a number."""
+    return F.expr(f"CASE WHEN {_is_number(text)} THEN {_rounded(text, decimal_type)} END")
 
 
 def parse_whole(text: str, integer_type: str) -> Column:
     """The number if it is whole and fits the type. `12.0` and `1.2e1` count as whole."""
     # Twenty significant digits from 1 upwards fit this decimal exactly, so no fraction is lost.
     exact = f"try_cast({text} AS decimal(38,19))"
+    fits = f"{_matches(text, _UP_TO_20_DIGITS)} AND abs({_double(text)}) BETWEEN 1 AND 1e19"
     return F.expr(
         f"""CASE
           WHEN {_matches(text, _PLAIN_WHOLE)}
             THEN try_cast(substring_index({text}, '.', 1) AS {integer_type})
           WHEN {_matches(text, _ZERO)} THEN 0
-          WHEN {_matches(text, _UP_TO_20_DIGITS)} AND abs(double({text})) >= 1 AND {exact} % 1 = 0
-            THEN try_cast({exact} AS {integer_type})
+          WHEN {fits} AND {exact} % 1 = 0 THEN try_cast({exact} AS {integer_type})
         END"""
     )
 

@@ -12,6 +12,9 @@ ZONES = ("overbought", "oversold", "undervalued")
 TRENDS = ("bullish", "bearish")
 SIGNALS = (*ZONES, *TRENDS)
 
+# The zones that call for a trade: to buy, and to sell.
+TRADE_ZONES = ("oversold", "overbought")
+
 
 def zone(thresholds: Thresholds = DEFAULT_THRESHOLDS) -> Column:
     """The zone of `rsi`: overbought (sell), oversold (buy), undervalued, or null."""

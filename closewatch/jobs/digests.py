@@ -6,7 +6,7 @@ from closewatch.operators import watchlists
 from closewatch.operators.digest import Digest
 from closewatch.operators.indicators import latest_indicators
 from closewatch.operators.series import daily_closes
-from closewatch.session import materialize, unique_id
+from closewatch.session import materialize, run_together, unique_id
 from closewatch.sources import folders
 from closewatch.sources.feeds import SnapshotFeed
 from closewatch.sources.warehouse import Warehouse, create_table
@@ -29,10 +29,18 @@ def read_watchlists(warehouse: Warehouse, documents: DataFrame) -> DataFrame:
 
 
 def digest_snapshots(warehouse: Warehouse, snapshots: SnapshotFeed, digest: Digest) -> DataFrame:
-    """One message per snapshot file, under `outbox/snapshots`. No table is needed for it."""
+    """One message per snapshot file, under `outbox/snapshots`. No table is needed for it.
+
+    A value that cannot be read meets no screen; its line is reported in `unreadable_snapshots`.
+    """
     lines = snapshots.read(warehouse.spark)
-    messages = digest.messages(digest.entries(lines), lines.select("snapshot_id"), ["line_no"])
-    return _post(warehouse, "snapshots", digest, messages)
+    messages = digest.messages(digest.label(lines), "snapshot_id", ["line_no"])
+    posted, _ = run_together(
+        warehouse.spark,
+        lambda: _post(warehouse, "snapshots", digest, messages),
+        lambda: warehouse.report("unreadable_snapshots", lines.where("misshapen")),
+    )
+    return posted
 
 
 def digest_watchlists(warehouse: Warehouse, documents: DataFrame, digest: Digest) -> DataFrame:
@@ -43,9 +51,10 @@ def digest_watchlists(warehouse: Warehouse, documents: DataFrame, digest: Digest
     """
     lists = _readable_lists(warehouse, documents)
     latest = latest_indicators(daily_closes(warehouse.history("price_history")), digest.windows)
-    printed = digest.entries(latest.join(warehouse.read("assets"), "asset_id"))
-    entries = watchlists.list_entries(lists).join(printed, "yahoo_ticker")
-    messages = digest.messages(entries, lists.select("list_id"), ["pos", "asset_id"])
+    labelled = digest.label(latest.join(warehouse.read("assets"), "asset_id"))
+    members = watchlists.list_entries(lists).join(labelled, "yahoo_ticker")
+    with_empty_lists = members.unionByName(lists.select("list_id"), allowMissingColumns=True)
+    messages = digest.messages(with_empty_lists, "list_id", ["pos", "asset_id"])
     return _post(warehouse, "watchlists", digest, messages)
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from closewatch.operators import batches, indicators
-from closewatch.operators.joins import unseen, within_dates_of
+from closewatch.operators.joins import relevant_to, unseen
 from closewatch.operators.series import daily_closes
 from closewatch.operators.watchlists import listed_but_absent, watched_assets
 from closewatch.schemas import BAR_KEY
@@ -39,7 +39,7 @@ def take_snapshot(warehouse: Warehouse, windows: Windows = DEFAULT_WINDOWS) -> D
 
 def record_snapshot(warehouse: Warehouse, snapshot: DataFrame, windows: Windows) -> DataFrame:
     """Append the days of a computed snapshot that the indicator table lacks."""
-    stored = within_dates_of(warehouse.indicators(windows), snapshot, "bar_date")
+    stored = relevant_to(snapshot, warehouse.indicators(windows), BAR_KEY)
     new = unseen(indicators.as_stored(snapshot, windows), stored, BAR_KEY)
     return warehouse.append(windows.table, new)
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closewatch.functions.signals import zone
+from closewatch.functions.signals import TRADE_ZONES, zone
 from closewatch.operators.indicators import rsi, sma, with_indicators, with_running_totals
 from closewatch.operators.ordering import number_rows
 from closewatch.operators.screens import with_signals
@@ -124,7 +124,7 @@ def rsi_round_trips(
         with_running_totals(closes)
         .withColumn("rsi", rsi(windows.rsi))
         .withColumn("zone", zone(thresholds))
-        .where("zone IN ('oversold', 'overbought')")
+        .where(f"zone IN {TRADE_ZONES}")
         .selectExpr("*", f"lag(zone, 1, 'overbought') OVER {BY_DATE} AS previous_zone")
         .where("zone <> previous_zone")
     )

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from closewatch.functions import parsing
 from closewatch.functions.checks import first_breach
 from closewatch.functions.tickers import market
-from closewatch.operators.joins import lookup
+from closewatch.operators.joins import measured
 from closewatch.operators.periods import filter_period
-from closewatch.schemas import BAR_VALUES, PRICE, PRICE_COLUMNS
+from closewatch.schemas import BAR_VALUES, PRICE, PRICE_COLUMNS, STAGED_COLUMNS
 
 INCOMPLETE = "incomplete"
 _TICKER_DAY = ("yahoo_ticker", "bar_date")
@@ -26,32 +26,45 @@ def is_incomplete() -> Column:
 
 
 def judge_bars(raw: DataFrame) -> DataFrame:
-    """Add `bar_date` and `problem`: null for a usable bar, `incomplete`, or why it is malformed."""
-    dated = raw.selectExpr("delivery_id", "yahoo_ticker", "bar_time", *BAR_VALUES).withColumn(
-        "bar_date", parsing.session_date("bar_time")
+    """Convert raw bars, close first, and add a `problem`: `incomplete`, or why one is malformed.
+
+    Only a bar with a problem keeps the text of its time and volume, in `delivered`.
+    """
+    converted = raw.withColumns(
+        {
+            "bar_date": parsing.session_date("bar_time"),
+            "units": parsing.parse_whole("volume", "bigint"),
+        }
     )
     problem = first_breach(
         {
             INCOMPLETE: is_incomplete(),
             "bar_time does not start with a date": "bar_date IS NULL",
             **{f"{name} is not a number": ~parsing.is_number(name) for name in PRICE_COLUMNS},
-            "volume is not a whole number": F.isnull(parsing.parse_whole("volume", "bigint")),
+            "volume is not a whole number": "units IS NULL",
         }
     )
-    return dated.withColumn("problem", problem)
+    return converted.withColumn("problem", problem).selectExpr(
+        "delivery_id",
+        "bar_date",
+        *PRICE_COLUMNS,
+        "units AS volume",
+        "yahoo_ticker",
+        "problem",
+        "if(problem IS NULL, NULL, struct(bar_time, volume)) AS delivered",
+    )
 
 
 def usable_bars(judged: DataFrame) -> DataFrame:
-    """The bars without a problem, close first, with their prices still as text."""
-    volume = parsing.parse_whole("volume", "bigint").alias("volume")
-    usable = judged.where("problem IS NULL")
-    return usable.select("delivery_id", "bar_date", *PRICE_COLUMNS, volume, "yahoo_ticker")
+    """The bars without a problem, with their prices still as text."""
+    return judged.where("problem IS NULL").selectExpr("delivery_id", *STAGED_COLUMNS)
 
 
 def malformed_bars(judged: DataFrame) -> DataFrame:
     """The complete bars that cannot be used, as delivered and with the reason."""
-    malformed = judged.where(f"problem <> '{INCOMPLETE}'")
-    return malformed.drop("bar_date").withColumnRenamed("problem", "reason")
+    return judged.where(f"problem <> '{INCOMPLETE}'").selectExpr(
+        "delivery_id", "yahoo_ticker", "delivered.*", *PRICE_COLUMNS, "problem AS reason"
+    )
 
 
 def with_numeric_prices(bars: DataFrame) -> DataFrame:
@@ -63,8 +76,8 @@ def with_numeric_prices(bars: DataFrame) -> DataFrame:
 def newest_in_period(bars: DataFrame, period: str, as_of: date) -> DataFrame:
     """For each ticker and date of the period, all rows of the last delivery that has that bar."""
     newest = bars.groupBy(*_TICKER_DAY).agg(F.expr("max(delivery_id) AS delivery_id"))
-    wanted = filter_period(newest, period, as_of, key="yahoo_ticker")
-    return lookup(bars, wanted, [*_TICKER_DAY, "delivery_id"], "left_semi").select(*bars.columns)
+    wanted = measured(filter_period(newest, period, as_of, key="yahoo_ticker"))
+    return bars.join(wanted, wanted.columns, "left_semi").selectExpr(*bars.columns)
 
 
 def revised_closes(bars: DataFrame) -> DataFrame:
@@ -73,7 +86,7 @@ def revised_closes(bars: DataFrame) -> DataFrame:
     A delivery that holds a bar more than once counts with its highest close.
     """
     per_delivery = (
-        bars.withColumn("close_price", parsing.parse_amount("close_price", PRICE))
+        bars.withColumn("close_price", parsing.round_amount("close_price", PRICE))
         .groupBy(*_TICKER_DAY, "delivery_id")
         .agg(F.expr("max(close_price) AS close_price"))
         .where("close_price IS NOT NULL")

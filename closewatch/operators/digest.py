@@ -4,20 +4,29 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closewatch.functions import formatting
 from closewatch.functions.formatting import EMPTY_SECTION, SECTIONS
-from closewatch.functions.signals import TRENDS
+from closewatch.functions.signals import TRADE_ZONES, TRENDS
 from closewatch.operators.ordering import number_rows
-from closewatch.operators.screens import screen
+from closewatch.operators.screens import with_signals
 from closewatch.settings import DEFAULT_THRESHOLDS, DEFAULT_WINDOWS, Thresholds, Windows
 
 # Keeps a line of the longest tickers within the 998 characters that mail allows.
 TICKERS_PER_LINE = 18
 
 
+def _section_text(section: str, order: Sequence[str]) -> Column:
+    """An aggregate that prints one section. Rows without a ticker are passed over."""
+    label, entry = ("trend", "yahoo_ticker") if section in TRENDS else ("zone", "zone_entry")
+    member = f"{label} = '{section}' AND yahoo_ticker IS NOT NULL"
+    listed = f"collect_list(if({member}, struct({', '.join(order)}, {entry}), NULL))"
+    joined = f"array_join(sort_array({listed}).{entry}, '{formatting.separator(section)}')"
+    return F.expr(f"if(size({listed}) = 0, '{EMPTY_SECTION}', {joined}) AS {section}")
+
+
 @dataclass(frozen=True)
 class Digest:
     """Renders indicator rows for one run date. The undervalued zone has no section."""
@@ -26,52 +35,35 @@ class Digest:
     windows: Windows = DEFAULT_WINDOWS
     thresholds: Thresholds = DEFAULT_THRESHOLDS
 
-    def entries(self, rows: DataFrame) -> DataFrame:
-        """One row per `section` that a row with a ticker belongs in, with its printed `entry`."""
-        return (
-            screen(rows.where("yahoo_ticker IS NOT NULL"), self.windows, self.thresholds)
-            .withColumnRenamed("signal", "section")
-            .where(f"section IN {SECTIONS}")
-            .withColumn("entry", formatting.digest_entry())
-        )
-
-    def numbered_entries(self, snapshot: DataFrame) -> DataFrame:
-        """A snapshot's entries, counted from 1 within each section in watchlist order."""
-        entries = self.entries(snapshot).select("section", "pos", "asset_id", "bar_date", "entry")
-        numbered = number_rows(entries, ["section"], ["pos", "asset_id"], "entry_no")
-        return numbered.select("section", "entry_no", "asset_id", "bar_date", "entry")
+    def label(self, rows: DataFrame) -> DataFrame:
+        """Add `zone`, `trend` and, where the zone has a section, the printed `zone_entry`."""
+        entry = F.when(F.expr(f"zone IN {TRADE_ZONES}"), formatting.zone_entry())
+        return with_signals(rows, self.windows, self.thresholds).withColumn("zone_entry", entry)
 
-    def messages(self, entries: DataFrame, recipients: DataFrame, order: Sequence[str]) -> DataFrame:
-        """One row per distinct row of `recipients`: its subject, four sections and body.
+    def messages(self, labelled: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+        """Per `key`: the subject, the four sections listed by `order`, and the body.
 
-        `entries` carries the recipients' columns and is listed by `order`. A message is one
-        output row; for a single message of unlimited length see `lines`.
+        A message is one output row, so a task gathers its printed entries and nothing more. For
+        a single message of unlimited length, see `lines`.
         """
-        keys = recipients.columns
-        placed = entries.selectExpr(*keys, "section", f"struct({', '.join(order)}, entry) AS item")
-        listed = (
-            placed.unionByName(recipients, allowMissingColumns=True)
-            .groupBy(*keys)
-            .agg(
-                *(
-                    F.expr(f"sort_array(collect_list(if(section = '{s}', item, NULL))) AS {s}")
-                    for s in SECTIONS
-                )
-            )
-        )
-        joined = (
-            f"if(size({s}) = 0, '{EMPTY_SECTION}', "
-            f"array_join({s}.entry, '{formatting.separator(s)}')) AS {s}"
-            for s in SECTIONS
-        )
         headings = formatting.headings(self.windows, self.thresholds)
-        paragraphs = (F.concat(F.lit(f"{headings[s]}\n"), s) for s in SECTIONS)
+        paragraphs = (F.concat(F.lit(f"{headings[name]}\n"), name) for name in SECTIONS)
         body = F.concat_ws("\n\n", formatting.opening_line(self.run_date), *paragraphs)
         subject = formatting.subject(self.run_date)
-        return listed.selectExpr(*keys, *joined).select(
-            *keys, subject.alias("subject"), *SECTIONS, body.alias("body")
+        return (
+            labelled.groupBy(key)
+            .agg(*(_section_text(name, order) for name in SECTIONS))
+            .select(key, subject.alias("subject"), *SECTIONS, body.alias("body"))
         )
 
+    def numbered_entries(self, snapshot: DataFrame) -> DataFrame:
+        """A snapshot's entries, counted from 1 within each section in watchlist order."""
+        placed = "stack(2, zone, zone_entry, trend, yahoo_ticker) AS (section, entry)"
+        entries = self.label(snapshot).selectExpr("pos", "asset_id", "bar_date", placed)
+        printed = entries.where(f"section IN {SECTIONS}")
+        numbered = number_rows(printed, ["section"], ["pos", "asset_id"], "entry_no")
+        return numbered.selectExpr("section", "entry_no", "asset_id", "bar_date", "entry")
+
     def lines(self, numbered: DataFrame) -> DataFrame:
         """The message for `numbered_entries` as `text` lines, ordered by `part` and `line_no`.
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closewatch.functions.signals import TRENDS, ZONES, trend, zone
+from closewatch.operators.indicators import as_stored, with_indicators
 from closewatch.operators.screens import with_signals
 from closewatch.operators.series import BY_DATE, SO_FAR
 from closewatch.schemas import BAR_KEY
@@ -64,3 +65,26 @@ def market_breadth(
             F.expr("try_divide(double(sum(rsi)), count(rsi)) AS mean_rsi"),
         )
     )
+
+
+def indicator_drift(record: DataFrame, closes: DataFrame) -> DataFrame:
+    """Per asset: how far its recorded indicators are from what its stored prices give today.
+
+    Recorded rows are never revised, so late bars and corrections leave them behind. `stale_days`
+    have another value now, and `changed_signals` of them another zone or trend.
+    """
+    reading = "struct(struct(sma_5, sma_10, rsi) AS levels, struct(zone, trend) AS signals)"
+    recomputed = as_stored(with_indicators(closes))
+    recorded = with_signals(record).selectExpr(*BAR_KEY, f"{reading} AS recorded")
+    today = with_signals(recomputed).selectExpr(*BAR_KEY, f"{reading} AS today")
+    return (
+        recorded.join(today, list(BAR_KEY), "left")
+        .groupBy("asset_id")
+        .agg(
+            F.expr("count(*) AS recorded_days"),
+            F.expr("count_if(today IS NULL) AS days_without_bar"),
+            F.expr("count_if(recorded.levels <> today.levels) AS stale_days"),
+            F.expr("count_if(recorded.signals <> today.signals) AS changed_signals"),
+            F.expr("max(abs(recorded.levels.rsi - today.levels.rsi)) AS largest_rsi_gap"),
+        )
+    )

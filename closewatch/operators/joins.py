@@ -1,8 +1,14 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows.
+
+Nothing here is broadcast on trust: a side is either measured first or bounded by the calendar.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from closewatch.session import materialize
 
 
 def lookup(
@@ -17,17 +23,48 @@ def lookup(
     return facts.join(summary.hint("rebalance"), on, how)
 
 
-def within_dates_of(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
-    """The stored rows dated from the batch's first to its last date.
+def _total_bytes(rows: DataFrame) -> str:
+    """An aggregate for the size of flat rows in Spark's memory format."""
+    texts = (f"coalesce(octet_length({name}), 0)" for name, type_ in rows.dtypes if type_ == "string")
+    return f"coalesce(sum({' + '.join([str(8 + 8 * len(rows.columns)), *texts])}), 0)"
+
+
+def _fits_broadcast(spark: SparkSession, size: int) -> bool:
+    return size <= spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def measured(summary: DataFrame) -> DataFrame:
+    """Compute a join's side now, and broadcast it if it is within the session's threshold.
+
+    Spark guesses that what derives from a large input is large, and has shuffled the other side
+    by the time it learns better. If it is too large, hot keys are split as in `lookup`.
+    """
+    rows = materialize(summary)
+    size = rows.selectExpr(_total_bytes(rows)).first()[0]
+    return F.broadcast(rows) if _fits_broadcast(rows.sparkSession, size) else rows
+
+
+def relevant_to(
+    batch: DataFrame, stored: DataFrame, key: Sequence[str], date_column: str = "bar_date"
+) -> DataFrame:
+    """Thin `stored` in its scan, keeping at least the rows that share a `key` with the batch.
 
-    The bounds reach the scan as constants, so a daily load skips nearly all of a long history.
+    The batch's first and last date reach the scan as constants, so a daily load reads little of a
+    long history. The rest is filtered by the batch's keys if those can be broadcast, and otherwise
+    by its dates. `batch` is read twice and should be materialized.
     """
-    first, last = batch.selectExpr(f"unix_date(min({column}))", f"unix_date(max({column}))").first()
+    keys = batch.select(*key)
+    first, last, size = keys.selectExpr(
+        f"unix_date(min({date_column}))", f"unix_date(max({date_column}))", _total_bytes(keys)
+    ).first()
     if first is None:
         return stored.limit(0)
-    return stored.where(
-        f"{column} >= date_from_unix_date({first}) AND {column} <= date_from_unix_date({last})"
+    if not _fits_broadcast(batch.sparkSession, size):
+        keys = keys.select(date_column).distinct()
+    in_range = stored.where(
+        f"{date_column} BETWEEN date_from_unix_date({first}) AND date_from_unix_date({last})"
     )
+    return in_range.join(F.broadcast(keys), keys.columns, "left_semi")
 
 
 def unseen(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -35,4 +72,5 @@ def unseen(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
 
     Stored keys are made distinct before the shuffle, so repeats of one key cost nothing.
     """
-    return rows.join(stored.select(*key).distinct(), list(key), "left_anti").select(*rows.columns)
+    absent = rows.join(stored.select(*key).distinct(), list(key), "left_anti")
+    return absent.selectExpr(*rows.columns)

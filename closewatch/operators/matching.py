@@ -68,13 +68,11 @@ def suggest_assets(
     `runner_up_days`. It must lead, and agree on at least `min_days` and `min_share` of the days.
     """
     fills = materialize(
-        without_asset(lines, assets)
-        .select(
+        without_asset(lines, assets).select(
             "isin",
             parsing.parse_day_first_date("trade_date").alias("trade_date"),
             parsing.parse_amount("price", PRICE).alias("price"),
         )
-        .distinct()
     )
     tidy = tidy_identifier("isin").alias("tidy")
     spellings = assets.groupBy(tidy).agg(F.expr("min(asset_id) AS asset_id")).where("tidy <> ''")
@@ -83,7 +81,7 @@ def suggest_assets(
     traded = lines.where(~parsing.any_missing("isin")).select("isin").distinct()
     candidates = assets.join(traded, "isin", "left_anti")
     ranges = daily_ranges(prices).join(candidates, "asset_id", "left_semi")
-    priced = fills.where("trade_date IS NOT NULL AND price > 0")
+    priced = fills.where("trade_date IS NOT NULL AND price > 0").distinct()
     alike = (
         _best_by_prices(priced, ranges, min_share)
         .where(f"agreeing_days >= {min_days}")

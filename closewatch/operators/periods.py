@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closewatch.operators.series import NEWEST_FIRST
@@ -26,6 +26,15 @@ def date_condition(period: str, as_of: date) -> str:
     return condition
 
 
+def shortest_period(as_of: date) -> Column:
+    """The shortest period of fixed length that is sure to reach back to `bar_date`, else `max`."""
+    days_back = f"datediff(DATE '{as_of.isoformat()}', bar_date)"
+    reaches = {period: f"{days_back} < {bars}" for period, bars in _BARS.items()}
+    reaches |= {period: date_condition(period, as_of) for period in _MONTHS}
+    cases = " ".join(f"WHEN {test} THEN '{period}'" for period, test in reaches.items())
+    return F.expr(f"CASE {cases} ELSE 'max' END")
+
+
 def filter_period(bars: DataFrame, period: str, as_of: date, key: str = "asset_id") -> DataFrame:
     """Keep `period` of each series. `bars` has one row per `key` and `bar_date`."""
     dated = bars.where(date_condition(period, as_of))

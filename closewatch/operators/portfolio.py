@@ -8,6 +8,7 @@ from closewatch.operators.indicators import closes_of, latest_indicators
 from closewatch.operators.joins import lookup
 from closewatch.operators.ordering import running_total
 from closewatch.operators.screens import with_signals
+from closewatch.operators.series import latest_closes
 from closewatch.settings import DEFAULT_THRESHOLDS, DEFAULT_WINDOWS, Thresholds, Windows
 
 _ASSET_DAY = ["asset_id", "trade_date"]
@@ -170,3 +171,28 @@ def realized_gains(trades: DataFrame) -> DataFrame:
             F.expr("CAST(sum(matched * if(buys, -price, price)) AS decimal(32,2)) AS gain"),
         )
     )
+
+
+def unrealized_gains(trades: DataFrame, prices: DataFrame) -> DataFrame:
+    """The units that `realized_gains` leaves unmatched: their cost, and their gain at the last close.
+
+    Units and cost are negative for an asset of which more was sold than bought.
+    """
+    lots = _lots(trades)
+    matched = lots.groupBy("asset_id").agg(
+        F.expr("least(sum(if(buys, units, 0)), sum(if(buys, 0, units))) AS matched")
+    )
+    still_open = (
+        lookup(lots, matched, "asset_id")
+        .where("through > matched")
+        .selectExpr("*", "if(buys, 1, -1) * (through - greatest(before, matched)) AS remaining")
+        .groupBy("asset_id")
+        .agg(
+            F.expr("sum(remaining) AS open_units"),
+            F.expr("min(trade_date) AS open_since"),
+            F.expr("CAST(sum(remaining * price) AS decimal(32,2)) AS cost"),
+        )
+    )
+    return still_open.join(latest_closes(prices), "asset_id", "left").selectExpr(
+        "*", "CAST(open_units * close_price - cost AS decimal(32,2)) AS gain"
+    )

@@ -1,5 +1,6 @@
 """Checks on the stored price table, and the rewrites that mend it."""
 
+from datetime import date
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from closewatch.functions.checks import first_breach
 from closewatch.operators.batches import merged_values
 from closewatch.operators.joins import lookup
+from closewatch.operators.periods import shortest_period
 from closewatch.operators.series import BY_DATE, HAS_CLOSE, HAS_KEY, latest_dates
 from closewatch.schemas import BAR_KEY, BAR_VALUES, PRICE_COLUMNS
 
@@ -99,6 +101,31 @@ def missing_sessions(prices: DataFrame, listings: DataFrame) -> DataFrame:
     )
 
 
+def refetch_plan(
+    prices: DataFrame, listings: DataFrame, watched: DataFrame, as_of: date
+) -> DataFrame:
+    """The period to ask the vendor for, per watched ticker whose stored history has holes.
+
+    `needed_since` is the first missing session, or the day after the last bar of an asset that
+    trails its market. It is null, and the period `max`, if an asset has no stored bar at all.
+    """
+    gaps = missing_sessions(prices, listings).selectExpr("asset_id", "first_missing AS since")
+    behind = (
+        watched.select("asset_id")
+        .join(staleness(prices, listings), "asset_id", "left")
+        .where("days_behind IS DISTINCT FROM 0")
+        .selectExpr("asset_id", "date_add(latest_date, 1) AS since")
+    )
+    return (
+        gaps.unionByName(behind)
+        .join(watched, "asset_id")
+        .groupBy("yahoo_ticker")
+        .agg(F.expr("if(bool_or(since IS NULL), NULL, min(since)) AS bar_date"))
+        .withColumn("period", shortest_period(as_of))
+        .withColumnRenamed("bar_date", "needed_since")
+    )
+
+
 def repaired_prices(prices: DataFrame, assets: DataFrame) -> DataFrame:
     """One whole row per known asset and date, and of how many `copies` it was the highest."""
     best = "max(struct(close_price, volume, open_price, high_price, low_price)) AS best"
@@ -139,7 +166,6 @@ def upsert_changes(prices: DataFrame, corrections: DataFrame) -> DataFrame:
     stored = (
         prices.groupBy(*BAR_KEY)
         .agg(*merged_values(BAR_VALUES))
-        .join(corrections, list(BAR_KEY), "left_semi")
         .selectExpr(*BAR_KEY, "conflicting", f"{values} AS stored")
     )
     action = first_breach(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closewatch.functions.signals import SIGNALS, ZONES, trend, zone
+from closewatch.functions.signals import SIGNALS, TRADE_ZONES, ZONES, trend, zone
 from closewatch.operators.indicators import with_indicators
 from closewatch.operators.series import BY_DATE, last_bars
 from closewatch.settings import DEFAULT_THRESHOLDS, DEFAULT_WINDOWS, Thresholds, Windows
@@ -89,7 +89,7 @@ def strongest_signals(
     place = f"row_number() OVER (PARTITION BY market, signal ORDER BY {strength}) AS place"
     return (
         latest.withColumn("signal", zone(thresholds))
-        .where("signal IN ('oversold', 'overbought')")
+        .where(f"signal IN {TRADE_ZONES}")
         .selectExpr("market", "signal", place, "asset_id", "yahoo_ticker", "bar_date", "rsi")
         .where(f"place <= {places}")
     )

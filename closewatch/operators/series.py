@@ -57,6 +57,16 @@ def latest_dates(prices: DataFrame) -> DataFrame:
     return prices.where(HAS_KEY).groupBy("asset_id").agg(F.expr("max(bar_date) AS latest_date"))
 
 
+def latest_closes(prices: DataFrame) -> DataFrame:
+    """The last bar of each asset's series, found in a single aggregation."""
+    return (
+        prices.where(HAS_CLOSE)
+        .groupBy("asset_id")
+        .agg(F.expr("max(struct(bar_date, close_price)) AS last_bar"))
+        .select("asset_id", "last_bar.*")
+    )
+
+
 def indicator_record(indicators: DataFrame) -> DataFrame:
     """One stored indicator row per asset and date: the highest by RSI, then by the averages."""
     return (

@@ -23,6 +23,10 @@ def is_number(text: str) -> str:
     return rf"regexp_full_match({text}, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')"
 
 
+def is_finite(text: str) -> str:
+    return f"({is_number(text)} AND coalesce(isfinite(TRY_CAST({text} AS DOUBLE)), false))"
+
+
 def amount(text: str, precision: int = 10) -> str:
     return f"CASE WHEN {is_number(text)} THEN TRY_CAST({text} AS DECIMAL({precision},2)) END"
 
@@ -116,7 +120,7 @@ entries AS (
         FROM lists)
   WHERE yahoo_ticker IS NOT NULL GROUP BY ALL)"""
 
-_FINITE = " AND ".join(f"{is_number(p)} AND isfinite(TRY_CAST({p} AS DOUBLE))" for p in PRICES)
+_FINITE = " AND ".join(is_finite(p) for p in PRICES)
 IN_CENTS = ", ".join(f"{amount(p)} AS {p}" for p in PRICES)
 AS_DOUBLES = ", ".join(f"{p}::DOUBLE AS {p}" for p in PRICES)
 

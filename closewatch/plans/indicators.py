@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from closewatch.jobs import indicators as jobs
 from closewatch.operators import indicators, smoothing
-from closewatch.operators.batches import vet_batches
 from closewatch.operators.periods import date_condition
 from closewatch.operators.series import weekly_closes
-from closewatch.plans.loads import staged_batches
-from closewatch.plans.prices import stored_closes, watched
+from closewatch.plans.inputs import stored_closes, trial_of, watched
+from closewatch.plans.loads import new_prices
 from closewatch.session import materialize
 from closewatch.settings import DEFAULT_WINDOWS, Windows
-from closewatch.sources.warehouse import Warehouse, read_table
+from closewatch.sources.warehouse import read_table
 
 SLOW_WINDOWS = Windows(rsi=14, short=20, long=50)
 
@@ -22,7 +21,7 @@ def indicator_snapshot(
     spark: SparkSession, data_dir: str, windows: Windows = DEFAULT_WINDOWS
 ) -> DataFrame:
     """Each watched asset's latest indicators, as written to the snapshot file."""
-    return jobs.take_snapshot(Warehouse.trial(spark, data_dir), windows)
+    return jobs.take_snapshot(trial_of(spark, data_dir), windows)
 
 
 def snapshot_as_of(
@@ -41,21 +40,19 @@ def indicator_backfill(
     spark: SparkSession, data_dir: str, windows: Windows = DEFAULT_WINDOWS
 ) -> DataFrame:
     """A complete new indicator history, with a row for every stored bar."""
-    trial = Warehouse.trial(spark, data_dir)
+    trial = trial_of(spark, data_dir)
     return jobs.backfill_indicators(trial, trial.table("backfilled_indicators"), windows)
 
 
 def indicator_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days that a catch-up adds to the watched assets' indicator history."""
-    return jobs.catch_up_indicators(Warehouse.trial(spark, data_dir))
+    return jobs.catch_up_indicators(trial_of(spark, data_dir))
 
 
 def late_bar_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The earlier indicator values that loading the staged prices would invalidate."""
     prices = read_table(spark, data_dir, "price_history")
-    vetted = vet_batches(staged_batches(spark, data_dir))
-    added = vetted.unseen_in(prices, read_table(spark, data_dir, "assets"))
-    return indicators.restated_by(prices, materialize(added))
+    return indicators.restated_by(prices, materialize(new_prices(spark, data_dir)))
 
 
 def rolling_gain_loss(spark: SparkSession, data_dir: str) -> DataFrame:

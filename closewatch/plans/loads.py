@@ -8,21 +8,18 @@ from closewatch.functions.parsing import without_null_token
 from closewatch.jobs import daily, digests, prices
 from closewatch.operators import assets, bars, batches, sketches
 from closewatch.plans import DEFAULT_RUN_DATE
+from closewatch.plans.inputs import staged_batches, trial_of
 from closewatch.schemas import BAR_VALUES
-from closewatch.sources.feeds import StagedFeed, VendorFeed
+from closewatch.settings import DEFAULT_WINDOWS
+from closewatch.sources.feeds import SnapshotFeed, StagedFeed, VendorFeed
 from closewatch.sources.warehouse import Warehouse, read_table
 
 
-def staged_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staged price lines in the price table's types, each with its problem if it has one."""
-    return batches.convert_staged(StagedFeed.stored_in(data_dir).read(spark))
-
-
 def daily_run(
     spark: SparkSession, data_dir: str, period: str = "1d", as_of: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
     """The digest entries that the whole weekday job arrives at."""
-    trial = Warehouse.trial(spark, data_dir)
+    trial = trial_of(spark, data_dir)
     return daily.daily_run(trial, VendorFeed.stored_in(data_dir), as_of, period)
 
 
@@ -30,19 +27,19 @@ def stage_prices(
     spark: SparkSession, data_dir: str, period: str = "3mo", as_of: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
     """The watchlist's cleaned bars for a period, as staged in CSV files."""
-    trial = Warehouse.trial(spark, data_dir)
+    trial = trial_of(spark, data_dir)
     return prices.stage_prices(trial, VendorFeed.stored_in(data_dir), period, as_of)
 
 
 def backfill_prices(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_RUN_DATE) -> DataFrame:
     """The price table that a new installation would build from the vendor's whole history."""
-    trial = Warehouse.trial(spark, data_dir, without=["price_history"])
+    trial = Warehouse(spark, data_dir).trial(without=["price_history"])
     return prices.backfill_prices(trial, VendorFeed.stored_in(data_dir), as_of)
 
 
 def restate_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars that change if staged corrections may replace what was first stored."""
-    trial = Warehouse.trial(spark, data_dir)
+    trial = trial_of(spark, data_dir)
     staged = StagedFeed.stored_in(data_dir)
     return prices.restate_prices(trial, staged, trial.table("restated_prices"))
 
@@ -53,6 +50,26 @@ def staged_batch_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return batches.batch_report(staged_batches(spark, data_dir), known, BAR_VALUES)
 
 
+def new_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bars that loading the staged batches would append."""
+    stored = read_table(spark, data_dir, "price_history")
+    vetted = batches.vet_batches(staged_batches(spark, data_dir))
+    return vetted.unseen_in(stored, read_table(spark, data_dir, "assets"))
+
+
+def new_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days that loading the snapshot files would append."""
+    stored = read_table(spark, data_dir, "indicator_history")
+    converted = batches.convert_snapshots(SnapshotFeed.stored_in(data_dir).read(spark))
+    vetted = batches.vet_batches(converted, DEFAULT_WINDOWS.columns)
+    return vetted.unseen_in(stored, read_table(spark, data_dir, "assets"))
+
+
+def malformed_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vendor's complete but unusable rows, each with the reason: a list to send back."""
+    return bars.malformed_bars(bars.judge_bars(read_table(spark, data_dir, "raw_bars")))
+
+
 def revised_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bars whose close the vendor changed between deliveries, which a load ignores."""
     judged = bars.judge_bars(read_table(spark, data_dir, "raw_bars"))
@@ -66,7 +83,7 @@ def approx_feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_watchlists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ordered, distinct tickers of every readable watchlist document."""
-    trial = Warehouse.trial(spark, data_dir)
+    trial = trial_of(spark, data_dir)
     return digests.read_watchlists(trial, trial.read("watchlist_files"))
 
 

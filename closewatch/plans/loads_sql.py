@@ -47,6 +47,30 @@ SELECT *, bad_rows + conflicting_keys = 0 AS accepted FROM (
   FROM (SELECT *, yahoo_ticker IN (SELECT yahoo_ticker FROM assets) AS known FROM lines) l
   GROUP BY batch_id)"""
 
+NEW_PRICES = f"WITH {sql.accepted_batches(sql.STAGED_LINES)} {sql.first_unseen('price_history')}"
+
+_ROUNDED = {
+    name: f"TRY_CAST(s.{name}::VARCHAR AS DECIMAL({precision},2))"
+    for name, precision in {"sma_5": 10, "sma_10": 10, "rsi": 5}.items()
+}
+_TOO_LARGE = " OR ".join(f"(NOT isnan(s.{n}) AND {v} IS NULL)" for n, v in _ROUNDED.items())
+_SNAPSHOT_LINES = f"""SELECT snapshot_id AS batch_id, yahoo_ticker, bar_date,
+  {", ".join(f"{value} AS {name}" for name, value in _ROUNDED.items())},
+  coalesce({_TOO_LARGE} OR length(yahoo_ticker) > 50, false) AS bad FROM snapshot_files s"""
+
+NEW_INDICATORS = f"""WITH {sql.accepted_batches(_SNAPSHOT_LINES)}
+{sql.first_unseen("indicator_history", "sma_5, sma_10, rsi")}"""
+
+_BAD_PRICES = " ".join(
+    f"WHEN NOT {sql.is_finite(name)} THEN '{name} is not a number'" for name in sql.PRICES
+)
+
+MALFORMED_BARS = f"""SELECT delivery_id, yahoo_ticker, bar_time, volume, {", ".join(sql.PRICES)},
+  CASE WHEN {sql.iso_date("bar_time[:10]")} IS NULL THEN 'bar_time does not start with a date'
+       {_BAD_PRICES}
+       WHEN {sql.whole("volume")} IS NULL THEN 'volume is not a whole number' END AS reason
+FROM raw_bars WHERE reason IS NOT NULL AND NOT {sql.missing("bar_time", *sql.PRICES, "volume")}"""
+
 REVISED_BARS = f"""WITH {sql.USABLE},
 delivered AS (
   SELECT yahoo_ticker, bar_date, delivery_id, max({sql.amount("close_price")}) AS highest

@@ -7,27 +7,11 @@ from pyspark.sql import functions as F
 
 from closewatch.jobs import prices as jobs
 from closewatch.operators import periods, quality, series
-from closewatch.operators.assets import listings, with_tickers
-from closewatch.operators.watchlists import watched_assets
+from closewatch.operators.assets import with_tickers
 from closewatch.plans import DEFAULT_RUN_DATE
+from closewatch.plans.inputs import listed_assets, stored_closes, trial_of, watched
 from closewatch.settings import DEFAULT_WINDOWS, Windows
-from closewatch.sources.warehouse import Warehouse, read_table
-
-
-def stored_closes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each asset's series of closes, one per date."""
-    return series.daily_closes(read_table(spark, data_dir, "price_history"))
-
-
-def listed_assets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The assets that have a ticker, with their market."""
-    return listings(read_table(spark, data_dir, "assets"))
-
-
-def watched(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The assets on the watchlist, with their position in it."""
-    assets = read_table(spark, data_dir, "assets")
-    return watched_assets(assets, read_table(spark, data_dir, "watchlist"))
+from closewatch.sources.warehouse import read_table
 
 
 def close_range_lookup(
@@ -43,6 +27,13 @@ def close_range_lookup(
     return labelled.select("yahoo_ticker", "asset_id", "bar_date", "close_price")
 
 
+def filter_period(
+    spark: SparkSession, data_dir: str, period: str = "1y", as_of: date = DEFAULT_RUN_DATE
+) -> DataFrame:
+    """Each asset's closes within one period."""
+    return periods.filter_period(stored_closes(spark, data_dir), period, as_of)
+
+
 def period_coverage(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_RUN_DATE) -> DataFrame:
     """What each of the ten periods holds of each asset's history."""
     return periods.period_coverage(stored_closes(spark, data_dir), as_of)
@@ -74,6 +65,13 @@ def missing_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.missing_sessions(prices, listed_assets(spark, data_dir))
 
 
+def refetch_plan(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_RUN_DATE) -> DataFrame:
+    """The shortest vendor period that would fill each watched ticker's holes."""
+    prices = read_table(spark, data_dir, "price_history")
+    listed = listed_assets(spark, data_dir)
+    return quality.refetch_plan(prices, listed, watched(spark, data_dir), as_of)
+
+
 def price_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, repeated days and impossible bars per stored asset."""
     prices = read_table(spark, data_dir, "price_history")
@@ -87,5 +85,5 @@ def price_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repair_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price table rewritten with one bar per known asset and date."""
-    trial = Warehouse.trial(spark, data_dir)
+    trial = trial_of(spark, data_dir)
     return jobs.repair_prices(trial, trial.table("repaired_prices"))

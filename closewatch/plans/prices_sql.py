@@ -6,6 +6,9 @@ CLOSE_RANGE_LOOKUP = f"""WITH {WATCHED}
 SELECT yahoo_ticker, asset_id, bar_date, close_price FROM price_history JOIN watched USING (asset_id)
 WHERE bar_date BETWEEN DATE '2024-07-01' AND DATE '2024-09-30'"""
 
+FILTER_PERIOD = f"""WITH {CLOSES}
+SELECT * FROM closes WHERE bar_date > DATE '2023-11-05' AND bar_date <= DATE '2024-11-05'"""
+
 PERIOD_COVERAGE = f"""WITH {CLOSES},
 ranked AS (
   SELECT *, row_number() OVER (PARTITION BY asset_id ORDER BY bar_date DESC) AS recency
@@ -49,6 +52,20 @@ SELECT asset_id, market, min(bar_date) AS first_missing, max(bar_date) AS last_m
   count(*) AS sessions
 FROM lacking GROUP BY asset_id, market, gap"""
 
+REFETCH_PLAN = f"""WITH {WATCHED},
+latest AS ({LATEST_PRICE_DATES}),
+needs AS (
+  SELECT asset_id, first_missing AS since FROM ({MISSING_SESSIONS})
+  UNION ALL SELECT asset_id, latest_date + 1 FROM latest WHERE days_behind > 0
+  UNION ALL SELECT asset_id, NULL FROM watched ANTI JOIN latest USING (asset_id))
+SELECT yahoo_ticker, first(since ORDER BY since NULLS FIRST) AS needed_since,
+  CASE WHEN needed_since > '2024-11-04' THEN '1d' WHEN needed_since > '2024-10-31' THEN '5d'
+       WHEN needed_since > '2024-08-05' THEN '3mo' WHEN needed_since > '2024-05-05' THEN '6mo'
+       WHEN needed_since > '2023-11-05' THEN '1y' WHEN needed_since > '2022-11-05' THEN '2y'
+       WHEN needed_since > '2019-11-05' THEN '5y' WHEN needed_since > '2014-11-05' THEN '10y'
+       ELSE 'max' END AS period
+FROM needs JOIN watched USING (asset_id) GROUP BY yahoo_ticker"""
+
 PRICE_AUDIT = """WITH conflicts AS (
   SELECT asset_id FROM price_history WHERE bar_date IS NOT NULL
   GROUP BY asset_id, bar_date HAVING count(DISTINCT close_price) > 1)

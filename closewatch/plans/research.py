@@ -3,13 +3,12 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from closewatch.models import clusters, momentum, regression
+from closewatch.jobs.scoring import score_momentum
+from closewatch.models import clusters, regression
 from closewatch.operators import backtests
 from closewatch.operators.indicators import closes_of
-from closewatch.plans.prices import listed_assets, stored_closes, watched
-from closewatch.session import scratch_folder
+from closewatch.plans.inputs import listed_assets, stored_closes, trial_of, watched
 from closewatch.settings import DEFAULT_THRESHOLDS, DEFAULT_WINDOWS, Thresholds, Windows
 from closewatch.sources.warehouse import read_table
 
@@ -61,11 +60,7 @@ def momentum_score_model(
     spark: SparkSession, data_dir: str, split: date = date(2024, 9, 1)
 ) -> DataFrame:
     """Momentum scores from `split` on, by a saved model that has seen only earlier outcomes."""
-    bars = momentum.examples(stored_closes(spark, data_dir))
-    path = scratch_folder(spark, "momentum-model")
-    momentum.MomentumModel.train(bars, before=split).save(spark, path)
-    scored = momentum.MomentumModel.load(spark, path).score(bars.where(F.col("bar_date") >= split))
-    return scored.select("asset_id", "bar_date", "score", "went_up")
+    return score_momentum(trial_of(spark, data_dir), since=split)
 
 
 def return_regression(spark: SparkSession, data_dir: str) -> DataFrame:

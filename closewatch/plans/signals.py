@@ -8,16 +8,11 @@ from closewatch.jobs.digests import digest_watchlists
 from closewatch.operators import episodes, screens, sketches
 from closewatch.operators.digest import Digest
 from closewatch.operators.indicators import closes_of, snapshot
-from closewatch.operators.series import indicator_record, latest_record
+from closewatch.operators.series import latest_record
 from closewatch.plans import DEFAULT_RUN_DATE
-from closewatch.plans.prices import listed_assets, watched
+from closewatch.plans.inputs import listed_assets, stored_closes, stored_record, trial_of, watched
 from closewatch.settings import DEFAULT_THRESHOLDS, DEFAULT_WINDOWS, Thresholds, Windows
-from closewatch.sources.warehouse import Warehouse, read_table
-
-
-def stored_record(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored indicators, one row per asset and date."""
-    return indicator_record(read_table(spark, data_dir, "indicator_history"))
+from closewatch.sources.warehouse import read_table
 
 
 def latest_signals(
@@ -60,7 +55,7 @@ def watchlist_digests(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
     """The four digest sections of every readable watchlist document."""
-    trial = Warehouse.trial(spark, data_dir)
+    trial = trial_of(spark, data_dir)
     messages = digest_watchlists(trial, trial.read("watchlist_files"), Digest(as_of))
     return messages.drop("subject", "body")
 
@@ -100,6 +95,11 @@ def market_breadth(
     return episodes.market_breadth(record, listed_assets(spark, data_dir), thresholds)
 
 
+def indicator_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which assets' stored indicators no longer follow from their prices, and need a backfill."""
+    return episodes.indicator_drift(stored_record(spark, data_dir), stored_closes(spark, data_dir))
+
+
 def approx_rsi_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily spread of the RSI across assets, which shows how extreme the thresholds are."""
     return sketches.rsi_quantiles(stored_record(spark, data_dir))

@@ -69,3 +69,13 @@ SELECT market, bar_date, count(*) AS asset_count, count(*) FILTER (rsi > 70) AS
   count(*) FILTER (sma_5 > sma_10) AS bullish, count(*) FILTER (sma_5 < sma_10) AS bearish,
   avg(rsi)::DOUBLE AS mean_rsi
 FROM record JOIN listings USING (asset_id) GROUP BY ALL"""
+
+INDICATOR_DRIFT = f"""WITH {sql.RECORD}, {sql.CLOSES}, {sql.BARS},
+today AS (SELECT *, {sql.ZONE} AS zone, {sql.TREND} AS trend FROM ({sql.ROUNDED_BARS}))
+SELECT asset_id, count(*) AS recorded_days, count(*) - count(t.bar_date) AS days_without_bar,
+  count(t.bar_date) FILTER (r.sma_5 IS DISTINCT FROM t.sma_5 OR r.sma_10 IS DISTINCT FROM t.sma_10
+    OR r.rsi IS DISTINCT FROM t.rsi) AS stale_days,
+  count(t.bar_date) FILTER (r.zone IS DISTINCT FROM t.zone OR r.trend IS DISTINCT FROM t.trend)
+    AS changed_signals,
+  max(abs(r.rsi - t.rsi)) AS largest_rsi_gap
+FROM record r LEFT JOIN today t USING (asset_id, bar_date) GROUP BY asset_id"""

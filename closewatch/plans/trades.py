@@ -4,14 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from closewatch.jobs.trades import load_trades
 from closewatch.operators import assets, fills, matching, portfolio, sketches
-from closewatch.plans.signals import stored_record
+from closewatch.plans.inputs import stored_record, trial_of
 from closewatch.sources.feeds import BrokerFeed
-from closewatch.sources.warehouse import Warehouse, read_table
+from closewatch.sources.warehouse import read_table
+
+
+def new_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fills that importing the broker's exports would append."""
+    stored = read_table(spark, data_dir, "trade_history")
+    vetted = fills.vet_exports(BrokerFeed.stored_in(data_dir).read(spark))
+    return vetted.unseen_in(stored, read_table(spark, data_dir, "assets"))
 
 
 def load_trades_by_asset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fills that an import appends with the asset in its key and with fees optional."""
-    trial, broker = Warehouse.trial(spark, data_dir), BrokerFeed.stored_in(data_dir)
+    trial, broker = trial_of(spark, data_dir), BrokerFeed.stored_in(data_dir)
     return load_trades(trial, broker, key=fills.KEY_WITH_ASSET, fee_required=False)
 
 
@@ -74,3 +81,9 @@ def trade_price_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def realized_gains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Realized gains per asset and month, first in, first out."""
     return portfolio.realized_gains(read_table(spark, data_dir, "trade_history"))
+
+
+def unrealized_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cost of each open position, first in, first out, and its gain at the latest close."""
+    trades = read_table(spark, data_dir, "trade_history")
+    return portfolio.unrealized_gains(trades, read_table(spark, data_dir, "price_history"))

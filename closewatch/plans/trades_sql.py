@@ -2,6 +2,8 @@
 
 from closewatch.plans import common_sql as sql
 
+NEW_TRADES = f"WITH {sql.clean_fills()} {sql.new_fills()}"
+
 LOAD_TRADES_BY_ASSET = f"""WITH {sql.clean_fills(kept="NOT incomplete")}
 {sql.new_fills(key=f"{sql.FILL}, asset_id")}"""
 
@@ -84,3 +86,18 @@ matches AS (
 SELECT asset_id, month_start, sum(units)::BIGINT AS matched_units,
   sum(units * margin)::DECIMAL(32,2) AS gain
 FROM matches GROUP BY ALL"""
+
+UNREALIZED_GAINS = f"""WITH {sql.CLOSES},
+newest_first AS (
+  SELECT *, sum(quantity) OVER (PARTITION BY asset_id) AS held,
+    sum(quantity) OVER (PARTITION BY asset_id, sign(quantity)
+      ORDER BY trade_date DESC, trade_time DESC, price DESC ROWS UNBOUNDED PRECEDING) - quantity
+      AS later_units
+  FROM trade_history),
+still_open AS (
+  SELECT asset_id, held::BIGINT AS open_units, min(trade_date) AS open_since,
+    sum((sign(held) * least(abs(quantity::BIGINT), abs(held - later_units)))::DECIMAL(20,0)
+      * price)::DECIMAL(32,2) AS cost
+  FROM newest_first WHERE sign(quantity) = sign(held) AND abs(later_units) < abs(held) GROUP BY ALL)
+SELECT *, (open_units * close_price - cost)::DECIMAL(32,2) AS gain
+FROM still_open LEFT JOIN (FROM closes {sql.IS_LAST}) USING (asset_id)"""

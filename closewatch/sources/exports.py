@@ -8,10 +8,11 @@ from closewatch.operators.joins import lookup
 from closewatch.schemas import STAGED_COLUMNS, snapshot_fields
 from closewatch.settings import DEFAULT_WINDOWS, Windows
 from closewatch.sources import folders
-from closewatch.sources.feeds import CSV_DIALECT, StagedFeed
+from closewatch.sources.feeds import CSV_DIALECT, LINES_PER_FILE, StagedFeed
 
 MAX_TICKER_FOLDERS = 500
 TICKERS_PER_SHARD = 50_000
+LONGEST_UNSPLIT_TICKER = 50_000
 
 # A ticker that is unsafe as a folder name, or differs from another only by case, is hashed.
 _TICKER_FOLDER = (
@@ -19,18 +20,26 @@ _TICKER_FOLDER = (
 )
 
 
-def _shard_count(tickers: DataFrame, existing: list[str], max_ticker_folders: int) -> int | None:
-    """How many shards the staging folder has, or None for one folder per ticker."""
-    if existing:
-        if all(name.startswith("ticker=") for name in existing):
-            return None
-        if all(name.startswith("shard=") for name in existing):
-            return int(existing[0].rpartition("-of-")[2])
-        raise FileExistsError("the staging folder holds files that no staging run wrote")
-    count = tickers.count()
-    if count <= max_ticker_folders:
+def _existing_shards(names: list[str]) -> int | None:
+    """How many shards a staging folder with these entries has; None for a folder per ticker."""
+    if all(name.startswith("ticker=") for name in names):
         return None
-    return max(tickers.sparkSession.sparkContext.defaultParallelism, count // TICKERS_PER_SHARD)
+    if all(name.startswith("shard=") for name in names):
+        return int(names[0].rpartition("-of-")[2])
+    raise FileExistsError("the staging folder holds files that no staging run wrote")
+
+
+def _with_shard(rows: DataFrame, shards: int) -> DataFrame:
+    shard = f"concat(pmod(xxhash64(yahoo_ticker), {shards}), '-of-{shards}') AS shard"
+    return rows.selectExpr(*STAGED_COLUMNS, shard)
+
+
+def _with_neighbours(rows: DataFrame, path: str, shards: int) -> DataFrame:
+    """Add the staged rows of the other tickers in the shards that `rows` will replace."""
+    staged = _with_shard(StagedFeed(path).read(rows.sparkSession), shards)
+    touched = lookup(staged, rows.select("shard").distinct(), "shard", "left_semi")
+    replaced = rows.select("yahoo_ticker").distinct()
+    return rows.unionByName(lookup(touched, replaced, "yahoo_ticker", "left_anti"))
 
 
 def write_staged_prices(
@@ -43,30 +52,30 @@ def write_staged_prices(
     follow one another in its files. The first run decides; later runs keep the folder's layout.
     """
     spark = bars.sparkSession
+    tasks = spark.sparkContext.defaultParallelism
     rows = bars.selectExpr(*(f"string({name}) AS {name}" for name in STAGED_COLUMNS))
-    tickers = rows.select("yahoo_ticker").distinct()
-    existing = folders.children(spark, path)
-    shards = _shard_count(tickers, existing, max_ticker_folders)
+    sizes = rows.groupBy("yahoo_ticker").count()
+    tickers, longest = sizes.selectExpr("count(*)", "coalesce(max(count), 0)").first()
 
+    existing = folders.children(spark, path)
+    shards = _existing_shards(existing)
+    if not existing and tickers > max_ticker_folders:
+        shards = max(tasks, tickers // TICKERS_PER_SHARD)
     if shards is None:
-        folder, name = "ticker", F.expr(_TICKER_FOLDER)
+        rows = rows.selectExpr("*", f"{_TICKER_FOLDER} AS ticker")
+    elif existing:
+        rows = _with_neighbours(_with_shard(rows, shards), path, shards)
     else:
-        folder = "shard"
-        name = F.expr(f"concat(pmod(xxhash64(yahoo_ticker), {shards}), '-of-{shards}')")
-    rows = rows.withColumn(folder, name)
-    if shards and existing:
-        staged = StagedFeed(path).read(spark).select(*STAGED_COLUMNS, name.alias(folder))
-        neighbours = lookup(staged, rows.select(folder).distinct(), folder, "left_semi")
-        rows = rows.unionByName(lookup(neighbours, tickers, "yahoo_ticker", "left_anti"))
-
-    # Ranges, unlike hashing, spread one huge ticker over several consecutive part files.
-    order = [folder, "yahoo_ticker", "bar_date"]
-    tasks = max(spark.sparkContext.defaultParallelism, shards or 0)
+        rows = _with_shard(rows, shards)
+
+    folder = rows.columns[-1]
+    # A ticker too long for one task is cut by date into consecutive part files.
+    finer = ["bar_date", F.spark_partition_id()] if longest > LONGEST_UNSPLIT_TICKER else []
     (
-        rows.repartitionByRange(tasks, *order, F.spark_partition_id())
-        .sortWithinPartitions(*order)
+        rows.repartitionByRange(max(tasks, shards or 0), folder, "yahoo_ticker", *finer)
+        .sortWithinPartitions(folder, "yahoo_ticker", "bar_date")
         .write.partitionBy(folder)
-        .options(**CSV_DIALECT, partitionOverwriteMode="dynamic")
+        .options(**CSV_DIALECT, partitionOverwriteMode="dynamic", maxRecordsPerFile=LINES_PER_FILE)
         .csv(path, mode="overwrite", nullValue=NULL_TOKEN)
     )
 

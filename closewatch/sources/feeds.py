@@ -24,8 +24,9 @@ from closewatch import schemas
 from closewatch.functions.parsing import NULL_TOKEN
 from closewatch.operators.ordering import number_rows
 from closewatch.schemas import Schema, ddl
-from closewatch.session import session_setting
+from closewatch.session import session_setting, unique_id
 from closewatch.settings import DEFAULT_WINDOWS, Windows
+from closewatch.sources import folders
 from closewatch.sources.warehouse import table_path
 
 Layout = Literal["files", "bundles", "parquet"]
@@ -39,8 +40,8 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# A bundle may hold quoted line breaks, so one task reads all of it. This keeps that task small.
-BUNDLE_LINES = 1_000_000
+# A file that may hold quoted line breaks is read by a single task. This keeps that task small.
+LINES_PER_FILE = 1_000_000
 
 # With a Unicode noncharacter as null marker, an empty field is null but `""` stays empty text.
 _NEVER_IN_TEXT = chr(0xFFFF)
@@ -64,7 +65,7 @@ def _scan_csv(reader: Reader, path: str, fields: Schema, *extra: str, **options)
         .options(**{**CSV_DIALECT, **options})
         # A parser that skips unused columns would not notice a line of the wrong width.
         .options(columnNameOfCorruptRecord="_unparsed", columnPruning=False)
-        .csv(path, nullValue=_NEVER_IN_TEXT)
+        .csv(path, nullValue=_NEVER_IN_TEXT, positiveInf="inf", negativeInf="-inf")
     )
     return lines.selectExpr(*fields, *extra, "_unparsed IS NOT NULL AS misshapen")
 
@@ -147,16 +148,20 @@ class Feed(ABC):
         return self._scan(stream_reader(spark, max_files))
 
     def pack(self, lines: DataFrame) -> None:
-        """Add lines with the columns of the feed's table to a `bundles` or `parquet` landing."""
+        """Add lines with the columns of the feed's table to a `bundles` or `parquet` landing.
+
+        They appear all at once, so a running stream never sees part of a batch.
+        """
         if self.layout == "files":
             raise ValueError("lines can be packed only as bundles or parquet")
         typed = (f"CAST({name} AS {sql_type}) AS {name}" for name, sql_type in self.schema.items())
-        writer = lines.selectExpr(*typed).write.mode("append")
-        if self.layout == "parquet":
-            writer.parquet(self.path)
+        writer = lines.selectExpr(*typed).write
+        if self.layout == "bundles":
+            writer.format("csv").options(**CSV_DIALECT)
+            writer.options(nullValue=self.null_text, maxRecordsPerFile=LINES_PER_FILE)
         else:
-            writer.options(**CSV_DIALECT, maxRecordsPerFile=BUNDLE_LINES)
-            writer.csv(self.path, nullValue=self.null_text)
+            writer.format("parquet")
+        folders.publish(lines.sparkSession, f"{self.path}/pack-{unique_id()}", writer.save)
 
 
 @dataclass(frozen=True)
@@ -188,7 +193,8 @@ class StagedFeed(Feed):
 
     def _scan_files(self, reader: Reader) -> DataFrame:
         source = f"{_SOURCE_FILE} AS source"
-        lines = _scan_csv(reader, self.path, self.fields, source, recursiveFileLookup=True)
+        options = {"recursiveFileLookup": True, "multiLine": True}
+        lines = _scan_csv(reader, self.path, self.fields, source, **options)
         by_ticker = r"source RLIKE r'/(ticker|shard)=[^/]*\z'"
         return lines.selectExpr(
             f"if({by_ticker}, coalesce(yahoo_ticker, source), source) AS batch_id",

@@ -43,25 +43,24 @@ class Warehouse:
 
     Attributes:
         root: holds `<table>.parquet`, `reports/`, `staging/`, `snapshot/` and `outbox/`.
-        base: another warehouse's root, whose tables this one starts from without changing them.
+        base: another warehouse, whose tables this one starts from without changing them.
         locations: paths of the tables and folders that live elsewhere, by name.
         run_id: names this run's reports; a report of that run is written only once.
     """
 
     spark: SparkSession
     root: str
-    base: str | None = None
+    base: Warehouse | None = None
     locations: Mapping[str, str] = field(default_factory=dict)
     run_id: str | None = None
 
-    @classmethod
-    def trial(cls, spark: SparkSession, data_dir: str, without: Sequence[str] = ()) -> Warehouse:
-        """A writable copy of the warehouse at `data_dir`, less the tables named in `without`.
+    def trial(self, without: Sequence[str] = ()) -> Warehouse:
+        """A writable copy in the shared folder, less the tables named in `without`.
 
-        No data is moved to make it: reads see both folders, and writes go to the new one.
+        No data is moved to make it: reads see the tables of both, and writes go to the copy.
         """
-        root = scratch_folder(spark, "trial")
-        return cls(spark, root, data_dir, {name: table_path(root, name) for name in without})
+        root = scratch_folder(self.spark, "trial")
+        return Warehouse(self.spark, root, self, {name: table_path(root, name) for name in without})
 
     def for_run(self, run_id: str) -> Warehouse:
         return replace(self, run_id=run_id)
@@ -73,10 +72,10 @@ class Warehouse:
         return self.locations.get(name, table_path(self.root, name))
 
     def _stored_paths(self, name: str) -> list[str]:
-        paths = [self.table(name)]
-        if self.base and name not in self.locations:
-            paths.append(table_path(self.base, name))
-        return [path for path in paths if folders.exists(self.spark, path)]
+        own = [self.table(name)] if folders.exists(self.spark, self.table(name)) else []
+        if self.base is None or name in self.locations:
+            return own
+        return own + self.base._stored_paths(name)
 
     def read(self, name: str) -> DataFrame:
         """A table that must exist."""
@@ -95,9 +94,9 @@ class Warehouse:
 
     def watchlist(self) -> DataFrame:
         """The watched tickers, from a table or, if its location ends in `.json`, a document."""
-        location = self.table("watchlist")
-        if location.endswith(".json"):
-            return read_watchlist_document(self.spark, location)
+        for location in self._stored_paths("watchlist"):
+            if location.endswith(".json"):
+                return read_watchlist_document(self.spark, location)
         return self.read("watchlist")
 
     def append(self, name: str, rows: DataFrame, date_column: str = "bar_date") -> DataFrame:

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from closewatch.functions.signals import zone
+from closewatch.functions.signals import TRADE_ZONES, zone
 from closewatch.operators.indicators import with_indicators
-from closewatch.operators.joins import unseen, within_dates_of
+from closewatch.operators.joins import relevant_to, unseen
 from closewatch.operators.screens import with_signals
 from closewatch.operators.series import SO_FAR, daily_closes, last_bars
 from closewatch.schemas import BAR_KEY, TABLES, ddl
@@ -74,10 +74,10 @@ def raise_alerts(
         alerts = materialize(
             batch.where("yahoo_ticker IS NOT NULL AND bar_date IS NOT NULL")
             .select("yahoo_ticker", "bar_date", zone(thresholds).alias("signal"))
-            .where("signal IN ('oversold', 'overbought')")
+            .where(f"signal IN {TRADE_ZONES}")
             .distinct()
         )
-        raised = within_dates_of(run.history(SIGNAL_ALERTS), alerts, "bar_date")
+        raised = relevant_to(alerts, run.history(SIGNAL_ALERTS), alerts.columns)
         run.append(SIGNAL_ALERTS, unseen(alerts, raised, alerts.columns))
 
     lines = snapshots.stream(warehouse.spark, pace.max_files)

@@ -1,4 +1,4 @@
-"""Comparing a Spark result with a DuckDB query over the same Parquet tables."""
+"""Inspecting a Spark result: its plan, and its rows against a DuckDB query on the same tables."""
 
 import math
 from pathlib import Path
@@ -14,6 +14,10 @@ _SPARK_TYPES = {
 }
 
 
+def physical_plan(result: DataFrame) -> str:
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A connection with one view per table of the folder."""
     connection = duckdb.connect()
