@@ -5,6 +5,7 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import astuple, is_dataclass
 from datetime import date
 from functools import partial
 from pathlib import Path
@@ -12,6 +13,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+import closewatch
 from closewatch.jobs import daily, database, digests, indicators, prices, scoring, trades
 from closewatch.operators.digest import Digest
 from closewatch.operators.fills import DEFAULT_KEY, KEY_WITH_ASSET
@@ -87,7 +89,8 @@ def _add_plain_option(
     if default is inspect.Parameter.empty:
         options["required"] = True
     else:
-        options |= {"default": default, "help": "default: %(default)s"}
+        shown = ",".join(map(str, astuple(default))) if is_dataclass(default) else default
+        options |= {"default": default, "help": f"default: {shown}"}
     parser.add_argument(f"--{name.replace('_', '-')}", **options)
 
 
@@ -162,9 +165,7 @@ def _add_commands(parser: argparse.ArgumentParser, functions: dict[str, Callable
     add_command = parser.add_subparsers(required=True, metavar="COMMAND").add_parser
     for name, function in functions.items():
         description = inspect.getdoc(function)
-        command = add_command(
-            name, help=description.splitlines()[0], description=description, conflict_handler="resolve"
-        )
+        command = add_command(name, help=description.splitlines()[0], description=description)
         command.set_defaults(function=function)
         signature = inspect.signature(function)
         for parameter in signature.parameters.values():
@@ -175,7 +176,7 @@ def _add_commands(parser: argparse.ArgumentParser, functions: dict[str, Callable
 
 
 def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="closewatch", description="Price loads and signal screens.")
+    parser = argparse.ArgumentParser(prog="closewatch", description=closewatch.__doc__)
     parser.add_argument("--master", help="the Spark master, unless spark-submit names it")
     add_command = _add_commands(parser, JOBS)
     _add_commands(add_command("query", help="Run a named query. It changes nothing."), QUERIES)

@@ -9,7 +9,7 @@ from closewatch.jobs.indicators import compute_snapshot, publish_snapshot, recor
 from closewatch.jobs.prices import append_prices, extract_prices
 from closewatch.operators.batches import convert_bars
 from closewatch.operators.digest import Digest
-from closewatch.session import run_together, unique_id
+from closewatch.session import materialize, run_together, unique_id
 from closewatch.settings import DEFAULT_THRESHOLDS, DEFAULT_WINDOWS, Thresholds, Windows
 from closewatch.sources.exports import write_staged_prices
 from closewatch.sources.feeds import VendorFeed
@@ -33,7 +33,7 @@ def daily_run(
     spark = warehouse.spark
     warehouse = warehouse.for_run(warehouse.run_id or unique_id())
 
-    bars = extract_prices(warehouse, vendor, period, run_date)
+    bars = materialize(extract_prices(warehouse, vendor, period, run_date))
     run_together(
         spark,
         lambda: write_staged_prices(bars, warehouse.folder("staging")),

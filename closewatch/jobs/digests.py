@@ -29,7 +29,7 @@ def read_watchlists(warehouse: Warehouse, documents: DataFrame) -> DataFrame:
 
 
 def digest_snapshots(warehouse: Warehouse, snapshots: SnapshotFeed, digest: Digest) -> DataFrame:
-    """One message per snapshot file, under `outbox/snapshots`. No table is needed for it.
+    """Write one message per snapshot file to `outbox/snapshots`. No table is needed for it.
 
     A value that cannot be read meets no screen; its line is reported in `unreadable_snapshots`.
     """
@@ -44,7 +44,7 @@ def digest_snapshots(warehouse: Warehouse, snapshots: SnapshotFeed, digest: Dige
 
 
 def digest_watchlists(warehouse: Warehouse, documents: DataFrame, digest: Digest) -> DataFrame:
-    """One message per watchlist document, under `outbox/watchlists`.
+    """Write one message per watchlist document to `outbox/watchlists`.
 
     Each asset is screened and printed once, however many lists hold it. Reports
     `unreadable_watchlists`.

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 
 from closewatch.operators import batches, indicators
-from closewatch.operators.joins import relevant_to, unseen
+from closewatch.operators.joins import on_dates_of, unseen
 from closewatch.operators.series import daily_closes
-from closewatch.operators.watchlists import listed_but_absent, watched_assets
+from closewatch.operators.watchlists import listed_but_absent, watched_closes
 from closewatch.schemas import BAR_KEY
 from closewatch.session import materialize, run_together
 from closewatch.settings import DEFAULT_WINDOWS, Windows
@@ -16,8 +16,8 @@ from closewatch.sources.warehouse import Warehouse, create_table
 
 def compute_snapshot(warehouse: Warehouse, windows: Windows = DEFAULT_WINDOWS) -> DataFrame:
     """The unrounded indicators of every watched asset's last stored bar."""
-    watched = watched_assets(warehouse.read("assets"), warehouse.watchlist())
-    return materialize(indicators.snapshot(warehouse.history("price_history"), watched, windows))
+    prices, assets = warehouse.history("price_history"), warehouse.read("assets")
+    return materialize(indicators.snapshot(prices, assets, warehouse.watchlist(), windows))
 
 
 def publish_snapshot(warehouse: Warehouse, snapshot: DataFrame, windows: Windows) -> None:
@@ -31,7 +31,7 @@ def publish_snapshot(warehouse: Warehouse, snapshot: DataFrame, windows: Windows
 
 
 def take_snapshot(warehouse: Warehouse, windows: Windows = DEFAULT_WINDOWS) -> DataFrame:
-    """Compute the snapshot and publish it."""
+    """Compute each watched asset's latest indicators and overwrite the snapshot file."""
     snapshot = compute_snapshot(warehouse, windows)
     publish_snapshot(warehouse, snapshot, windows)
     return snapshot
@@ -39,7 +39,7 @@ def take_snapshot(warehouse: Warehouse, windows: Windows = DEFAULT_WINDOWS) -> D
 
 def record_snapshot(warehouse: Warehouse, snapshot: DataFrame, windows: Windows) -> DataFrame:
     """Append the days of a computed snapshot that the indicator table lacks."""
-    stored = relevant_to(snapshot, warehouse.indicators(windows), BAR_KEY)
+    stored = on_dates_of(snapshot, warehouse.indicators(windows))
     new = unseen(indicators.as_stored(snapshot, windows), stored, BAR_KEY)
     return warehouse.append(windows.table, new)
 
@@ -72,7 +72,7 @@ def backfill_indicators(
 
 def catch_up_indicators(warehouse: Warehouse, windows: Windows = DEFAULT_WINDOWS) -> DataFrame:
     """Append every day of the watched assets that missed runs or late bars left out."""
-    watched = watched_assets(warehouse.read("assets"), warehouse.watchlist())
-    closes = indicators.closes_of(warehouse.history("price_history"), watched)
+    prices, assets = warehouse.history("price_history"), warehouse.read("assets")
+    closes = watched_closes(prices, assets, warehouse.watchlist())
     computed = indicators.as_stored(indicators.with_indicators(closes, windows), windows)
     return warehouse.append(windows.table, unseen(computed, warehouse.indicators(windows), BAR_KEY))

@@ -13,7 +13,7 @@ from closewatch.sources.warehouse import Warehouse
 
 
 def score_momentum(warehouse: Warehouse, since: date) -> DataFrame:
-    """The momentum score of every bar from `since` on, with the outcome where it is known.
+    """Score the momentum of every bar from a date on, with the outcome where it is known.
 
     The model in the folder `momentum_model` is used. If there is none, one is first trained on
     the outcomes known before `since`, and saved there.

@@ -79,9 +79,11 @@ class MomentumModel:
     def score(self, bars: DataFrame) -> DataFrame:
         """Add `score`, from 0 to 1, to `examples`."""
         log_odds = (
-            f"{self.intercept!r}D + {self.rsi_weight!r}D * rsi + {self.slow_rsi_weight!r}D * slow_rsi"
+            self.intercept
+            + self.rsi_weight * F.col("rsi")
+            + self.slow_rsi_weight * F.col("slow_rsi")
         )
-        return bars.selectExpr("*", f"1 / (1 + exp(-({log_odds}))) AS score")
+        return bars.withColumn("score", 1 / (1 + F.exp(-log_odds)))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the weights as one JSON line into the new folder `path`."""

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from closewatch.functions import parsing
 from closewatch.functions.checks import first_breach
 from closewatch.functions.tickers import market
-from closewatch.operators.joins import measured
 from closewatch.operators.periods import filter_period
 from closewatch.schemas import BAR_VALUES, PRICE, PRICE_COLUMNS, STAGED_COLUMNS
 
@@ -73,11 +72,10 @@ def with_numeric_prices(bars: DataFrame) -> DataFrame:
     return bars.withColumns({name: F.expr(f"{type_}({name})") for name, type_ in types.items()})
 
 
-def newest_in_period(bars: DataFrame, period: str, as_of: date) -> DataFrame:
-    """For each ticker and date of the period, all rows of the last delivery that has that bar."""
+def newest_deliveries(bars: DataFrame, period: str, as_of: date) -> DataFrame:
+    """For each ticker and date of the period, the last delivery that has that bar."""
     newest = bars.groupBy(*_TICKER_DAY).agg(F.expr("max(delivery_id) AS delivery_id"))
-    wanted = measured(filter_period(newest, period, as_of, key="yahoo_ticker"))
-    return bars.join(wanted, wanted.columns, "left_semi").selectExpr(*bars.columns)
+    return filter_period(newest, period, as_of, key="yahoo_ticker")
 
 
 def revised_closes(bars: DataFrame) -> DataFrame:

@@ -8,8 +8,10 @@ A window's sum is the difference of two running totals, which costs the same at
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closewatch.operators.series import BY_DATE, SO_FAR, daily_closes, last_bars
-from closewatch.schemas import BAR_KEY, indicator_schema
+from closewatch.operators.joins import measured
+from closewatch.operators.series import BY_DATE, SO_FAR, closes_of, last_bars
+from closewatch.operators.watchlists import watched_assets, watched_closes
+from closewatch.schemas import BAR_KEY, conform, indicator_schema
 from closewatch.settings import DEFAULT_WINDOWS, Windows
 
 
@@ -65,27 +67,19 @@ def latest_indicators(closes: DataFrame, windows: Windows = DEFAULT_WINDOWS) ->
     return with_indicators(recent, windows).where("bars_back = 0").drop("bars_back")
 
 
-def closes_of(prices: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The series of the assets in `chosen`.
-
-    If those are few, Spark moves the join down to the scan. If they are many, it stays above the
-    merging of repeats and shares its shuffle with the windows that follow.
-    """
-    return daily_closes(prices).join(chosen.select("asset_id"), "asset_id", "left_semi")
-
-
-def snapshot(prices: DataFrame, watched: DataFrame, windows: Windows = DEFAULT_WINDOWS) -> DataFrame:
+def snapshot(
+    prices: DataFrame, assets: DataFrame, watchlist: DataFrame, windows: Windows = DEFAULT_WINDOWS
+) -> DataFrame:
     """The indicators of each watched asset's own last bar, however old that is."""
-    latest = latest_indicators(closes_of(prices, watched), windows)
-    return latest.join(watched, "asset_id").select(
+    latest = latest_indicators(watched_closes(prices, assets, watchlist), windows)
+    return latest.join(watched_assets(assets, watchlist), "asset_id").selectExpr(
         "asset_id", "pos", "bar_date", *windows.columns, "yahoo_ticker"
     )
 
 
 def as_stored(indicators: DataFrame, windows: Windows = DEFAULT_WINDOWS) -> DataFrame:
     """Rows of the indicator table: values rounded to two places, half away from zero."""
-    columns = indicator_schema(windows).items()
-    return indicators.selectExpr(*(f"CAST({name} AS {type_}) AS {name}" for name, type_ in columns))
+    return conform(indicators, indicator_schema(windows))
 
 
 def gains_and_losses(closes: DataFrame, bars: int = DEFAULT_WINDOWS.rsi) -> DataFrame:
@@ -123,7 +117,7 @@ def restated_by(
 
     late = added.where("close_price IS NOT NULL").select(*BAR_KEY, "close_price")
     merged = (
-        closes_of(prices, late.select("asset_id").distinct())
+        closes_of(prices, measured(late.select("asset_id").distinct()))
         .selectExpr("*", "true AS stored")
         .unionByName(late.selectExpr("*", "false AS stored"))
     )

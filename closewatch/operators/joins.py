@@ -5,7 +5,7 @@ Nothing here is broadcast on trust: a side is either measured first or bounded b
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closewatch.session import materialize
@@ -23,48 +23,36 @@ def lookup(
     return facts.join(summary.hint("rebalance"), on, how)
 
 
-def _total_bytes(rows: DataFrame) -> str:
-    """An aggregate for the size of flat rows in Spark's memory format."""
-    texts = (f"coalesce(octet_length({name}), 0)" for name, type_ in rows.dtypes if type_ == "string")
-    return f"coalesce(sum({' + '.join([str(8 + 8 * len(rows.columns)), *texts])}), 0)"
-
-
-def _fits_broadcast(spark: SparkSession, size: int) -> bool:
-    return size <= spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+def _size_in_bytes(rows: DataFrame) -> int:
+    """The size of flat rows in Spark's memory format: a word per column, and the text."""
+    texts = [name for name, sql_type in rows.dtypes if sql_type == "string"]
+    parts = [str(8 + 8 * len(rows.columns)), *(f"coalesce(octet_length({t}), 0)" for t in texts)]
+    return rows.selectExpr(f"coalesce(sum({' + '.join(parts)}), 0)").first()[0]
 
 
 def measured(summary: DataFrame) -> DataFrame:
     """Compute a join's side now, and broadcast it if it is within the session's threshold.
 
     Spark guesses that what derives from a large input is large, and has shuffled the other side
-    by the time it learns better. If it is too large, hot keys are split as in `lookup`.
+    by the time it learns better. If the side is too large, hot keys are split as in `lookup`.
     """
     rows = materialize(summary)
-    size = rows.selectExpr(_total_bytes(rows)).first()[0]
-    return F.broadcast(rows) if _fits_broadcast(rows.sparkSession, size) else rows
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return F.broadcast(rows) if _size_in_bytes(rows) <= threshold else rows
 
 
-def relevant_to(
-    batch: DataFrame, stored: DataFrame, key: Sequence[str], date_column: str = "bar_date"
-) -> DataFrame:
-    """Thin `stored` in its scan, keeping at least the rows that share a `key` with the batch.
+def on_dates_of(batch: DataFrame, stored: DataFrame, column: str = "bar_date") -> DataFrame:
+    """The stored rows on the dates that a materialized `batch` has.
 
-    The batch's first and last date reach the scan as constants, so a daily load reads little of a
-    long history. The rest is filtered by the batch's keys if those can be broadcast, and otherwise
-    by its dates. `batch` is read twice and should be materialized.
+    The first and the last date reach the scan as constants, so a daily load reads little of a long
+    history. Dates in between that the batch lacks are dropped before any shuffle.
     """
-    keys = batch.select(*key)
-    first, last, size = keys.selectExpr(
-        f"unix_date(min({date_column}))", f"unix_date(max({date_column}))", _total_bytes(keys)
-    ).first()
+    dates = batch.select(column).distinct()
+    first, last = batch.selectExpr(f"unix_date(min({column}))", f"unix_date(max({column}))").first()
     if first is None:
         return stored.limit(0)
-    if not _fits_broadcast(batch.sparkSession, size):
-        keys = keys.select(date_column).distinct()
-    in_range = stored.where(
-        f"{date_column} BETWEEN date_from_unix_date({first}) AND date_from_unix_date({last})"
-    )
-    return in_range.join(F.broadcast(keys), keys.columns, "left_semi")
+    in_range = f"{column} BETWEEN date_from_unix_date({first}) AND date_from_unix_date({last})"
+    return stored.where(in_range).join(F.broadcast(dates), column, "left_semi")
 
 
 def unseen(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:

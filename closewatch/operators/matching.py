@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from closewatch.functions import parsing
 from closewatch.functions.tickers import tidy_identifier
 from closewatch.operators.assets import without_asset
+from closewatch.operators.joins import lookup
 from closewatch.operators.portfolio import daily_ranges
 from closewatch.schemas import PRICE
 from closewatch.session import materialize
@@ -18,38 +19,47 @@ def _band(price: str) -> str:
     return f"floor(log({_BAND_RATIO}D, greatest(double({price}), 0.01D)))"
 
 
-def _agreements(fills: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Per ISIN and asset: on how many days a fill's price lies within the asset's range.
+def _agreements(days: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Per ISIN and asset: on how many days the ISIN's price lies within the asset's range.
 
-    Fills and bars meet only on the same date and in the same price band. A bar enters every band
+    Prices and bars meet only on the same date and in the same price band. A bar enters every band
     that its range touches, so no agreement is missed.
     """
-    banded_fills = fills.selectExpr("*", f"{_band('price')} AS band")
-    banded_ranges = ranges.where("low <= high").selectExpr(
+    banded_days = days.selectExpr("*", f"{_band('price')} AS band")
+    banded_ranges = ranges.selectExpr(
         "*", f"explode(sequence({_band('low')}, {_band('high')})) AS band"
     )
     return (
-        banded_fills.join(banded_ranges, ["trade_date", "band"])
+        banded_days.join(banded_ranges, ["trade_date", "band"])
         .where("price BETWEEN low AND high")
         .groupBy("isin", "asset_id")
-        .agg(F.expr("count(DISTINCT trade_date) AS agreeing_days"))
+        .agg(F.expr("count(*) AS agreeing_days"))
     )
 
 
-def _best_by_prices(fills: DataFrame, ranges: DataFrame, min_share: float) -> DataFrame:
-    """The asset that agrees on most of an ISIN's trading days, unless another does as well."""
+def _leaders(days: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Per ISIN, the asset that agrees on more days than any other, with all of its evidence."""
     best_first = "(PARTITION BY isin ORDER BY agreeing_days DESC, asset_id)"
-    days = fills.groupBy("isin").agg(F.expr("count(DISTINCT trade_date) AS trading_days"))
-    return (
-        _agreements(fills, ranges)
+    leaders = (
+        _agreements(days, ranges)
         .selectExpr("*", f"row_number() OVER {best_first} AS place")
         .where("place <= 2")
         .selectExpr("*", f"lead(agreeing_days, 1, 0) OVER {best_first} AS runner_up_days")
         .where("place = 1 AND agreeing_days > runner_up_days")
-        .join(days, "isin")
-        .where(f"agreeing_days >= {min_share} * trading_days")
-        .select("isin", "asset_id", "trading_days", "agreeing_days", "runner_up_days")
     )
+    return (
+        leaders.join(days, "isin")
+        .join(ranges, ["asset_id", "trade_date"], "left")
+        .groupBy("isin", "asset_id", "agreeing_days", "runner_up_days")
+        .agg(F.expr("count(*) AS trading_days"), F.expr("count(low) AS compared_days"))
+    )
+
+
+def _misspelt(isins: DataFrame, assets: DataFrame) -> DataFrame:
+    """Per ISIN, the lowest asset that has it but for case or outer spaces."""
+    tidy = tidy_identifier("isin").alias("tidy")
+    spellings = assets.groupBy(tidy).agg(F.expr("min(asset_id) AS asset_id")).where("tidy <> ''")
+    return isins.select("isin", tidy).distinct().join(spellings, "tidy").drop("tidy")
 
 
 def suggest_assets(
@@ -57,45 +67,39 @@ def suggest_assets(
     assets: DataFrame,
     prices: DataFrame,
     min_days: int = 2,
-    min_share: float = 0.4,
+    min_share: float = 0.75,
 ) -> DataFrame:
     """At most one proposed asset per unmatched ISIN, with the `evidence` for it.
 
     `spelling`: an asset has the same ISIN but for case or outer spaces.
 
-    `prices`: among the assets that no exported ISIN reaches yet, this one's daily range held a
-    fill on `agreeing_days` of the ISIN's `trading_days`, and no other's on more than
-    `runner_up_days`. It must lead, and agree on at least `min_days` and `min_share` of the days.
+    `prices`: the ISIN was filled on `trading_days`. The asset has a bar on `compared_days` of
+    them, and its range holds the day's median fill price on `agreeing_days`: at least `min_days`,
+    at least `min_share` of those compared, and more than the `runner_up_days` of any other. Only
+    assets that no exported ISIN reaches yet take part.
     """
-    fills = materialize(
-        without_asset(lines, assets).select(
-            "isin",
-            parsing.parse_day_first_date("trade_date").alias("trade_date"),
-            parsing.parse_amount("price", PRICE).alias("price"),
-        )
+    fills = without_asset(lines, assets).select(
+        "isin",
+        parsing.parse_day_first_date("trade_date").alias("trade_date"),
+        parsing.parse_amount("price", PRICE).alias("price"),
     )
-    tidy = tidy_identifier("isin").alias("tidy")
-    spellings = assets.groupBy(tidy).agg(F.expr("min(asset_id) AS asset_id")).where("tidy <> ''")
-    misspelt = fills.select("isin", tidy).distinct().join(spellings, "tidy").drop("tidy")
+    # Aggregating straight after the join would keep Spark from splitting a hot ISIN in it.
+    by_day = materialize(fills).groupBy("isin", "trade_date")
+    days = materialize(by_day.agg(F.expr("percentile_approx(price, 0.5) AS price")))
 
     traded = lines.where(~parsing.any_missing("isin")).select("isin").distinct()
-    candidates = assets.join(traded, "isin", "left_anti")
-    ranges = daily_ranges(prices).join(candidates, "asset_id", "left_semi")
-    priced = fills.where("trade_date IS NOT NULL AND price > 0").distinct()
+    candidates = lookup(assets, traded, "isin", "left_anti")
+    ranges = daily_ranges(prices).join(candidates, "asset_id", "left_semi").where("low <= high")
+
+    misspelt = _misspelt(days, assets)
     alike = (
-        _best_by_prices(priced, ranges, min_share)
-        .where(f"agreeing_days >= {min_days}")
+        _leaders(days.where("trade_date IS NOT NULL AND price > 0"), materialize(ranges))
+        .where(f"agreeing_days >= {min_days} AND agreeing_days >= {min_share} * compared_days")
         .join(misspelt, "isin", "left_anti")
     )
-    proposals = misspelt.withColumn("evidence", F.lit("spelling")).unionByName(
-        alike.withColumn("evidence", F.lit("prices")), allowMissingColumns=True
-    )
-    return proposals.join(assets.select("asset_id", "yahoo_ticker"), "asset_id").select(
-        "isin",
-        "asset_id",
-        "yahoo_ticker",
-        "evidence",
-        "trading_days",
-        "agreeing_days",
-        "runner_up_days",
+    proposals = misspelt.selectExpr("*", "'spelling' AS evidence").unionByName(
+        alike.selectExpr("*", "'prices' AS evidence"), allowMissingColumns=True
     )
+    counts = ("trading_days", "compared_days", "agreeing_days", "runner_up_days")
+    labelled = proposals.join(assets.select("asset_id", "yahoo_ticker"), "asset_id")
+    return labelled.selectExpr("isin", "asset_id", "yahoo_ticker", "evidence", *counts)

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closewatch.functions.signals import zone
-from closewatch.operators.indicators import closes_of, latest_indicators
+from closewatch.operators.indicators import latest_indicators
 from closewatch.operators.joins import lookup
 from closewatch.operators.ordering import running_total
 from closewatch.operators.screens import with_signals
-from closewatch.operators.series import latest_closes
+from closewatch.operators.series import closes_of, latest_closes
 from closewatch.settings import DEFAULT_THRESHOLDS, DEFAULT_WINDOWS, Thresholds, Windows
 
 _ASSET_DAY = ["asset_id", "trade_date"]
@@ -78,6 +78,8 @@ def daily_ranges(prices: DataFrame) -> DataFrame:
 def price_check(trades: DataFrame, prices: DataFrame) -> DataFrame:
     """Per asset: how many fills lie within, below or above their day's range, or have no bar."""
     fills = trades.groupBy(*_ASSET_DAY, "price").agg(F.expr("count(*) AS fills"))
+    traded_days = trades.select(*_ASSET_DAY).distinct()
+    ranges = daily_ranges(prices).join(traded_days, _ASSET_DAY, "left_semi")
     classes = {
         "fills": "true",
         "no_bar": "low IS NULL",
@@ -86,7 +88,7 @@ def price_check(trades: DataFrame, prices: DataFrame) -> DataFrame:
         "in_range": "price >= low AND price <= high",
     }
     return (
-        lookup(fills, daily_ranges(prices), _ASSET_DAY, "left")
+        lookup(fills, ranges, _ASSET_DAY, "left")
         .groupBy("asset_id")
         .agg(*(F.expr(f"sum(if({test}, fills, 0)) AS {name}") for name, test in classes.items()))
     )
@@ -105,10 +107,11 @@ def signal_context(
     )
     days = trades.select(*_ASSET_DAY).distinct()
     # A trading day sorts ahead of the same date's reading, which is known only after the close.
-    so_far = "PARTITION BY asset_id ORDER BY trade_date, reading IS NOT NULL ROWS UNBOUNDED PRECEDING"
+    timeline = "PARTITION BY asset_id ORDER BY trade_date, reading IS NOT NULL"
+    so_far = f"({timeline} ROWS UNBOUNDED PRECEDING)"
     known = (
         readings.unionByName(days, allowMissingColumns=True)
-        .selectExpr("*", f"last(reading) IGNORE NULLS OVER ({so_far}) AS known")
+        .selectExpr("*", f"last(reading) IGNORE NULLS OVER {so_far} AS known")
         .where("reading IS NULL")
         .selectExpr(*_ASSET_DAY, "known.*")
         .withColumn("zone", zone(thresholds))
@@ -174,7 +177,7 @@ def realized_gains(trades: DataFrame) -> DataFrame:
 
 
 def unrealized_gains(trades: DataFrame, prices: DataFrame) -> DataFrame:
-    """The units that `realized_gains` leaves unmatched: their cost, and their gain at the last close.
+    """The units that `realized_gains` leaves unmatched: their cost and their current gain.
 
     Units and cost are negative for an asset of which more was sold than bought.
     """

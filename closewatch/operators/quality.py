@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from closewatch.functions.checks import first_breach
 from closewatch.operators.batches import merged_values
-from closewatch.operators.joins import lookup
+from closewatch.operators.joins import lookup, measured, on_dates_of
 from closewatch.operators.periods import shortest_period
 from closewatch.operators.series import BY_DATE, HAS_CLOSE, HAS_KEY, latest_dates
 from closewatch.schemas import BAR_KEY, BAR_VALUES, PRICE_COLUMNS
@@ -25,11 +25,12 @@ def audit_prices(prices: DataFrame, assets: DataFrame) -> DataFrame:
     has_null = " OR ".join(f"{name} IS NULL" for name in ("bar_date", *BAR_VALUES))
     lowest, highest = (f"{pick}({', '.join(PRICE_COLUMNS)})" for pick in ("least", "greatest"))
     impossible = f"{lowest} <= 0 OR volume < 0 OR high_price < {highest} OR low_price > {lowest}"
+    closes_differ = "min(close_price) < max(close_price)"
     per_date = {
         "row_count": "count(*)",
         "null_rows": f"count_if({has_null})",
         "surplus_rows": "if(bar_date IS NULL, 0, count(*) - 1)",
-        "conflicting_dates": "if(bar_date IS NOT NULL AND min(close_price) < max(close_price), 1, 0)",
+        "conflicting_dates": f"if(bar_date IS NOT NULL AND {closes_differ}, 1, 0)",
         "impossible_rows": f"count_if({impossible})",
     }
     return (
@@ -154,25 +155,28 @@ def unusable_prices(prices: DataFrame, assets: DataFrame) -> DataFrame:
     )
 
 
-def upsert(prices: DataFrame, corrections: DataFrame) -> DataFrame:
-    """`prices` with each correction in place of all stored rows of its asset and date."""
-    kept = prices.join(corrections, list(BAR_KEY), "left_anti")
-    return kept.unionByName(corrections).selectExpr(*_STORED_COLUMNS)
+def upsert(prices: DataFrame, corrections: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Put each of the materialized `corrections` in place of all stored rows of its key.
 
+    Returns the merged table, and the corrections that change it, as `inserted` or `updated`.
+    """
+    keys = measured(corrections.select(*BAR_KEY))
+    merged = prices.join(keys, keys.columns, "left_anti").unionByName(corrections)
 
-def upsert_changes(prices: DataFrame, corrections: DataFrame) -> DataFrame:
-    """The corrections by which `upsert` changes something, as `inserted` or `updated`."""
     values = f"struct({', '.join(BAR_VALUES)})"
-    stored = (
-        prices.groupBy(*BAR_KEY)
+    replaced = (
+        on_dates_of(corrections, prices)
+        .groupBy(*BAR_KEY)
         .agg(*merged_values(BAR_VALUES))
+        .join(keys, keys.columns, "left_semi")
         .selectExpr(*BAR_KEY, "conflicting", f"{values} AS stored")
     )
     action = first_breach(
         {"inserted": "stored IS NULL", "updated": f"conflicting OR stored <> {values}"}
     )
-    return (
-        corrections.join(stored, list(BAR_KEY), "left")
+    changes = (
+        corrections.join(replaced, keys.columns, "left")
         .select(*_STORED_COLUMNS, action.alias("action"))
         .where("action IS NOT NULL")
     )
+    return merged.selectExpr(*_STORED_COLUMNS), changes

@@ -29,7 +29,9 @@ def screen(
 
 
 def signal_lists(
-    lines: DataFrame, windows: Windows = DEFAULT_WINDOWS, thresholds: Thresholds = DEFAULT_THRESHOLDS
+    lines: DataFrame,
+    windows: Windows = DEFAULT_WINDOWS,
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
 ) -> DataFrame:
     """Each snapshot's five lists in line order; a signal that nobody meets has empty lists.
 

@@ -179,10 +179,12 @@ BROKER_LINES = rf"""broker_lines AS MATERIALIZED (
   SELECT *, trade_date IS NULL OR trade_time IS NULL OR quantity IS NULL OR price IS NULL
     OR trade_value IS NULL OR (fee IS NULL AND NOT no_fee) OR length(isin) > 12 AS bad
   FROM (SELECT file_id, line_no,
-    CASE WHEN regexp_full_match(b.trade_date, '\d\d?-\d\d?-\d{{4}}') AND b.trade_date NOT LIKE '%0000'
+    CASE WHEN regexp_full_match(b.trade_date, '\d\d?-\d\d?-\d{{4}}')
+      AND b.trade_date NOT LIKE '%0000'
       THEN try_strptime(b.trade_date, '%d-%m-%Y')::DATE END AS trade_date,
     CASE WHEN regexp_full_match(b.trade_time, '([01]?\d|2[0-3]):\d\d(:\d\d)?')
-      THEN strftime(try_strptime(b.trade_time, ['%H:%M', '%H:%M:%S']), '%H:%M:%S') END AS trade_time,
+      THEN strftime(try_strptime(b.trade_time, ['%H:%M', '%H:%M:%S']), '%H:%M:%S')
+      END AS trade_time,
     isin, {whole("b.quantity", "INT")} AS quantity, {amount("b.price")} AS price,
     {amount("b.trade_value", 12)} AS trade_value, abs({amount("b.fee", 6)}) AS fee,
     {missing("b.trade_date", "b.trade_time", "isin", "b.quantity", "b.price", "b.trade_value")}
@@ -202,6 +204,7 @@ fills AS (
 def new_fills(key: str = FILL) -> str:
     """The rows of `fills`, per asset, whose `key` is neither stored nor in an earlier file."""
     same = " AND ".join(f"t.{name} IS NOT DISTINCT FROM f.{name}" for name in key.split(", "))
-    return f"""SELECT file_id, line_no, {FILL}, asset_id FROM (FROM fills JOIN assets USING (isin)) f
+    return f"""SELECT file_id, line_no, {FILL}, asset_id
+  FROM (FROM fills JOIN assets USING (isin)) f
   WHERE NOT EXISTS (FROM trade_history t WHERE {same})
   QUALIFY file_id = min(file_id) OVER (PARTITION BY {key})"""

@@ -8,7 +8,7 @@ from closewatch.jobs import indicators as jobs
 from closewatch.operators import indicators, smoothing
 from closewatch.operators.periods import date_condition
 from closewatch.operators.series import weekly_closes
-from closewatch.plans.inputs import stored_closes, trial_of, watched
+from closewatch.plans.inputs import stored_closes, tables, trial_of
 from closewatch.plans.loads import new_prices
 from closewatch.session import materialize
 from closewatch.settings import DEFAULT_WINDOWS, Windows
@@ -31,8 +31,9 @@ def snapshot_as_of(
     windows: Windows = SLOW_WINDOWS,
 ) -> DataFrame:
     """The snapshot replayed for a past date and other windows."""
-    prices = read_table(spark, data_dir, "price_history").where(date_condition("max", as_of))
-    replayed = indicators.snapshot(prices, watched(spark, data_dir), windows)
+    prices, assets, watchlist = tables(spark, data_dir, "price_history", "assets", "watchlist")
+    known_then = prices.where(date_condition("max", as_of))
+    replayed = indicators.snapshot(known_then, assets, watchlist, windows)
     return replayed.select("asset_id", "yahoo_ticker", "bar_date", *windows.columns)
 
 

@@ -56,7 +56,8 @@ histories AS (
   SELECT asset_id, bar_date, bar_no, list(close_price::DOUBLE) OVER w AS prices,
     list(gain::DOUBLE) OVER w AS gains, list((gain + loss)::DOUBLE) OVER w AS movements
   FROM moves {sql.BY_DATE})
-SELECT asset_id, bar_date, {_fold("prices", "2 / 6")} AS ema_5, {_fold("prices", "2 / 11")} AS ema_10,
+SELECT asset_id, bar_date, {_fold("prices", "2 / 6")} AS ema_5,
+  {_fold("prices", "2 / 11")} AS ema_10,
   CASE WHEN bar_no >= 8 THEN 100 * {_wilder("gains")} / nullif({_wilder("movements")}, 0) END
     AS smoothed_rsi
 FROM histories"""

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from closewatch.operators.assets import listings
 from closewatch.operators.batches import convert_staged
 from closewatch.operators.series import daily_closes, indicator_record
-from closewatch.operators.watchlists import watched_assets
+from closewatch.operators.watchlists import watched_assets, watched_closes
 from closewatch.sources.feeds import StagedFeed
 from closewatch.sources.warehouse import Warehouse, read_table
 
@@ -15,6 +15,10 @@ def trial_of(spark: SparkSession, data_dir: str) -> Warehouse:
     return Warehouse(spark, data_dir).trial()
 
 
+def tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    return [read_table(spark, data_dir, name) for name in names]
+
+
 def stored_closes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each asset's series of closes, one per date."""
     return daily_closes(read_table(spark, data_dir, "price_history"))
@@ -32,8 +36,12 @@ def listed_assets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def watched(spark: SparkSession, data_dir: str) -> DataFrame:
     """The assets on the watchlist, with their position in it."""
-    assets = read_table(spark, data_dir, "assets")
-    return watched_assets(assets, read_table(spark, data_dir, "watchlist"))
+    return watched_assets(*tables(spark, data_dir, "assets", "watchlist"))
+
+
+def watched_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The closes of the assets on the watchlist."""
+    return watched_closes(*tables(spark, data_dir, "price_history", "assets", "watchlist"))
 
 
 def staged_batches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from closewatch.functions.parsing import without_null_token
 from closewatch.jobs import daily, digests, prices
 from closewatch.operators import assets, bars, batches, sketches
 from closewatch.plans import DEFAULT_RUN_DATE
-from closewatch.plans.inputs import staged_batches, trial_of
+from closewatch.plans.inputs import staged_batches, tables, trial_of
 from closewatch.schemas import BAR_VALUES
 from closewatch.settings import DEFAULT_WINDOWS
 from closewatch.sources.feeds import SnapshotFeed, StagedFeed, VendorFeed
@@ -31,7 +31,9 @@ def stage_prices(
     return prices.stage_prices(trial, VendorFeed.stored_in(data_dir), period, as_of)
 
 
-def backfill_prices(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_RUN_DATE) -> DataFrame:
+def backfill_prices(
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_RUN_DATE
+) -> DataFrame:
     """The price table that a new installation would build from the vendor's whole history."""
     trial = Warehouse(spark, data_dir).trial(without=["price_history"])
     return prices.backfill_prices(trial, VendorFeed.stored_in(data_dir), as_of)
@@ -89,8 +91,8 @@ def read_watchlists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def skipped_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watched tickers that a run would skip for lack of vendor bars, an asset or stored prices."""
-    tables = ("watchlist", "raw_bars", "assets", "price_history")
-    return assets.skipped_tickers(*(read_table(spark, data_dir, name) for name in tables))
+    needed = ("watchlist", "raw_bars", "assets", "price_history")
+    return assets.skipped_tickers(*tables(spark, data_dir, *needed))
 
 
 def unknown_tickers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,8 @@ loaded AS (FROM price_history UNION ALL BY NAME ({sql.first_unseen("price_histor
 met AS (
   SELECT *, unnest([zone, trend]) AS signal
   FROM (FROM bars {sql.IS_LAST}) JOIN watched USING (asset_id))
-SELECT signal AS section, row_number() OVER (PARTITION BY signal ORDER BY pos, asset_id) AS entry_no,
+SELECT signal AS section,
+  row_number() OVER (PARTITION BY signal ORDER BY pos, asset_id) AS entry_no,
   asset_id, bar_date, {sql.ENTRY} AS entry
 FROM met WHERE signal <> 'undervalued'"""
 

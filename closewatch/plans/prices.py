@@ -34,7 +34,9 @@ def filter_period(
     return periods.filter_period(stored_closes(spark, data_dir), period, as_of)
 
 
-def period_coverage(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_RUN_DATE) -> DataFrame:
+def period_coverage(
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_RUN_DATE
+) -> DataFrame:
     """What each of the ten periods holds of each asset's history."""
     return periods.period_coverage(stored_closes(spark, data_dir), as_of)
 

@@ -3,7 +3,8 @@
 from closewatch.plans.common_sql import BAR, BY_DATE, CLOSES, LISTINGS, WATCHED
 
 CLOSE_RANGE_LOOKUP = f"""WITH {WATCHED}
-SELECT yahoo_ticker, asset_id, bar_date, close_price FROM price_history JOIN watched USING (asset_id)
+SELECT yahoo_ticker, asset_id, bar_date, close_price
+FROM price_history JOIN watched USING (asset_id)
 WHERE bar_date BETWEEN DATE '2024-07-01' AND DATE '2024-09-30'"""
 
 FILTER_PERIOD = f"""WITH {CLOSES}
@@ -18,7 +19,8 @@ periods(period, last_bars, after_date) AS (VALUES
   ('1y', NULL, '2023-11-05'), ('2y', NULL, '2022-11-05'), ('5y', NULL, '2019-11-05'),
   ('10y', NULL, '2014-11-05'), ('ytd', NULL, '2023-12-31'), ('max', NULL, NULL))
 SELECT asset_id, period, count(*) AS bars, min(bar_date) AS first_date, max(bar_date) AS last_date,
-  first(close_price ORDER BY bar_date) AS first_close, last(close_price ORDER BY bar_date) AS last_close
+  first(close_price ORDER BY bar_date) AS first_close,
+  last(close_price ORDER BY bar_date) AS last_close
 FROM ranked JOIN periods ON recency <= last_bars OR bar_date > after_date OR period = 'max'
 GROUP BY ALL"""
 
@@ -43,7 +45,8 @@ present AS (
 calendar AS (
   SELECT *, row_number() OVER (PARTITION BY market ORDER BY bar_date) AS session_no
   FROM (SELECT DISTINCT market, bar_date FROM present)),
-spans AS (SELECT asset_id, market, min(bar_date) AS opens, max(bar_date) AS ends FROM present GROUP BY ALL),
+spans AS (
+  SELECT asset_id, market, min(bar_date) AS opens, max(bar_date) AS ends FROM present GROUP BY ALL),
 lacking AS (
   SELECT asset_id, market, bar_date, session_no - row_number() OVER w AS gap
   FROM (FROM spans JOIN calendar USING (market)) ANTI JOIN present USING (asset_id, bar_date)

@@ -7,10 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from closewatch.jobs.scoring import score_momentum
 from closewatch.models import clusters, regression
 from closewatch.operators import backtests
-from closewatch.operators.indicators import closes_of
-from closewatch.plans.inputs import listed_assets, stored_closes, trial_of, watched
+from closewatch.plans.inputs import listed_assets, stored_closes, trial_of, watched_series
 from closewatch.settings import DEFAULT_THRESHOLDS, DEFAULT_WINDOWS, Thresholds, Windows
-from closewatch.sources.warehouse import read_table
 
 SWEPT_WINDOWS = (Windows(7, 5, 10), Windows(14, 5, 10), Windows(14, 20, 50), Windows(21, 50, 200))
 
@@ -52,8 +50,7 @@ def rsi_round_trips(
 
 def momentum_ranking(spark: SparkSession, data_dir: str, lookback: int = 20) -> DataFrame:
     """The watched assets ranked by recent momentum, month by month."""
-    closes = closes_of(read_table(spark, data_dir, "price_history"), watched(spark, data_dir))
-    return backtests.momentum_ranking(closes, lookback)
+    return backtests.momentum_ranking(watched_series(spark, data_dir), lookback)
 
 
 def momentum_score_model(

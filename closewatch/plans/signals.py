@@ -7,10 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from closewatch.jobs.digests import digest_watchlists
 from closewatch.operators import episodes, screens, sketches
 from closewatch.operators.digest import Digest
-from closewatch.operators.indicators import closes_of, snapshot
+from closewatch.operators.indicators import snapshot
 from closewatch.operators.series import latest_record
 from closewatch.plans import DEFAULT_RUN_DATE
-from closewatch.plans.inputs import listed_assets, stored_closes, stored_record, trial_of, watched
+from closewatch.plans.inputs import (
+    listed_assets,
+    stored_closes,
+    stored_record,
+    tables,
+    trial_of,
+    watched,
+    watched_series,
+)
 from closewatch.settings import DEFAULT_THRESHOLDS, DEFAULT_WINDOWS, Thresholds, Windows
 from closewatch.sources.warehouse import read_table
 
@@ -22,17 +30,15 @@ def latest_signals(
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
 ) -> DataFrame:
     """Which watched assets show a buy, sell or trend signal on their latest bar."""
-    prices = read_table(spark, data_dir, "price_history")
-    latest = snapshot(prices, watched(spark, data_dir), windows)
+    latest = snapshot(*tables(spark, data_dir, "price_history", "assets", "watchlist"), windows)
     shown = latest.select("asset_id", "yahoo_ticker", "bar_date", *windows.columns)
     return screens.with_signals(shown, windows, thresholds)
 
 
 def signal_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Only what is new: watched assets whose zone or trend changed on their latest bar."""
-    assets = watched(spark, data_dir)
-    closes = closes_of(read_table(spark, data_dir, "price_history"), assets)
-    return assets.join(screens.signal_changes(closes), "asset_id").drop("pos")
+    changes = screens.signal_changes(watched_series(spark, data_dir))
+    return watched(spark, data_dir).join(changes, "asset_id").drop("pos")
 
 
 def screen_signals(
@@ -72,7 +78,8 @@ def screen_stored_indicators(
 def strongest_signals(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
     """The strongest buy and sell signals of each market."""
     latest = latest_record(read_table(spark, data_dir, "indicator_history"))
-    return screens.strongest_signals(latest.join(listed_assets(spark, data_dir), "asset_id"), places)
+    with_markets = latest.join(listed_assets(spark, data_dir), "asset_id")
+    return screens.strongest_signals(with_markets, places)
 
 
 def trend_shifts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from closewatch.jobs.trades import load_trades
 from closewatch.operators import assets, fills, matching, portfolio, sketches
-from closewatch.plans.inputs import stored_record, trial_of
+from closewatch.plans.inputs import stored_record, tables, trial_of
 from closewatch.sources.feeds import BrokerFeed
 from closewatch.sources.warehouse import read_table
 
@@ -30,14 +30,13 @@ def broker_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unmatched_isins(spark: SparkSession, data_dir: str) -> DataFrame:
     """The work list for manual matching: traded ISINs that no asset has."""
-    lines = read_table(spark, data_dir, "broker_exports")
-    return assets.unmatched_isins(lines, read_table(spark, data_dir, "assets"))
+    return assets.unmatched_isins(*tables(spark, data_dir, "broker_exports", "assets"))
 
 
 def suggest_isin_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The likely asset behind each unmatched ISIN, judged by its fill prices or its spelling."""
-    tables = ("broker_exports", "assets", "price_history")
-    return matching.suggest_assets(*(read_table(spark, data_dir, name) for name in tables))
+    needed = ("broker_exports", "assets", "price_history")
+    return matching.suggest_assets(*tables(spark, data_dir, *needed))
 
 
 def approx_most_traded(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,8 +56,7 @@ def position_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdings_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is held, valued at the latest close and with its current zone and trend."""
-    trades = read_table(spark, data_dir, "trade_history")
-    return portfolio.holdings(trades, read_table(spark, data_dir, "price_history"))
+    return portfolio.holdings(*tables(spark, data_dir, "trade_history", "price_history"))
 
 
 def trade_signal_context(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,8 +72,7 @@ def monthly_trade_costs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trade_price_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill prices against the day's stored range, which exposes wrongly matched ISINs."""
-    trades = read_table(spark, data_dir, "trade_history")
-    return portfolio.price_check(trades, read_table(spark, data_dir, "price_history"))
+    return portfolio.price_check(*tables(spark, data_dir, "trade_history", "price_history"))
 
 
 def realized_gains(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,5 +82,4 @@ def realized_gains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unrealized_gains(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cost of each open position, first in, first out, and its gain at the latest close."""
-    trades = read_table(spark, data_dir, "trade_history")
-    return portfolio.unrealized_gains(trades, read_table(spark, data_dir, "price_history"))
+    return portfolio.unrealized_gains(*tables(spark, data_dir, "trade_history", "price_history"))

@@ -2,6 +2,8 @@
 
 from collections.abc import Mapping
 
+from pyspark.sql import DataFrame
+
 from closewatch.settings import DEFAULT_WINDOWS, Windows
 
 Schema = Mapping[str, str]
@@ -27,6 +29,11 @@ def ddl(schema: Schema) -> str:
     return ", ".join(f"`{name}` {sql_type}" for name, sql_type in schema.items())
 
 
+def conform(rows: DataFrame, schema: Schema) -> DataFrame:
+    """The schema's columns of `rows`, in its order and cast to its types."""
+    return rows.selectExpr(*(f"CAST({name} AS {schema[name]}) AS {name}" for name in schema))
+
+
 def _text(*names: str) -> Schema:
     return dict.fromkeys(names, "string")
 

@@ -17,13 +17,14 @@ from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from typing import ClassVar, Literal, Self, get_args
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from closewatch import schemas
 from closewatch.functions.parsing import NULL_TOKEN
 from closewatch.operators.ordering import number_rows
-from closewatch.schemas import Schema, ddl
+from closewatch.schemas import Schema, conform, ddl
 from closewatch.session import session_setting, unique_id
 from closewatch.settings import DEFAULT_WINDOWS, Windows
 from closewatch.sources import folders
@@ -70,6 +71,23 @@ def _scan_csv(reader: Reader, path: str, fields: Schema, *extra: str, **options)
     return lines.selectExpr(*fields, *extra, "_unparsed IS NOT NULL AS misshapen")
 
 
+def _timestamps(schema: Schema) -> list[str]:
+    """Bundles hold these as epoch microseconds. As text they would cost more than all the rest."""
+    return [name for name, sql_type in schema.items() if sql_type == "timestamp"]
+
+
+def _scan_bundles(reader: Reader, path: str, schema: Schema) -> DataFrame:
+    stored = {**schema, **dict.fromkeys(_timestamps(schema), "bigint")}
+    lines = _scan_csv(reader, path, stored, multiLine=True)
+    return lines.withColumns({name: F.timestamp_micros(name) for name in _timestamps(schema)})
+
+
+def _bundle_writer(lines: DataFrame, schema: Schema, null_text: str) -> DataFrameWriter:
+    stored = lines.withColumns({name: F.unix_micros(name) for name in _timestamps(schema)})
+    options = {**CSV_DIALECT, "nullValue": null_text, "maxRecordsPerFile": LINES_PER_FILE}
+    return stored.write.format("csv").options(**options)
+
+
 def _scan_in_order(reader: Reader, path: str, fields: Schema, file_id: str, **options) -> DataFrame:
     """CSV lines with their file as `file_id` and the `_split` of it that they were read from."""
     split = "struct(_metadata.file_name, _metadata.file_block_start) AS _split"
@@ -126,7 +144,7 @@ class Feed(ABC):
             return self._scan_files(reader.option("pathGlobFilter", "*.{csv,CSV,csv.gz}"))
         reader = reader.option("recursiveFileLookup", True)
         if self.layout == "bundles":
-            return _scan_csv(reader, self.path, self.schema, multiLine=True)
+            return _scan_bundles(reader, self.path, self.schema)
         lines = reader.schema(ddl(self.schema)).parquet(self.path)
         return lines.selectExpr("*", "false AS misshapen")
 
@@ -154,13 +172,11 @@ class Feed(ABC):
         """
         if self.layout == "files":
             raise ValueError("lines can be packed only as bundles or parquet")
-        typed = (f"CAST({name} AS {sql_type}) AS {name}" for name, sql_type in self.schema.items())
-        writer = lines.selectExpr(*typed).write
+        typed = conform(lines, self.schema)
         if self.layout == "bundles":
-            writer.format("csv").options(**CSV_DIALECT)
-            writer.options(nullValue=self.null_text, maxRecordsPerFile=LINES_PER_FILE)
+            writer = _bundle_writer(typed, self.schema, self.null_text)
         else:
-            writer.format("parquet")
+            writer = typed.write.format("parquet")
         folders.publish(lines.sparkSession, f"{self.path}/pack-{unique_id()}", writer.save)
 
 

@@ -21,7 +21,9 @@ DELIVERY_COUNTS = "delivery_counts"
 _MONITOR_STATE_STORES = 4
 
 
-def ingest_prices(warehouse: Warehouse, vendor: VendorFeed, pace: Pace = CATCH_UP) -> StreamingQuery:
+def ingest_prices(
+    warehouse: Warehouse, vendor: VendorFeed, pace: Pace = CATCH_UP
+) -> StreamingQuery:
     """Append the unseen bars of each landed delivery, watched or not. Revisions are ignored.
 
     Each delivery is one batch. Reports `malformed_bars`, `refused_price_batches` and

@@ -19,7 +19,8 @@ ISINS = (
     *("xx0000000001", "XX000000001 ", "😀" * 12, 'I,"N', "", "NULL"),
 )
 GOOD_NUMBERS = ("10.005", "10.0049999999999999", "1e1", "+10.01", "-1.005", ".5", "7.", "0", "1E-9")
-BAD_NUMBERS = ("1,204.50", " 1", "1\n", "Infinity", "1e999", "99999999.995", "1d", "0x1", "١", "nan")
+BAD_NUMBERS = ("1,204.50", " 1", "1\n", "Infinity", "1e999", "99999999.995")
+BAD_NUMBERS += ("1d", "0x1", "\N{ARABIC-INDIC DIGIT ONE}", "nan")
 GOOD_WHOLES = ("12.0", "1.2e1", "+5", "-0.0", "007", "2147483647")
 BAD_WHOLES = ("1.5", "9223372036854775808", "1e-3", "12 ", "-", "2147483648.5")
 BAD_DATES = ("2024-02-30", "2024-1-05", "04/11/2024", " 2024-11-01", "0000-01-01", "2024-11")
@@ -149,9 +150,9 @@ class _Maker(Random):
 
     def watchlist_files(self) -> list[tuple]:
         lists = [self.choices([*TICKERS, None, "UNKNOWN"], k=size) for size in range(0, 40, 2)]
-        bodies = [json.dumps({"tickers": tickers}, indent=self.choice([None, 2])) for tickers in lists]
+        bodies = [json.dumps({"tickers": one}, indent=self.choice([None, 2])) for one in lists]
         bodies += [
-            '{"note": {"tickers": ["BBB.QA"]}, "tickers": [12, true, 1.5, {"a":1}, ["AAA"], "AAA"]}',
+            '{"old": {"tickers": ["BBB.QA"]}, "tickers": [12, true, 1.5, {"a":1}, ["AAA"], "AAA"]}',
             *(None, "", "null", "[]", '[{"tickers": ["AAA"]}]', '{"tickers": ["AAA"]', "{}"),
             *('{"Tickers": ["AAA"]}', '{"tickers": "AAA"}', '{"tickers": null}', '{"tickers": {}}'),
             *("{'tickers': ['AAA']}", '{"tickers": ["AAA"]} x', '{"tickers": []}, {"tickers": []}'),

@@ -101,5 +101,5 @@ def fill_line(
 
 def export(path: Path, *lines: str) -> None:
     """Land one broker export, whose header has blank names as real ones do."""
-    header = "Date,Time,Product,ISIN,Exchange,Venue,Quantity,Price,,Local,,Value,,Rate,Fee,,Total,,Id"
+    header = "Date,Time,Product,ISIN,Market,Venue,Quantity,Price,,Local,,Value,,Rate,Fee,,Total,,Id"
     write_lines(path, header, *lines)

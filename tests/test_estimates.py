@@ -16,7 +16,7 @@ from closewatch.operators.matching import suggest_assets
 from closewatch.operators.sketches import most_traded
 from closewatch.plans import common_sql as sql
 from closewatch.plans import loads, research, signals
-from closewatch.sources.warehouse import read_table
+from closewatch.plans.inputs import tables
 from tests.builders import day, frame, price_rows, store, values
 from tests.comparison import connect
 
@@ -136,7 +136,8 @@ def test_the_momentum_score_beats_the_rsi_on_later_bars(spark, sample_dir):
     assert keys == list(zip(later.asset_id, later.bar_date, later.rose))
 
     labelled = later.rose.notna().to_numpy()
-    scores, rose = np.array([row[2] for row in found])[labelled], later.rose[labelled].to_numpy(bool)
+    scores = np.array([row[2] for row in found])[labelled]
+    rose = later.rose[labelled].to_numpy(bool)
     baseline = _rsi_only_scores(train, later[labelled])
     assert _area_under_curve(scores, rose) > _area_under_curve(baseline, rose)
     assert _log_loss(scores, rose) < _log_loss(baseline, rose)
@@ -173,16 +174,15 @@ def test_regression_recovers_a_plane_and_declines_collinear_features(spark):
     rows = [(name, x, t, 1 + 2 * x - 3 * t) for name in points for x, t in points[name]]
     markets = frame(spark, {"asset_id": "string", "market": "string"}, [(n, n) for n in points])
 
-    fitted = {row[0]: row[2:] for row in values(fit_per_market(frame(spark, schema, rows), markets))}
+    fits = fit_per_market(frame(spark, schema, rows), markets)
+    fitted = {row[0]: row[2:] for row in values(fits)}
 
     assert fitted.pop("plane") == pytest.approx((1, 2, -3))
     assert set(fitted.values()) == {(None, None, None)}
 
 
 def test_hidden_isins_are_recovered_from_fill_prices(spark, sample_dir):
-    lines, assets, prices = (
-        read_table(spark, sample_dir, name) for name in ("broker_exports", "assets", "price_history")
-    )
+    lines, assets, prices = tables(spark, sample_dir, "broker_exports", "assets", "price_history")
     hidden = set(values(assets.join(lines, "isin", "left_semi"), "isin", "asset_id"))
     hidden_isins = {isin for isin, _ in hidden}
     forgetful = assets.withColumn("isin", F.lit(""))
@@ -205,6 +205,6 @@ def test_proposals_need_a_clear_leader_or_a_matching_spelling(spark):
         [(isin, f"{n}-1-2024", str(p)) for isin in fills for n, p in enumerate(fills[isin], 1)],
     )
     assert values(suggest_assets(lines, assets, frame(spark, "price_history", prices))) == [
-        ("CLEAR", 2, "B", "prices", 2, 2, 1),
-        ("xx1 ", 1, "A", "spelling", None, None, None),
+        ("CLEAR", 2, "B", "prices", 2, 2, 2, 1),
+        ("xx1 ", 1, "A", "spelling", None, None, None, None),
     ]

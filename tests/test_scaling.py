@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 
 from closewatch.operators.components import connected_components
 from closewatch.operators.indicators import latest_indicators, with_indicators
-from closewatch.operators.joins import lookup, measured, relevant_to
+from closewatch.operators.joins import lookup, measured, on_dates_of
 from closewatch.operators.ordering import running_total
 from closewatch.plans.inputs import stored_closes
-from closewatch.schemas import BAR_KEY
 from closewatch.session import session_setting
 from closewatch.sources.warehouse import read_table
 from tests.builders import frame, price_rows, values
@@ -83,7 +82,8 @@ def test_components_of_long_chains_stars_and_cycles(spark):
 
 def test_indicators_read_three_columns_and_share_one_window_shuffle(spark, sample_dir):
     closes = stored_closes(spark, sample_dir)
-    history, latest = physical_plan(with_indicators(closes)), physical_plan(latest_indicators(closes))
+    history = physical_plan(with_indicators(closes))
+    latest = physical_plan(latest_indicators(closes))
     assert history.count("Exchange") == latest.count("Exchange") == 2
     assert "struct<bar_date:date,close_price:decimal(10,2),asset_id:bigint>" in history
     assert "row_number(), 10, Partial" in latest
@@ -91,7 +91,7 @@ def test_indicators_read_three_columns_and_share_one_window_shuffle(spark, sampl
 
 def test_a_load_reads_only_its_own_dates_of_the_stored_table(spark, sample_dir):
     batch = frame(spark, "price_history", price_rows(1, [1, 2]))
-    stored = relevant_to(batch, read_table(spark, sample_dir, "price_history"), BAR_KEY)
+    stored = on_dates_of(batch, read_table(spark, sample_dir, "price_history"))
     with session_setting(spark, "spark.sql.maxMetadataStringLength", 1000):
         plan = physical_plan(stored)
     assert "GreaterThanOrEqual(bar_date,2024-01-01), LessThanOrEqual(bar_date,2024-01-02)" in plan
