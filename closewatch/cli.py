@@ -73,6 +73,7 @@ def location(text: str) -> tuple[str, str]:
 # How a parameter of each plain type is written on the command line.
 _PLAIN_OPTIONS = {
     str: {},
+    str | None: {},
     int: {"type": int},
     date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     Windows: {"type": windows, "metavar": "RSI,SHORT,LONG"},
@@ -106,7 +107,7 @@ def _add_options(parser: argparse.ArgumentParser, parameter: inspect.Parameter)
         case "warehouse":
             add("--warehouse", required=True, help="the folder of tables, reports and outbox")
             add("--trial", action="store_true", help="run on a copy and change nothing")
-            elsewhere = "a table or folder kept elsewhere, such as watchlist=/etc/tickers.json"
+            elsewhere = "a table or folder kept elsewhere, such as outbox=/var/spool/digests"
             add("--at", type=location, action="append", metavar="NAME=PATH", help=elsewhere)
         case name if name in _FEEDS:
             add("path", help=f"where the {name} feed lands")
@@ -164,8 +165,11 @@ def _add_commands(parser: argparse.ArgumentParser, functions: dict[str, Callable
     """Add a command per function, with options and help taken from its signature and docstring."""
     add_command = parser.add_subparsers(required=True, metavar="COMMAND").add_parser
     for name, function in functions.items():
-        description = inspect.getdoc(function)
-        command = add_command(name, help=description.splitlines()[0], description=description)
+        doc = inspect.getdoc(function)
+        # Two parameters, such as a snapshot feed and a digest, may ask for the same option.
+        command = add_command(
+            name, help=doc.splitlines()[0], description=doc, conflict_handler="resolve"
+        )
         command.set_defaults(function=function)
         signature = inspect.signature(function)
         for parameter in signature.parameters.values():

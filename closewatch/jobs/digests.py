@@ -66,10 +66,9 @@ def digest_snapshot(warehouse: Warehouse, snapshot: DataFrame, digest: Digest) -
     """
     spark = warehouse.spark
     entries = materialize(digest.numbered_entries(snapshot))
-    content = "hex(coalesce(bit_xor(xxhash64(section, entry_no, entry)), 0))"
-    name = f"{digest.run_date.isoformat()}-{entries.selectExpr(content).first()[0]}"
-    path = f"{warehouse.folder('outbox')}/daily/{name}"
+    hashes = F.xxhash64(F.lit(repr(digest)), "section", "entry_no", "entry")
+    fingerprint = entries.select(F.hex(F.bit_xor(hashes))).first()[0] or "empty"
+    path = f"{warehouse.folder('outbox')}/daily/{digest.run_date.isoformat()}-{fingerprint}"
     if not folders.exists(spark, path):
-        text = digest.lines(entries).orderBy("part", "line_no").select("text")
-        folders.publish(spark, path, text.write.text)
+        folders.publish(spark, path, digest.lines(entries).select("text").write.text)
     return entries

@@ -43,7 +43,8 @@ def judge_bars(raw: DataFrame) -> DataFrame:
             "volume is not a whole number": "units IS NULL",
         }
     )
-    return converted.withColumn("problem", problem).selectExpr(
+    # Spark copies an expression into every filter on it, but not one that it has to explode.
+    return converted.withColumn("problem", F.explode(F.array(problem))).selectExpr(
         "delivery_id",
         "bar_date",
         *PRICE_COLUMNS,

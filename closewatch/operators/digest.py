@@ -84,4 +84,4 @@ class Digest:
         frame = numbered.agg(F.array(*heads).alias("heads")).selectExpr(
             "posexplode(heads) AS (part, text)", "0 AS line_no"
         )
-        return listed.unionByName(frame)
+        return listed.unionByName(frame).orderBy("part", "line_no")

@@ -8,10 +8,11 @@ A window's sum is the difference of two running totals, which costs the same at
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closewatch.operators.joins import measured
+from closewatch.operators.joins import broadcast_if_small
 from closewatch.operators.series import BY_DATE, SO_FAR, closes_of, last_bars
 from closewatch.operators.watchlists import watched_assets, watched_closes
 from closewatch.schemas import BAR_KEY, conform, indicator_schema
+from closewatch.session import materialize
 from closewatch.settings import DEFAULT_WINDOWS, Windows
 
 
@@ -115,9 +116,10 @@ def restated_by(
         rounded = (f"CAST({name} AS {types[name]}) AS {prefix}_{name}" for name in windows.columns)
         return with_indicators(closes, windows).selectExpr(*closes.columns, *rounded)
 
-    late = added.where("close_price IS NOT NULL").select(*BAR_KEY, "close_price")
+    late = materialize(added.where("close_price IS NOT NULL").select(*BAR_KEY, "close_price"))
+    affected = materialize(late.select("asset_id").distinct())
     merged = (
-        closes_of(prices, measured(late.select("asset_id").distinct()))
+        closes_of(prices, broadcast_if_small(affected))
         .selectExpr("*", "true AS stored")
         .unionByName(late.selectExpr("*", "false AS stored"))
     )

@@ -8,8 +8,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closewatch.session import materialize
-
 
 def lookup(
     facts: DataFrame, summary: DataFrame, on: str | list[str] | Column, how: str = "inner"
@@ -30,15 +28,14 @@ def _size_in_bytes(rows: DataFrame) -> int:
     return rows.selectExpr(f"coalesce(sum({' + '.join(parts)}), 0)").first()[0]
 
 
-def measured(summary: DataFrame) -> DataFrame:
-    """Compute a join's side now, and broadcast it if it is within the session's threshold.
+def broadcast_if_small(side: DataFrame) -> DataFrame:
+    """Measure a materialized join side, and broadcast it if it is within the session's threshold.
 
     Spark guesses that what derives from a large input is large, and has shuffled the other side
     by the time it learns better. If the side is too large, hot keys are split as in `lookup`.
     """
-    rows = materialize(summary)
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return F.broadcast(rows) if _size_in_bytes(rows) <= threshold else rows
+    threshold = side.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return F.broadcast(side) if _size_in_bytes(side) <= threshold else side
 
 
 def on_dates_of(batch: DataFrame, stored: DataFrame, column: str = "bar_date") -> DataFrame:

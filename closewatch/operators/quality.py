@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from closewatch.functions.checks import first_breach
 from closewatch.operators.batches import merged_values
-from closewatch.operators.joins import lookup, measured, on_dates_of
+from closewatch.operators.joins import broadcast_if_small, lookup, on_dates_of
 from closewatch.operators.periods import shortest_period
 from closewatch.operators.series import BY_DATE, HAS_CLOSE, HAS_KEY, latest_dates
 from closewatch.schemas import BAR_KEY, BAR_VALUES, PRICE_COLUMNS
@@ -160,7 +160,7 @@ def upsert(prices: DataFrame, corrections: DataFrame) -> tuple[DataFrame, DataFr
 
     Returns the merged table, and the corrections that change it, as `inserted` or `updated`.
     """
-    keys = measured(corrections.select(*BAR_KEY))
+    keys = broadcast_if_small(corrections.select(*BAR_KEY))
     merged = prices.join(keys, keys.columns, "left_anti").unionByName(corrections)
 
     values = f"struct({', '.join(BAR_VALUES)})"

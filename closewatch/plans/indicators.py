@@ -10,7 +10,6 @@ from closewatch.operators.periods import date_condition
 from closewatch.operators.series import weekly_closes
 from closewatch.plans.inputs import stored_closes, tables, trial_of
 from closewatch.plans.loads import new_prices
-from closewatch.session import materialize
 from closewatch.settings import DEFAULT_WINDOWS, Windows
 from closewatch.sources.warehouse import read_table
 
@@ -53,7 +52,7 @@ def indicator_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_bar_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The earlier indicator values that loading the staged prices would invalidate."""
     prices = read_table(spark, data_dir, "price_history")
-    return indicators.restated_by(prices, materialize(new_prices(spark, data_dir)))
+    return indicators.restated_by(prices, new_prices(spark, data_dir))
 
 
 def rolling_gain_loss(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,6 +60,13 @@ def rolling_gain_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     return indicators.gains_and_losses(stored_closes(spark, data_dir))
 
 
+def daily_indicators(
+    spark: SparkSession, data_dir: str, windows: Windows = DEFAULT_WINDOWS
+) -> DataFrame:
+    """Every stored close with its unrounded indicators, as a chart needs them."""
+    return indicators.with_indicators(stored_closes(spark, data_dir), windows)
+
+
 def weekly_indicators(
     spark: SparkSession, data_dir: str, windows: Windows = DEFAULT_WINDOWS
 ) -> DataFrame:

@@ -34,6 +34,9 @@ SELECT asset_id, bar_date, (delta * 0.01)::DECIMAL(11,2) AS delta,
   g / 700 AS mean_gain, l / 700 AS mean_loss
 FROM bars"""
 
+DAILY_INDICATORS = f"""WITH {sql.CLOSES}, {sql.BARS}
+SELECT asset_id, bar_date, close_price, sma_5, sma_10, rsi FROM bars"""
+
 WEEKLY_INDICATORS = f"""WITH days AS (WITH {sql.CLOSES} FROM closes),
 closes AS (
   SELECT asset_id, date_trunc('week', days.bar_date)::DATE AS bar_date,

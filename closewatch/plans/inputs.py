@@ -16,7 +16,12 @@ def trial_of(spark: SparkSession, data_dir: str) -> Warehouse:
 
 
 def tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, data_dir, name) for name in names]
+    """The named tables. The watchlist may also be a document, as it may for the jobs."""
+    warehouse = Warehouse(spark, data_dir)
+    return [
+        warehouse.watchlist() if name == "watchlist" else read_table(spark, data_dir, name)
+        for name in names
+    ]
 
 
 def stored_closes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from closewatch.jobs import prices as jobs
 from closewatch.operators import periods, quality, series
 from closewatch.operators.assets import with_tickers
 from closewatch.plans import DEFAULT_RUN_DATE
-from closewatch.plans.inputs import listed_assets, stored_closes, trial_of, watched
+from closewatch.plans.inputs import listed_assets, stored_closes, tables, trial_of, watched
 from closewatch.settings import DEFAULT_WINDOWS, Windows
 from closewatch.sources.warehouse import read_table
 
@@ -19,11 +19,15 @@ def close_range_lookup(
     data_dir: str,
     first: date = date(2024, 7, 1),
     last: date = date(2024, 9, 30),
+    ticker: str | None = None,
 ) -> DataFrame:
-    """The watched tickers' stored closes between two dates, both included."""
-    prices = read_table(spark, data_dir, "price_history")
-    in_range = prices.where(F.col("bar_date").between(first, last))
-    labelled = with_tickers(in_range, watched(spark, data_dir))
+    """Stored closes between two dates, both included, of one ticker or else all watched ones."""
+    prices, assets = tables(spark, data_dir, "price_history", "assets")
+    if ticker is None:
+        chosen = watched(spark, data_dir)
+    else:
+        chosen = assets.where(F.col("yahoo_ticker") == ticker)
+    labelled = with_tickers(prices.where(F.col("bar_date").between(first, last)), chosen)
     return labelled.select("yahoo_ticker", "asset_id", "bar_date", "close_price")
 
 
@@ -76,8 +80,7 @@ def refetch_plan(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_RUN_D
 
 def price_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, repeated days and impossible bars per stored asset."""
-    prices = read_table(spark, data_dir, "price_history")
-    return quality.audit_prices(prices, read_table(spark, data_dir, "assets"))
+    return quality.audit_prices(*tables(spark, data_dir, "price_history", "assets"))
 
 
 def price_jumps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ from closewatch.plans.inputs import (
     watched,
     watched_series,
 )
+from closewatch.session import materialize
 from closewatch.settings import DEFAULT_THRESHOLDS, DEFAULT_WINDOWS, Thresholds, Windows
 from closewatch.sources.warehouse import read_table
 
@@ -57,6 +58,13 @@ def signal_lists(
     return screens.signal_lists(lines, thresholds=thresholds)
 
 
+def digest_text(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_RUN_DATE) -> DataFrame:
+    """The watchlist's message from the stored prices as they are, as numbered lines of text."""
+    digest = Digest(as_of)
+    latest = materialize(snapshot(*tables(spark, data_dir, "price_history", "assets", "watchlist")))
+    return digest.lines(digest.numbered_entries(latest))
+
+
 def watchlist_digests(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_RUN_DATE
 ) -> DataFrame:

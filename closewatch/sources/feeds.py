@@ -59,10 +59,20 @@ def stream_reader(spark: SparkSession, max_files: int | None) -> DataStreamReade
     return reader.option("maxFilesPerTrigger", max_files) if max_files else reader
 
 
-def _scan_csv(reader: Reader, path: str, fields: Schema, *extra: str, **options) -> DataFrame:
-    """The declared fields of CSV lines, the `extra` expressions and `misshapen`."""
+def _scan_csv(
+    reader: Reader,
+    path: str,
+    fields: Schema,
+    *extra: str,
+    in_folders: Schema | None = None,
+    **options,
+) -> DataFrame:
+    """The `fields` of CSV lines, the `extra` expressions and `misshapen`.
+
+    `in_folders` declares the columns that `extra` may take from `name=value` folders.
+    """
     lines = (
-        reader.schema(ddl({**fields, "_unparsed": "string"}))
+        reader.schema(ddl({**fields, "_unparsed": "string", **(in_folders or {})}))
         .options(**{**CSV_DIALECT, **options})
         # A parser that skips unused columns would not notice a line of the wrong width.
         .options(columnNameOfCorruptRecord="_unparsed", columnPruning=False)
@@ -189,9 +199,9 @@ class VendorFeed(Feed):
     fields = schemas.VENDOR_FIELDS
 
     def _scan_files(self, reader: Reader) -> DataFrame:
-        with_folders = {**self.fields, "yahoo_ticker": "string", "delivery_id": "bigint"}
+        named = {"yahoo_ticker": "string", "delivery_id": "bigint"}
         fetched_at = "_metadata.file_modification_time AS fetched_at"
-        return _scan_csv(reader, self.path, with_folders, fetched_at)
+        return _scan_csv(reader, self.path, self.fields, *named, fetched_at, in_folders=named)
 
 
 @dataclass(frozen=True)

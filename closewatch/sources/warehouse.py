@@ -93,11 +93,11 @@ class Warehouse:
         return self.history(windows.table, indicator_schema(windows))
 
     def watchlist(self) -> DataFrame:
-        """The watched tickers, from a table or, if its location ends in `.json`, a document."""
-        for location in self._stored_paths("watchlist"):
-            if location.endswith(".json"):
-                return read_watchlist_document(self.spark, location)
-        return self.read("watchlist")
+        """The watched tickers, from the document `watchlist.json` if there is one, or the table."""
+        document = self.folder("watchlist.json")
+        if folders.exists(self.spark, document):
+            return read_watchlist_document(self.spark, document)
+        return self.base.watchlist() if self.base else self.read("watchlist")
 
     def append(self, name: str, rows: DataFrame, date_column: str = "bar_date") -> DataFrame:
         """Add `rows` to a table as one load, all or nothing, and return them as stored.

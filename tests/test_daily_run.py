@@ -41,7 +41,7 @@ def installation(warehouse, tmp_path) -> tuple[Warehouse, VendorFeed]:
     deliver(landing, "UP", 1, {8: 99, 9: 10, 10: "oops", 11: 0})
     deliver(landing, "STALE", 2, {9: "1e12"})
     deliver(landing, "NEW", 3, {9: 1})
-    located = replace(warehouse, locations={"watchlist": str(tmp_path / "tickers.json")})
+    located = replace(warehouse, locations={"watchlist.json": str(tmp_path / "tickers.json")})
     return located, VendorFeed(str(landing))
 
 
@@ -88,7 +88,7 @@ def test_an_unreadable_watchlist_stops_the_run(installation, tmp_path):
 def test_command_line(spark, installation, tmp_path, monkeypatch, capsys):
     warehouse, vendor = installation
     monkeypatch.setattr(cli, "build_session", lambda master: spark)
-    where = ["--warehouse", warehouse.root, "--at", f"watchlist={warehouse.table('watchlist')}"]
+    where = ["--warehouse", warehouse.root, "--at", f"watchlist.json={tmp_path}/tickers.json"]
 
     cli.main(["take-snapshot", *where, "--trial", "--windows", "2,2,3"])
     assert "sma_3" in capsys.readouterr().out

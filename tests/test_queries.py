@@ -4,20 +4,22 @@ from importlib import import_module
 
 import pytest
 
+from closewatch.plans import prices, signals
 from closewatch.plans.catalog import QUERIES
 from closewatch.session import session_setting
-from tests.comparison import assert_matches_sql, physical_plan
+from tests.comparison import assert_matches_sql, connect, physical_plan
 
-# These give estimates or proposals, and are held to their own standards in other modules.
-INEXACT = {
+# These give estimates, proposals or running text, and have tests of their own.
+WITHOUT_SQL = {
     "approx_feed_coverage",
     "approx_most_traded",
     "approx_rsi_quantiles",
     "asset_clusters",
+    "digest_text",
     "momentum_score_model",
     "suggest_isin_matches",
 }
-EXACT = sorted(QUERIES.keys() - INEXACT)
+WITH_SQL = sorted(QUERIES.keys() - WITHOUT_SQL)
 
 UNSCALABLE_OPERATORS = ("CartesianProduct", "NestedLoopJoin", "EvalPython")
 
@@ -26,7 +28,7 @@ def statement(name: str) -> str:
     return getattr(import_module(f"{QUERIES[name].__module__}_sql"), name.upper())
 
 
-@pytest.mark.parametrize("name", EXACT)
+@pytest.mark.parametrize("name", WITH_SQL)
 def test_on_sample_tables(spark, sample_dir, name):
     result = QUERIES[name](spark, sample_dir)
     plan = physical_plan(result)
@@ -34,7 +36,32 @@ def test_on_sample_tables(spark, sample_dir, name):
     assert_matches_sql(result, statement(name), sample_dir)
 
 
-@pytest.mark.parametrize("name", EXACT)
+@pytest.mark.parametrize("name", WITH_SQL)
 def test_on_awkward_tables_without_broadcasts(spark, awkward_dir, name):
     with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
         assert_matches_sql(QUERIES[name](spark, awkward_dir), statement(name), awkward_dir)
+
+
+def test_looking_up_a_single_ticker(spark, awkward_dir):
+    sql = """SELECT yahoo_ticker, asset_id, bar_date, close_price
+      FROM price_history JOIN assets USING (asset_id)
+      WHERE yahoo_ticker = 'BBB.QA' AND bar_date BETWEEN '2024-07-01' AND '2024-09-30'"""
+    found = prices.close_range_lookup(spark, awkward_dir, ticker="BBB.QA")
+    assert not found.isEmpty()
+    assert_matches_sql(found, sql, awkward_dir)
+
+
+def test_the_digest_text_lists_every_signal_in_watchlist_order(spark, sample_dir):
+    with connect(sample_dir) as connection:
+        assets = connection.sql(
+            f"""SELECT yahoo_ticker, rsi, zone, trend FROM ({statement("latest_signals")})
+                JOIN (SELECT asset_id, pos FROM ({statement("indicator_snapshot")}))
+                USING (asset_id) ORDER BY pos, asset_id"""
+        ).fetchall()
+    text = "\n".join(row.text for row in signals.digest_text(spark, sample_dir).collect())
+    sections = [part.partition("\n")[2] for part in text.split("\n\n")[2:]]
+
+    for name, lines in zip(("oversold", "overbought", "bullish", "bearish"), sections, strict=True):
+        expected = [f"- {ticker}: RSI {rsi:.1f}" for ticker, rsi, zone, _ in assets if zone == name]
+        expected += [ticker for ticker, _, _, trend in assets if trend == name]
+        assert lines.replace(", ", "\n").splitlines() == expected

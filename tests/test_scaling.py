@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from closewatch.operators.components import connected_components
 from closewatch.operators.indicators import latest_indicators, with_indicators
-from closewatch.operators.joins import lookup, measured, on_dates_of
+from closewatch.operators.joins import broadcast_if_small, lookup, on_dates_of
 from closewatch.operators.ordering import running_total
 from closewatch.plans.inputs import stored_closes
-from closewatch.session import session_setting
+from closewatch.session import materialize, session_setting
 from closewatch.sources.warehouse import read_table
 from tests.builders import frame, price_rows, values
 from tests.comparison import physical_plan
@@ -40,9 +40,11 @@ def skewed(spark) -> Iterator:
         )
 
 
-@pytest.mark.parametrize(
-    "join", [lookup, lambda facts, summary, on: facts.join(measured(summary), on)]
-)
+def join_measured(facts, summary, on):
+    return facts.join(broadcast_if_small(materialize(summary)), on)
+
+
+@pytest.mark.parametrize("join", [lookup, join_measured])
 def test_a_hot_key_is_split_when_joined_to_its_own_summary(skewed, join):
     joined = join(skewed, skewed.groupBy("key").count(), "key")
     assert len(joined.collect()) == 30_000
@@ -53,7 +55,7 @@ def test_a_side_is_broadcast_only_while_its_text_is_small(spark):
     def plan(width: int) -> str:
         side = spark.range(100_000).groupBy(F.expr("id % 10 AS id")).count()
         padded = side.selectExpr("id", f"repeat('x', {width}) AS text")
-        return physical_plan(spark.range(100_000).join(measured(padded), "id"))
+        return physical_plan(join_measured(spark.range(100_000), padded, "id"))
 
     with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "5k"):
         assert "Broadcast" in plan(width=10)

@@ -62,6 +62,20 @@ def test_prices_take_late_bars_and_ignore_revisions(warehouse, tmp_path):
         assert warehouse.read_report(report).count() == 1
 
 
+def test_a_stream_started_on_an_empty_folder_takes_files_as_they_land(warehouse, tmp_path):
+    store(warehouse.root, assets=[(1, "AAA", None)])
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    query = loads.ingest_prices(warehouse, VendorFeed(str(landing)), Pace(interval="1 second"))
+    try:
+        deliver(tmp_path / "download", "AAA", 1, {0: 7})
+        (tmp_path / "download" / "yahoo_ticker=AAA").rename(landing / "yahoo_ticker=AAA")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert values(warehouse.history("price_history"), "close_price") == [7]
+
+
 @pytest.mark.parametrize("pace", [Pace(), Pace(max_files=1)])
 def test_trades_are_stored_once_however_files_are_grouped(warehouse, tmp_path, pace):
     store(warehouse.root, assets=[(1, "AAA", "XX0000000001")])
