@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from closewatch.jobs.digests import digest_snapshot
 from closewatch.jobs.indicators import compute_snapshot, publish_snapshot, record_snapshot
 from closewatch.jobs.prices import append_prices, extract_prices
-from closewatch.operators.batches import convert_bars
+from closewatch.operators.batches import merge_deliveries, vet_tickers
 from closewatch.operators.digest import Digest
 from closewatch.session import materialize, run_together, unique_id
 from closewatch.settings import DEFAULT_THRESHOLDS, DEFAULT_WINDOWS, Thresholds, Windows
@@ -37,7 +37,7 @@ def daily_run(
     run_together(
         spark,
         lambda: write_staged_prices(bars, warehouse.folder("staging")),
-        lambda: append_prices(warehouse, convert_bars(bars, batch="yahoo_ticker")),
+        lambda: append_prices(warehouse, vet_tickers(merge_deliveries(bars))),
     )
 
     snapshot = compute_snapshot(warehouse, windows)

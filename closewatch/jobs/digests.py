@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from closewatch.operators import watchlists
 from closewatch.operators.digest import Digest
 from closewatch.operators.indicators import latest_indicators
-from closewatch.operators.series import daily_closes
 from closewatch.session import materialize, run_together, unique_id
 from closewatch.sources import folders
 from closewatch.sources.feeds import SnapshotFeed
@@ -51,7 +50,7 @@ def digest_watchlists(warehouse: Warehouse, documents: DataFrame, digest: Digest
     `unreadable_watchlists`.
     """
     lists = _readable_lists(warehouse, documents)
-    latest = latest_indicators(daily_closes(warehouse.history("price_history")), digest.windows)
+    latest = latest_indicators(warehouse.history("price_history"), digest.windows)
     labelled = digest.label(latest.join(warehouse.read("assets"), "asset_id"))
     members = watchlists.list_entries(lists).join(labelled, "yahoo_ticker")
     with_empty_lists = members.unionByName(lists.select("list_id"), allowMissingColumns=True)

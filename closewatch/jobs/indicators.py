@@ -5,8 +5,7 @@ from pyspark.sql import DataFrame
 from closewatch.operators import batches, indicators
 from closewatch.operators.joins import on_dates_of, unseen
 from closewatch.operators.series import daily_closes
-from closewatch.operators.watchlists import listed_but_absent, watched_closes
-from closewatch.schemas import BAR_KEY
+from closewatch.operators.watchlists import listed_but_absent, watched_ids
 from closewatch.session import materialize, run_together
 from closewatch.settings import DEFAULT_WINDOWS, Windows
 from closewatch.sources.exports import write_snapshot
@@ -40,7 +39,7 @@ def take_snapshot(warehouse: Warehouse, windows: Windows = DEFAULT_WINDOWS) -> D
 def record_snapshot(warehouse: Warehouse, snapshot: DataFrame, windows: Windows) -> DataFrame:
     """Append the days of a computed snapshot that the indicator table lacks."""
     stored = on_dates_of(snapshot, warehouse.indicators(windows))
-    new = unseen(indicators.as_stored(snapshot, windows), stored, BAR_KEY)
+    new = unseen(indicators.as_stored(snapshot, windows), stored)
     return warehouse.append(windows.table, new)
 
 
@@ -73,6 +72,6 @@ def backfill_indicators(
 def catch_up_indicators(warehouse: Warehouse, windows: Windows = DEFAULT_WINDOWS) -> DataFrame:
     """Append every day of the watched assets that missed runs or late bars left out."""
     prices, assets = warehouse.history("price_history"), warehouse.read("assets")
-    closes = watched_closes(prices, assets, warehouse.watchlist())
+    closes = daily_closes(prices, watched_ids(assets, warehouse.watchlist()))
     computed = indicators.as_stored(indicators.with_indicators(closes, windows), windows)
-    return warehouse.append(windows.table, unseen(computed, warehouse.indicators(windows), BAR_KEY))
+    return warehouse.append(windows.table, unseen(computed, warehouse.indicators(windows)))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closewatch.operators.backtests import later_close
-from closewatch.operators.indicators import rsi, with_running_totals
+from closewatch.operators.indicators import rsi, with_moves
 from closewatch.operators.series import BY_DATE
 from closewatch.schemas import BAR_KEY
 from closewatch.session import materialize
@@ -33,7 +33,7 @@ def examples(closes: DataFrame) -> DataFrame:
     while a series is young. `went_up` is null until its `outcome_date` has been stored.
     """
     return (
-        with_running_totals(closes)
+        with_moves(closes)
         .withColumns({"rsi": rsi(DEFAULT_WINDOWS.rsi), "slow_rsi": rsi(SLOW_RSI_WINDOW)})
         .selectExpr(
             *BAR_KEY,

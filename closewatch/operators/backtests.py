@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closewatch.functions.signals import TRADE_ZONES, zone
-from closewatch.operators.indicators import rsi, sma, with_indicators, with_running_totals
+from closewatch.operators.indicators import rsi, sma, with_indicators, with_moves
 from closewatch.operators.ordering import number_rows
 from closewatch.operators.screens import with_signals
 from closewatch.operators.series import BY_DATE
@@ -102,7 +102,7 @@ def window_sweep(
         for s in settings
     )
     return (
-        with_running_totals(closes)
+        with_moves(closes)
         .withColumns(indicators)
         .groupBy("asset_id")
         .agg(F.expr(f"array({tallies}) AS tallies"))
@@ -121,7 +121,7 @@ def rsi_round_trips(
     if it differs from the signal before, and no state has to be stepped through.
     """
     trades = (
-        with_running_totals(closes)
+        with_moves(closes)
         .withColumn("rsi", rsi(windows.rsi))
         .withColumn("zone", zone(thresholds))
         .where(f"zone IN {TRADE_ZONES}")

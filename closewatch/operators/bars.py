@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 from closewatch.functions import parsing
 from closewatch.functions.checks import first_breach
 from closewatch.functions.tickers import market
-from closewatch.operators.periods import filter_period
+from closewatch.operators.blocks import FORTNIGHT, pack, unpack
+from closewatch.operators.joins import lookup
+from closewatch.operators.periods import filter_period, trim_to_period
 from closewatch.schemas import BAR_VALUES, PRICE, PRICE_COLUMNS, STAGED_COLUMNS
+from closewatch.session import materialize
 
 INCOMPLETE = "incomplete"
 _TICKER_DAY = ("yahoo_ticker", "bar_date")
@@ -55,6 +58,14 @@ def judge_bars(raw: DataFrame) -> DataFrame:
     )
 
 
+def within_reach(judged: DataFrame, period: str, as_of: date) -> DataFrame:
+    """The judged bars that may lie in their ticker's period, the malformed ones included."""
+    # Ranked apart by its own date, a malformed bar is neither dropped nor pushes a usable one out.
+    series = ["yahoo_ticker", "if(problem IS NULL, NULL, bar_date)"]
+    complete = judged.where(f"problem IS DISTINCT FROM '{INCOMPLETE}'")
+    return trim_to_period(complete, period, as_of, series)
+
+
 def usable_bars(judged: DataFrame) -> DataFrame:
     """The bars without a problem, with their prices still as text."""
     return judged.where("problem IS NULL").selectExpr("delivery_id", *STAGED_COLUMNS)
@@ -82,14 +93,16 @@ def newest_deliveries(bars: DataFrame, period: str, as_of: date) -> DataFrame:
 def revised_closes(bars: DataFrame) -> DataFrame:
     """The bars whose close, in cents, is not the same in all deliveries.
 
-    A delivery that holds a bar more than once counts with its highest close.
+    A delivery that holds a bar more than once counts with its highest close. Deliveries are
+    compared a fortnight at a time, and only the few fortnights that differ are unpacked.
     """
-    per_delivery = (
-        bars.withColumn("close_price", parsing.round_amount("close_price", PRICE))
-        .groupBy(*_TICKER_DAY, "delivery_id")
-        .agg(F.expr("max(close_price) AS close_price"))
-        .where("close_price IS NOT NULL")
-    )
+    rounded = bars.withColumn("close", parsing.round_amount("close_price", PRICE))
+    blocks = materialize(pack(rounded, ["yahoo_ticker", "delivery_id"], close_price="max(close)"))
+    differ = (f"min(close_price[{day}]) < max(close_price[{day}])" for day in range(FORTNIGHT))
+    fortnight = ["yahoo_ticker", "first_day"]
+    compared = blocks.groupBy(*fortnight).agg(F.expr(" OR ".join(differ)).alias("revised"))
+    revised = lookup(blocks, compared.where("revised"), fortnight, "left_semi")
+    per_delivery = unpack(revised, "close_price").where("close_price IS NOT NULL")
     per_version = per_delivery.groupBy(*_TICKER_DAY, "close_price").agg(
         F.expr("count(*) AS deliveries"),
         F.expr("min(delivery_id) AS first_delivery"),

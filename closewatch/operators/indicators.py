@@ -2,45 +2,43 @@
 
 Sums are kept in whole cents, and each indicator is one division of two exact integers. The result
 is the double nearest the true value, so an RSI of exactly 70 is 70.0 and equal averages are equal.
-A window's sum is the difference of two running totals, which costs the same at any width.
+A sum of closes is the difference of two running totals, so a long average costs no more than a
+short one.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closewatch.operators.joins import broadcast_if_small
-from closewatch.operators.series import BY_DATE, SO_FAR, closes_of, last_bars
-from closewatch.operators.watchlists import watched_assets, watched_closes
+from closewatch.operators.series import BY_DATE, SO_FAR, daily_closes, recent_closes
+from closewatch.operators.watchlists import watched_assets, watched_ids
 from closewatch.schemas import BAR_KEY, conform, indicator_schema
 from closewatch.session import materialize
 from closewatch.settings import DEFAULT_WINDOWS, Windows
 
+_GAIN = "greatest(_move, 0)"
+_LOSS = "greatest(-_move, 0)"
 
-def with_running_totals(closes: DataFrame) -> DataFrame:
+
+def with_moves(closes: DataFrame) -> DataFrame:
     """Prepare series for `sma` and `rsi`, and number their bars from 1 as `bar_no`."""
-    return (
-        closes.selectExpr("*", "bigint(close_price * 100) AS _cents")
-        .selectExpr(
-            "*",
-            f"row_number() OVER {BY_DATE} AS bar_no",
-            f"coalesce(_cents - lag(_cents) OVER {BY_DATE}, 0) AS _move",
-        )
-        .selectExpr(
-            "*",
-            f"sum(_cents) OVER {SO_FAR} AS _closes",
-            f"sum(greatest(_move, 0)) OVER {SO_FAR} AS _gains",
-            f"sum(abs(_move)) OVER {SO_FAR} AS _gains_and_losses",
-        )
+    return closes.selectExpr("*", "bigint(close_price * 100) AS _cents").selectExpr(
+        *closes.columns,
+        f"row_number() OVER {BY_DATE} AS bar_no",
+        f"coalesce(_cents - lag(_cents) OVER {BY_DATE}, 0) AS _move",
+        f"sum(_cents) OVER {SO_FAR} AS _total",
     )
 
 
-def _window_sum(total: str, bars: int) -> str:
-    return f"CASE WHEN bar_no >= {bars} THEN {total} - lag({total}, {bars}, 0) OVER {BY_DATE} END"
+def _rolling_sum(amount: str, bars: int) -> str:
+    frame = f"(PARTITION BY asset_id ORDER BY bar_date ROWS {bars - 1} PRECEDING)"
+    return f"CASE WHEN bar_no >= {bars} THEN sum({amount}) OVER {frame} END"
 
 
 def sma(bars: int) -> Column:
     """The mean of the last `bars` closes; null until there are that many."""
-    return F.expr(f"{_window_sum('_closes', bars)} / {100 * bars}")
+    cents = f"_total - lag(_total, {bars}, 0) OVER {BY_DATE}"
+    return F.expr(f"CASE WHEN bar_no >= {bars} THEN ({cents}) / {100 * bars} END")
 
 
 def rsi(bars: int) -> Column:
@@ -48,13 +46,13 @@ def rsi(bars: int) -> Column:
 
     A series' first bar counts as no move. The RSI is null with fewer bars or without movement.
     """
-    gains, movement = _window_sum("_gains", bars), _window_sum("_gains_and_losses", bars)
+    gains, movement = _rolling_sum(_GAIN, bars), _rolling_sum("abs(_move)", bars)
     return F.expr(f"try_divide(100 * {gains}, {movement})")
 
 
 def with_indicators(closes: DataFrame, windows: Windows = DEFAULT_WINDOWS) -> DataFrame:
     """Add both averages and the RSI, unrounded, to every bar of `daily_closes`."""
-    return with_running_totals(closes).select(
+    return with_moves(closes).select(
         *closes.columns,
         sma(windows.short).alias(windows.short_column),
         sma(windows.long).alias(windows.long_column),
@@ -62,9 +60,14 @@ def with_indicators(closes: DataFrame, windows: Windows = DEFAULT_WINDOWS) -> Da
     )
 
 
-def latest_indicators(closes: DataFrame, windows: Windows = DEFAULT_WINDOWS) -> DataFrame:
-    """Each series' last bar with its indicators, computed from only the bars that they span."""
-    recent = last_bars(closes, windows.lookback_bars)
+def latest_indicators(
+    prices: DataFrame, windows: Windows = DEFAULT_WINDOWS, chosen: DataFrame | None = None
+) -> DataFrame:
+    """The last bar of every asset, or of the `chosen` ones, with its indicators.
+
+    They are computed from only the bars that they span.
+    """
+    recent = recent_closes(prices, windows.lookback_bars, chosen)
     return with_indicators(recent, windows).where("bars_back = 0").drop("bars_back")
 
 
@@ -72,7 +75,7 @@ def snapshot(
     prices: DataFrame, assets: DataFrame, watchlist: DataFrame, windows: Windows = DEFAULT_WINDOWS
 ) -> DataFrame:
     """The indicators of each watched asset's own last bar, however old that is."""
-    latest = latest_indicators(watched_closes(prices, assets, watchlist), windows)
+    latest = latest_indicators(prices, windows, watched_ids(assets, watchlist))
     return latest.join(watched_assets(assets, watchlist), "asset_id").selectExpr(
         "asset_id", "pos", "bar_date", *windows.columns, "yahoo_ticker"
     )
@@ -85,20 +88,13 @@ def as_stored(indicators: DataFrame, windows: Windows = DEFAULT_WINDOWS) -> Data
 
 def gains_and_losses(closes: DataFrame, bars: int = DEFAULT_WINDOWS.rsi) -> DataFrame:
     """The RSI's ingredients: each bar's change, its gain and loss, and their means over `bars`."""
-    gains, movement = _window_sum("_gains", bars), _window_sum("_gains_and_losses", bars)
-    changes = with_running_totals(closes).selectExpr(
+    return with_moves(closes).selectExpr(
         *BAR_KEY,
         "CAST(CASE WHEN bar_no > 1 THEN _move * 0.01 END AS decimal(11,2)) AS delta",
-        f"{gains} AS gains",
-        f"{movement} AS movement",
-    )
-    return changes.selectExpr(
-        *BAR_KEY,
-        "delta",
-        "CAST(greatest(delta, 0.00) AS decimal(11,2)) AS gain",
-        "CAST(greatest(-delta, 0.00) AS decimal(11,2)) AS loss",
-        f"gains / {100 * bars} AS mean_gain",
-        f"(movement - gains) / {100 * bars} AS mean_loss",
+        f"CAST({_GAIN} * 0.01 AS decimal(11,2)) AS gain",
+        f"CAST({_LOSS} * 0.01 AS decimal(11,2)) AS loss",
+        f"{_rolling_sum(_GAIN, bars)} / {100 * bars} AS mean_gain",
+        f"{_rolling_sum(_LOSS, bars)} / {100 * bars} AS mean_loss",
     )
 
 
@@ -119,7 +115,7 @@ def restated_by(
     late = materialize(added.where("close_price IS NOT NULL").select(*BAR_KEY, "close_price"))
     affected = materialize(late.select("asset_id").distinct())
     merged = (
-        closes_of(prices, broadcast_if_small(affected))
+        daily_closes(prices, broadcast_if_small(affected))
         .selectExpr("*", "true AS stored")
         .unionByName(late.selectExpr("*", "false AS stored"))
     )

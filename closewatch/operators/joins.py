@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from closewatch.operators.blocks import EIGHT_WEEKS, IS_FILLED, pack, with_block
+
 
 def lookup(
     facts: DataFrame, summary: DataFrame, on: str | list[str] | Column, how: str = "inner"
@@ -21,11 +23,13 @@ def lookup(
     return facts.join(summary.hint("rebalance"), on, how)
 
 
-def _size_in_bytes(rows: DataFrame) -> int:
-    """The size of flat rows in Spark's memory format: a word per column, and the text."""
+def _fits_broadcast(rows: DataFrame) -> bool:
+    """Measure flat rows, at a word per column plus their text, against the session's threshold."""
     texts = [name for name, sql_type in rows.dtypes if sql_type == "string"]
     parts = [str(8 + 8 * len(rows.columns)), *(f"coalesce(octet_length({t}), 0)" for t in texts)]
-    return rows.selectExpr(f"coalesce(sum({' + '.join(parts)}), 0)").first()[0]
+    size = rows.selectExpr(f"coalesce(sum({' + '.join(parts)}), 0)").first()[0]
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return size <= settings.autoBroadcastJoinThreshold()
 
 
 def broadcast_if_small(side: DataFrame) -> DataFrame:
@@ -34,8 +38,31 @@ def broadcast_if_small(side: DataFrame) -> DataFrame:
     Spark guesses that what derives from a large input is large, and has shuffled the other side
     by the time it learns better. If the side is too large, hot keys are split as in `lookup`.
     """
-    threshold = side.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return F.broadcast(side) if _size_in_bytes(side) <= threshold else side
+    return F.broadcast(side) if _fits_broadcast(side) else side
+
+
+class KeyFilter:
+    """Keeps the rows that have one of some `keys`, at the point of a job where that is cheapest.
+
+    Pass the rows through `early` as they are scanned, and through `late` once they have been
+    reduced. Keys that measure small filter at the scan. Others would shuffle the whole input
+    there, hot keys and all, and so wait for `late`.
+    """
+
+    def __init__(self, keys: DataFrame) -> None:
+        self._keys = keys
+        self._small = _fits_broadcast(keys)
+
+    def early(self, rows: DataFrame) -> DataFrame:
+        if not self._small:
+            return rows
+        return rows.join(F.broadcast(self._keys), self._keys.columns, "left_semi")
+
+    def late(self, rows: DataFrame) -> DataFrame:
+        if self._small:
+            return rows
+        kept = lookup(rows, self._keys.distinct(), self._keys.columns, "left_semi")
+        return kept.select(*rows.columns)
 
 
 def on_dates_of(batch: DataFrame, stored: DataFrame, column: str = "bar_date") -> DataFrame:
@@ -52,10 +79,11 @@ def on_dates_of(batch: DataFrame, stored: DataFrame, column: str = "bar_date") -
     return stored.where(in_range).join(F.broadcast(dates), column, "left_semi")
 
 
-def unseen(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key is not stored. A key with a null in it matches nothing.
+def unseen(rows: DataFrame, stored: DataFrame, series: Sequence[str] = ("asset_id",)) -> DataFrame:
+    """The rows whose `bar_date` is not stored for their series. A null matches nothing.
 
-    Stored keys are made distinct before the shuffle, so repeats of one key cost nothing.
+    Stored dates are shuffled as one bit each, so neither a long history nor repeats cost much.
     """
-    absent = rows.join(stored.select(*key).distinct(), list(key), "left_anti")
-    return absent.selectExpr(*rows.columns)
+    held = pack(stored, series, EIGHT_WEEKS)
+    matched = with_block(rows, EIGHT_WEEKS).join(held, [*series, "first_day"], "left")
+    return matched.where(f"({IS_FILLED}) IS NOT TRUE").selectExpr(*rows.columns)

@@ -1,55 +1,97 @@
-"""Proposals for the asset behind a broker ISIN that the asset table lacks."""
+"""Proposals for the asset behind a broker ISIN that the asset table lacks.
+
+Fills are never compared with all assets. A fill meets only the bars of unclaimed assets that share
+its market, its date and its narrow price band, through an equi-join on those three.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closewatch.functions import parsing
-from closewatch.functions.tickers import tidy_identifier
-from closewatch.operators.assets import without_asset
+from closewatch.functions.tickers import market, tidy_identifier
+from closewatch.operators.blocks import unpack
 from closewatch.operators.joins import lookup
-from closewatch.operators.portfolio import daily_ranges
+from closewatch.operators.series import range_blocks
 from closewatch.schemas import PRICE
 from closewatch.session import materialize
 
 # Each price band is this much wider than the one below, about the range of a lively day.
 _BAND_RATIO = 1.03
 
+# An exchange serves the markets that have at least this share of its matched instruments.
+_MARKET_SHARE = 0.05
+
+# Stands for the market of a fill whose exchange is unknown. No real market contains a dot.
+_ANY_MARKET = "'.'"
+
 
 def _band(price: str) -> str:
     return f"floor(log({_BAND_RATIO}D, greatest(double({price}), 0.01D)))"
 
 
-def _agreements(days: DataFrame, ranges: DataFrame) -> DataFrame:
+def _with_market(assets: DataFrame) -> DataFrame:
+    tidied = assets.withColumn("tidy", tidy_identifier("yahoo_ticker"))
+    return tidied.select("asset_id", "isin", market("tidy").alias("market"))
+
+
+def _trading_days(lines: DataFrame) -> DataFrame:
+    """Per ISIN and `bar_date`: its exchange and its median fill price."""
+    return (
+        lines.where(~parsing.any_missing("isin"))
+        .withColumn("price", parsing.parse_amount("price", PRICE))
+        .groupBy("isin", parsing.parse_day_first_date("trade_date").alias("bar_date"))
+        .agg(
+            F.expr("max(exchange_code) AS exchange_code"),
+            F.expr("percentile_approx(price, 0.5, 100) AS price"),
+        )
+    )
+
+
+def _markets_served(days: DataFrame, assets: DataFrame) -> DataFrame:
+    """The markets behind each of the broker's exchange codes, learnt from the matched ISINs."""
+    listed = _with_market(assets.where("yahoo_ticker IS NOT NULL")).select("isin", "market")
+    traded = days.where(~parsing.any_missing("exchange_code")).select("isin", "exchange_code")
+    return (
+        lookup(traded.distinct(), listed.distinct(), "isin")
+        .groupBy("exchange_code", "market")
+        .count()
+        .selectExpr("*", "count / sum(count) OVER (PARTITION BY exchange_code) AS share")
+        .where(f"share >= {_MARKET_SHARE}")
+        .select("exchange_code", "market")
+    )
+
+
+def _agreements(days: DataFrame, ranges: DataFrame, served: DataFrame) -> DataFrame:
     """Per ISIN and asset: on how many days the ISIN's price lies within the asset's range.
 
-    Prices and bars meet only on the same date and in the same price band. A bar enters every band
-    that its range touches, so no agreement is missed.
+    A bar enters every band that its range touches, so no agreement is missed.
     """
-    banded_days = days.selectExpr("*", f"{_band('price')} AS band")
-    banded_ranges = ranges.selectExpr(
-        "*", f"explode(sequence({_band('low')}, {_band('high')})) AS band"
+    banded_days = lookup(days, served, "exchange_code", "left").withColumns(
+        {"market": F.expr(f"coalesce(market, {_ANY_MARKET})"), "band": F.expr(_band("price"))}
     )
+    banded_ranges = ranges.withColumn(
+        "band", F.expr(f"explode(sequence({_band('low')}, {_band('high')}))")
+    ).withColumn("market", F.expr(f"explode(array(market, {_ANY_MARKET}))"))
     return (
-        banded_days.join(banded_ranges, ["trade_date", "band"])
+        banded_days.join(banded_ranges, ["market", "bar_date", "band"])
         .where("price BETWEEN low AND high")
         .groupBy("isin", "asset_id")
         .agg(F.expr("count(*) AS agreeing_days"))
     )
 
 
-def _leaders(days: DataFrame, ranges: DataFrame) -> DataFrame:
+def _leaders(agreements: DataFrame, days: DataFrame, ranges: DataFrame) -> DataFrame:
     """Per ISIN, the asset that agrees on more days than any other, with all of its evidence."""
     best_first = "(PARTITION BY isin ORDER BY agreeing_days DESC, asset_id)"
     leaders = (
-        _agreements(days, ranges)
-        .selectExpr("*", f"row_number() OVER {best_first} AS place")
+        agreements.selectExpr("*", f"row_number() OVER {best_first} AS place")
         .where("place <= 2")
         .selectExpr("*", f"lead(agreeing_days, 1, 0) OVER {best_first} AS runner_up_days")
         .where("place = 1 AND agreeing_days > runner_up_days")
     )
     return (
         leaders.join(days, "isin")
-        .join(ranges, ["asset_id", "trade_date"], "left")
+        .join(ranges, ["asset_id", "bar_date"], "left")
         .groupBy("isin", "asset_id", "agreeing_days", "runner_up_days")
         .agg(F.expr("count(*) AS trading_days"), F.expr("count(low) AS compared_days"))
     )
@@ -76,24 +118,21 @@ def suggest_assets(
     `prices`: the ISIN was filled on `trading_days`. The asset has a bar on `compared_days` of
     them, and its range holds the day's median fill price on `agreeing_days`: at least `min_days`,
     at least `min_share` of those compared, and more than the `runner_up_days` of any other. Only
-    assets that no exported ISIN reaches yet take part.
+    assets that no exported ISIN reaches yet take part, and only from the markets that the fill's
+    exchange is known to serve, if any are known.
     """
-    fills = without_asset(lines, assets).select(
-        "isin",
-        parsing.parse_day_first_date("trade_date").alias("trade_date"),
-        parsing.parse_amount("price", PRICE).alias("price"),
-    )
-    # Aggregating straight after the join would keep Spark from splitting a hot ISIN in it.
-    by_day = materialize(fills).groupBy("isin", "trade_date")
-    days = materialize(by_day.agg(F.expr("percentile_approx(price, 0.5) AS price")))
+    all_days = materialize(_trading_days(lines))
+    unmatched = all_days.join(assets.select("isin").distinct(), "isin", "left_anti")
+    days = materialize(unmatched.where("bar_date IS NOT NULL AND price > 0"))
 
-    traded = lines.where(~parsing.any_missing("isin")).select("isin").distinct()
-    candidates = lookup(assets, traded, "isin", "left_anti")
-    ranges = daily_ranges(prices).join(candidates, "asset_id", "left_semi").where("low <= high")
+    unclaimed = lookup(assets, all_days.select("isin").distinct(), "isin", "left_anti")
+    blocks = range_blocks(prices).join(_with_market(unclaimed), "asset_id")
+    bars = unpack(blocks, "low", "high").where("low <= high")
+    ranges = materialize(bars.select("asset_id", "market", "bar_date", "low", "high"))
 
-    misspelt = _misspelt(days, assets)
+    misspelt = _misspelt(unmatched, assets)
     alike = (
-        _leaders(days.where("trade_date IS NOT NULL AND price > 0"), materialize(ranges))
+        _leaders(_agreements(days, ranges, _markets_served(all_days, assets)), days, ranges)
         .where(f"agreeing_days >= {min_days} AND agreeing_days >= {min_share} * compared_days")
         .join(misspelt, "isin", "left_anti")
     )

@@ -1,5 +1,6 @@
 """The ten periods to which a history can be cut."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -35,6 +36,24 @@ def shortest_period(as_of: date) -> Column:
     return F.expr(f"CASE {cases} ELSE 'max' END")
 
 
+def trim_to_period(bars: DataFrame, period: str, as_of: date, key: Sequence[str]) -> DataFrame:
+    """Cheaply drop rows that `filter_period` cannot keep. Repeats and rows without a date stay.
+
+    For a period that counts bars, each task keeps the newest dates that it has itself seen of a
+    series. Spark applies that limit before the shuffle, so the older rows never leave the task.
+    """
+    dated = bars.where(f"({date_condition(period, as_of)}) IS NOT FALSE")
+    if period not in _BARS:
+        return dated
+    in_task = f"(PARTITION BY {', '.join(key)}, bar_date IS NULL, _task ORDER BY bar_date DESC)"
+    return (
+        dated.selectExpr("*", "spark_partition_id() AS _task")
+        .selectExpr("*", f"dense_rank() OVER {in_task} AS _recency")
+        .where(f"_recency <= {_BARS[period]}")
+        .drop("_task", "_recency")
+    )
+
+
 def filter_period(bars: DataFrame, period: str, as_of: date, key: str = "asset_id") -> DataFrame:
     """Keep `period` of each series. `bars` has one row per `key` and `bar_date`."""
     dated = bars.where(date_condition(period, as_of))

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closewatch.functions.signals import zone
+from closewatch.operators.blocks import on_day, with_block
 from closewatch.operators.indicators import latest_indicators
 from closewatch.operators.joins import lookup
 from closewatch.operators.ordering import running_total
 from closewatch.operators.screens import with_signals
-from closewatch.operators.series import closes_of, latest_closes
+from closewatch.operators.series import latest_closes, range_blocks
 from closewatch.settings import DEFAULT_THRESHOLDS, DEFAULT_WINDOWS, Thresholds, Windows
 
 _ASSET_DAY = ["asset_id", "trade_date"]
@@ -39,7 +40,7 @@ def holdings(
     """Each open position, valued at its latest close and with its zone and trend, if it has any."""
     held = trades.groupBy("asset_id").agg(F.expr("sum(quantity) AS units_held"))
     held = held.where("units_held <> 0")
-    latest = with_signals(latest_indicators(closes_of(prices, held), windows), windows, thresholds)
+    latest = with_signals(latest_indicators(prices, windows, held), windows, thresholds)
     return held.join(latest, "asset_id", "left").selectExpr(
         "asset_id",
         "units_held",
@@ -66,20 +67,11 @@ def monthly_costs(trades: DataFrame) -> DataFrame:
     return months.selectExpr("*", "try_divide(double(fees), double(bought + sold)) AS fee_rate")
 
 
-def daily_ranges(prices: DataFrame) -> DataFrame:
-    """The `low` and `high` per asset and `trade_date`, over the stored rows that have both."""
-    return (
-        prices.where("low_price IS NOT NULL AND high_price IS NOT NULL")
-        .groupBy("asset_id", F.expr("bar_date AS trade_date"))
-        .agg(F.expr("min(low_price) AS low"), F.expr("max(high_price) AS high"))
-    )
-
-
 def price_check(trades: DataFrame, prices: DataFrame) -> DataFrame:
     """Per asset: how many fills lie within, below or above their day's range, or have no bar."""
     fills = trades.groupBy(*_ASSET_DAY, "price").agg(F.expr("count(*) AS fills"))
-    traded_days = trades.select(*_ASSET_DAY).distinct()
-    ranges = daily_ranges(prices).join(traded_days, _ASSET_DAY, "left_semi")
+    fills = with_block(fills, date="trade_date")
+    with_ranges = lookup(fills, range_blocks(prices), ["asset_id", "first_day"], "left")
     classes = {
         "fills": "true",
         "no_bar": "low IS NULL",
@@ -88,7 +80,7 @@ def price_check(trades: DataFrame, prices: DataFrame) -> DataFrame:
         "in_range": "price >= low AND price <= high",
     }
     return (
-        lookup(fills, ranges, _ASSET_DAY, "left")
+        on_day(with_ranges, "low", "high")
         .groupBy("asset_id")
         .agg(*(F.expr(f"sum(if({test}, fills, 0)) AS {name}") for name, test in classes.items()))
     )

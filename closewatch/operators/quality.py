@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from closewatch.functions.checks import first_breach
 from closewatch.operators.batches import merged_values
+from closewatch.operators.blocks import FILLED, per_day, with_block
 from closewatch.operators.joins import broadcast_if_small, lookup, on_dates_of
 from closewatch.operators.periods import shortest_period
-from closewatch.operators.series import BY_DATE, HAS_CLOSE, HAS_KEY, latest_dates
+from closewatch.operators.series import BY_DATE, HAS_CLOSE, latest_dates, stored_dates
 from closewatch.schemas import BAR_KEY, BAR_VALUES, PRICE_COLUMNS
 
 _STORED_COLUMNS = ("bar_date", *BAR_VALUES, "asset_id")
@@ -25,21 +26,22 @@ def audit_prices(prices: DataFrame, assets: DataFrame) -> DataFrame:
     has_null = " OR ".join(f"{name} IS NULL" for name in ("bar_date", *BAR_VALUES))
     lowest, highest = (f"{pick}({', '.join(PRICE_COLUMNS)})" for pick in ("least", "greatest"))
     impossible = f"{lowest} <= 0 OR volume < 0 OR high_price < {highest} OR low_price > {lowest}"
-    closes_differ = "min(close_price) < max(close_price)"
-    per_date = {
+    extremes = zip(per_day("min(close_price)"), per_day("max(close_price)"), strict=True)
+    counts = {
         "row_count": "count(*)",
         "null_rows": f"count_if({has_null})",
-        "surplus_rows": "if(bar_date IS NULL, 0, count(*) - 1)",
-        "conflicting_dates": f"if(bar_date IS NOT NULL AND {closes_differ}, 1, 0)",
+        "surplus_rows": f"count(bar_date) - coalesce(bit_count({FILLED}), 0)",
+        "conflicting_dates": " + ".join(f"if({low} < {high}, 1, 0)" for low, high in extremes),
         "impossible_rows": f"count_if({impossible})",
     }
     return (
-        prices.groupBy(*BAR_KEY)
-        .agg(*(F.expr(f"{count} AS {name}") for name, count in per_date.items()))
+        with_block(prices)
+        .groupBy("asset_id", "first_day")
+        .agg(*(F.expr(f"{count} AS {name}") for name, count in counts.items()))
         .groupBy("asset_id")
-        .agg(*(F.expr(f"sum({name}) AS {name}") for name in per_date))
+        .agg(*(F.expr(f"sum({name}) AS {name}") for name in counts))
         .join(_known(assets), "asset_id", "left")
-        .selectExpr("asset_id", "known IS NOT NULL AS known", *per_date)
+        .selectExpr("asset_id", "known IS NOT NULL AS known", *counts)
     )
 
 
@@ -73,7 +75,7 @@ def missing_sessions(prices: DataFrame, listings: DataFrame) -> DataFrame:
     shows as two consecutive bars whose numbers are more than one apart. The missing days
     themselves are never generated.
     """
-    stored = prices.where(HAS_KEY).select(*BAR_KEY).distinct().join(listings, "asset_id")
+    stored = stored_dates(prices).join(listings, "asset_id")
     in_market = "(PARTITION BY market ORDER BY bar_date)"
     calendar = (
         stored.select("market", "bar_date")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from closewatch.functions.signals import SIGNALS, TRADE_ZONES, ZONES, trend, zone
 from closewatch.operators.indicators import with_indicators
-from closewatch.operators.series import BY_DATE, last_bars
+from closewatch.operators.series import BY_DATE, recent_closes
 from closewatch.settings import DEFAULT_THRESHOLDS, DEFAULT_WINDOWS, Thresholds, Windows
 
 
@@ -57,12 +57,13 @@ def signal_lists(
 
 
 def signal_changes(
-    closes: DataFrame,
+    prices: DataFrame,
+    chosen: DataFrame,
     windows: Windows = DEFAULT_WINDOWS,
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
 ) -> DataFrame:
-    """The series whose zone or trend on the last bar differs from that on the bar before."""
-    recent = with_indicators(last_bars(closes, windows.lookback_bars + 1), windows)
+    """The `chosen` assets whose zone or trend on the last bar is not that of the bar before."""
+    recent = with_indicators(recent_closes(prices, windows.lookback_bars + 1, chosen), windows)
     return (
         with_signals(recent.where("bars_back <= 1"), windows, thresholds)
         .selectExpr(

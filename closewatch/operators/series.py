@@ -8,6 +8,7 @@ year, however many stored rows the asset has.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from closewatch.operators.blocks import WEEK, pack, unpack
 from closewatch.schemas import BAR_KEY
 
 # Window clauses over one asset's rows.
@@ -19,48 +20,75 @@ HAS_KEY = "asset_id IS NOT NULL AND bar_date IS NOT NULL"
 HAS_CLOSE = f"{HAS_KEY} AND close_price IS NOT NULL"
 
 
-def daily_closes(prices: DataFrame) -> DataFrame:
-    """Each asset's series: its close per date, the highest where a date is stored twice."""
-    highest = F.expr("max(close_price) AS close_price")
-    return prices.where(HAS_CLOSE).groupBy(*BAR_KEY).agg(highest)
+def _close_blocks(prices: DataFrame, chosen: DataFrame | None) -> DataFrame:
+    blocks = pack(prices.where(HAS_CLOSE), ["asset_id"], close_price="max(close_price)")
+    if chosen is None:
+        return blocks
+    # Spark moves this join down to the scan if the assets are few, and else joins whole blocks.
+    return blocks.join(chosen.select("asset_id"), "asset_id", "left_semi")
 
 
-def closes_of(prices: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The series of the assets in `chosen`.
+def _series(blocks: DataFrame, *values: str) -> DataFrame:
+    """Bring each asset's blocks together before unpacking them, so that no window shuffles."""
+    return unpack(blocks.repartition("asset_id"), *values).select(*BAR_KEY, *values)
 
-    If those are few, Spark moves the join down to the scan. If they are many, it stays above the
-    merging of repeats and shares its shuffle with the windows that follow.
-    """
-    return daily_closes(prices).join(chosen.select("asset_id"), "asset_id", "left_semi")
 
+def daily_closes(prices: DataFrame, chosen: DataFrame | None = None) -> DataFrame:
+    """Each asset's series: its close per date, the highest where a date is stored twice.
+
+    With `chosen`, only the assets whose `asset_id` it has are kept.
+    """
+    return _series(_close_blocks(prices, chosen), "close_price")
 
-def weekly_closes(prices: DataFrame) -> DataFrame:
-    """Each asset's last close of every week that has one, dated the week's Monday."""
-    return (
-        prices.where(HAS_CLOSE)
-        .groupBy("asset_id", F.expr("trunc(bar_date, 'week') AS monday"))
-        .agg(F.expr("max(struct(bar_date, close_price)) AS last_bar"))
-        .selectExpr("asset_id", "monday AS bar_date", "last_bar.close_price")
-    )
 
+def recent_closes(prices: DataFrame, count: int, chosen: DataFrame | None = None) -> DataFrame:
+    """The last `count` bars of `daily_closes`, with `bars_back` 0 on the latest.
 
-def last_bars(closes: DataFrame, count: int) -> DataFrame:
-    """The last `count` bars of each series, with `bars_back` 0 on the latest."""
-    # Filtering on the row number itself lets Spark drop older bars before the shuffle.
-    ranked = closes.selectExpr("*", f"row_number() OVER {NEWEST_FIRST} AS _recency")
-    recent = ranked.where(f"_recency <= {count}")
-    return recent.selectExpr(*closes.columns, "_recency - 1 AS bars_back")
+    Bars are counted block by block, and the older blocks are never unpacked.
+    """
+    later_blocks = "ORDER BY first_day DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    later_bars = f"sum(bit_count(filled)) OVER (PARTITION BY asset_id {later_blocks})"
+    needed = (
+        _close_blocks(prices, chosen)
+        .selectExpr("*", f"int(coalesce({later_bars}, 0)) AS later_bars")
+        .where(f"later_bars < {count}")
+    )
+    bars_back = "later_bars + bit_count(shiftright(filled, day_no + 1)) AS bars_back"
+    bars = unpack(needed, "close_price").selectExpr(*BAR_KEY, "close_price", bars_back)
+    return bars.where(f"bars_back < {count}")
 
 
-def last_days(closes: DataFrame, days: int) -> DataFrame:
+def recent_days(prices: DataFrame, days: int) -> DataFrame:
     """The bars from `days` calendar days before each series' own latest date up to that date."""
+    start_date = f"date_sub(latest_date, {days}) AS start_date"
     return (
-        closes.selectExpr("*", "max(bar_date) OVER (PARTITION BY asset_id) AS latest_date")
-        .selectExpr(*closes.columns, f"date_sub(latest_date, {days}) AS start_date", "latest_date")
+        recent_closes(prices, days + 1)
+        .selectExpr("*", "max(bar_date) OVER (PARTITION BY asset_id) AS latest_date")
+        .selectExpr(*BAR_KEY, "close_price", start_date, "latest_date")
         .where("bar_date >= start_date")
     )
 
 
+def weekly_closes(prices: DataFrame) -> DataFrame:
+    """Each asset's last close of every week that has one, dated the week's Monday."""
+    weeks = pack(prices.where(HAS_CLOSE), ["asset_id"], WEEK, closes="max(close_price)")
+    from_sunday_back = ", ".join(f"closes[{day}]" for day in reversed(range(WEEK)))
+    return weeks.selectExpr(
+        "asset_id", "first_day AS bar_date", f"coalesce({from_sunday_back}) AS close_price"
+    )
+
+
+def stored_dates(prices: DataFrame) -> DataFrame:
+    """The distinct dates of each asset, whatever their prices hold."""
+    return _series(pack(prices.where(HAS_KEY), ["asset_id"]))
+
+
+def range_blocks(prices: DataFrame) -> DataFrame:
+    """Each asset's daily `low` and `high`, packed, over the stored rows that have both."""
+    ranged = prices.where("low_price IS NOT NULL AND high_price IS NOT NULL")
+    return pack(ranged, ["asset_id"], low="min(low_price)", high="max(high_price)")
+
+
 def latest_dates(prices: DataFrame) -> DataFrame:
     """Each asset's greatest stored date, whatever its prices hold."""
     return prices.where(HAS_KEY).groupBy("asset_id").agg(F.expr("max(bar_date) AS latest_date"))
@@ -86,6 +114,11 @@ def indicator_record(indicators: DataFrame) -> DataFrame:
     )
 
 
+def recorded_rsi(indicators: DataFrame) -> DataFrame:
+    """The RSI of `indicator_record` alone, for which the averages need not be read."""
+    return _series(pack(indicators.where(HAS_KEY), ["asset_id"], rsi="max(rsi)"), "rsi")
+
+
 def latest_record(indicators: DataFrame) -> DataFrame:
     """The last row of each asset's `indicator_record`, found in a single aggregation."""
     return (

@@ -3,8 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closewatch.operators.series import closes_of
-
 _DOCUMENTS = "array<struct<tickers: array<string>, end_of_input: boolean>>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -21,10 +19,9 @@ def watched_assets(assets: DataFrame, watchlist: DataFrame) -> DataFrame:
     return watched.select("asset_id", "yahoo_ticker", "pos")
 
 
-def watched_closes(prices: DataFrame, assets: DataFrame, watchlist: DataFrame) -> DataFrame:
-    """The series of the assets whose ticker is listed."""
-    # Spark knows that a semi-join is no larger than `assets`; for an inner join it cannot tell.
-    return closes_of(prices, assets.join(distinct_tickers(watchlist), "yahoo_ticker", "left_semi"))
+def watched_ids(assets: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """The ids of `watched_assets`, in a form that Spark knows to be no larger than `assets`."""
+    return assets.join(distinct_tickers(watchlist), "yahoo_ticker", "left_semi").select("asset_id")
 
 
 def listed_but_absent(watchlist: DataFrame, rows: DataFrame) -> DataFrame:

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from closewatch.operators.assets import listings
 from closewatch.operators.batches import convert_staged
-from closewatch.operators.series import daily_closes, indicator_record
-from closewatch.operators.watchlists import watched_assets, watched_closes
+from closewatch.operators.series import daily_closes, indicator_record, recorded_rsi
+from closewatch.operators.watchlists import watched_assets, watched_ids
 from closewatch.sources.feeds import StagedFeed
 from closewatch.sources.warehouse import Warehouse, read_table
 
@@ -34,6 +34,11 @@ def stored_record(spark: SparkSession, data_dir: str) -> DataFrame:
     return indicator_record(read_table(spark, data_dir, "indicator_history"))
 
 
+def stored_rsi(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored RSI, one row per asset and date."""
+    return recorded_rsi(read_table(spark, data_dir, "indicator_history"))
+
+
 def listed_assets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The assets that have a ticker, with their market."""
     return listings(read_table(spark, data_dir, "assets"))
@@ -46,7 +51,8 @@ def watched(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def watched_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closes of the assets on the watchlist."""
-    return watched_closes(*tables(spark, data_dir, "price_history", "assets", "watchlist"))
+    prices, assets, watchlist = tables(spark, data_dir, "price_history", "assets", "watchlist")
+    return daily_closes(prices, watched_ids(assets, watchlist))
 
 
 def staged_batches(spark: SparkSession, data_dir: str) -> DataFrame:

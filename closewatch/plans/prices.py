@@ -35,7 +35,9 @@ def filter_period(
     spark: SparkSession, data_dir: str, period: str = "1y", as_of: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
     """Each asset's closes within one period."""
-    return periods.filter_period(stored_closes(spark, data_dir), period, as_of)
+    prices = read_table(spark, data_dir, "price_history")
+    closes = series.daily_closes(prices.where(periods.date_condition(period, as_of)))
+    return periods.filter_period(closes, period, as_of)
 
 
 def period_coverage(
@@ -49,14 +51,14 @@ def lookback_calendar(
     spark: SparkSession, data_dir: str, windows: Windows = DEFAULT_WINDOWS
 ) -> DataFrame:
     """Each asset's closes within the widest window, taken as calendar days, of its latest date."""
-    return series.last_days(stored_closes(spark, data_dir), windows.lookback_days)
+    return series.recent_days(read_table(spark, data_dir, "price_history"), windows.lookback_days)
 
 
 def lookback_rows(
     spark: SparkSession, data_dir: str, windows: Windows = DEFAULT_WINDOWS
 ) -> DataFrame:
     """The recent bars that each asset's latest indicators depend on."""
-    return series.last_bars(stored_closes(spark, data_dir), windows.lookback_bars)
+    return series.recent_closes(read_table(spark, data_dir, "price_history"), windows.lookback_bars)
 
 
 def latest_price_dates(spark: SparkSession, data_dir: str) -> DataFrame:

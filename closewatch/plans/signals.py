@@ -9,15 +9,16 @@ from closewatch.operators import episodes, screens, sketches
 from closewatch.operators.digest import Digest
 from closewatch.operators.indicators import snapshot
 from closewatch.operators.series import latest_record
+from closewatch.operators.watchlists import watched_ids
 from closewatch.plans import DEFAULT_RUN_DATE
 from closewatch.plans.inputs import (
     listed_assets,
     stored_closes,
     stored_record,
+    stored_rsi,
     tables,
     trial_of,
     watched,
-    watched_series,
 )
 from closewatch.session import materialize
 from closewatch.settings import DEFAULT_THRESHOLDS, DEFAULT_WINDOWS, Thresholds, Windows
@@ -36,9 +37,15 @@ def latest_signals(
     return screens.with_signals(shown, windows, thresholds)
 
 
-def signal_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def signal_changes(
+    spark: SparkSession,
+    data_dir: str,
+    windows: Windows = DEFAULT_WINDOWS,
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
+) -> DataFrame:
     """Only what is new: watched assets whose zone or trend changed on their latest bar."""
-    changes = screens.signal_changes(watched_series(spark, data_dir))
+    prices, assets, watchlist = tables(spark, data_dir, "price_history", "assets", "watchlist")
+    changes = screens.signal_changes(prices, watched_ids(assets, watchlist), windows, thresholds)
     return watched(spark, data_dir).join(changes, "asset_id").drop("pos")
 
 
@@ -99,7 +106,7 @@ def zone_episodes(
     spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
     """How long each asset stayed overbought, oversold or undervalued."""
-    return episodes.zone_episodes(stored_record(spark, data_dir), thresholds)
+    return episodes.zone_episodes(stored_rsi(spark, data_dir), thresholds)
 
 
 def market_breadth(
@@ -117,4 +124,4 @@ def indicator_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_rsi_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily spread of the RSI across assets, which shows how extreme the thresholds are."""
-    return sketches.rsi_quantiles(stored_record(spark, data_dir))
+    return sketches.rsi_quantiles(stored_rsi(spark, data_dir))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from closewatch.jobs.trades import load_trades
 from closewatch.operators import assets, fills, matching, portfolio, sketches
-from closewatch.plans.inputs import stored_record, tables, trial_of
+from closewatch.plans.inputs import stored_rsi, tables, trial_of
 from closewatch.sources.feeds import BrokerFeed
 from closewatch.sources.warehouse import read_table
 
@@ -62,7 +62,7 @@ def holdings_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 def trade_signal_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each trade followed the last signal known before its day."""
     trades = read_table(spark, data_dir, "trade_history")
-    return portfolio.signal_context(trades, stored_record(spark, data_dir))
+    return portfolio.signal_context(trades, stored_rsi(spark, data_dir))
 
 
 def monthly_trade_costs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from closewatch.jobs.prices import append_prices, set_malformed_aside
 from closewatch.jobs.trades import append_trades
 from closewatch.operators.bars import delivery_counts, judge_bars
-from closewatch.operators.batches import convert_bars
+from closewatch.operators.batches import convert_deliveries, vet_batches
 from closewatch.operators.fills import DEFAULT_KEY
 from closewatch.session import session_setting
 from closewatch.sources.feeds import BrokerFeed, VendorFeed
@@ -32,7 +32,7 @@ def ingest_prices(
 
     def ingest(run: Warehouse, batch: DataFrame) -> None:
         usable = set_malformed_aside(run, judge_bars(vendor.lines(batch)))
-        append_prices(run, convert_bars(usable, batch="delivery_id"))
+        append_prices(run, vet_batches(convert_deliveries(usable)))
 
     deliveries = vendor.stream(warehouse.spark, pace.max_files)
     return start(warehouse, "ingest_prices", deliveries, ingest, pace)

@@ -7,7 +7,7 @@ from closewatch.functions.signals import TRADE_ZONES, zone
 from closewatch.operators.indicators import with_indicators
 from closewatch.operators.joins import on_dates_of, unseen
 from closewatch.operators.screens import with_signals
-from closewatch.operators.series import SO_FAR, daily_closes, last_bars
+from closewatch.operators.series import SO_FAR, recent_closes
 from closewatch.schemas import BAR_KEY, TABLES, ddl
 from closewatch.session import materialize
 from closewatch.settings import DEFAULT_THRESHOLDS, DEFAULT_WINDOWS, Thresholds, Windows
@@ -30,7 +30,7 @@ def advance_signals(
     known = prices.select(*BAR_KEY, "close_price")
     if current is not None:
         known = known.unionByName(current.selectExpr("asset_id", "inline(recent_closes)"))
-    recent = with_indicators(last_bars(daily_closes(known), windows.lookback_bars), windows)
+    recent = with_indicators(recent_closes(known, windows.lookback_bars), windows)
     latest = recent.selectExpr(
         "*", f"collect_list(struct(bar_date, close_price)) OVER {SO_FAR} AS recent_closes"
     ).where("bars_back = 0")
@@ -78,7 +78,7 @@ def raise_alerts(
             .distinct()
         )
         raised = on_dates_of(alerts, run.history(SIGNAL_ALERTS))
-        run.append(SIGNAL_ALERTS, unseen(alerts, raised, alerts.columns))
+        run.append(SIGNAL_ALERTS, unseen(alerts, raised, ["yahoo_ticker", "signal"]))
 
     lines = snapshots.stream(warehouse.spark, pace.max_files)
     return start(warehouse, "raise_alerts", lines, log_new, pace)
