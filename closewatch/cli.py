@@ -14,7 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 import closewatch
-from closewatch.jobs import daily, database, digests, indicators, prices, scoring, trades
+from closewatch.jobs import (
+    compaction,
+    daily,
+    database,
+    digests,
+    indicators,
+    prices,
+    scoring,
+    trades,
+)
 from closewatch.operators.digest import Digest
 from closewatch.operators.fills import DEFAULT_KEY, KEY_WITH_ASSET
 from closewatch.operators.periods import PERIODS
@@ -45,6 +54,9 @@ JOBS: dict[str, Callable] = {
     "score-momentum": scoring.score_momentum,
     "clean-trades": trades.clean_trades,
     "load-trades": trades.load_trades,
+    "compact-prices": compaction.compact_prices,
+    "compact-indicators": compaction.compact_indicators,
+    "compact-trades": compaction.compact_trades,
     "scan-database-prices": database.scan_prices,
     "stage-database-trades": database.stage_trades,
     "stream-prices": loads.ingest_prices,

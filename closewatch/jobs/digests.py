@@ -1,5 +1,7 @@
 """Digests for a mailer to pick up from the warehouse's outbox. Nothing is sent from here."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ from closewatch.sources import folders
 from closewatch.sources.feeds import SnapshotFeed
 from closewatch.sources.warehouse import Warehouse, create_table
 
+log = logging.getLogger(__name__)
+
 
 def _post(warehouse: Warehouse, kind: str, digest: Digest, messages: DataFrame) -> DataFrame:
     name = f"{digest.run_date.isoformat()}-{unique_id()}"
@@ -71,4 +75,5 @@ def digest_snapshot(warehouse: Warehouse, snapshot: DataFrame, digest: Digest) -
     path = f"{warehouse.folder('outbox')}/daily/{digest.run_date.isoformat()}-{fingerprint}"
     if not folders.exists(spark, path):
         folders.publish(spark, path, digest.lines(entries).select("text").write.text)
+        log.info("posted the digest as %s", path)
     return entries

@@ -12,39 +12,46 @@ from pyspark.sql import functions as F
 from closewatch.session import materialize
 
 
-def running_total(
+def running_total_by_range(
     rows: DataFrame, group: Sequence[str], order: Sequence[str | Column], amount: str, name: str
 ) -> DataFrame:
-    """Add `name`: the sum of `amount` over the group's rows up to and including this one.
-
-    `order` must tell a group's rows apart, and the group's columns must not be null.
-    """
+    """`running_total`, and each row's `range_no`, which can spread a large group in a join too."""
     # Range bounds come from a sample. Materializing makes both readers below see the same ones.
     ranged = materialize(
-        rows.repartitionByRange(*group, *order).selectExpr("*", "spark_partition_id() AS _range")
+        rows.repartitionByRange(*group, *order).selectExpr("*", "spark_partition_id() AS range_no")
     )
     earlier_ranges = (
-        Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+        Window.partitionBy(*group).orderBy("range_no").rowsBetween(Window.unboundedPreceding, -1)
     )
     carried = (
-        ranged.groupBy(*group, "_range")
+        ranged.groupBy(*group, "range_no")
         .agg(F.expr(f"sum({amount}) AS _subtotal"))
-        .select(*group, "_range", F.sum("_subtotal").over(earlier_ranges).alias("_carried"))
+        .select(*group, "range_no", F.sum("_subtotal").over(earlier_ranges).alias("_carried"))
         .where("_carried IS NOT NULL")
     )
     so_far = (
-        Window.partitionBy(*group, "_range")
+        Window.partitionBy(*group, "range_no")
         .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     # Only a range's first group can have begun earlier: at most one carried row per partition.
     return (
         ranged.withColumn("_within", F.expr(f"sum({amount})").over(so_far))
-        .join(F.broadcast(carried), [*group, "_range"], "left")
-        .selectExpr(*rows.columns, f"_within + coalesce(_carried, 0) AS {name}")
+        .join(F.broadcast(carried), [*group, "range_no"], "left")
+        .selectExpr(*rows.columns, "range_no", f"_within + coalesce(_carried, 0) AS {name}")
     )
 
 
+def running_total(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str | Column], amount: str, name: str
+) -> DataFrame:
+    """Add `name`: the sum of `amount` over the group's rows up to and including this one.
+
+    `order` must tell a group's rows apart, and the group's columns must not be null.
+    """
+    return running_total_by_range(rows, group, order, amount, name).drop("range_no")
+
+
 def number_rows(
     rows: DataFrame, group: Sequence[str], order: Sequence[str | Column], name: str
 ) -> DataFrame:

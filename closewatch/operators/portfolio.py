@@ -7,13 +7,15 @@ from closewatch.functions.signals import zone
 from closewatch.operators.blocks import on_day, with_block
 from closewatch.operators.indicators import latest_indicators
 from closewatch.operators.joins import lookup
-from closewatch.operators.ordering import running_total
+from closewatch.operators.ordering import running_total_by_range
 from closewatch.operators.screens import with_signals
-from closewatch.operators.series import latest_closes, range_blocks
+from closewatch.operators.series import HAS_CLOSE, latest_closes, range_blocks
 from closewatch.settings import DEFAULT_THRESHOLDS, DEFAULT_WINDOWS, Thresholds, Windows
 
 _ASSET_DAY = ["asset_id", "trade_date"]
+_ASSET_RANGE = ["asset_id", "range_no"]
 _MONTH = "trunc(trade_date, 'month') AS month_start"
+_MARKET_VALUE = "CAST(units_held * close_price AS decimal(32,2)) AS market_value"
 
 
 def position_history(trades: DataFrame) -> DataFrame:
@@ -46,12 +48,38 @@ def holdings(
         "units_held",
         "bar_date",
         "close_price",
-        "CAST(units_held * close_price AS decimal(32,2)) AS market_value",
+        _MARKET_VALUE,
         "zone",
         "trend",
     )
 
 
+def monthly_holdings(trades: DataFrame, prices: DataFrame) -> DataFrame:
+    """Each open position at the end of every month in which its asset has a bar or a trade.
+
+    It is valued at the last close stored by then, which `bar_date` dates.
+    """
+    traded = trades.groupBy("asset_id", F.expr(_MONTH)).agg(F.expr("sum(quantity) AS units"))
+    month_ends = (
+        prices.where(HAS_CLOSE)
+        .groupBy("asset_id", F.expr("trunc(bar_date, 'month') AS month_start"))
+        .agg(F.expr("max(struct(bar_date, close_price)) AS last_bar"))
+    )
+    to_date = "(PARTITION BY asset_id ORDER BY month_start ROWS UNBOUNDED PRECEDING)"
+    return (
+        traded.join(month_ends, ["asset_id", "month_start"], "full")
+        .selectExpr(
+            "asset_id",
+            "month_start",
+            f"sum(units) OVER {to_date} AS units_held",
+            f"last(last_bar) IGNORE NULLS OVER {to_date} AS known",
+        )
+        .where("units_held <> 0")
+        .selectExpr("* EXCEPT (known)", "known.*")
+        .selectExpr("*", _MARKET_VALUE)
+    )
+
+
 def monthly_costs(trades: DataFrame) -> DataFrame:
     """Turnover and fees per asset and month."""
     amounts = {
@@ -124,7 +152,8 @@ def _lots(trades: DataFrame) -> DataFrame:
     """Fills merged per asset, side, moment and price, with the numbers of their units.
 
     Bought and sold units are numbered separately; a lot holds those above `before`, up to
-    `through`.
+    `through`. A heavily traded asset's lots are spread over several values of `range_no`, and
+    whatever is joined to them is copied once to each.
     """
     lots = (
         trades.where("quantity <> 0")
@@ -132,7 +161,7 @@ def _lots(trades: DataFrame) -> DataFrame:
         .agg(F.expr("abs(sum(quantity)) AS units"))
     )
     order = ["trade_date", "trade_time", "price"]
-    numbered = running_total(lots, ["asset_id", "buys"], order, "units", "through")
+    numbered = running_total_by_range(lots, ["asset_id", "buys"], order, "units", "through")
     return numbered.selectExpr("*", "through - units AS before")
 
 
@@ -146,18 +175,26 @@ def realized_gains(trades: DataFrame) -> DataFrame:
     lots = _lots(trades)
     by_month = "PARTITION BY asset_id ORDER BY month_start"
     to_date = f"({by_month} ROWS UNBOUNDED PRECEDING)"
+    span = "struct(month_start, above, upto)"
     spans = (
         lots.groupBy("asset_id", F.expr(_MONTH))
-        .agg(F.expr("sum(if(buys, units, 0)) AS bought"), F.expr("sum(if(buys, 0, units)) AS sold"))
+        .agg(
+            F.expr("sum(if(buys, units, 0)) AS bought"),
+            F.expr("sum(if(buys, 0, units)) AS sold"),
+            F.expr("min(range_no) AS first_range"),
+            F.expr("max(range_no) AS last_range"),
+        )
         .selectExpr("*", f"least(sum(bought) OVER {to_date}, sum(sold) OVER {to_date}) AS upto")
         .selectExpr("*", f"lag(upto, 1, 0) OVER ({by_month}) AS above")
-        .where("upto > above")
         .groupBy("asset_id")
-        .agg(F.expr("collect_list(struct(month_start, above, upto)) AS months"))
+        .agg(
+            F.expr(f"collect_list({span}) FILTER (WHERE upto > above) AS months"),
+            F.expr("explode(sequence(min(first_range), max(last_range))) AS range_no"),
+        )
     )
     overlapping = "inline(filter(months, month -> month.above < through AND month.upto > before))"
     return (
-        lookup(lots, spans, "asset_id")
+        lots.join(spans, _ASSET_RANGE)
         .selectExpr("asset_id", "buys", "price", "before", "through", overlapping)
         .selectExpr("*", "least(through, upto) - greatest(before, above) AS matched")
         .groupBy("asset_id", "month_start")
@@ -175,10 +212,11 @@ def unrealized_gains(trades: DataFrame, prices: DataFrame) -> DataFrame:
     """
     lots = _lots(trades)
     matched = lots.groupBy("asset_id").agg(
-        F.expr("least(sum(if(buys, units, 0)), sum(if(buys, 0, units))) AS matched")
+        F.expr("least(sum(if(buys, units, 0)), sum(if(buys, 0, units))) AS matched"),
+        F.expr("explode(sequence(min(range_no), max(range_no))) AS range_no"),
     )
     still_open = (
-        lookup(lots, matched, "asset_id")
+        lots.join(matched, _ASSET_RANGE)
         .where("through > matched")
         .selectExpr("*", "if(buys, 1, -1) * (through - greatest(before, matched)) AS remaining")
         .groupBy("asset_id")

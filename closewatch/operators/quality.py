@@ -9,10 +9,15 @@ from pyspark.sql import functions as F
 from closewatch.functions.checks import first_breach
 from closewatch.operators.batches import merged_values
 from closewatch.operators.blocks import FILLED, per_day, with_block
+from closewatch.operators.indicators import with_indicators
 from closewatch.operators.joins import broadcast_if_small, lookup, on_dates_of
 from closewatch.operators.periods import shortest_period
-from closewatch.operators.series import BY_DATE, HAS_CLOSE, latest_dates, stored_dates
+from closewatch.operators.screens import with_signals
+from closewatch.operators.series import BY_DATE, HAS_CLOSE, SO_FAR, latest_dates, stored_dates
 from closewatch.schemas import BAR_KEY, BAR_VALUES, PRICE_COLUMNS
+from closewatch.settings import DEFAULT_THRESHOLDS, DEFAULT_WINDOWS, Thresholds, Windows
+
+JUMP_FACTOR = Decimal("1.5")
 
 _STORED_COLUMNS = ("bar_date", *BAR_VALUES, "asset_id")
 
@@ -45,14 +50,48 @@ def audit_prices(prices: DataFrame, assets: DataFrame) -> DataFrame:
     )
 
 
-def price_jumps(closes: DataFrame, factor: Decimal = Decimal("1.5")) -> DataFrame:
-    """The bars whose close is at least `factor` times the previous one, or the reverse."""
-    pair = "close_price, previous_close"
+def _with_previous_bar(closes: DataFrame) -> DataFrame:
     return closes.selectExpr(
         "*",
         f"lag(bar_date) OVER {BY_DATE} AS previous_date",
         f"lag(close_price) OVER {BY_DATE} AS previous_close",
-    ).where(f"close_price <> previous_close AND greatest({pair}) >= {factor}BD * least({pair})")
+    )
+
+
+def _is_jump(factor: Decimal) -> str:
+    pair = "close_price, previous_close"
+    return f"close_price <> previous_close AND greatest({pair}) >= {factor}BD * least({pair})"
+
+
+def price_jumps(closes: DataFrame, factor: Decimal = JUMP_FACTOR) -> DataFrame:
+    """The bars whose close is at least `factor` times the previous one, or the reverse."""
+    return _with_previous_bar(closes).where(_is_jump(factor))
+
+
+def doubtful_signals(
+    recent: DataFrame,
+    as_of: date,
+    max_days: int = 7,
+    windows: Windows = DEFAULT_WINDOWS,
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
+) -> DataFrame:
+    """The latest signals that may be artefacts of the `recent_closes` which their windows span.
+
+    Those bars hold `jumps`, or have a `longest_gap` or an `age` of more than `max_days` days.
+    """
+    checked = _with_previous_bar(recent).selectExpr(
+        *recent.columns,
+        f"count_if({_is_jump(JUMP_FACTOR)}) OVER {SO_FAR} AS jumps",
+        f"max(datediff(bar_date, previous_date)) OVER {SO_FAR} AS longest_gap",
+        f"datediff(DATE '{as_of.isoformat()}', bar_date) AS age",
+    )
+    latest = with_indicators(checked, windows).where("bars_back = 0")
+    return (
+        with_signals(latest, windows, thresholds)
+        .where("coalesce(zone, trend) IS NOT NULL")
+        .where(f"jumps > 0 OR greatest(longest_gap, age) > {max_days}")
+        .select(*BAR_KEY, "zone", "trend", "jumps", "longest_gap", "age")
+    )
 
 
 def staleness(prices: DataFrame, listings: DataFrame) -> DataFrame:

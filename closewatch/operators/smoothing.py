@@ -2,42 +2,45 @@
 
 Each is a recurrence `y[i] = decay * y[i-1] + input[i]`, which unrolls to a running sum:
 `y[i] = decay^i * sum(input[j] / decay^j)`. That quotient would overflow on a long series, so the
-sum restarts every `_BLOCK` bars and the ends of all earlier blocks are folded back in.
+sum restarts every `_STRETCH` bars and the ends of all earlier stretches are folded back in.
 """
 
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from closewatch.operators.series import BY_DATE, SO_FAR
+from closewatch.operators.series import BY_DATE
 from closewatch.schemas import BAR_KEY
 from closewatch.settings import DEFAULT_WINDOWS, Windows
 
 # The fastest decay above zero is 1/3, and 3^512 leaves ample room in a double.
-_BLOCK = 512
-_IN_BLOCK = "(PARTITION BY asset_id, _block ORDER BY bar_date ROWS UNBOUNDED PRECEDING)"
+_STRETCH = 512
+
+# Both windows need the rows in the same order, so they share one sort.
+_IN_STRETCH = "(PARTITION BY asset_id, _stretch ORDER BY bar_date ROWS UNBOUNDED PRECEDING)"
+_SO_FAR = "(PARTITION BY asset_id ORDER BY _stretch, bar_date ROWS UNBOUNDED PRECEDING)"
 
 
 def _with_recurrences(bars: DataFrame, recurrences: Mapping[str, tuple[float, str]]) -> DataFrame:
-    """Add one column per `name: (decay, input)` to bars numbered by `bar_no`."""
-    in_block, whole = [], []
+    """Add `_stretch`, and one column per `name: (decay, input)`, to bars numbered by `bar_no`."""
+    weights, within, whole = [], [], []
     for name, (decay, term) in recurrences.items():
         if decay == 0:
-            in_block.append(f"{term} AS {name}")
+            within.append(f"{term} AS {name}")
             whole.append(name)
             continue
-        weight = f"pow({decay!r}D, _step)"
-        in_block.append(f"{weight} * sum(({term}) / {weight}) OVER {_IN_BLOCK} AS {name}")
-        block_ends = f"collect_list(if(_step = {_BLOCK}, {name}, NULL)) OVER {SO_FAR}"
-        carried = (
-            f"aggregate(slice({block_ends}, 1, _block), 0D, "
-            f"(total, block_end) -> total * {decay**_BLOCK!r}D + block_end)"
-        )
-        whole.append(f"{name} + {weight} * {carried} AS {name}")
-    placed = bars.selectExpr(
-        "*", f"int((bar_no - 1) DIV {_BLOCK}) AS _block", f"(bar_no - 1) % {_BLOCK} + 1 AS _step"
+        weight = f"{name}_weight"
+        fold = f"(total, last_bar) -> total * {decay**_STRETCH!r}D + last_bar.{name}"
+        weights.append(f"pow({decay!r}D, (bar_no - 1) % {_STRETCH} + 1) AS {weight}")
+        within.append(f"{weight} * sum(({term}) / {weight}) OVER {_IN_STRETCH} AS {name}")
+        whole.append(f"{name} + {weight} * aggregate(_ends, 0D, {fold}) AS {name}")
+    end = f"if(bar_no % {_STRETCH} = 0, struct({', '.join(recurrences)}), NULL)"
+    return (
+        bars.selectExpr("*", f"int((bar_no - 1) DIV {_STRETCH}) AS _stretch", *weights)
+        .selectExpr("*", *within)
+        .selectExpr("*", f"slice(collect_list({end}) OVER {_SO_FAR}, 1, _stretch) AS _ends")
+        .selectExpr(*bars.columns, "_stretch", *whole)
     )
-    return placed.selectExpr("*", *in_block).selectExpr(*bars.columns, *whole)
 
 
 def _exponential_average(bars: int) -> tuple[float, str]:
@@ -48,28 +51,25 @@ def _exponential_average(bars: int) -> tuple[float, str]:
 
 def _wilder_average(amount: str, bars: int) -> tuple[float, str]:
     """Starts as the plain mean of the first `bars` moves, then takes in 1 / bars of each move."""
-    term = f"CASE sign(bar_no - {bars + 1}) WHEN 0 THEN {amount}_so_far WHEN 1 THEN {amount} END"
-    return (bars - 1) / bars, f"coalesce({term}, 0D) / {bars}"
+    decay = (bars - 1) / bars
+    # The first moves are scaled up by just what they will have decayed when the mean is due.
+    head_start = f"if(bar_no BETWEEN 2 AND {bars}, pow({decay!r}D, bar_no - {bars + 1}), 1D)"
+    return decay, f"{head_start} * {amount} / {bars}"
 
 
 def smoothed_indicators(closes: DataFrame, windows: Windows = DEFAULT_WINDOWS) -> DataFrame:
     """`ema_<short>`, `ema_<long>` and `smoothed_rsi` on every bar, from the whole series so far."""
     delta = f"double(close_price - lag(close_price) OVER {BY_DATE})"
-    moves = (
-        closes.selectExpr("*", f"row_number() OVER {BY_DATE} AS bar_no", f"{delta} AS delta")
-        .selectExpr("*", "greatest(delta, 0D) AS gain", "greatest(-delta, 0D) AS loss")
-        .selectExpr(
-            "*",
-            f"sum(gain) OVER {SO_FAR} AS gain_so_far",
-            f"sum(loss) OVER {SO_FAR} AS loss_so_far",
-        )
-    )
+    moves = closes.selectExpr("*", f"row_number() OVER {BY_DATE} AS bar_no", f"{delta} AS delta")
     averages = {f"ema_{bars}": _exponential_average(bars) for bars in (windows.short, windows.long)}
-    strength = {f"mean_{side}": _wilder_average(side, windows.rsi) for side in ("gain", "loss")}
+    strength = {
+        "mean_gain": _wilder_average("greatest(delta, 0D)", windows.rsi),
+        "mean_loss": _wilder_average("greatest(-delta, 0D)", windows.rsi),
+    }
     # A bar without a move shrinks both means alike and leaves the RSI as it was. Carrying it
     # forward keeps it right even after a flat stretch long enough for both to underflow.
-    moved = f"delta <> 0 OR bar_no = {windows.rsi + 1}"
+    moved = f"bar_no = {windows.rsi + 1} OR (bar_no > {windows.rsi} AND delta <> 0)"
     rsi = f"if({moved}, 100 * try_divide(mean_gain, mean_gain + mean_loss), NULL)"
     return _with_recurrences(moves, {**averages, **strength}).selectExpr(
-        *BAR_KEY, *averages, f"last({rsi}) IGNORE NULLS OVER {SO_FAR} AS smoothed_rsi"
+        *BAR_KEY, *averages, f"last({rsi}) IGNORE NULLS OVER {_SO_FAR} AS smoothed_rsi"
     )

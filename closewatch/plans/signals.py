@@ -5,10 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from closewatch.jobs.digests import digest_watchlists
-from closewatch.operators import episodes, screens, sketches
+from closewatch.operators import episodes, quality, screens, sketches
 from closewatch.operators.digest import Digest
 from closewatch.operators.indicators import snapshot
-from closewatch.operators.series import latest_record
+from closewatch.operators.series import latest_record, recent_closes
 from closewatch.operators.watchlists import watched_ids
 from closewatch.plans import DEFAULT_RUN_DATE
 from closewatch.plans.inputs import (
@@ -49,6 +49,16 @@ def signal_changes(
     return watched(spark, data_dir).join(changes, "asset_id").drop("pos")
 
 
+def doubtful_signals(
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_RUN_DATE, max_days: int = 7
+) -> DataFrame:
+    """Watched signals to check before acting: their bars hold a jump or a gap, or are old."""
+    prices, assets, watchlist = tables(spark, data_dir, "price_history", "assets", "watchlist")
+    recent = recent_closes(prices, DEFAULT_WINDOWS.lookback_bars, watched_ids(assets, watchlist))
+    doubtful = quality.doubtful_signals(recent, as_of, max_days)
+    return assets.select("asset_id", "yahoo_ticker").join(doubtful, "asset_id")
+
+
 def screen_signals(
     spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:

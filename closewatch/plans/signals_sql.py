@@ -79,3 +79,17 @@ SELECT asset_id, count(*) AS recorded_days, count(*) - count(t.bar_date) AS days
     AS changed_signals,
   max(abs(r.rsi - t.rsi)) AS largest_rsi_gap
 FROM record r LEFT JOIN today t USING (asset_id, bar_date) GROUP BY asset_id"""
+
+DOUBTFUL_SIGNALS = f"""WITH {sql.CLOSES}, {sql.BARS}, {sql.WATCHED},
+steps AS (
+  SELECT *, bar_date - lag(bar_date) OVER w AS days,
+    delta <> 0 AND 2 * greatest(cents, cents - delta) >= 3 * least(cents, cents - delta) AS jumped
+  FROM bars {sql.BY_DATE}),
+latest AS (
+  SELECT *, count(nullif(jumped, false)) OVER (w ROWS 8 PRECEDING) AS jumps,
+    (max(days) OVER (w ROWS 8 PRECEDING))::INT AS longest_gap,
+    (DATE '2024-11-05' - bar_date)::INT AS age
+  FROM steps {sql.BY_DATE} {sql.IS_LAST})
+SELECT asset_id, yahoo_ticker, bar_date, zone, trend, jumps, longest_gap, age
+FROM latest JOIN watched USING (asset_id)
+WHERE (zone IS NOT NULL OR trend IS NOT NULL) AND (jumps > 0 OR longest_gap > 7 OR age > 7)"""

@@ -59,6 +59,11 @@ def holdings_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolio.holdings(*tables(spark, data_dir, "trade_history", "price_history"))
 
 
+def monthly_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What was held at the end of each month, and what it was worth then."""
+    return portfolio.monthly_holdings(*tables(spark, data_dir, "trade_history", "price_history"))
+
+
 def trade_signal_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each trade followed the last signal known before its day."""
     trades = read_table(spark, data_dir, "trade_history")

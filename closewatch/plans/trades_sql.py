@@ -101,3 +101,15 @@ still_open AS (
   FROM newest_first WHERE sign(quantity) = sign(held) AND abs(later_units) < abs(held) GROUP BY ALL)
 SELECT *, (open_units * close_price - cost)::DECIMAL(32,2) AS gain
 FROM still_open LEFT JOIN (FROM closes {sql.IS_LAST}) USING (asset_id)"""
+
+MONTHLY_HOLDINGS = f"""WITH {sql.CLOSES},
+months AS (
+  SELECT asset_id, last_day(bar_date) AS month_end FROM closes
+  UNION SELECT asset_id, last_day(trade_date) FROM trade_history),
+held AS (
+  SELECT asset_id, month_end, sum(quantity)::BIGINT AS units_held
+  FROM months JOIN trade_history USING (asset_id) WHERE trade_date <= month_end GROUP BY ALL)
+SELECT held.asset_id, date_trunc('month', month_end)::DATE AS month_start, units_held, bar_date,
+  close_price, (units_held * close_price)::DECIMAL(32,2) AS market_value
+FROM held ASOF LEFT JOIN closes ON held.asset_id = closes.asset_id AND month_end >= bar_date
+WHERE units_held <> 0"""

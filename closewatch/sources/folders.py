@@ -12,7 +12,7 @@ log = logging.getLogger(__name__)
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
@@ -43,4 +43,4 @@ def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> Non
     write(pending)
     if file_system.exists(target) or not file_system.rename(_resolve(spark, pending)[1], target):
         raise OSError(f"could not publish {pending} as {path}")
-    log.info("published %s", path)
+    log.debug("published %s", path)

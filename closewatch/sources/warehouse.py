@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
@@ -13,6 +14,8 @@ from closewatch.settings import DEFAULT_WINDOWS, Windows
 from closewatch.sources import folders
 from closewatch.sources.watchlists import read_watchlist_document
 
+log = logging.getLogger(__name__)
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -34,7 +37,10 @@ def create_table(rows: DataFrame, path: str) -> DataFrame:
     """Write `rows` as a new Parquet table, all or nothing, and return them as stored."""
     spark = rows.sparkSession
     folders.publish(spark, path, rows.write.parquet)
-    return read_parquet(spark, dict(rows.dtypes), path)
+    stored = read_parquet(spark, dict(rows.dtypes), path)
+    if log.isEnabledFor(logging.INFO):
+        log.info("wrote %d rows to %s", stored.count(), path)
+    return stored
 
 
 @dataclass(frozen=True)
@@ -121,8 +127,11 @@ class Warehouse:
     def report(self, name: str, rows: DataFrame) -> None:
         """Keep rows that need a person's attention under `reports/<name>/run=<id>`."""
         path = f"{self.folder('reports')}/{name}/run={self.run_id or unique_id()}"
-        if not folders.exists(self.spark, path):
-            folders.publish(self.spark, path, rows.write.parquet)
+        if folders.exists(self.spark, path):
+            return
+        folders.publish(self.spark, path, rows.write.parquet)
+        if log.isEnabledFor(logging.INFO) and (count := self.spark.read.parquet(path).count()):
+            log.warning("%d rows need attention in %s", count, path)
 
     def read_report(self, name: str) -> DataFrame:
         """What all runs have reported under `name`, with a `run` column."""

@@ -22,6 +22,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.sql.warehouse.dir": str(scratch / "catalog"),
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.ui.retainedExecutions": "10",
+            "spark.driver.memory": "4g",
+            # No test runs long enough to repay the JVM's optimizing compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
         },
     )
     session._jvm.System.setProperty("derby.stream.error.file", str(scratch / "derby.log"))

@@ -203,8 +203,37 @@ def test_proposals_need_a_clear_leader_or_a_matching_spelling(spark):
         spark,
         dict.fromkeys(("isin", "trade_date", "price"), "string"),
         [(isin, f"{n}-1-2024", str(p)) for isin in fills for n, p in enumerate(fills[isin], 1)],
-    )
+    ).withColumn("exchange_code", F.lit("EX"))
     assert values(suggest_assets(lines, assets, frame(spark, "price_history", prices))) == [
         ("CLEAR", 2, "B", "prices", 2, 2, 2, 1),
         ("xx1 ", 1, "A", "spelling", None, None, None, None),
     ]
+
+
+def test_a_known_exchange_narrows_the_search_to_its_markets(spark):
+    assets = [(1, "KNOWN.QA", "XX1"), (2, "twin.qa ", None), (3, "TWIN.QB", None), (4, None, None)]
+    closes = {2: [20, 21], 3: [20, 21], 4: [50, 51]}
+    prices = [row for asset_id in closes for row in price_rows(asset_id, closes[asset_id])]
+    fills = {("XX1", "EXA"): [5], ("HOME", "EXA"): [20, 21], ("ABROAD", "NEW"): [50, 51]}
+    lines = frame(
+        spark,
+        dict.fromkeys(("isin", "exchange_code", "trade_date", "price"), "string"),
+        [(*key, f"{n}-1-2024", str(p)) for key in fills for n, p in enumerate(fills[key], 1)],
+    )
+    stored = frame(spark, "assets", assets), frame(spark, "price_history", prices)
+    proposals = suggest_assets(lines, *stored)
+    assert values(proposals, "isin", "asset_id") == [("ABROAD", 4), ("HOME", 2)]
+
+
+def test_isins_hidden_among_known_ones_are_recovered(spark, sample_dir):
+    lines, assets, prices = tables(spark, sample_dir, "broker_exports", "assets", "price_history")
+    forgotten = F.xxhash64("isin") > 0
+    truth = values(assets.where(forgotten).join(lines, "isin", "left_semi"), "isin", "asset_id")
+    hidden_isins = {isin for isin, _ in truth}
+    forgetful = assets.withColumn("isin", F.when(~forgotten, F.col("isin")))
+
+    proposals = values(suggest_assets(lines, forgetful, prices), "isin", "asset_id")
+
+    judged = [proposal in truth for proposal in proposals if proposal[0] in hidden_isins]
+    assert sum(judged) >= 0.95 * len(judged)
+    assert sum(judged) >= 0.75 * len(hidden_isins)

@@ -1,5 +1,6 @@
 """The price jobs, from files as their senders write them. The corrupted lines are made up."""
 
+import logging
 from decimal import Decimal
 from pathlib import Path
 
@@ -7,6 +8,7 @@ import pytest
 
 from closewatch.jobs import prices
 from closewatch.schemas import STAGED_FIELDS
+from closewatch.session import session_setting
 from closewatch.sources.exports import write_staged_prices
 from closewatch.sources.feeds import StagedFeed, VendorFeed
 from tests.builders import day, deliver, frame, price_rows, read_parts, store, values, write_lines
@@ -58,6 +60,20 @@ def test_staging_writes_each_tickers_newest_bars_in_date_order(warehouse, tmp_pa
     assert values(warehouse.read_report("tickers_without_bars"), "yahoo_ticker") == ["GONE"]
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", -1])
+def test_malformed_bars_take_no_place_in_a_period(spark, warehouse, tmp_path, broadcast_limit):
+    store(warehouse.root, watchlist=[(1, "AAA")])
+    landing = tmp_path / "landing"
+    deliver(landing, "AAA", 1, {0: "old", 1: 1, 2: 2, 3: "new", 4: ""})
+    deliver(landing, "AAA", 2, {1: 9})
+    deliver(landing, "UNWATCHED", 3, {1: 5, 2: "unseen"})
+
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", broadcast_limit):
+        bars = prices.extract_prices(warehouse, VendorFeed(str(landing)), "1d", day(9))
+        assert values(bars, "bar_date", "close_price") == [(day(2), "2")]
+    assert values(warehouse.read_report("malformed_bars"), "close_price") == ["new", "old"]
+
+
 @pytest.mark.parametrize(("limit", "layout"), [(100, "ticker"), (2, "shard")])
 def test_staging_replaces_only_its_own_tickers(spark, tmp_path, limit, layout):
     def bars(tickers, close):
@@ -120,6 +136,31 @@ def test_backfill_creates_the_table_and_completes_it_when_run_again(warehouse, t
     assert values(second, "asset_id") == [2, 2, 3, 3]
 
 
+def test_backfill_minds_a_conflict_only_in_the_last_delivery(warehouse, tmp_path):
+    store(warehouse.root, assets=ASSETS, watchlist=[(1, "AAA"), (2, "BBB.QA")])
+    closes = {("AAA", 1): [1, 9], ("AAA", 2): [5, 5.004], ("BBB.QA", 3): [5], ("BBB.QA", 4): [5, 6]}
+    for (ticker, delivery_id), versions in closes.items():
+        folder = tmp_path / "landing" / f"yahoo_ticker={ticker}" / f"delivery_id={delivery_id}"
+        write_lines(folder / "bars.csv", "header", *(f"{day(0)},1,1,1,{c},1,," for c in versions))
+
+    loaded = prices.backfill_prices(warehouse, VendorFeed(str(tmp_path / "landing")), day(9))
+
+    assert values(loaded, "asset_id", "close_price") == [(1, 5)]
+    assert values(warehouse.read_report("refused_price_batches"), "batch_id") == ["BBB.QA"]
+
+
+def test_a_load_logs_what_it_stored_and_what_it_set_aside(warehouse, tmp_path, caplog):
+    store(warehouse.root, assets=ASSETS)
+    stage(tmp_path / "staged" / "a.csv", ("BBB.QA", day(0), 1), ("NEW", day(0), 1))
+
+    with caplog.at_level(logging.INFO, "closewatch"):
+        prices.load_prices(warehouse, StagedFeed(str(tmp_path / "staged")))
+
+    assert f"wrote 2 rows to {warehouse.table('price_history')}" in caplog.text
+    (warning,) = (record.message for record in caplog.records if record.levelname == "WARNING")
+    assert "rejected_prices" in warning
+
+
 def test_restating_writes_a_new_table_that_needs_no_second_pass(warehouse, tmp_path):
     stored = price_rows(1, [10, 20]) + price_rows(1, [11]) + price_rows(None, [30])
     store(warehouse.root, assets=ASSETS, price_history=stored)

@@ -8,15 +8,20 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from closewatch.operators.bars import judge_bars, within_reach
 from closewatch.operators.components import connected_components
 from closewatch.operators.indicators import latest_indicators, with_indicators
-from closewatch.operators.joins import broadcast_if_small, lookup, on_dates_of
+from closewatch.operators.joins import KeyFilter, broadcast_if_small, lookup, on_dates_of
 from closewatch.operators.ordering import running_total
-from closewatch.plans.inputs import stored_closes
+from closewatch.operators.portfolio import realized_gains
+from closewatch.operators.series import daily_closes
+from closewatch.plans import DEFAULT_RUN_DATE
+from closewatch.plans.trades_sql import REALIZED_GAINS
+from closewatch.schemas import TABLES, conform
 from closewatch.session import materialize, session_setting
-from closewatch.sources.warehouse import read_table
+from closewatch.sources.warehouse import create_table, read_table, table_path
 from tests.builders import frame, price_rows, values
-from tests.comparison import physical_plan
+from tests.comparison import assert_matches_sql, physical_plan
 
 # With these limits Spark treats a few thousand rows as it would treat terabytes.
 LARGE_DATA_SETTINGS = {
@@ -82,13 +87,48 @@ def test_components_of_long_chains_stars_and_cycles(spark):
     assert values(found) == sorted((node, min(group)) for group in groups for node in group)
 
 
-def test_indicators_read_three_columns_and_share_one_window_shuffle(spark, sample_dir):
-    closes = stored_closes(spark, sample_dir)
-    history = physical_plan(with_indicators(closes))
-    latest = physical_plan(latest_indicators(closes))
-    assert history.count("Exchange") == latest.count("Exchange") == 2
-    assert "struct<bar_date:date,close_price:decimal(10,2),asset_id:bigint>" in history
-    assert "row_number(), 10, Partial" in latest
+def test_indicators_read_three_columns_and_shuffle_only_blocks(spark, sample_dir):
+    prices = read_table(spark, sample_dir, "price_history")
+    for result in (with_indicators(daily_closes(prices)), latest_indicators(prices)):
+        plan = physical_plan(result)
+        after_unpacking, _, before_unpacking = plan.partition("Generate")
+        assert (before_unpacking.count("Exchange"), after_unpacking.count("Exchange")) == (2, 0)
+        assert "struct<bar_date:date,close_price:decimal(10,2),asset_id:bigint>" in plan
+
+
+def test_a_few_chosen_assets_are_picked_before_any_shuffle(spark, sample_dir):
+    prices = read_table(spark, sample_dir, "price_history")
+    plan = physical_plan(latest_indicators(prices, chosen=spark.range(5).toDF("asset_id")))
+    assert plan.rindex("Exchange hashpartitioning") < plan.index("LeftSemi")
+
+
+def test_a_daily_extract_drops_old_bars_before_its_shuffle(spark, sample_dir):
+    judged = judge_bars(read_table(spark, sample_dir, "raw_bars"))
+    kept = within_reach(judged, "1d", DEFAULT_RUN_DATE)
+    assert ", 1, Partial" in physical_plan(kept).partition("Exchange")[2]
+    assert kept.count() < judged.count() / 10
+
+
+def test_keys_too_large_to_broadcast_filter_late(spark, skewed):
+    wanted = KeyFilter(spark.range(10).toDF("key"))
+    assert wanted.early(skewed) is skewed
+    assert values(wanted.late(skewed.groupBy("key").count()), "key") == list(range(10))
+
+
+def test_gains_of_an_asset_that_spans_many_ranges(spark, skewed, tmp_path):
+    trades = skewed.selectExpr(
+        "date_add(DATE '2024-01-01', int(pmod(noise, 200))) AS trade_date",
+        "'09:00:00' AS trade_time",
+        "amount - 3 AS quantity",
+        "pmod(noise, 9973) / 100 AS price",
+        "0 AS trade_value",
+        "0 AS fee",
+        "key AS asset_id",
+    )
+    folder = str(tmp_path)
+    conformed = conform(trades, TABLES["trade_history"])
+    stored = create_table(conformed, table_path(folder, "trade_history"))
+    assert_matches_sql(realized_gains(stored), REALIZED_GAINS, folder)
 
 
 def test_a_load_reads_only_its_own_dates_of_the_stored_table(spark, sample_dir):
