@@ -57,6 +57,7 @@ JOBS: dict[str, Callable] = {
     "compact-prices": compaction.compact_prices,
     "compact-indicators": compaction.compact_indicators,
     "compact-trades": compaction.compact_trades,
+    "import-database-table": database.import_table,
     "scan-database-prices": database.scan_prices,
     "stage-database-trades": database.stage_trades,
     "stream-prices": loads.ingest_prices,

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from closewatch.operators import batches, indicators
-from closewatch.operators.joins import on_dates_of, unseen
+from closewatch.operators.joins import around_dates_of, unseen
 from closewatch.operators.series import daily_closes
 from closewatch.operators.watchlists import listed_but_absent, watched_ids
 from closewatch.session import materialize, run_together
@@ -38,7 +38,7 @@ def take_snapshot(warehouse: Warehouse, windows: Windows = DEFAULT_WINDOWS) -> D
 
 def record_snapshot(warehouse: Warehouse, snapshot: DataFrame, windows: Windows) -> DataFrame:
     """Append the days of a computed snapshot that the indicator table lacks."""
-    stored = on_dates_of(snapshot, warehouse.indicators(windows))
+    stored = around_dates_of(snapshot, warehouse.indicators(windows))
     new = unseen(indicators.as_stored(snapshot, windows), stored)
     return warehouse.append(windows.table, new)
 

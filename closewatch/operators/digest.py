@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from closewatch.functions import formatting
 from closewatch.functions.formatting import EMPTY_SECTION, SECTIONS
 from closewatch.functions.signals import TRADE_ZONES, TRENDS
-from closewatch.operators.ordering import number_rows
+from closewatch.operators.ordering import listed_in_order, number_rows, piece_of
 from closewatch.operators.screens import with_signals
 from closewatch.settings import DEFAULT_THRESHOLDS, DEFAULT_WINDOWS, Thresholds, Windows
 
@@ -18,13 +18,22 @@ from closewatch.settings import DEFAULT_THRESHOLDS, DEFAULT_WINDOWS, Thresholds,
 TICKERS_PER_LINE = 18
 
 
-def _section_text(section: str, order: Sequence[str]) -> Column:
-    """An aggregate that prints one section. Rows without a ticker are passed over."""
+def _joined(section: str, texts: str, if_none: str) -> Column:
+    joined = f"array_join({texts}, '{formatting.separator(section)}')"
+    return F.expr(f"if(size({texts}) = 0, {if_none}, {joined}) AS {section}")
+
+
+def _piece_text(section: str, order: Sequence[str]) -> Column:
+    """An aggregate that prints a piece of one section. Rows without a ticker are passed over."""
     label, entry = ("trend", "yahoo_ticker") if section in TRENDS else ("zone", "zone_entry")
     member = f"{label} = '{section}' AND yahoo_ticker IS NOT NULL"
-    listed = f"collect_list(if({member}, struct({', '.join(order)}, {entry}), NULL))"
-    joined = f"array_join(sort_array({listed}).{entry}, '{formatting.separator(section)}')"
-    return F.expr(f"if(size({listed}) = 0, '{EMPTY_SECTION}', {joined}) AS {section}")
+    return _joined(section, listed_in_order(entry, order, member), "NULL")
+
+
+def _section_text(section: str) -> Column:
+    """An aggregate that joins the printed pieces of one section."""
+    pieces = listed_in_order(section, ["piece"], f"{section} IS NOT NULL")
+    return _joined(section, pieces, f"'{EMPTY_SECTION}'")
 
 
 @dataclass(frozen=True)
@@ -43,16 +52,18 @@ class Digest:
     def messages(self, labelled: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
         """Per `key`: the subject, the four sections listed by `order`, and the body.
 
-        A message is one output row, so a task gathers its printed entries and nothing more. For
-        a single message of unlimited length, see `lines`.
+        A long message is sorted and printed by many tasks, but as one output row its finished
+        text must fit in one. For a single message of unlimited length, see `lines`.
         """
         headings = formatting.headings(self.windows, self.thresholds)
         paragraphs = (F.concat(F.lit(f"{headings[name]}\n"), name) for name in SECTIONS)
         body = F.concat_ws("\n\n", formatting.opening_line(self.run_date), *paragraphs)
         subject = formatting.subject(self.run_date)
         return (
-            labelled.groupBy(key)
-            .agg(*(_section_text(name, order) for name in SECTIONS))
+            labelled.groupBy(key, piece_of(order[0]))
+            .agg(*(_piece_text(name, order) for name in SECTIONS))
+            .groupBy(key)
+            .agg(*map(_section_text, SECTIONS))
             .select(key, subject.alias("subject"), *SECTIONS, body.alias("body"))
         )
 

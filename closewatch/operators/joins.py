@@ -1,15 +1,21 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-Nothing here is broadcast on trust: a side is either measured first or bounded by the calendar.
+Nothing here is broadcast on trust: a side is measured first, by Spark or by this module.
 """
 
 from collections.abc import Sequence
+from heapq import nlargest
+from itertools import batched, chain, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closewatch.operators.blocks import EIGHT_WEEKS, IS_FILLED, pack, with_block
 
+# Every range is tested on each row that is read, so only gaps of some width are worth one.
+_MAX_DATE_SPANS = 16
+_MIN_GAP_DAYS = 7
+
 
 def lookup(
     facts: DataFrame, summary: DataFrame, on: str | list[str] | Column, how: str = "inner"
@@ -65,18 +71,33 @@ class KeyFilter:
         return kept.select(*rows.columns)
 
 
-def on_dates_of(batch: DataFrame, stored: DataFrame, column: str = "bar_date") -> DataFrame:
-    """The stored rows on the dates that a materialized `batch` has.
+def _date_spans(rows: DataFrame, column: str) -> list[tuple[int, int]]:
+    """A few spans of days that cover all dates of `rows`, parted at the widest gaps.
 
-    The first and the last date reach the scan as constants, so a daily load reads little of a long
-    history. Dates in between that the batch lacks are dropped before any shuffle.
+    Only the first and the last date of each calendar month are collected.
+    """
+    months = rows.where(f"{column} IS NOT NULL").groupBy(F.trunc(column, "month"))
+    extremes = months.agg(F.unix_date(F.min(column)), F.unix_date(F.max(column)))
+    spans = sorted(extremes.toDF("month", "first", "last").drop("month").collect())
+    if not spans:
+        return []
+    gaps = [(before.last, after.first) for before, after in pairwise(spans)]
+    gaps = [(start, end) for start, end in gaps if end - start > _MIN_GAP_DAYS]
+    widest = sorted(nlargest(_MAX_DATE_SPANS - 1, gaps, key=lambda gap: gap[1] - gap[0]))
+    return list(batched([spans[0].first, *chain.from_iterable(widest), spans[-1].last], 2))
+
+
+def around_dates_of(batch: DataFrame, stored: DataFrame, column: str = "bar_date") -> DataFrame:
+    """The stored rows on the dates that a materialized `batch` has, and some on dates between.
+
+    The dates reach the scan as constant ranges. So a daily load reads little of a long history,
+    even if it brings a bar that is years late.
     """
-    dates = batch.select(column).distinct()
-    first, last = batch.selectExpr(f"unix_date(min({column}))", f"unix_date(max({column}))").first()
-    if first is None:
-        return stored.limit(0)
-    in_range = f"{column} BETWEEN date_from_unix_date({first}) AND date_from_unix_date({last})"
-    return stored.where(in_range).join(F.broadcast(dates), column, "left_semi")
+    ranges = [
+        f"{column} BETWEEN date_from_unix_date({first}) AND date_from_unix_date({last})"
+        for first, last in _date_spans(batch, column)
+    ]
+    return stored.where(" OR ".join(ranges) or "false")
 
 
 def unseen(rows: DataFrame, stored: DataFrame, series: Sequence[str] = ("asset_id",)) -> DataFrame:

@@ -1,7 +1,8 @@
-"""Running totals and row numbers over groups of any size.
+"""Running totals, row numbers and ordered lists over groups of any size.
 
 A plain window sends a whole group through one task. These cut the sorted rows into ranges of even
 size instead, total each range by itself, and add what the group had gathered in earlier ranges.
+A list is likewise sorted piece by piece, which leaves its last task only to join the pieces.
 """
 
 from collections.abc import Sequence
@@ -11,6 +12,19 @@ from pyspark.sql import functions as F
 
 from closewatch.session import materialize
 
+_POSITIONS_PER_PIECE = 2000
+
+
+def piece_of(position: str) -> Column:
+    """The `piece` of a list in which a position falls. Pieces ascend as their positions do."""
+    return F.expr(f"{position} DIV {_POSITIONS_PER_PIECE} AS piece")
+
+
+def listed_in_order(value: str, order: Sequence[str], condition: str = "true") -> str:
+    """SQL for an aggregate: the array of `value` over the rows that meet `condition`, in order."""
+    members = f"collect_list(struct({', '.join(order)}, {value})) FILTER (WHERE {condition})"
+    return f"sort_array({members}).{value}"
+
 
 def running_total_by_range(
     rows: DataFrame, group: Sequence[str], order: Sequence[str | Column], amount: str, name: str

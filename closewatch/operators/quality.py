@@ -10,7 +10,7 @@ from closewatch.functions.checks import first_breach
 from closewatch.operators.batches import merged_values
 from closewatch.operators.blocks import FILLED, per_day, with_block
 from closewatch.operators.indicators import with_indicators
-from closewatch.operators.joins import broadcast_if_small, lookup, on_dates_of
+from closewatch.operators.joins import around_dates_of, broadcast_if_small, lookup
 from closewatch.operators.periods import shortest_period
 from closewatch.operators.screens import with_signals
 from closewatch.operators.series import BY_DATE, HAS_CLOSE, SO_FAR, latest_dates, stored_dates
@@ -206,7 +206,7 @@ def upsert(prices: DataFrame, corrections: DataFrame) -> tuple[DataFrame, DataFr
 
     values = f"struct({', '.join(BAR_VALUES)})"
     replaced = (
-        on_dates_of(corrections, prices)
+        around_dates_of(corrections, prices)
         .groupBy(*BAR_KEY)
         .agg(*merged_values(BAR_VALUES))
         .join(keys, keys.columns, "left_semi")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from closewatch.functions.signals import SIGNALS, TRADE_ZONES, ZONES, trend, zone
 from closewatch.operators.indicators import with_indicators
+from closewatch.operators.ordering import listed_in_order, piece_of
 from closewatch.operators.series import BY_DATE, recent_closes
 from closewatch.settings import DEFAULT_THRESHOLDS, DEFAULT_WINDOWS, Thresholds, Windows
 
@@ -35,24 +36,29 @@ def signal_lists(
 ) -> DataFrame:
     """Each snapshot's five lists in line order; a signal that nobody meets has empty lists.
 
-    A list is one output value, so a task gathers that list's members and nothing more.
+    A long list is sorted by many tasks, but as one output value it must in the end fit in one.
     """
-    members = screen(lines.where("yahoo_ticker IS NOT NULL"), windows, thresholds).selectExpr(
-        "snapshot_id", "signal", "struct(line_no, yahoo_ticker, rsi) AS member"
+
+    def lists_of(signal: str) -> str:
+        member = f"'{signal}' IN (zone, trend) AND yahoo_ticker IS NOT NULL"
+        listed = listed_in_order("entry", ["line_no"], member)
+        levels = f"{listed}.rsi" if signal in ZONES else "array()"
+        return f"struct('{signal}' AS signal, {listed}.yahoo_ticker AS tickers, {levels} AS levels)"
+
+    pieces = (
+        with_signals(lines, windows, thresholds)
+        .withColumn("entry", F.struct("yahoo_ticker", "rsi"))
+        .groupBy("snapshot_id", piece_of("line_no"))
+        .agg(F.expr(f"array({', '.join(map(lists_of, SIGNALS))}) AS lists"))
+        .selectExpr("snapshot_id", "piece", "inline_outer(lists)")
     )
-    snapshots = lines.select("snapshot_id").distinct()
-    every_list = snapshots.selectExpr("snapshot_id", f"explode(array{SIGNALS}) AS signal")
     return (
-        members.unionByName(every_list, allowMissingColumns=True)
-        .groupBy("snapshot_id", "signal")
-        .agg(F.expr("sort_array(collect_list(member)) AS listed"))
-        .selectExpr(
-            "snapshot_id",
-            "signal",
-            "size(listed) AS members",
-            "listed.yahoo_ticker AS tickers",
-            f"if(signal IN {ZONES}, listed.rsi, array()) AS rsi_values",
+        pieces.groupBy("snapshot_id", "signal")
+        .agg(
+            F.expr(f"flatten({listed_in_order('tickers', ['piece'])}) AS tickers"),
+            F.expr(f"flatten({listed_in_order('levels', ['piece'])}) AS rsi_values"),
         )
+        .selectExpr("snapshot_id", "signal", "size(tickers) AS members", "tickers", "rsi_values")
     )
 
 

@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from closewatch.functions.signals import TRADE_ZONES, zone
 from closewatch.operators.indicators import with_indicators
-from closewatch.operators.joins import on_dates_of, unseen
+from closewatch.operators.joins import around_dates_of, unseen
 from closewatch.operators.screens import with_signals
 from closewatch.operators.series import SO_FAR, recent_closes
 from closewatch.schemas import BAR_KEY, TABLES, ddl
@@ -77,7 +77,7 @@ def raise_alerts(
             .where(f"signal IN {TRADE_ZONES}")
             .distinct()
         )
-        raised = on_dates_of(alerts, run.history(SIGNAL_ALERTS))
+        raised = around_dates_of(alerts, run.history(SIGNAL_ALERTS))
         run.append(SIGNAL_ALERTS, unseen(alerts, raised, ["yahoo_ticker", "signal"]))
 
     lines = snapshots.stream(warehouse.spark, pace.max_files)

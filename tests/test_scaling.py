@@ -10,17 +10,19 @@ from pyspark.sql import functions as F
 
 from closewatch.operators.bars import judge_bars, within_reach
 from closewatch.operators.components import connected_components
+from closewatch.operators.digest import Digest
 from closewatch.operators.indicators import latest_indicators, with_indicators
-from closewatch.operators.joins import KeyFilter, broadcast_if_small, lookup, on_dates_of
+from closewatch.operators.joins import KeyFilter, around_dates_of, broadcast_if_small, lookup
 from closewatch.operators.ordering import running_total
 from closewatch.operators.portfolio import realized_gains
+from closewatch.operators.screens import signal_lists
 from closewatch.operators.series import daily_closes
 from closewatch.plans import DEFAULT_RUN_DATE
 from closewatch.plans.trades_sql import REALIZED_GAINS
 from closewatch.schemas import TABLES, conform
 from closewatch.session import materialize, session_setting
 from closewatch.sources.warehouse import create_table, read_table, table_path
-from tests.builders import frame, price_rows, values
+from tests.builders import day, frame, price_rows, values
 from tests.comparison import assert_matches_sql, physical_plan
 
 # With these limits Spark treats a few thousand rows as it would treat terabytes.
@@ -133,7 +135,37 @@ def test_gains_of_an_asset_that_spans_many_ranges(spark, skewed, tmp_path):
 
 def test_a_load_reads_only_its_own_dates_of_the_stored_table(spark, sample_dir):
     batch = frame(spark, "price_history", price_rows(1, [1, 2]))
-    stored = on_dates_of(batch, read_table(spark, sample_dir, "price_history"))
+    stored = around_dates_of(batch, read_table(spark, sample_dir, "price_history"))
     with session_setting(spark, "spark.sql.maxMetadataStringLength", 1000):
         plan = physical_plan(stored)
     assert "GreaterThanOrEqual(bar_date,2024-01-01), LessThanOrEqual(bar_date,2024-01-02)" in plan
+
+
+def test_late_bars_do_not_make_a_load_read_all_the_years_between(spark):
+    late = [-4000, *range(-2000, 1, 50)]
+    batch = frame(spark, "price_history", [row for n in late for row in price_rows(1, [1], n)])
+    stored = frame(spark, "price_history", price_rows(1, [1] * 4001, first=-4000))
+    read = set(values(around_dates_of(batch, stored), "bar_date"))
+    assert set(map(day, late)) <= read
+    assert len(read) < 2000
+
+
+def test_a_list_of_many_pieces_keeps_its_order(skewed):
+    lines = skewed.selectExpr(
+        "0L AS snapshot_id",
+        "int(noise % 50000) AS line_no",
+        "string(noise % 50000) AS yahoo_ticker",
+        "2D AS sma_5",
+        "1D AS sma_10",
+        "if(abs(noise % 50000) > 49000, 80D, 50D) AS rsi",
+    ).distinct()
+    tickers = [str(line_no) for line_no in values(lines, "line_no")]
+    digest = Digest(day(0))
+
+    lists = {row.signal: row for row in signal_lists(lines).collect()}
+    (message,) = digest.messages(digest.label(lines), "snapshot_id", ["line_no"]).collect()
+
+    assert (lists["bullish"].tickers, lists["bearish"].tickers) == (tickers, [])
+    assert (message.bullish, message.bearish) == (", ".join(tickers), "None")
+    at_both_ends = [f"- {ticker}: RSI 80.0" for ticker in tickers if abs(int(ticker)) > 49000]
+    assert message.overbought.split("\n") == at_both_ends

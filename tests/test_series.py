@@ -41,7 +41,7 @@ def test_stored_dates_include_those_without_a_close(spark):
 def test_recent_closes_count_back_across_blocks(spark, count):
     rows = random_rows(seed=3)
     closes = highest_closes(rows)
-    counted = [(*bar, sum(other[0] == bar[0] and other > bar for other in closes)) for bar in closes]
+    counted = [(*bar, sum(one[0] == bar[0] and one > bar for one in closes)) for bar in closes]
     found = recent_closes(frame(spark, SCHEMA, rows), count)
     assert values(found) == [bar for bar in counted if bar[-1] < count]
 

@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from closewatch.jobs.database import scan_prices, stage_trades
+from closewatch.jobs.database import import_table, scan_prices, stage_trades
 from closewatch.jobs.trades import clean_trades
 from closewatch.operators.assets import with_tickers
 from closewatch.session import scratch_folder
@@ -80,6 +80,18 @@ def test_a_sliced_scan_reads_every_price_once(spark, awkward_dir, database):
     assert_same_rows(scan_prices(spark, database), with_tickers(*tables.values()))
 
 
+def test_a_table_is_imported_under_the_warehouses_names_and_only_once(spark, warehouse, database):
+    rows = frame(spark, "assets", [(1, "AAA", None), (2, None, "XX0000000002")])
+    database.fill("instrument", rows.toDF("id", "symbol", "isin"))
+    renamed = '(SELECT "id" AS "asset_id", "symbol" AS "yahoo_ticker", "isin" FROM instrument) a'
+
+    import_table(warehouse, database, "assets", renamed)
+
+    assert_same_rows(warehouse.read("assets"), rows)
+    with pytest.raises(FileExistsError):
+        import_table(warehouse, database, "assets", renamed)
+
+
 def test_staged_trades_come_back_exactly_and_only_once(warehouse, awkward_dir, database):
     broker = BrokerFeed.stored_in(awkward_dir)
     stage_trades(warehouse, broker, database)
