@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from closewatch.operators import batches, indicators
-from closewatch.operators.joins import around_dates_of, unseen
+from closewatch.operators.increments import around_dates_of, unseen
 from closewatch.operators.series import daily_closes
 from closewatch.operators.watchlists import listed_but_absent, watched_ids
 from closewatch.session import materialize, run_together

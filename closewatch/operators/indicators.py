@@ -2,8 +2,7 @@
 
 Sums are kept in whole cents, and each indicator is one division of two exact integers. The result
 is the double nearest the true value, so an RSI of exactly 70 is 70.0 and equal averages are equal.
-A sum of closes is the difference of two running totals, so a long average costs no more than a
-short one.
+A window's sum is the difference of two running totals, which costs the same at any width.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -16,29 +15,32 @@ from closewatch.schemas import BAR_KEY, conform, indicator_schema
 from closewatch.session import materialize
 from closewatch.settings import DEFAULT_WINDOWS, Windows
 
-_GAIN = "greatest(_move, 0)"
-_LOSS = "greatest(-_move, 0)"
 
-
-def with_moves(closes: DataFrame) -> DataFrame:
+def with_running_totals(closes: DataFrame) -> DataFrame:
     """Prepare series for `sma` and `rsi`, and number their bars from 1 as `bar_no`."""
-    return closes.selectExpr("*", "bigint(close_price * 100) AS _cents").selectExpr(
-        *closes.columns,
-        f"row_number() OVER {BY_DATE} AS bar_no",
-        f"coalesce(_cents - lag(_cents) OVER {BY_DATE}, 0) AS _move",
-        f"sum(_cents) OVER {SO_FAR} AS _total",
+    return (
+        closes.selectExpr("*", "bigint(close_price * 100) AS _cents")
+        .selectExpr(
+            "*",
+            f"row_number() OVER {BY_DATE} AS bar_no",
+            f"coalesce(_cents - lag(_cents) OVER {BY_DATE}, 0) AS _move",
+        )
+        .selectExpr(
+            "*",
+            f"sum(_cents) OVER {SO_FAR} AS _closes",
+            f"sum(greatest(_move, 0)) OVER {SO_FAR} AS _gains",
+            f"sum(greatest(-_move, 0)) OVER {SO_FAR} AS _losses",
+        )
     )
 
 
-def _rolling_sum(amount: str, bars: int) -> str:
-    frame = f"(PARTITION BY asset_id ORDER BY bar_date ROWS {bars - 1} PRECEDING)"
-    return f"CASE WHEN bar_no >= {bars} THEN sum({amount}) OVER {frame} END"
+def _window_sum(total: str, bars: int) -> str:
+    return f"CASE WHEN bar_no >= {bars} THEN {total} - lag({total}, {bars}, 0) OVER {BY_DATE} END"
 
 
 def sma(bars: int) -> Column:
     """The mean of the last `bars` closes; null until there are that many."""
-    cents = f"_total - lag(_total, {bars}, 0) OVER {BY_DATE}"
-    return F.expr(f"CASE WHEN bar_no >= {bars} THEN ({cents}) / {100 * bars} END")
+    return F.expr(f"{_window_sum('_closes', bars)} / {100 * bars}")
 
 
 def rsi(bars: int) -> Column:
@@ -46,13 +48,13 @@ def rsi(bars: int) -> Column:
 
     A series' first bar counts as no move. The RSI is null with fewer bars or without movement.
     """
-    gains, movement = _rolling_sum(_GAIN, bars), _rolling_sum("abs(_move)", bars)
-    return F.expr(f"try_divide(100 * {gains}, {movement})")
+    gains, losses = _window_sum("_gains", bars), _window_sum("_losses", bars)
+    return F.expr(f"try_divide(100 * {gains}, {gains} + {losses})")
 
 
 def with_indicators(closes: DataFrame, windows: Windows = DEFAULT_WINDOWS) -> DataFrame:
     """Add both averages and the RSI, unrounded, to every bar of `daily_closes`."""
-    return with_moves(closes).select(
+    return with_running_totals(closes).select(
         *closes.columns,
         sma(windows.short).alias(windows.short_column),
         sma(windows.long).alias(windows.long_column),
@@ -88,13 +90,13 @@ def as_stored(indicators: DataFrame, windows: Windows = DEFAULT_WINDOWS) -> Data
 
 def gains_and_losses(closes: DataFrame, bars: int = DEFAULT_WINDOWS.rsi) -> DataFrame:
     """The RSI's ingredients: each bar's change, its gain and loss, and their means over `bars`."""
-    return with_moves(closes).selectExpr(
+    return with_running_totals(closes).selectExpr(
         *BAR_KEY,
         "CAST(CASE WHEN bar_no > 1 THEN _move * 0.01 END AS decimal(11,2)) AS delta",
-        f"CAST({_GAIN} * 0.01 AS decimal(11,2)) AS gain",
-        f"CAST({_LOSS} * 0.01 AS decimal(11,2)) AS loss",
-        f"{_rolling_sum(_GAIN, bars)} / {100 * bars} AS mean_gain",
-        f"{_rolling_sum(_LOSS, bars)} / {100 * bars} AS mean_loss",
+        "CAST(greatest(_move, 0) * 0.01 AS decimal(11,2)) AS gain",
+        "CAST(greatest(-_move, 0) * 0.01 AS decimal(11,2)) AS loss",
+        f"{_window_sum('_gains', bars)} / {100 * bars} AS mean_gain",
+        f"{_window_sum('_losses', bars)} / {100 * bars} AS mean_loss",
     )
 
 

@@ -3,18 +3,16 @@
 Nothing here is broadcast on trust: a side is measured first, by Spark or by this module.
 """
 
-from collections.abc import Sequence
-from heapq import nlargest
-from itertools import batched, chain, pairwise
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closewatch.operators.blocks import EIGHT_WEEKS, IS_FILLED, pack, with_block
+# A key is hot from this many rows on, as estimated from a sample. Only the hottest are salted:
+# each of the others has under a thousandth of the rows, and is joined in the ordinary way.
+_HOT_ROWS = 5000
+_HOTTEST_KEYS = 1000
+_SAMPLED_SHARE = 0.01
 
-# Every range is tested on each row that is read, so only gaps of some width are worth one.
-_MAX_DATE_SPANS = 16
-_MIN_GAP_DAYS = 7
+_ROW_POSITION = "monotonically_increasing_id()"
 
 
 def lookup(
@@ -47,6 +45,44 @@ def broadcast_if_small(side: DataFrame) -> DataFrame:
     return F.broadcast(side) if _fits_broadcast(side) else side
 
 
+def _hot_values(facts: DataFrame, key: Column) -> list[int]:
+    counts = facts.select(key.alias("key")).sample(_SAMPLED_SHARE, seed=1).groupBy("key").count()
+    hot = counts.where(F.col("count") >= _HOT_ROWS * _SAMPLED_SHARE)
+    return [row.key for row in hot.orderBy(F.desc("count")).take(_HOTTEST_KEYS)]
+
+
+def salted_join(
+    facts: DataFrame, side: DataFrame, on: list[str], how: str, row_id: str = _ROW_POSITION
+) -> DataFrame:
+    """An inner or left join of any kind that deals each hot key of `facts` out to all tasks.
+
+    Spark finds hot partitions by their compressed size, and so overlooks a mass of equal rows.
+    The sample taken here only decides where rows are joined, never whether they are.
+
+    `row_id` is SQL that tells rows apart, and must do so alike if a task runs again. The default,
+    a row's position, does that only for facts read straight from files or materialized.
+    """
+    # Equal keys must hash alike on both sides, even if one side has wider types.
+    key = F.xxhash64(*(F.col(name).try_cast(facts.schema[name].dataType) for name in on))
+    hot = _hot_values(facts, key)
+    if not hot:
+        return facts.join(side, on, how)
+    tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.when(key.isin(hot), 4 * tasks).otherwise(1)
+    dealt = facts.withColumn("_salt", F.pmod(F.expr(f"hash({row_id})"), salts))
+    copied = side.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(copied, [*on, "_salt"], how).drop("_salt")
+
+
+def balanced_join(
+    facts: DataFrame, side: DataFrame, on: list[str], how: str, row_id: str = _ROW_POSITION
+) -> DataFrame:
+    """Broadcast a stored or materialized `side` if it measures small, or else `salted_join` it."""
+    if _fits_broadcast(side):
+        return facts.join(F.broadcast(side), on, how)
+    return salted_join(facts, side, on, how, row_id)
+
+
 class KeyFilter:
     """Keeps the rows that have one of some `keys`, at the point of a job where that is cheapest.
 
@@ -69,42 +105,3 @@ class KeyFilter:
             return rows
         kept = lookup(rows, self._keys.distinct(), self._keys.columns, "left_semi")
         return kept.select(*rows.columns)
-
-
-def _date_spans(rows: DataFrame, column: str) -> list[tuple[int, int]]:
-    """A few spans of days that cover all dates of `rows`, parted at the widest gaps.
-
-    Only the first and the last date of each calendar month are collected.
-    """
-    months = rows.where(f"{column} IS NOT NULL").groupBy(F.trunc(column, "month"))
-    extremes = months.agg(F.unix_date(F.min(column)), F.unix_date(F.max(column)))
-    spans = sorted(extremes.toDF("month", "first", "last").drop("month").collect())
-    if not spans:
-        return []
-    gaps = [(before.last, after.first) for before, after in pairwise(spans)]
-    gaps = [(start, end) for start, end in gaps if end - start > _MIN_GAP_DAYS]
-    widest = sorted(nlargest(_MAX_DATE_SPANS - 1, gaps, key=lambda gap: gap[1] - gap[0]))
-    return list(batched([spans[0].first, *chain.from_iterable(widest), spans[-1].last], 2))
-
-
-def around_dates_of(batch: DataFrame, stored: DataFrame, column: str = "bar_date") -> DataFrame:
-    """The stored rows on the dates that a materialized `batch` has, and some on dates between.
-
-    The dates reach the scan as constant ranges. So a daily load reads little of a long history,
-    even if it brings a bar that is years late.
-    """
-    ranges = [
-        f"{column} BETWEEN date_from_unix_date({first}) AND date_from_unix_date({last})"
-        for first, last in _date_spans(batch, column)
-    ]
-    return stored.where(" OR ".join(ranges) or "false")
-
-
-def unseen(rows: DataFrame, stored: DataFrame, series: Sequence[str] = ("asset_id",)) -> DataFrame:
-    """The rows whose `bar_date` is not stored for their series. A null matches nothing.
-
-    Stored dates are shuffled as one bit each, so neither a long history nor repeats cost much.
-    """
-    held = pack(stored, series, EIGHT_WEEKS)
-    matched = with_block(rows, EIGHT_WEEKS).join(held, [*series, "first_day"], "left")
-    return matched.where(f"({IS_FILLED}) IS NOT TRUE").selectExpr(*rows.columns)

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from closewatch.functions import parsing
 from closewatch.functions.tickers import market, tidy_identifier
 from closewatch.operators.blocks import unpack
-from closewatch.operators.joins import lookup
+from closewatch.operators.increments import around_dates_of
+from closewatch.operators.joins import KeyFilter, broadcast_if_small, lookup
 from closewatch.operators.series import range_blocks
 from closewatch.schemas import PRICE
 from closewatch.session import materialize
@@ -21,9 +22,6 @@ _BAND_RATIO = 1.03
 # An exchange serves the markets that have at least this share of its matched instruments.
 _MARKET_SHARE = 0.05
 
-# Stands for the market of a fill whose exchange is unknown. No real market contains a dot.
-_ANY_MARKET = "'.'"
-
 
 def _band(price: str) -> str:
     return f"floor(log({_BAND_RATIO}D, greatest(double({price}), 0.01D)))"
@@ -34,10 +32,24 @@ def _with_market(assets: DataFrame) -> DataFrame:
     return tidied.select("asset_id", "isin", market("tidy").alias("market"))
 
 
-def _trading_days(lines: DataFrame) -> DataFrame:
-    """Per ISIN and `bar_date`: its exchange and its median fill price."""
+def _markets_served(traded: DataFrame, assets: DataFrame) -> DataFrame:
+    """The markets behind each of the broker's exchange codes, learnt from the matched ISINs."""
+    listed = _with_market(assets.where("yahoo_ticker IS NOT NULL")).select("isin", "market")
     return (
-        lines.where(~parsing.any_missing("isin"))
+        lookup(traded.where(~parsing.any_missing("exchange_code")), listed.distinct(), "isin")
+        .groupBy("exchange_code", "market")
+        .count()
+        .selectExpr("*", "count / sum(count) OVER (PARTITION BY exchange_code) AS share")
+        .where(f"share >= {_MARKET_SHARE}")
+        .select("exchange_code", "market")
+    )
+
+
+def _trading_days(lines: DataFrame, isins: DataFrame) -> DataFrame:
+    """For each of `isins` and each `bar_date` with a fill: its exchange and its median price."""
+    wanted = KeyFilter(isins)
+    days = (
+        wanted.early(lines)
         .withColumn("price", parsing.parse_amount("price", PRICE))
         .groupBy("isin", parsing.parse_day_first_date("trade_date").alias("bar_date"))
         .agg(
@@ -45,35 +57,30 @@ def _trading_days(lines: DataFrame) -> DataFrame:
             F.expr("percentile_approx(price, 0.5, 100) AS price"),
         )
     )
+    return wanted.late(days).where("bar_date IS NOT NULL AND price > 0")
 
 
-def _markets_served(days: DataFrame, assets: DataFrame) -> DataFrame:
-    """The markets behind each of the broker's exchange codes, learnt from the matched ISINs."""
-    listed = _with_market(assets.where("yahoo_ticker IS NOT NULL")).select("isin", "market")
-    traded = days.where(~parsing.any_missing("exchange_code")).select("isin", "exchange_code")
-    return (
-        lookup(traded.distinct(), listed.distinct(), "isin")
-        .groupBy("exchange_code", "market")
-        .count()
-        .selectExpr("*", "count / sum(count) OVER (PARTITION BY exchange_code) AS share")
-        .where(f"share >= {_MARKET_SHARE}")
-        .select("exchange_code", "market")
-    )
+def _daily_ranges(prices: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The candidates' `low` and `high` per `bar_date`, with their market."""
+    blocks = range_blocks(KeyFilter(candidates.select("asset_id")).early(prices))
+    bars = unpack(blocks.join(candidates, "asset_id"), "low", "high").where("low <= high")
+    return bars.select("asset_id", "market", "bar_date", "low", "high")
 
 
 def _agreements(days: DataFrame, ranges: DataFrame, served: DataFrame) -> DataFrame:
     """Per ISIN and asset: on how many days the ISIN's price lies within the asset's range.
 
-    A bar enters every band that its range touches, so no agreement is missed.
+    A bar enters every band that its range touches, so no agreement is missed. A day on an exchange
+    of which nothing is known is compared with the bars of all markets.
     """
-    banded_days = lookup(days, served, "exchange_code", "left").withColumns(
-        {"market": F.expr(f"coalesce(market, {_ANY_MARKET})"), "band": F.expr(_band("price"))}
-    )
-    banded_ranges = ranges.withColumn(
-        "band", F.expr(f"explode(sequence({_band('low')}, {_band('high')}))")
-    ).withColumn("market", F.expr(f"explode(array(market, {_ANY_MARKET}))"))
+    placed = lookup(days, served, "exchange_code", "left")
+    banded_days = materialize(placed.selectExpr("*", f"{_band('price')} AS band"))
+    bars = ranges.selectExpr("*", f"explode(sequence({_band('low')}, {_band('high')})) AS band")
+    at_home = broadcast_if_small(banded_days.where("market IS NOT NULL"))
+    anywhere = broadcast_if_small(banded_days.where("market IS NULL").drop("market"))
     return (
-        banded_days.join(banded_ranges, ["market", "bar_date", "band"])
+        bars.join(at_home, ["market", "bar_date", "band"])
+        .unionByName(bars.join(anywhere, ["bar_date", "band"]))
         .where("price BETWEEN low AND high")
         .groupBy("isin", "asset_id")
         .agg(F.expr("count(*) AS agreeing_days"))
@@ -101,7 +108,7 @@ def _misspelt(isins: DataFrame, assets: DataFrame) -> DataFrame:
     """Per ISIN, the lowest asset that has it but for case or outer spaces."""
     tidy = tidy_identifier("isin").alias("tidy")
     spellings = assets.groupBy(tidy).agg(F.expr("min(asset_id) AS asset_id")).where("tidy <> ''")
-    return isins.select("isin", tidy).distinct().join(spellings, "tidy").drop("tidy")
+    return isins.select("isin", tidy).join(spellings, "tidy").drop("tidy")
 
 
 def suggest_assets(
@@ -121,18 +128,18 @@ def suggest_assets(
     assets that no exported ISIN reaches yet take part, and only from the markets that the fill's
     exchange is known to serve, if any are known.
     """
-    all_days = materialize(_trading_days(lines))
-    unmatched = all_days.join(assets.select("isin").distinct(), "isin", "left_anti")
-    days = materialize(unmatched.where("bar_date IS NOT NULL AND price > 0"))
+    with_isin = lines.where(~parsing.any_missing("isin"))
+    traded = materialize(with_isin.select("isin", "exchange_code").distinct())
+    exported, known = traded.select("isin").distinct(), assets.select("isin").distinct()
+    unmatched = materialize(exported.join(known, "isin", "left_anti"))
+    unclaimed = materialize(_with_market(lookup(assets, exported, "isin", "left_anti")))
 
-    unclaimed = lookup(assets, all_days.select("isin").distinct(), "isin", "left_anti")
-    blocks = range_blocks(prices).join(_with_market(unclaimed), "asset_id")
-    bars = unpack(blocks, "low", "high").where("low <= high")
-    ranges = materialize(bars.select("asset_id", "market", "bar_date", "low", "high"))
+    days = materialize(_trading_days(lines, unmatched))
+    ranges = materialize(_daily_ranges(around_dates_of(days, prices), unclaimed))
 
     misspelt = _misspelt(unmatched, assets)
     alike = (
-        _leaders(_agreements(days, ranges, _markets_served(all_days, assets)), days, ranges)
+        _leaders(_agreements(days, ranges, _markets_served(traded, assets)), days, ranges)
         .where(f"agreeing_days >= {min_days} AND agreeing_days >= {min_share} * compared_days")
         .join(misspelt, "isin", "left_anti")
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from closewatch.functions.signals import zone
 from closewatch.operators.blocks import on_day, with_block
 from closewatch.operators.indicators import latest_indicators
-from closewatch.operators.joins import lookup
+from closewatch.operators.joins import lookup, salted_join
 from closewatch.operators.ordering import running_total_by_range
 from closewatch.operators.screens import with_signals
 from closewatch.operators.series import HAS_CLOSE, latest_closes, range_blocks
@@ -121,6 +121,7 @@ def signal_context(
 
     This as-of join merges only the distinct trading days into the record, so a heavily traded
     asset adds at most one row a day to its window. The trades then fetch their day's answer.
+    They must be read straight from files, as `salted_join` explains.
     """
     readings = record.selectExpr(
         "asset_id", "bar_date AS trade_date", "struct(bar_date AS signal_date, rsi) AS reading"
@@ -143,7 +144,7 @@ def signal_context(
       WHEN sign(quantity) = -{advice} THEN 'against'
       ELSE 'no_signal'
     END AS verdict"""
-    return lookup(trades, known, _ASSET_DAY, "left").selectExpr(
+    return salted_join(trades, known, _ASSET_DAY, "left").selectExpr(
         *_ASSET_DAY, "trade_time", "quantity", "price", "signal_date", "rsi", verdict
     )
 

@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 from closewatch.functions.checks import first_breach
 from closewatch.operators.batches import merged_values
 from closewatch.operators.blocks import FILLED, per_day, with_block
+from closewatch.operators.increments import around_dates_of
 from closewatch.operators.indicators import with_indicators
-from closewatch.operators.joins import around_dates_of, broadcast_if_small, lookup
+from closewatch.operators.joins import KeyFilter, balanced_join, lookup
 from closewatch.operators.periods import shortest_period
 from closewatch.operators.screens import with_signals
 from closewatch.operators.series import BY_DATE, HAS_CLOSE, SO_FAR, latest_dates, stored_dates
 from closewatch.schemas import BAR_KEY, BAR_VALUES, PRICE_COLUMNS
+from closewatch.session import materialize
 from closewatch.settings import DEFAULT_THRESHOLDS, DEFAULT_WINDOWS, Thresholds, Windows
 
 JUMP_FACTOR = Decimal("1.5")
@@ -22,10 +24,6 @@ JUMP_FACTOR = Decimal("1.5")
 _STORED_COLUMNS = ("bar_date", *BAR_VALUES, "asset_id")
 
 
-def _known(assets: DataFrame) -> DataFrame:
-    return assets.selectExpr("asset_id", "true AS known")
-
-
 def audit_prices(prices: DataFrame, assets: DataFrame) -> DataFrame:
     """Per stored asset id: its rows with nulls, its repeated dates and its impossible bars."""
     has_null = " OR ".join(f"{name} IS NULL" for name in ("bar_date", *BAR_VALUES))
@@ -45,7 +43,7 @@ def audit_prices(prices: DataFrame, assets: DataFrame) -> DataFrame:
         .agg(*(F.expr(f"{count} AS {name}") for name, count in counts.items()))
         .groupBy("asset_id")
         .agg(*(F.expr(f"sum({name}) AS {name}") for name in counts))
-        .join(_known(assets), "asset_id", "left")
+        .join(assets.selectExpr("asset_id", "true AS known"), "asset_id", "left")
         .selectExpr("asset_id", "known IS NOT NULL AS known", *counts)
     )
 
@@ -181,16 +179,21 @@ def repaired_prices(prices: DataFrame, assets: DataFrame) -> DataFrame:
 
 
 def unusable_prices(prices: DataFrame, assets: DataFrame) -> DataFrame:
-    """The rows that `repaired_prices` leaves out altogether, with the reason."""
+    """The rows that `repaired_prices` leaves out altogether, with the reason.
+
+    The stray ids are found first. They are usually so few that the prices need no shuffle.
+    """
+    stored_ids = prices.select("asset_id").distinct()
+    strays = stored_ids.join(assets, "asset_id", "left_anti").selectExpr("*", "true AS stray")
     reason = first_breach(
         {
             "no date": "bar_date IS NULL",
             "no close": "close_price IS NULL",
-            "no asset": "known IS NULL",
+            "no asset": "asset_id IS NULL OR stray",
         }
     )
     return (
-        prices.join(_known(assets), "asset_id", "left")
+        balanced_join(prices, materialize(strays), ["asset_id"], "left")
         .select(*_STORED_COLUMNS, reason.alias("reason"))
         .where("reason IS NOT NULL")
     )
@@ -201,15 +204,15 @@ def upsert(prices: DataFrame, corrections: DataFrame) -> tuple[DataFrame, DataFr
 
     Returns the merged table, and the corrections that change it, as `inserted` or `updated`.
     """
-    keys = broadcast_if_small(corrections.select(*BAR_KEY))
-    merged = prices.join(keys, keys.columns, "left_anti").unionByName(corrections)
+    keys = corrections.select(*BAR_KEY)
+    merged = balanced_join(prices, keys, keys.columns, "left_anti").unionByName(corrections)
 
     values = f"struct({', '.join(BAR_VALUES)})"
     replaced = (
-        around_dates_of(corrections, prices)
+        KeyFilter(keys)
+        .early(around_dates_of(corrections, prices))
         .groupBy(*BAR_KEY)
         .agg(*merged_values(BAR_VALUES))
-        .join(keys, keys.columns, "left_semi")
         .selectExpr(*BAR_KEY, "conflicting", f"{values} AS stored")
     )
     action = first_breach(

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from closewatch.functions.signals import TRADE_ZONES, zone
+from closewatch.operators.increments import around_dates_of, unseen
 from closewatch.operators.indicators import with_indicators
-from closewatch.operators.joins import around_dates_of, unseen
 from closewatch.operators.screens import with_signals
 from closewatch.operators.series import SO_FAR, recent_closes
 from closewatch.schemas import BAR_KEY, TABLES, ddl

@@ -6,8 +6,8 @@ import pytest
 
 from closewatch.plans import prices, signals
 from closewatch.plans.catalog import QUERIES
-from closewatch.session import session_setting
 from tests.comparison import assert_matches_sql, connect, physical_plan
+from tests.concurrency import started_cases
 
 # These give estimates, proposals or running text, and have tests of their own.
 WITHOUT_SQL = {
@@ -28,18 +28,28 @@ def statement(name: str) -> str:
     return getattr(import_module(f"{QUERIES[name].__module__}_sql"), name.upper())
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_sample_tables(spark, sample_dir, name):
-    result = QUERIES[name](spark, sample_dir)
-    plan = physical_plan(result)
-    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
-    assert_matches_sql(result, statement(name), sample_dir)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, awkward_dir):
+    """The awkward tables are joined without broadcasts, as tables of any size would be."""
+    without_broadcasts = spark.newSession()
+    without_broadcasts.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    setups = {"sample": (spark, sample_dir), "awkward": (without_broadcasts, awkward_dir)}
+
+    def compare(tables: str, name: str) -> None:
+        session, folder = setups[tables]
+        result = QUERIES[name](session, folder)
+        plan = physical_plan(result)
+        assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+        assert_matches_sql(result, statement(name), folder)
+
+    with started_cases(request, compare) as running:
+        yield running
 
 
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_on_awkward_tables_without_broadcasts(spark, awkward_dir, name):
-    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
-        assert_matches_sql(QUERIES[name](spark, awkward_dir), statement(name), awkward_dir)
+def test_a_query_equals_its_sql(comparisons, tables, name):
+    comparisons[tables, name].result()
 
 
 def test_looking_up_a_single_ticker(spark, awkward_dir):

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from closewatch.operators.bars import judge_bars, within_reach
 from closewatch.operators.components import connected_components
 from closewatch.operators.digest import Digest
+from closewatch.operators.increments import around_dates_of
 from closewatch.operators.indicators import latest_indicators, with_indicators
-from closewatch.operators.joins import KeyFilter, around_dates_of, broadcast_if_small, lookup
+from closewatch.operators.joins import KeyFilter, broadcast_if_small, lookup, salted_join
 from closewatch.operators.ordering import running_total
 from closewatch.operators.portfolio import realized_gains
 from closewatch.operators.screens import signal_lists
@@ -58,6 +59,16 @@ def test_a_hot_key_is_split_when_joined_to_its_own_summary(skewed, join):
     assert "skew=true" in physical_plan(joined)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_mass_of_equal_rows_is_dealt_out_and_joined_whole(spark, skewed, how):
+    facts = skewed.selectExpr("nullif(key, 1) AS key")
+    side = spark.range(0, 1000, 2).selectExpr("int(id) AS key", "-id AS label")
+    with session_setting(spark, "spark.sql.adaptive.skewJoin.enabled", False):
+        joined = salted_join(facts, side, ["key"], how)
+        assert values(joined) == values(facts.join(side, "key", how))
+        assert max(values(joined.groupBy(F.spark_partition_id()).count(), "count")) < 7500
+
+
 def test_a_side_is_broadcast_only_while_its_text_is_small(spark):
     def plan(width: int) -> str:
         side = spark.range(100_000).groupBy(F.expr("id % 10 AS id")).count()

@@ -5,7 +5,7 @@ from random import Random
 
 import pytest
 
-from closewatch.operators.joins import unseen
+from closewatch.operators.increments import unseen
 from closewatch.operators.series import daily_closes, recent_closes, stored_dates
 from tests.builders import day, frame, values
 
