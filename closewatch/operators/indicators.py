@@ -8,10 +8,11 @@ A window's sum is the difference of two running totals, which costs the same at
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from closewatch.functions.rounding import two_places
 from closewatch.operators.joins import broadcast_if_small
 from closewatch.operators.series import BY_DATE, SO_FAR, daily_closes, recent_closes
 from closewatch.operators.watchlists import watched_assets, watched_ids
-from closewatch.schemas import BAR_KEY, conform, indicator_schema
+from closewatch.schemas import BAR_KEY, indicator_schema
 from closewatch.session import materialize
 from closewatch.settings import DEFAULT_WINDOWS, Windows
 
@@ -85,7 +86,9 @@ def snapshot(
 
 def as_stored(indicators: DataFrame, windows: Windows = DEFAULT_WINDOWS) -> DataFrame:
     """Rows of the indicator table: values rounded to two places, half away from zero."""
-    return conform(indicators, indicator_schema(windows))
+    types = indicator_schema(windows)
+    rounded = {name: two_places(name, types[name]) for name in windows.columns}
+    return indicators.withColumns(rounded).select(*types)
 
 
 def gains_and_losses(closes: DataFrame, bars: int = DEFAULT_WINDOWS.rsi) -> DataFrame:
@@ -111,8 +114,8 @@ def restated_by(
     types = indicator_schema(windows)
 
     def with_version(closes: DataFrame, prefix: str) -> DataFrame:
-        rounded = (f"CAST({name} AS {types[name]}) AS {prefix}_{name}" for name in windows.columns)
-        return with_indicators(closes, windows).selectExpr(*closes.columns, *rounded)
+        rounded = {f"{prefix}_{name}": two_places(name, types[name]) for name in windows.columns}
+        return with_indicators(closes, windows).withColumns(rounded).drop(*windows.columns)
 
     late = materialize(added.where("close_price IS NOT NULL").select(*BAR_KEY, "close_price"))
     affected = materialize(late.select("asset_id").distinct())

@@ -11,7 +11,7 @@ from closewatch.functions import parsing
 from closewatch.functions.tickers import market, tidy_identifier
 from closewatch.operators.blocks import unpack
 from closewatch.operators.increments import around_dates_of
-from closewatch.operators.joins import KeyFilter, broadcast_if_small, lookup
+from closewatch.operators.joins import KeyFilter, balanced_join, lookup
 from closewatch.operators.series import range_blocks
 from closewatch.schemas import PRICE
 from closewatch.session import materialize
@@ -76,11 +76,12 @@ def _agreements(days: DataFrame, ranges: DataFrame, served: DataFrame) -> DataFr
     placed = lookup(days, served, "exchange_code", "left")
     banded_days = materialize(placed.selectExpr("*", f"{_band('price')} AS band"))
     bars = ranges.selectExpr("*", f"explode(sequence({_band('low')}, {_band('high')})) AS band")
-    at_home = broadcast_if_small(banded_days.where("market IS NOT NULL"))
-    anywhere = broadcast_if_small(banded_days.where("market IS NULL").drop("market"))
+    at_home = banded_days.where("market IS NOT NULL")
+    anywhere = banded_days.where("market IS NULL").drop("market")
+    cell = ["bar_date", "band"]
     return (
-        bars.join(at_home, ["market", "bar_date", "band"])
-        .unionByName(bars.join(anywhere, ["bar_date", "band"]))
+        balanced_join(bars, at_home, ["market", *cell], "inner", row_id="asset_id")
+        .unionByName(balanced_join(bars, anywhere, cell, "inner", row_id="asset_id"))
         .where("price BETWEEN low AND high")
         .groupBy("isin", "asset_id")
         .agg(F.expr("count(*) AS agreeing_days"))

@@ -11,6 +11,7 @@ import pytest
 
 from closewatch import Thresholds, Windows
 from closewatch.functions import formatting, parsing
+from closewatch.functions.rounding import two_places
 from closewatch.functions.signals import trend, zone
 from closewatch.functions.tickers import market, tidy_identifier
 from tests.builders import frame
@@ -102,6 +103,15 @@ def test_one_decimal_prints_as_python_does(spark):
     assert printed == {level: f"{level:.1f}" for level in levels}
 
 
+def test_two_places_rounds_ties_and_their_neighbours_as_their_text_reads(spark):
+    random = Random(4)
+    half_cents = [*range(-500, 500), *random.sample(range(-(10**10), 10**10), 2000)]
+    near = [math.nextafter(n / 200, side) for n in half_cents for side in (-1e9, n / 200, 1e9)]
+    found = evaluate(spark, two_places("x", "decimal(10,2)"), [*near, None], "double")
+    assert found.pop(None) is None
+    assert found == {x: Decimal(repr(x)).quantize(Decimal("0.01"), ROUND_HALF_UP) for x in near}
+
+
 def test_zone_boundaries(spark):
     expected = {29.999: "oversold", 30: "undervalued", 40: None, 70: None, 70.004: "overbought"}
     assert evaluate(spark, zone(), expected, "double", "rsi") == expected
