@@ -61,6 +61,9 @@ def monitor_deliveries(
 
     Sums cannot be repeated safely, so they live in Spark's state store, which rolls back with
     the stream. Each micro-batch publishes the complete totals.
+
+    While it starts, the session's shuffle partitions are lowered. Start no other stream from
+    another thread at that moment, because a stream keeps the number that it began with.
     """
 
     def publish(run: Warehouse, totals: DataFrame) -> None:
