@@ -11,19 +11,20 @@ from closewatch.session import unique_id
 log = logging.getLogger(__name__)
 
 
-def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system for `path`, and the path in the form that it takes."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.exists(location)
 
 
 def children(spark: SparkSession, path: str) -> list[str]:
     """Sorted names in a folder, without those that Spark's readers treat as hidden."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     if not file_system.exists(location):
         return []
     names = (status.getPath().getName() for status in file_system.listStatus(location))
@@ -36,11 +37,11 @@ def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> Non
     `write` fills a hidden sibling, which one rename then reveals. Spark's own commit moves
     files one at a time, so a stop in the middle of it would leave half a result in view.
     """
-    file_system, target = _resolve(spark, path)
+    file_system, target = resolve(spark, path)
     if file_system.exists(target):
         raise FileExistsError(f"{path} exists already")
     pending = f"{target.getParent().toString()}/_pending-{unique_id()}"
     write(pending)
-    if file_system.exists(target) or not file_system.rename(_resolve(spark, pending)[1], target):
+    if file_system.exists(target) or not file_system.rename(resolve(spark, pending)[1], target):
         raise OSError(f"could not publish {pending} as {path}")
     log.debug("published %s", path)
