@@ -25,7 +25,7 @@ _PACKAGE = Path(__file__).parents[1]
 _ARCHIVE = f"{_PACKAGE.name}-sources.zip"
 _SHIPPING = Lock()
 
-type Columns = Sequence[pa.Array | np.ndarray | list]
+type Columns = Sequence[pa.Array | pa.ChunkedArray | np.ndarray | list]
 
 
 def ship_library(spark: SparkSession) -> None:
@@ -61,10 +61,12 @@ def slices(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordB
 
 
 def as_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
-    arrays = [
-        column.cast(field.type) if isinstance(column, pa.Array) else pa.array(column, field.type)
-        for column, field in zip(columns, schema, strict=True)
-    ]
+    arrays = []
+    for column, field in zip(columns, schema, strict=True):
+        if isinstance(column, pa.ChunkedArray):
+            column = column.combine_chunks()
+        is_array = isinstance(column, pa.Array)
+        arrays.append(column.cast(field.type) if is_array else pa.array(column, field.type))
     return pa.RecordBatch.from_arrays(arrays, schema=schema)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closewatch.llm.batches import Columns, map_rows
-from closewatch.llm.frames import DOC_ID, named, passed_through, replace_spans, stash
+from closewatch.llm.frames import DOC_ID, Carried, pack_row, replace_spans, stash, unpack_row
 from closewatch.llm.ragged import as_lists, changes, distinct_pairs, owners, ranges, runs
 from closewatch.llm.words import NOT_SPACE_OR_PUNCTUATION, WindowHasher, Words
 from closewatch.operators.ordering import running_total
@@ -172,38 +172,29 @@ def find_contamination(
     once. The benchmark is measured before it is broadcast. Beyond `max_broadcast_bytes` of text
     (the set takes about ten times that) it is applied portion by portion, with the same result.
     """
-    kept = passed_through(keep, _RESULTS)
-    carried = [f"kept_{place}" for place in range(len(kept))]
+    carried = Carried(keep, _RESULTS)
     id_type = benchmark.schema["item_id"].dataType.simpleString()
     marked = docs.select(
         "text",
-        *(named(name).alias(alias) for name, alias in zip(kept, carried)),
+        *carried.columns(),
         F.array().cast(_SPANS).alias("spans"),
         F.array().cast(f"array<{id_type}>").alias("item_ids"),
     )
     *earlier, last = _portions(benchmark, max_broadcast_bytes)
     for items in earlier:
-        marked = stash(_scan(marked, items, width, ["text", *carried]), "contamination")
+        marked = stash(_scan(marked, items, width, ["text", *carried.aliases]), "contamination")
+    marked = _scan(marked, last, width, carried.aliases)
     contaminated = (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= min_percent * F.col("n_words"))
-    marked = _scan(marked, last, width, carried).withColumn("contaminated", contaminated)
-    return marked.select(*carried, *_RESULTS).toDF(*kept, *_RESULTS)
-
-
-def _marked_rows(docs: DataFrame, benchmark: DataFrame, options: dict[str, int]) -> DataFrame:
-    """The findings beside `text` and a `row` that holds the other columns out of their way."""
-    row = F.struct(*map(named, docs.columns)).withField("text", F.lit(""))
-    packed = docs.select("text", row.alias("row"))
-    return find_contamination(packed, benchmark, keep=packed.columns, **options)
+    return carried.finish(marked.withColumn("contaminated", contaminated))
 
 
 def remove_documents(docs: DataFrame, benchmark: DataFrame, **options: int) -> DataFrame:
     """The rows of `docs` that `find_contamination` does not call contaminated, unchanged."""
-    clean = _marked_rows(docs, benchmark, options).where("NOT contaminated")
-    return clean.select(F.inline(F.array(F.col("row").withField("text", F.col("text")))))
+    marked = find_contamination(pack_row(docs), benchmark, keep=["text", "row"], **options)
+    return unpack_row(marked.where("NOT contaminated"), F.col("text"))
 
 
 def remove_spans(docs: DataFrame, benchmark: DataFrame, **options: int) -> DataFrame:
     """All rows of `docs`, with every run of hit words cut out of `text`, however few they are."""
-    cut = replace_spans(F.col("text"), F.col("spans"), "")
-    marked = _marked_rows(docs, benchmark, options)
-    return marked.select(F.inline(F.array(F.col("row").withField("text", cut))))
+    marked = find_contamination(pack_row(docs), benchmark, keep=["text", "row"], **options)
+    return unpack_row(marked, replace_spans(F.col("text"), F.col("spans"), ""))

@@ -25,6 +25,32 @@ def passed_through(keep: Sequence[str], results: Iterable[str]) -> list[str]:
     return [name for name in keep if name.lower() not in taken]
 
 
+class Carried:
+    """Kept columns, which travel through an operator under names that cannot clash with its own."""
+
+    def __init__(self, keep: Sequence[str], results: Sequence[str]) -> None:
+        self._names, self._results = passed_through(keep, results), results
+        self.aliases = [f"kept_{place}" for place in range(len(self._names))]
+
+    def columns(self) -> list[Column]:
+        return [named(name).alias(alias) for name, alias in zip(self._names, self.aliases)]
+
+    def finish(self, rows: DataFrame) -> DataFrame:
+        """The kept columns under their own names again, followed by the results."""
+        return rows.select(*self.aliases, *self._results).toDF(*self._names, *self._results)
+
+
+def pack_row(docs: DataFrame) -> DataFrame:
+    """`text`, and a `row` struct that holds all other columns out of an operator's way."""
+    row = F.struct(*map(named, docs.columns)).withField("text", F.lit(""))
+    return docs.select("text", row.alias("row"))
+
+
+def unpack_row(packed: DataFrame, text: Column) -> DataFrame:
+    """The columns that `pack_row` was given, with this `text`."""
+    return packed.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+
+
 def whole_text() -> Column:
     return F.coalesce("text", F.lit(""))
 

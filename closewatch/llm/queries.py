@@ -9,7 +9,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closewatch.llm import bpe, decontamination
+from closewatch.llm import bpe, decontamination, jaccard, quality_rules, secret_scan
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -53,3 +53,31 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         _digest(F.sort_array(_as_strings("item_ids")), ",").alias("items_sha256"),
         "contaminated",
     )
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's credentials as `kind:start:end`, with counts and a digest of the base kinds."""
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("findings", lambda found: found.kind.isin(*kinds))
+
+    def spelt(findings: Column) -> Column:
+        return F.transform(findings, lambda one: F.concat_ws(":", one.kind, one.start, one.end))
+
+    base_kinds = [rule.kind for rule in secret_scan.BASE_RULES]
+    return secret_scan.find_secrets(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds),
+        _digest(spelt(of_kind(*base_kinds)), ",").alias("base_sha256"),
+        F.array_join(spelt(F.col("findings")), ",").alias("spans"),
+    )
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text statistics, and whether the fixed rules and the outlier test keep it."""
+    return quality_rules.judge_quality(read_table(spark, data_dir, "documents"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near copies, and the number of documents that it links with."""
+    return jaccard.JaccardJoin(read_table(spark, data_dir, "documents")).groups().drop("is_first")
