@@ -4,12 +4,23 @@ Long outputs, such as token ids and spans, are reduced to digests, so that runs
 """
 
 import os
+from datetime import UTC, datetime
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closewatch.llm import bpe, decontamination, jaccard, quality_rules, secret_scan
+from closewatch.llm import bpe, decontamination, jaccard, quality_rules, secret_scan, warc
+from closewatch.llm.content_archive import ContentArchive
+from closewatch.llm.examples import Examples, draw_examples
+from closewatch.llm.frames import whole_text
+from closewatch.llm.language_model import LanguageModel
+from closewatch.llm.quality_classifier import NeighbourModel, score_quality
+from closewatch.llm.resharding import Shards, document_size
+from closewatch.llm.toxicity import ToxicityModel, score_toxicity
+from closewatch.session import scratch_folder
+
+_ID_AND_FOLD = ("doc_id", "held_out")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -29,6 +40,67 @@ def _digest(strings: Column, separator: str) -> Column:
     return F.sha2(F.array_join(strings, separator), 256)
 
 
+def _held_out(folds: int, remainder: int) -> Column:
+    """Whether the checksum of a row's id leaves this remainder. A row without an id is not."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(remainder)
+
+
+def _documents(spark: SparkSession, data_dir: str, held_out: Column) -> DataFrame:
+    docs = read_table(spark, data_dir, "documents")
+    return docs.select("doc_id", "text", held_out.alias("held_out"))
+
+
+def _examples(docs: DataFrame, data_dir: str, label: str, held_out: Column) -> Examples:
+    labels = read_table(docs.sparkSession, data_dir, "labels").where(~held_out)
+    return draw_examples(docs, labels.select("doc_id", F.col(label).alias("label")))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability, by a model of all documents but a held-out seventh."""
+    docs = _documents(spark, data_dir, _held_out(7, 2))
+    return LanguageModel.fit(docs.where("NOT held_out")).score(docs, keep=_ID_AND_FOLD)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is toxic, learnt from the labels outside a held-out fifth."""
+    held_out = _held_out(5, 0)
+    docs = _documents(spark, data_dir, held_out)
+    model = ToxicityModel.fit(_examples(docs, data_dir, "toxic", held_out))
+    return score_toxicity(docs, model, keep=_ID_AND_FOLD)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is of good quality, by the labels outside a held-out third."""
+    held_out = _held_out(3, 1)
+    docs = _documents(spark, data_dir, held_out)
+    model = NeighbourModel.fit(docs, _examples(docs, data_dir, "quality", held_out))
+    return score_quality(docs, model, keep=_ID_AND_FOLD)
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive every page by content, rebuild WARC files from that, and list what the files hold."""
+    folder = scratch_folder(spark, "archive")
+    pages = read_table(spark, data_dir, "pages")
+    archive = ContentArchive.of_pages(pages, f"{folder}/content", datetime.now(UTC))
+    warc.write_warc(archive.records(), f"{folder}/files")
+    return warc.list_pages(warc.read_warc(spark, f"{folder}/files"))
+
+
+def balanced_shards(spark: SparkSession, data_dir: str, n_shards: int = 8) -> DataFrame:
+    """Where every document lies once the table's files are resharded into shards of equal size."""
+    old = Shards.of_table(spark, f"{data_dir}/documents.parquet")
+    new = old.reshard(old.even_capacities(n_shards), scratch_folder(spark, "shards"))
+    return new.documents().select(
+        "doc_id",
+        document_size().alias("size"),
+        F.crc32(whole_text()).alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of tokens, and digests of its ids and of the text they decode to."""
     encoded = bpe.encode(read_table(spark, data_dir, "documents"), word_vocabulary(), decoded=True)
