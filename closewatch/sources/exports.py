@@ -4,15 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closewatch.functions.parsing import NULL_TOKEN
-from closewatch.operators.joins import lookup
 from closewatch.schemas import STAGED_COLUMNS, snapshot_fields
 from closewatch.settings import DEFAULT_WINDOWS, Windows
 from closewatch.sources import folders
-from closewatch.sources.feeds import CSV_DIALECT, LINES_PER_FILE, StagedFeed
-
-MAX_TICKER_FOLDERS = 500
-TICKERS_PER_SHARD = 50_000
-LONGEST_UNSPLIT_TICKER = 50_000
+from closewatch.sources.feeds import CSV_DIALECT, LINES_PER_FILE
 
 # A ticker that is unsafe as a folder name, or differs from another only by case, is hashed.
 _TICKER_FOLDER = (
@@ -20,61 +15,24 @@ _TICKER_FOLDER = (
 )
 
 
-def _existing_shards(names: list[str]) -> int | None:
-    """How many shards a staging folder with these entries has; None for a folder per ticker."""
-    if all(name.startswith("ticker=") for name in names):
-        return None
-    if all(name.startswith("shard=") for name in names):
-        return int(names[0].rpartition("-of-")[2])
-    raise FileExistsError("the staging folder holds files that no staging run wrote")
-
-
-def _with_shard(rows: DataFrame, shards: int) -> DataFrame:
-    shard = f"concat(pmod(xxhash64(yahoo_ticker), {shards}), '-of-{shards}') AS shard"
-    return rows.selectExpr(*STAGED_COLUMNS, shard)
-
-
-def _with_neighbours(rows: DataFrame, path: str, shards: int) -> DataFrame:
-    """Add the staged rows of the other tickers in the shards that `rows` will replace."""
-    staged = _with_shard(StagedFeed(path).read(rows.sparkSession), shards)
-    touched = lookup(staged, rows.select("shard").distinct(), "shard", "left_semi")
-    replaced = rows.select("yahoo_ticker").distinct()
-    return rows.unionByName(lookup(touched, replaced, "yahoo_ticker", "left_anti"))
+def write_staged_prices(bars: DataFrame, path: str) -> None:
+    """Stage `bars` as CSV in a folder `ticker=<ticker>` each, replacing only those folders.
 
-
-def write_staged_prices(
-    bars: DataFrame, path: str, max_ticker_folders: int = MAX_TICKER_FOLDERS
-) -> None:
-    """Stage `bars` as CSV by ticker, dates ascending, replacing only their own tickers' rows.
-
-    Each ticker gets a folder, `ticker=<ticker>`. A file apiece would swamp the file system for a
-    large universe, so beyond `max_ticker_folders` tickers share folders, `shard=<i>-of-<n>`, and
-    follow one another in its files. The first run decides; later runs keep the folder's layout.
+    Tasks get even ranges of the rows, so a ticker with a large share is spread over many. A
+    ticker's part files, in name order, have ascending dates.
     """
     spark = bars.sparkSession
-    tasks = spark.sparkContext.defaultParallelism
-    rows = bars.selectExpr(*(f"string({name}) AS {name}" for name in STAGED_COLUMNS))
-    sizes = rows.groupBy("yahoo_ticker").count()
-    tickers, longest = sizes.selectExpr("count(*)", "coalesce(max(count), 0)").first()
-
-    existing = folders.children(spark, path)
-    shards = _existing_shards(existing)
-    if not existing and tickers > max_ticker_folders:
-        shards = max(tasks, tickers // TICKERS_PER_SHARD)
-    if shards is None:
-        rows = rows.selectExpr("*", f"{_TICKER_FOLDER} AS ticker")
-    elif existing:
-        rows = _with_neighbours(_with_shard(rows, shards), path, shards)
-    else:
-        rows = _with_shard(rows, shards)
-
-    folder = rows.columns[-1]
-    # A ticker too long for one task is cut by date into consecutive part files.
-    finer = ["bar_date", F.spark_partition_id()] if longest > LONGEST_UNSPLIT_TICKER else []
+    if not all(name.startswith("ticker=") for name in folders.children(spark, path)):
+        raise FileExistsError("the staging folder holds files that no staging run wrote")
+    rows = bars.selectExpr(
+        *(f"string({name}) AS {name}" for name in STAGED_COLUMNS), f"{_TICKER_FOLDER} AS ticker"
+    )
+    # The task that read a row comes last in the order, so that even equal rows can be divided.
+    order = ["ticker", "bar_date", F.spark_partition_id()]
     (
-        rows.repartitionByRange(max(tasks, shards or 0), folder, "yahoo_ticker", *finer)
-        .sortWithinPartitions(folder, "yahoo_ticker", "bar_date")
-        .write.partitionBy(folder)
+        rows.repartitionByRange(spark.sparkContext.defaultParallelism, *order)
+        .sortWithinPartitions("ticker", "bar_date")
+        .write.partitionBy("ticker")
         .options(**CSV_DIALECT, partitionOverwriteMode="dynamic", maxRecordsPerFile=LINES_PER_FILE)
         .csv(path, mode="overwrite", nullValue=NULL_TOKEN)
     )
