@@ -1,7 +1,7 @@
 """Proposals for the asset behind a broker ISIN that the asset table lacks.
 
-Fills are never compared with all assets. A fill meets only the bars of unclaimed assets that share
-its market, its date and its narrow price band, through an equi-join on those three.
+Fills are never compared with all assets. Candidates come from an equi-join on the market and the
+narrow price bands of two successive trading days, and only those are verified day by day.
 """
 
 from pyspark.sql import DataFrame
@@ -19,8 +19,8 @@ from closewatch.session import materialize
 # Each price band is this much wider than the one below, about the range of a lively day.
 _BAND_RATIO = 1.03
 
-# An exchange serves the markets that have at least this share of its matched instruments.
-_MARKET_SHARE = 0.05
+# Stands for every band, on a day for which an asset has no bar.
+_NO_BAR = -1_000_000
 
 
 def _band(price: str) -> str:
@@ -33,15 +33,14 @@ def _with_market(assets: DataFrame) -> DataFrame:
 
 
 def _markets_served(traded: DataFrame, assets: DataFrame) -> DataFrame:
-    """The markets behind each of the broker's exchange codes, learnt from the matched ISINs."""
+    """Every market seen behind each exchange code, with its `share` of the matched ISINs there."""
     listed = _with_market(assets.where("yahoo_ticker IS NOT NULL")).select("isin", "market")
     return (
         lookup(traded.where(~parsing.any_missing("exchange_code")), listed.distinct(), "isin")
         .groupBy("exchange_code", "market")
         .count()
         .selectExpr("*", "count / sum(count) OVER (PARTITION BY exchange_code) AS share")
-        .where(f"share >= {_MARKET_SHARE}")
-        .select("exchange_code", "market")
+        .select("exchange_code", "market", "share")
     )
 
 
@@ -67,41 +66,66 @@ def _daily_ranges(prices: DataFrame, candidates: DataFrame) -> DataFrame:
     return bars.select("asset_id", "market", "bar_date", "low", "high")
 
 
-def _agreements(days: DataFrame, ranges: DataFrame, served: DataFrame) -> DataFrame:
-    """Per ISIN and asset: on how many days the ISIN's price lies within the asset's range.
+def _candidates(days: DataFrame, ranges: DataFrame, served: DataFrame) -> DataFrame:
+    """The pairs of ISIN and asset that may agree on two of their shared days in a row.
 
-    A bar enters every band that its range touches, so no agreement is missed. A day on an exchange
-    of which nothing is known is compared with the bars of all markets.
+    A bar enters every band that its range touches. It first meets the distinct next trading days of
+    its cell, which the calendar bounds, and only with that day's bands the ISINs themselves. A day
+    on an exchange of which nothing is known is compared with the bars of all markets.
     """
-    placed = lookup(days, served, "exchange_code", "left")
-    banded_days = materialize(placed.selectExpr("*", f"{_band('price')} AS band"))
-    bars = ranges.selectExpr("*", f"explode(sequence({_band('low')}, {_band('high')})) AS band")
-    at_home = banded_days.where("market IS NOT NULL")
-    anywhere = banded_days.where("market IS NULL").drop("market")
-    cell = ["bar_date", "band"]
-    return (
-        balanced_join(bars, at_home, ["market", *cell], "inner", row_id="asset_id")
-        .unionByName(balanced_join(bars, anywhere, cell, "inner", row_id="asset_id"))
-        .where("price BETWEEN low AND high")
-        .groupBy("isin", "asset_id")
-        .agg(F.expr("count(*) AS agreeing_days"))
+    by_date = "(PARTITION BY isin ORDER BY bar_date)"
+    steps = days.selectExpr("*", f"{_band('price')} AS band").selectExpr(
+        "*",
+        f"lead(bar_date) OVER {by_date} AS next_date",
+        f"lead(band) OVER {by_date} AS next_band",
+    )
+    steps = lookup(steps.where("next_date IS NOT NULL"), served, "exchange_code", "left")
+    # No market's name holds a dot, which can therefore stand for all of them.
+    steps = materialize(steps.fillna({"market": ".", "share": 0.0}))
+
+    cell = ["market", "bar_date", "band"]
+    bands = f"sequence({_band('low')}, {_band('high')})"
+    bars = ranges.selectExpr("asset_id", "market", "bar_date", f"explode({bands}) AS band")
+    bars = bars.withColumn("market", F.expr("explode(array(market, '.'))"))
+    asked = materialize(steps.select(*cell, "next_date").distinct())
+    next_bars = ranges.selectExpr("asset_id", "bar_date AS next_date", f"{bands} AS next_bands")
+    offers = (
+        balanced_join(bars, asked, cell, "inner", row_id="asset_id")
+        .join(next_bars, ["asset_id", "next_date"], "left")
+        .selectExpr("*", f"explode(coalesce(next_bands, array({_NO_BAR}))) AS next_band")
     )
+    key = [*cell, "next_date", "next_band"]
+    offers = materialize(offers.select("asset_id", *key))
+    wanted = steps.withColumn("next_band", F.expr(f"explode(array(next_band, {_NO_BAR}))"))
+    met = balanced_join(offers, wanted.select("isin", "share", *key), key, "inner", "asset_id")
+    return met.groupBy("isin", "asset_id").agg(F.expr("max(share) AS share"))
 
 
-def _leaders(agreements: DataFrame, days: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Per ISIN, the asset that agrees on more days than any other, with all of its evidence."""
-    best_first = "(PARTITION BY isin ORDER BY agreeing_days DESC, asset_id)"
-    leaders = (
-        agreements.selectExpr("*", f"row_number() OVER {best_first} AS place")
-        .where("place <= 2")
-        .selectExpr("*", f"lead(agreeing_days, 1, 0) OVER {best_first} AS runner_up_days")
-        .where("place = 1 AND agreeing_days > runner_up_days")
-    )
+def _evidence(candidates: DataFrame, days: DataFrame, ranges: DataFrame) -> DataFrame:
     return (
-        leaders.join(days, "isin")
+        lookup(candidates, days, "isin")
         .join(ranges, ["asset_id", "bar_date"], "left")
-        .groupBy("isin", "asset_id", "agreeing_days", "runner_up_days")
-        .agg(F.expr("count(*) AS trading_days"), F.expr("count(low) AS compared_days"))
+        .groupBy("isin", "asset_id", "share")
+        .agg(
+            F.expr("count(*) AS trading_days"),
+            F.expr("count(low) AS compared_days"),
+            F.expr("count_if(price BETWEEN low AND high) AS agreeing_days"),
+        )
+    )
+
+
+def _leaders(fitting: DataFrame) -> DataFrame:
+    """Per ISIN, the asset that is ahead of all others: by days, or else by its market's share."""
+    best_first = "(PARTITION BY isin ORDER BY agreeing_days DESC, share DESC, asset_id)"
+    return (
+        fitting.selectExpr("*", f"row_number() OVER {best_first} AS place")
+        .where("place <= 2")
+        .selectExpr(
+            "*",
+            f"lead(agreeing_days, 1, 0) OVER {best_first} AS runner_up_days",
+            f"lead(share) OVER {best_first} AS runner_up_share",
+        )
+        .where("place = 1 AND (agreeing_days > runner_up_days OR share > runner_up_share)")
     )
 
 
@@ -125,10 +149,14 @@ def suggest_assets(
 
     `prices`: the ISIN was filled on `trading_days`. The asset has a bar on `compared_days` of
     them, and its range holds the day's median fill price on `agreeing_days`: at least `min_days`,
-    at least `min_share` of those compared, and more than the `runner_up_days` of any other. Only
-    assets that no exported ISIN reaches yet take part, and only from the markets that the fill's
-    exchange is known to serve, if any are known.
+    and at least `min_share` of those compared. The next best asset that fits so has fewer
+    `runner_up_days`, or as many in a market that the exchange serves less. Only assets that no
+    exported ISIN reaches yet take part, from every market that the fill's exchange is known to
+    serve, or from all if none is known.
     """
+    # Only then are two shared days in a row sure to agree, which is how candidates are found.
+    if min_days < 2 or min_share <= 2 / 3:
+        raise ValueError("a proposal needs at least two days, and over two thirds of those compared")
     with_isin = lines.where(~parsing.any_missing("isin"))
     traded = materialize(with_isin.select("isin", "exchange_code").distinct())
     exported, known = traded.select("isin").distinct(), assets.select("isin").distinct()
@@ -139,11 +167,11 @@ def suggest_assets(
     ranges = materialize(_daily_ranges(around_dates_of(days, prices), unclaimed))
 
     misspelt = _misspelt(unmatched, assets)
-    alike = (
-        _leaders(_agreements(days, ranges, _markets_served(traded, assets)), days, ranges)
-        .where(f"agreeing_days >= {min_days} AND agreeing_days >= {min_share} * compared_days")
-        .join(misspelt, "isin", "left_anti")
+    candidates = _candidates(days, ranges, _markets_served(traded, assets))
+    fitting = _evidence(candidates, days, ranges).where(
+        f"agreeing_days >= {min_days} AND agreeing_days >= {min_share} * compared_days"
     )
+    alike = _leaders(fitting).join(misspelt, "isin", "left_anti")
     proposals = misspelt.selectExpr("*", "'spelling' AS evidence").unionByName(
         alike.selectExpr("*", "'prices' AS evidence"), allowMissingColumns=True
     )
