@@ -16,12 +16,15 @@ def score_momentum(warehouse: Warehouse, since: date) -> DataFrame:
     """Score the momentum of every bar from a date on, with the outcome where it is known.
 
     The model in the folder `momentum_model` is used. If there is none, one is first trained on
-    the outcomes known before `since`, and saved there.
+    the outcomes known before `since`, and saved there. A saved model refuses to score bars whose
+    outcomes it may have been trained on.
     """
     spark, path = warehouse.spark, warehouse.folder("momentum_model")
     bars = examples(daily_closes(warehouse.read("price_history")))
     if folders.exists(spark, path):
         model = MomentumModel.load(spark, path)
+        if model.trained_before is None or since < model.trained_before:
+            raise ValueError(f"the model in {path} may know outcomes from {since} on")
     else:
         bars = materialize(bars)
         model = MomentumModel.train(bars, before=since)

@@ -50,8 +50,9 @@ def examples(closes: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class MomentumModel:
-    """A logistic regression on the RSI over two windows."""
+    """A logistic regression on the RSI over two windows, and the date up to which it has learnt."""
 
+    trained_before: date
     intercept: float
     rsi_weight: float = 0.0
     slow_rsi_weight: float = 0.0
@@ -71,10 +72,10 @@ class MomentumModel:
         )
         rises, falls = cells.selectExpr("sum(bars * label)", "sum(bars * (1 - label))").first()
         if not rises or not falls:
-            return cls(intercept=log(((rises or 0) + 1) / ((falls or 0) + 1)))
+            return cls(before, intercept=log(((rises or 0) + 1) / ((falls or 0) + 1)))
         regression = LogisticRegression(weightCol="bars", regParam=_RIDGE_PENALTY)
         fitted = regression.fit(cells.withColumn("features", array_to_vector(F.col("point"))))
-        return cls(fitted.intercept, *map(float, fitted.coefficients))
+        return cls(before, fitted.intercept, *map(float, fitted.coefficients))
 
     def score(self, bars: DataFrame) -> DataFrame:
         """Add `score`, from 0 to 1, to `examples`."""
@@ -86,11 +87,12 @@ class MomentumModel:
         return bars.withColumn("score", 1 / (1 + F.exp(-log_odds)))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write the weights as one JSON line into the new folder `path`."""
+        """Write the model as one JSON line into the new folder `path`."""
         weights = (F.lit(value).alias(name) for name, value in asdict(self).items())
         folders.publish(spark, path, spark.range(1, numPartitions=1).select(*weights).write.json)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> MomentumModel:
-        schema = ", ".join(f"{weight.name} double" for weight in fields(cls))
+        weights = ", ".join(f"{weight.name} double" for weight in fields(cls)[1:])
+        schema = f"trained_before date, {weights}"
         return cls(*spark.read.json(path, schema, mode="FAILFAST").first())

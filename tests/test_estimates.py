@@ -161,6 +161,8 @@ def test_scores_know_nothing_of_later_closes_and_need_training_once(spark, sampl
 def test_without_training_bars_the_score_is_even(warehouse):
     store(warehouse.root, price_history=price_rows(1, range(1, 12)))
     assert values(score_momentum(warehouse, since=day(0)), "score") == [0.5, 0.5]
+    with pytest.raises(ValueError, match="may know outcomes"):
+        score_momentum(warehouse, since=day(-1))
 
 
 def test_regression_recovers_a_plane_and_declines_collinear_features(spark):
@@ -205,7 +207,7 @@ def test_proposals_need_a_clear_leader_or_a_matching_spelling(spark):
         [(isin, f"{n}-1-2024", str(p)) for isin in fills for n, p in enumerate(fills[isin], 1)],
     ).withColumn("exchange_code", F.lit("EX"))
     assert values(suggest_assets(lines, assets, frame(spark, "price_history", prices))) == [
-        ("CLEAR", 2, "B", "prices", 2, 2, 2, 1),
+        ("CLEAR", 2, "B", "prices", 2, 2, 2, 0),
         ("xx1 ", 1, "A", "spelling", None, None, None, None),
     ]
 
@@ -225,6 +227,17 @@ def test_a_known_exchange_narrows_the_search_to_its_markets(spark):
     assert values(proposals, "isin", "asset_id") == [("ABROAD", 4), ("HOME", 2)]
 
 
+def test_a_rare_market_and_a_missing_bar_hide_no_match(spark):
+    known = [(100 + n, f"K{n}.{'QA' if n else 'RARE'}", f"XX{n}") for n in range(100)]
+    assets = frame(spark, "assets", [*known, (1, "WANTED.RARE", None)])
+    prices = frame(spark, "price_history", price_rows(1, [20]) + price_rows(1, [40], first=2))
+    fills = [(isin, "EXA", "1-1-2024", "5") for *_, isin in known]
+    fills += [("OPEN", "EXA", f"{n}-1-2024", f"{10 + 10 * n}") for n in (1, 2, 3)]
+    schema = dict.fromkeys(("isin", "exchange_code", "trade_date", "price"), "string")
+    proposals = suggest_assets(frame(spark, schema, fills), assets, prices)
+    assert values(proposals) == [("OPEN", 1, "WANTED.RARE", "prices", 3, 2, 2, 0)]
+
+
 def test_isins_hidden_among_known_ones_are_recovered(spark, sample_dir):
     lines, assets, prices = tables(spark, sample_dir, "broker_exports", "assets", "price_history")
     forgotten = F.xxhash64("isin") > 0
