@@ -78,21 +78,25 @@ class Digest:
     def lines(self, numbered: DataFrame) -> DataFrame:
         """The message for `numbered_entries` as `text` lines, ordered by `part` and `line_no`.
 
-        The first line is the subject header. No task ever holds a whole section.
+        The first line is the subject header, and each section starts with a blank line and its
+        heading. No task ever holds a whole section.
         """
         per_line = f"if(section IN {TRENDS}, {TICKERS_PER_LINE}, 1)"
         listed = numbered.groupBy(
             F.expr(f"array_position(array{SECTIONS}, section) AS part"),
-            F.expr(f"(entry_no - 1) DIV {per_line} + 1 AS line_no"),
+            F.expr(f"(entry_no - 1) DIV {per_line} + 2 AS line_no"),
         ).agg(F.expr("listagg(entry, ', ') WITHIN GROUP (ORDER BY entry_no) AS text"))
 
         headings = formatting.headings(self.windows, self.thresholds)
         subject, opening = formatting.subject(self.run_date), formatting.opening_line(self.run_date)
-        heads = [F.concat(F.lit("Subject: "), subject, F.lit("\n\n"), opening)]
+        heads = [F.array(F.concat(F.lit("Subject: "), subject), F.lit(""), opening)]
         for section in SECTIONS:
-            if_empty = F.expr(f"if(count_if(section = '{section}') = 0, '\n{EMPTY_SECTION}', '')")
-            heads.append(F.concat(F.lit(f"\n{headings[section]}"), if_empty))
-        frame = numbered.agg(F.array(*heads).alias("heads")).selectExpr(
-            "posexplode(heads) AS (part, text)", "0 AS line_no"
+            if_empty = F.expr(f"if(count_if(section = '{section}') = 0, '{EMPTY_SECTION}', NULL)")
+            heads.append(F.array(F.lit(""), F.lit(headings[section]), if_empty))
+        frame = (
+            numbered.agg(F.array(*heads).alias("heads"))
+            .selectExpr("posexplode(heads) AS (part, head)")
+            .selectExpr("part", "posexplode(head) AS (line_no, text)")
+            .where("text IS NOT NULL")
         )
         return listed.unionByName(frame).orderBy("part", "line_no")

@@ -3,9 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_DOCUMENTS = "array<struct<tickers: array<string>, end_of_input: boolean>>"
+_DOCUMENTS = "array<struct<tickers: array<string>, end_of_input: string>>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# All of a JSON text up to its next number outside a string, and that number.
+_UP_TO_NUMBER = (
+    r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,\]}])"
+)
+
 
 def distinct_tickers(watchlist: DataFrame) -> DataFrame:
     """Each listed ticker once, at its first position."""
@@ -32,15 +38,22 @@ def listed_but_absent(watchlist: DataFrame, rows: DataFrame) -> DataFrame:
 
 def parse_documents(documents: DataFrame) -> DataFrame:
     """Add each JSON `body`'s `tickers` array, and a `problem` where it has no readable one."""
-    # Spark stops reading after the first JSON value and would overlook whatever follows. Parsed
-    # as the first of two array items, a body passes only if it is exactly one valid value.
-    wrapped = F.concat(F.lit("["), "body", F.lit(',{"end_of_input": true}]'))
-    parsed = documents.withColumn("_items", F.from_json(wrapped, _DOCUMENTS, _STRICT_JSON))
+    # Spark would respell numbers, so they are parsed as marked strings. And it stops reading after
+    # the first value, so the body is parsed as the first of two array items, the second marked. The
+    # mark is the body's own hash, which the body cannot contain.
+    mark = F.col("_mark")
+    quoted = F.regexp_replace("body", F.lit(_UP_TO_NUMBER), F.format_string('$1"%s$2"', mark))
+    wrapped = F.concat(F.lit("["), quoted, F.format_string(',{"end_of_input": "%s"}]', mark))
+    parsed = documents.withColumn("_mark", F.sha2("body", 256)).withColumn(
+        "_items", F.from_json(wrapped, _DOCUMENTS, _STRICT_JSON)
+    )
+    unmarked = """regexp_replace(entry, concat('"?', _mark, '([^"]*)"?'), '$1')"""
+    as_written = f"entry -> if(contains(entry, _mark), {unmarked}, entry)"
     return parsed.selectExpr(
         *documents.columns,
-        "get(_items, 0).tickers AS tickers",
+        f"transform(get(_items, 0).tickers, {as_written}) AS tickers",
         """CASE
-          WHEN (size(_items) = 2 AND get(_items, 1).end_of_input) IS NOT TRUE
+          WHEN (size(_items) = 2 AND get(_items, 1).end_of_input = _mark) IS NOT TRUE
             THEN 'not a JSON object'
           WHEN get(_items, 0).tickers IS NULL THEN 'no tickers array'
         END AS problem""",
