@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from closewatch.operators import watchlists
 from closewatch.operators.digest import Digest
 from closewatch.operators.indicators import latest_indicators
+from closewatch.operators.joins import salted_join
 from closewatch.session import materialize, run_together, unique_id
 from closewatch.sources import folders
 from closewatch.sources.feeds import SnapshotFeed
@@ -56,7 +57,8 @@ def digest_watchlists(warehouse: Warehouse, documents: DataFrame, digest: Digest
     lists = _readable_lists(warehouse, documents)
     latest = latest_indicators(warehouse.history("price_history"), digest.windows)
     labelled = digest.label(latest.join(warehouse.read("assets"), "asset_id"))
-    members = watchlists.list_entries(lists).join(labelled, "yahoo_ticker")
+    entries = materialize(watchlists.list_entries(lists))
+    members = salted_join(entries, labelled, ["yahoo_ticker"], "inner", row_id="list_id")
     with_empty_lists = members.unionByName(lists.select("list_id"), allowMissingColumns=True)
     messages = digest.messages(with_empty_lists, "list_id", ["pos", "asset_id"])
     return _post(warehouse, "watchlists", digest, messages)

@@ -6,11 +6,12 @@ Nothing here is broadcast on trust: a side is measured first, by Spark or by thi
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A key is hot from this many rows on, as estimated from a sample. Only the hottest are salted:
-# each of the others has under a thousandth of the rows, and is joined in the ordinary way.
+# A key is hot if, by a sample, it has this many rows and would fill a quarter of an even partition.
+# Only the hottest are salted: each of the others has under a thousandth of the rows.
 _HOT_ROWS = 5000
 _HOTTEST_KEYS = 1000
 _SAMPLED_SHARE = 0.01
+_SALTS_PER_PARTITION = 8
 
 _ROW_POSITION = "monotonically_increasing_id()"
 
@@ -28,12 +29,18 @@ def lookup(
 
 
 def _fits_broadcast(rows: DataFrame) -> bool:
-    """Measure flat rows, at a word per column plus their text, against the session's threshold."""
+    """Whether flat rows are within the session's threshold.
+
+    What comes from small files is, by their size. Other rows are measured, at a word per column
+    plus their text.
+    """
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if int(str(estimate)) <= limit and len(rows._jdf.inputFiles()):
+        return True
     texts = [name for name, sql_type in rows.dtypes if sql_type == "string"]
     parts = [str(8 + 8 * len(rows.columns)), *(f"coalesce(octet_length({t}), 0)" for t in texts)]
-    size = rows.selectExpr(f"coalesce(sum({' + '.join(parts)}), 0)").first()[0]
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return size <= settings.autoBroadcastJoinThreshold()
+    return rows.selectExpr(f"coalesce(sum({' + '.join(parts)}), 0)").first()[0] <= limit
 
 
 def broadcast_if_small(side: DataFrame) -> DataFrame:
@@ -45,16 +52,21 @@ def broadcast_if_small(side: DataFrame) -> DataFrame:
     return F.broadcast(side) if _fits_broadcast(side) else side
 
 
-def _hot_values(facts: DataFrame, key: Column) -> list[int]:
-    counts = facts.select(key.alias("key")).sample(_SAMPLED_SHARE, seed=1).groupBy("key").count()
-    hot = counts.where(F.col("count") >= _HOT_ROWS * _SAMPLED_SHARE)
-    return [row.key for row in hot.orderBy(F.desc("count")).take(_HOTTEST_KEYS)]
+def _salts_of_hot_values(facts: DataFrame, key: Column) -> dict[int, int]:
+    """Into how many parts each hot value of `key` is cut: in proportion to its share of the rows."""
+    counts = facts.select(key.alias("key")).sample(_SAMPLED_SHARE, seed=1).rollup("key").count()
+    large = counts.where(F.col("count") >= _HOT_ROWS * _SAMPLED_SHARE)
+    sampled = dict(large.orderBy(F.desc("count"), "key").take(_HOTTEST_KEYS + 1))
+    total = sampled.pop(None, 0)
+    parts = _SALTS_PER_PARTITION * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = {value: parts * count // total for value, count in sampled.items()}
+    return {value: count for value, count in salts.items() if count > 1}
 
 
 def salted_join(
     facts: DataFrame, side: DataFrame, on: list[str], how: str, row_id: str = _ROW_POSITION
 ) -> DataFrame:
-    """An inner or left join of any kind that deals each hot key of `facts` out to all tasks.
+    """An inner or left join of any kind that deals each hot key of `facts` out to many tasks.
 
     Spark finds hot partitions by their compressed size, and so overlooks a mass of equal rows.
     The sample taken here only decides where rows are joined, never whether they are.
@@ -64,11 +76,11 @@ def salted_join(
     """
     # Equal keys must hash alike on both sides, even if one side has wider types.
     key = F.xxhash64(*(F.col(name).try_cast(facts.schema[name].dataType) for name in on))
-    hot = _hot_values(facts, key)
+    hot = _salts_of_hot_values(facts, key)
     if not hot:
         return facts.join(side, on, how)
-    tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(key.isin(hot), 4 * tasks).otherwise(1)
+    table = F.expr(f"map({', '.join(f'{value}L, {salts}' for value, salts in hot.items())})")
+    salts = F.when(key.isin(list(hot)), table[key]).otherwise(1)
     dealt = facts.withColumn("_salt", F.pmod(F.expr(f"hash({row_id})"), salts))
     copied = side.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(copied, [*on, "_salt"], how).drop("_salt")

@@ -13,6 +13,15 @@ from pyspark.sql import functions as F
 from closewatch.session import materialize
 
 _POSITIONS_PER_PIECE = 2000
+_DIGITS = 20
+
+
+def file_order(rows: DataFrame, file_id: str) -> str:
+    """SQL that sorts files by id. In a path, runs of digits count as numbers: 2.csv before 10.csv."""
+    if dict(rows.dtypes)[file_id] != "string":
+        return file_id
+    padded = f"regexp_replace({file_id}, '[0-9]+', '{'0' * _DIGITS}$0')"
+    return f"concat(regexp_replace({padded}, '0*([0-9]{{{_DIGITS},}})', '$1'), chr(0), {file_id})"
 
 
 def piece_of(position: str) -> Column:

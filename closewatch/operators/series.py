@@ -1,7 +1,7 @@
 """One row per asset and date, out of stored tables that promise no such thing.
 
 Every window in this library that is partitioned by asset runs over these rows. Repeats are merged
-before the first shuffle, so an asset's partition is bounded by the calendar, some 260 rows a
+before an asset's rows come together, so its partition is bounded by the calendar, some 260 rows a
 year, however many stored rows the asset has.
 """
 
@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closewatch.operators.blocks import WEEK, pack, unpack
+from closewatch.operators.joins import KeyFilter
 from closewatch.schemas import BAR_KEY
+from closewatch.settings import DEFAULT_WINDOWS, Windows
 
 # Window clauses over one asset's rows.
 BY_DATE = "(PARTITION BY asset_id ORDER BY bar_date)"
@@ -44,18 +46,32 @@ def daily_closes(prices: DataFrame, chosen: DataFrame | None = None) -> DataFram
 def recent_closes(prices: DataFrame, count: int, chosen: DataFrame | None = None) -> DataFrame:
     """The last `count` bars of `daily_closes`, with `bars_back` 0 on the latest.
 
-    Bars are counted block by block, and the older blocks are never unpacked.
+    Each scan task keeps only the newest dates that it has itself seen of an asset. Spark applies
+    that limit before the shuffle, so older history never leaves the task, and a mass of copies of
+    one row stays as spread out as it was read. What is left travels on as one row per asset and task.
     """
-    later_blocks = "ORDER BY first_day DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    later_bars = f"sum(bit_count(filled)) OVER (PARTITION BY asset_id {later_blocks})"
-    needed = (
-        _close_blocks(prices, chosen)
-        .selectExpr("*", f"int(coalesce({later_bars}, 0)) AS later_bars")
-        .where(f"later_bars < {count}")
+    wanted = None if chosen is None else KeyFilter(chosen.select("asset_id"))
+    closes = prices.where(HAS_CLOSE).select(*BAR_KEY, "close_price")
+    in_task = "(PARTITION BY asset_id, task ORDER BY bar_date DESC)"
+    tails = (
+        (wanted.early(closes) if wanted else closes)
+        .selectExpr("*", "spark_partition_id() AS task")
+        .selectExpr("*", f"dense_rank() OVER {in_task} AS recency")
+        .where(f"recency <= {count}")
+        .groupBy("asset_id", "task", "bar_date")
+        .agg(F.expr("max(close_price) AS close_price"))
+        .groupBy("asset_id", "task")
+        .agg(F.expr("collect_list(struct(bar_date, close_price)) AS bars"))
+    )
+    return (
+        (wanted.late(tails) if wanted else tails)
+        .repartition("asset_id")
+        .selectExpr("asset_id", "inline_outer(bars)")
+        .groupBy(*BAR_KEY)
+        .agg(F.expr("max(close_price) AS close_price"))
+        .selectExpr("*", f"row_number() OVER {NEWEST_FIRST} - 1 AS bars_back")
+        .where(f"bars_back < {count}")
     )
-    bars_back = "later_bars + bit_count(shiftright(filled, day_no + 1)) AS bars_back"
-    bars = unpack(needed, "close_price").selectExpr(*BAR_KEY, "close_price", bars_back)
-    return bars.where(f"bars_back < {count}")
 
 
 def recent_days(prices: DataFrame, days: int) -> DataFrame:
@@ -104,12 +120,16 @@ def latest_closes(prices: DataFrame) -> DataFrame:
     )
 
 
-def indicator_record(indicators: DataFrame) -> DataFrame:
+def _by_rank(windows: Windows) -> str:
+    return f"rsi, {windows.short_column}, {windows.long_column}"
+
+
+def indicator_record(indicators: DataFrame, windows: Windows = DEFAULT_WINDOWS) -> DataFrame:
     """One stored indicator row per asset and date: the highest by RSI, then by the averages."""
     return (
         indicators.where(HAS_KEY)
         .groupBy(*BAR_KEY)
-        .agg(F.expr("max(struct(rsi, sma_5, sma_10)) AS kept"))
+        .agg(F.expr(f"max(struct({_by_rank(windows)})) AS kept"))
         .select(*BAR_KEY, "kept.*")
     )
 
@@ -119,11 +139,11 @@ def recorded_rsi(indicators: DataFrame) -> DataFrame:
     return _series(pack(indicators.where(HAS_KEY), ["asset_id"], rsi="max(rsi)"), "rsi")
 
 
-def latest_record(indicators: DataFrame) -> DataFrame:
+def latest_record(indicators: DataFrame, windows: Windows = DEFAULT_WINDOWS) -> DataFrame:
     """The last row of each asset's `indicator_record`, found in a single aggregation."""
     return (
         indicators.where(HAS_KEY)
         .groupBy("asset_id")
-        .agg(F.expr("max(struct(bar_date, rsi, sma_5, sma_10)) AS kept"))
+        .agg(F.expr(f"max(struct(bar_date, {_by_rank(windows)})) AS kept"))
         .select("asset_id", "kept.*")
     )
