@@ -1,19 +1,71 @@
-"""The weekday job, from landed vendor bars to the signal digest."""
+"""The weekday job, from landed vendor bars to the signal digest.
+
+Its cost follows the day's new files, not the history. Two running summaries stand in for the rest:
+the vendor bars that a period can still reach, and each asset's last closes. Neither has a date
+cut-off, so stale tickers and late bars come out as they would from reading everything.
+"""
 
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from closewatch.jobs.digests import digest_snapshot
-from closewatch.jobs.indicators import compute_snapshot, publish_snapshot, record_snapshot
-from closewatch.jobs.prices import append_prices, extract_prices
+from closewatch.jobs.indicators import publish_snapshot, record_snapshot
+from closewatch.jobs.prices import append_prices
+from closewatch.operators import bars
 from closewatch.operators.batches import merge_deliveries, vet_tickers
 from closewatch.operators.digest import Digest
-from closewatch.session import run_together, unique_id
+from closewatch.operators.indicators import snapshot_of_recent
+from closewatch.operators.joins import balanced_join
+from closewatch.operators.periods import date_condition
+from closewatch.operators.series import recent_closes
+from closewatch.operators.watchlists import listed_but_absent, watched_assets
+from closewatch.schemas import BAR_KEY, TABLES
+from closewatch.session import materialize, run_together
 from closewatch.settings import DEFAULT_THRESHOLDS, DEFAULT_WINDOWS, Thresholds, Windows
 from closewatch.sources.exports import write_staged_prices
 from closewatch.sources.feeds import VendorFeed
-from closewatch.sources.warehouse import Warehouse
+from closewatch.sources.folders import literal_path
+from closewatch.sources.summaries import RunningSummary
+from closewatch.sources.warehouse import Warehouse, read_parquet
+
+
+def take_deliveries(
+    warehouse: Warehouse, vendor: VendorFeed, period: str, as_of: date
+) -> DataFrame:
+    """Every ticker's usable bars for a period, each from the last delivery that has it.
+
+    Only files that no earlier run has taken are read, and their `malformed_bars` reported. Tickers
+    that are not watched and bars dated after `as_of` are remembered too, for the day they count.
+    """
+    files = vendor.landed_files(warehouse.spark)
+    summary = RunningSummary(warehouse, f"vendor_bars_{period}", files, as_of)
+    judged = bars.judge_bars(vendor.read(warehouse.spark, summary.new_files))
+    judged = materialize(bars.within_reach(judged, period, as_of, keep_later=True))
+    usable = summary.together_with(bars.usable_bars(judged))
+    newest, _ = run_together(
+        warehouse.spark,
+        lambda: materialize(bars.newest_deliveries(usable, period, as_of, keep_later=True)),
+        lambda: warehouse.report("malformed_bars", bars.malformed_bars(judged)),
+    )
+    kept = summary.advance(balanced_join(usable, newest, newest.columns, "left_semi"))
+    return kept.where(date_condition("max", as_of))
+
+
+def _last_closes(warehouse: Warehouse, windows: Windows) -> RunningSummary:
+    files = warehouse.history("price_history").inputFiles()
+    return RunningSummary(warehouse, f"last_{windows.lookback_bars}_closes", files)
+
+
+def compute_snapshot(warehouse: Warehouse, watchlist: DataFrame, windows: Windows) -> DataFrame:
+    """Fold the price table's new files into each asset's last closes, and take the snapshot."""
+    summary = _last_closes(warehouse, windows)
+    new_files = map(literal_path, summary.new_files)
+    loaded = read_parquet(warehouse.spark, TABLES["price_history"], *new_files)
+    closes = summary.together_with(loaded.select(*BAR_KEY, "close_price"))
+    recent = summary.advance(recent_closes(closes, windows.lookback_bars))
+    watched = watched_assets(warehouse.read("assets"), watchlist)
+    return materialize(snapshot_of_recent(recent, watched, windows))
 
 
 def daily_run(
@@ -30,21 +82,25 @@ def daily_run(
     holds up no other. Every step either replaces its output or adds only what is missing: after
     a stop at any point, running again finishes the work and repeats none of it.
     """
-    spark = warehouse.spark
-    warehouse = warehouse.for_run(warehouse.run_id or unique_id())
+    spark, watchlist = warehouse.spark, warehouse.watchlist()
+    delivered = take_deliveries(warehouse, vendor, period, run_date)
+    tickers = watchlist.select("yahoo_ticker")
+    listed = balanced_join(delivered, tickers, tickers.columns, "left_semi")
 
-    bars = extract_prices(warehouse, vendor, period, run_date)
-    run_together(
-        spark,
-        lambda: write_staged_prices(bars, warehouse.folder("staging")),
-        lambda: append_prices(warehouse, vet_tickers(merge_deliveries(bars))),
-    )
+    def load_and_screen() -> DataFrame:
+        vetted = vet_tickers(merge_deliveries(listed))
+        append_prices(warehouse, vetted, _last_closes(warehouse, windows).rows)
+        snapshot = compute_snapshot(warehouse, watchlist, windows)
+        return run_together(
+            spark,
+            lambda: digest_snapshot(warehouse, snapshot, Digest(run_date, windows, thresholds)),
+            lambda: publish_snapshot(warehouse, snapshot, windows),
+            lambda: record_snapshot(warehouse, snapshot, windows),
+        )[0]
 
-    snapshot = compute_snapshot(warehouse, windows)
-    entries, *_ = run_together(
+    return run_together(
         spark,
-        lambda: digest_snapshot(warehouse, snapshot, Digest(run_date, windows, thresholds)),
-        lambda: publish_snapshot(warehouse, snapshot, windows),
-        lambda: record_snapshot(warehouse, snapshot, windows),
-    )
-    return entries
+        load_and_screen,
+        lambda: write_staged_prices(listed, warehouse.folder("staging")),
+        lambda: warehouse.report("tickers_without_bars", listed_but_absent(watchlist, delivered)),
+    )[0]

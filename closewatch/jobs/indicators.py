@@ -2,17 +2,22 @@
 
 from pyspark.sql import DataFrame
 
-from closewatch.operators import batches, indicators
+from closewatch.operators import batches, episodes, indicators
 from closewatch.operators.increments import around_dates_of, unseen
-from closewatch.operators.series import daily_closes
-from closewatch.operators.watchlists import listed_but_absent, watched_ids
+from closewatch.operators.series import daily_closes, indicator_record
+from closewatch.operators.watchlists import listed_but_absent, watched_assets, watched_ids
+from closewatch.schemas import indicator_schema
 from closewatch.session import materialize, run_together
-from closewatch.settings import DEFAULT_WINDOWS, Windows
+from closewatch.settings import DEFAULT_THRESHOLDS, DEFAULT_WINDOWS, Thresholds, Windows
 from closewatch.sources.exports import write_snapshot
 from closewatch.sources.feeds import SnapshotFeed
 from closewatch.sources.warehouse import Warehouse, create_table
 
 
+def _stored_by_year(warehouse: Warehouse, windows: Windows) -> DataFrame:
+    return warehouse.history_by_year(windows.table, indicator_schema(windows))
+
+
 def compute_snapshot(warehouse: Warehouse, windows: Windows = DEFAULT_WINDOWS) -> DataFrame:
     """The unrounded indicators of every watched asset's last stored bar."""
     prices, assets = warehouse.history("price_history"), warehouse.read("assets")
@@ -38,7 +43,7 @@ def take_snapshot(warehouse: Warehouse, windows: Windows = DEFAULT_WINDOWS) -> D
 
 def record_snapshot(warehouse: Warehouse, snapshot: DataFrame, windows: Windows) -> DataFrame:
     """Append the days of a computed snapshot that the indicator table lacks."""
-    stored = around_dates_of(snapshot, warehouse.indicators(windows))
+    stored = around_dates_of(snapshot, _stored_by_year(warehouse, windows))
     new = unseen(indicators.as_stored(snapshot, windows), stored)
     return warehouse.append(windows.table, new)
 
@@ -49,7 +54,7 @@ def load_indicators(warehouse: Warehouse, snapshots: SnapshotFeed) -> DataFrame:
     Reports `refused_snapshots` and `rejected_indicators`. Stored rows never change.
     """
     windows = snapshots.windows
-    assets, stored = warehouse.read("assets"), warehouse.indicators(windows)
+    assets, stored = warehouse.read("assets"), _stored_by_year(warehouse, windows)
     converted = batches.convert_snapshots(snapshots.read(warehouse.spark), windows)
     vetted = batches.vet_batches(converted, windows.columns)
     appended, *_ = run_together(
@@ -75,3 +80,20 @@ def catch_up_indicators(warehouse: Warehouse, windows: Windows = DEFAULT_WINDOWS
     closes = daily_closes(prices, watched_ids(assets, warehouse.watchlist()))
     computed = indicators.as_stored(indicators.with_indicators(closes, windows), windows)
     return warehouse.append(windows.table, unseen(computed, warehouse.indicators(windows)))
+
+
+def switch_windows(
+    warehouse: Warehouse, windows: Windows, thresholds: Thresholds = DEFAULT_THRESHOLDS
+) -> DataFrame:
+    """Store the whole indicator history for other windows, and report the watchlist from it.
+
+    Each setting has a table of its own, which gets the days that it lacks. The result has every
+    watched asset's last stored row, its zone and trend, and since when they have held.
+    """
+    computed = indicators.with_indicators(daily_closes(warehouse.history("price_history")), windows)
+    lacking = unseen(indicators.as_stored(computed, windows), warehouse.indicators(windows))
+    warehouse.append(windows.table, lacking)
+
+    record = indicator_record(warehouse.indicators(windows), windows)
+    watched = watched_assets(warehouse.read("assets"), warehouse.watchlist()).drop("pos")
+    return watched.join(episodes.standing_signals(record, windows, thresholds), "asset_id")

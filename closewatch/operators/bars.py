@@ -37,6 +37,7 @@ def judge_bars(raw: DataFrame) -> DataFrame:
     )
     problem = first_breach(
         {
+            "line does not fit its header": "misshapen" if "misshapen" in raw.columns else "false",
             INCOMPLETE: is_incomplete(),
             "bar_time does not start with a date": "bar_date IS NULL",
             **{f"{name} is not a number": ~parsing.is_number(name) for name in PRICE_COLUMNS},
@@ -55,12 +56,17 @@ def judge_bars(raw: DataFrame) -> DataFrame:
     )
 
 
-def within_reach(judged: DataFrame, period: str, as_of: date) -> DataFrame:
+def within_reach(
+    judged: DataFrame, period: str, as_of: date, keep_later: bool = False
+) -> DataFrame:
     """The judged bars that may lie in their ticker's period, the malformed ones included."""
     # Ranked apart by its own date, a malformed bar is neither dropped nor pushes a usable one out.
     series = ["yahoo_ticker", "if(problem IS NULL, NULL, bar_date)"]
-    complete = judged.where(f"problem IS DISTINCT FROM '{INCOMPLETE}'")
-    return trim_to_period(complete, period, as_of, series)
+    return trim_to_period(complete_bars(judged), period, as_of, series, keep_later)
+
+
+def complete_bars(judged: DataFrame) -> DataFrame:
+    return judged.where(f"problem IS DISTINCT FROM '{INCOMPLETE}'")
 
 
 def usable_bars(judged: DataFrame) -> DataFrame:
@@ -81,10 +87,12 @@ def with_numeric_prices(bars: DataFrame) -> DataFrame:
     return bars.withColumns({name: F.expr(f"{type_}({name})") for name, type_ in types.items()})
 
 
-def newest_deliveries(bars: DataFrame, period: str, as_of: date) -> DataFrame:
+def newest_deliveries(
+    bars: DataFrame, period: str, as_of: date, keep_later: bool = False
+) -> DataFrame:
     """For each ticker and date of the period, the last delivery that has that bar."""
     newest = bars.groupBy(*_TICKER_DAY).agg(F.expr("max(delivery_id) AS delivery_id"))
-    return filter_period(newest, period, as_of, key="yahoo_ticker")
+    return filter_period(newest, period, as_of, "yahoo_ticker", keep_later)
 
 
 def revised_closes(bars: DataFrame) -> DataFrame:

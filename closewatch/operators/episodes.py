@@ -8,16 +8,16 @@ from closewatch.operators.indicators import as_stored, with_indicators
 from closewatch.operators.screens import with_signals
 from closewatch.operators.series import BY_DATE, SO_FAR
 from closewatch.schemas import BAR_KEY
-from closewatch.settings import DEFAULT_THRESHOLDS, Thresholds
+from closewatch.settings import DEFAULT_THRESHOLDS, DEFAULT_WINDOWS, Thresholds, Windows
 
 
-def trend_shifts(record: DataFrame) -> DataFrame:
+def trend_shifts(record: DataFrame, windows: Windows = DEFAULT_WINDOWS) -> DataFrame:
     """Each day the trend turned, and since when the ended trend had held.
 
     Days without a trend are passed over, and an asset's first trend is no shift.
     """
     return (
-        record.withColumn("trend", trend())
+        record.withColumn("trend", trend(windows))
         .where("trend IS NOT NULL")
         .selectExpr(*BAR_KEY, "trend", f"lag(trend) OVER {BY_DATE} AS previous_trend")
         .where("trend IS DISTINCT FROM previous_trend")
@@ -51,12 +51,40 @@ def zone_episodes(record: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS
     )
 
 
+def standing_signals(
+    record: DataFrame,
+    windows: Windows = DEFAULT_WINDOWS,
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
+) -> DataFrame:
+    """Each asset's last row, with its zone and trend and the dates since which they have held.
+
+    As in `zone_episodes` and `trend_shifts`, a row without a zone ends a zone, but a row without a
+    trend is passed over.
+    """
+    marked = with_signals(record, windows, thresholds).selectExpr(
+        "*",
+        f"zone IS DISTINCT FROM lag(zone) OVER {BY_DATE} AS zone_begins",
+        f"trend <> coalesce(lag(trend) IGNORE NULLS OVER {BY_DATE}, '') AS trend_begins",
+        f"lead(bar_date) OVER {BY_DATE} IS NULL AS is_last",
+    )
+
+    def with_start(signal: str) -> list[str]:
+        start = f"max(if({signal}_begins, bar_date, NULL)) OVER {SO_FAR}"
+        return [signal, f"if({signal} IS NULL, NULL, {start}) AS {signal}_since"]
+
+    columns = [*BAR_KEY, *windows.columns, *with_start("zone"), *with_start("trend")]
+    return marked.selectExpr(*columns, "is_last").where("is_last").drop("is_last")
+
+
 def market_breadth(
-    record: DataFrame, listings: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS
+    record: DataFrame,
+    listings: DataFrame,
+    windows: Windows = DEFAULT_WINDOWS,
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
 ) -> DataFrame:
     """Per market and date: how many assets show each signal, and their mean RSI."""
     return (
-        with_signals(record.join(listings, "asset_id"), thresholds=thresholds)
+        with_signals(record.join(listings, "asset_id"), windows, thresholds)
         .groupBy("market", "bar_date")
         .agg(
             F.expr("count(*) AS asset_count"),
@@ -67,16 +95,19 @@ def market_breadth(
     )
 
 
-def indicator_drift(record: DataFrame, closes: DataFrame) -> DataFrame:
+def indicator_drift(
+    record: DataFrame, closes: DataFrame, windows: Windows = DEFAULT_WINDOWS
+) -> DataFrame:
     """Per asset: how far its recorded indicators are from what its stored prices give today.
 
     Recorded rows are never revised, so late bars and corrections leave them behind. `stale_days`
     have another value now, and `changed_signals` of them another zone or trend.
     """
-    reading = "struct(struct(sma_5, sma_10, rsi) AS levels, struct(zone, trend) AS signals)"
-    recomputed = as_stored(with_indicators(closes))
-    recorded = with_signals(record).selectExpr(*BAR_KEY, f"{reading} AS recorded")
-    today = with_signals(recomputed).selectExpr(*BAR_KEY, f"{reading} AS today")
+    levels = ", ".join(windows.columns)
+    reading = f"struct(struct({levels}) AS levels, struct(zone, trend) AS signals)"
+    recomputed = as_stored(with_indicators(closes, windows), windows)
+    recorded = with_signals(record, windows).selectExpr(*BAR_KEY, f"{reading} AS recorded")
+    today = with_signals(recomputed, windows).selectExpr(*BAR_KEY, f"{reading} AS today")
     return (
         recorded.join(today, list(BAR_KEY), "left")
         .groupBy("asset_id")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closewatch.operators.blocks import EIGHT_WEEKS, IS_FILLED, pack, with_block
+from closewatch.schemas import YEAR
 
 # Every range is tested on each row that is read, so only gaps of some width are worth one.
 _MAX_DATE_SPANS = 16
@@ -35,13 +36,15 @@ def around_dates_of(batch: DataFrame, stored: DataFrame, column: str = "bar_date
     """The stored rows on the dates that a materialized `batch` has, and some on dates between.
 
     The dates reach the scan as constant ranges. So a daily load reads little of a long history,
-    even if it brings a bar that is years late.
+    even if it brings a bar that is years late. Of `Warehouse.history_by_year`, only the folders of
+    those years are opened.
     """
-    ranges = [
-        f"{column} BETWEEN date_from_unix_date({first}) AND date_from_unix_date({last})"
-        for first, last in _date_spans(batch, column)
-    ]
-    return stored.where(" OR ".join(ranges) or "false")
+    spans = [[f"date_from_unix_date({day})" for day in span] for span in _date_spans(batch, column)]
+    if YEAR in stored.columns:
+        years = (f"{YEAR} BETWEEN year({first}) AND year({last})" for first, last in spans)
+        stored = stored.where(" OR ".join(years) or "false").drop(YEAR)
+    dates = (f"{column} BETWEEN {first} AND {last}" for first, last in spans)
+    return stored.where(" OR ".join(dates) or "false")
 
 
 def unseen(rows: DataFrame, stored: DataFrame, series: Sequence[str] = ("asset_id",)) -> DataFrame:

@@ -63,6 +63,10 @@ def with_indicators(closes: DataFrame, windows: Windows = DEFAULT_WINDOWS) -> Da
     )
 
 
+def _on_last_bar(recent: DataFrame, windows: Windows) -> DataFrame:
+    return with_indicators(recent, windows).where("bars_back = 0").drop("bars_back")
+
+
 def latest_indicators(
     prices: DataFrame, windows: Windows = DEFAULT_WINDOWS, chosen: DataFrame | None = None
 ) -> DataFrame:
@@ -70,18 +74,21 @@ def latest_indicators(
 
     They are computed from only the bars that they span.
     """
-    recent = recent_closes(prices, windows.lookback_bars, chosen)
-    return with_indicators(recent, windows).where("bars_back = 0").drop("bars_back")
+    return _on_last_bar(recent_closes(prices, windows.lookback_bars, chosen), windows)
+
+
+def snapshot_of_recent(recent: DataFrame, watched: DataFrame, windows: Windows) -> DataFrame:
+    """`snapshot`, from the `recent_closes` that the windows span and the `watched_assets`."""
+    latest = _on_last_bar(recent, windows).join(watched, "asset_id")
+    return latest.select("asset_id", "pos", "bar_date", *windows.columns, "yahoo_ticker")
 
 
 def snapshot(
     prices: DataFrame, assets: DataFrame, watchlist: DataFrame, windows: Windows = DEFAULT_WINDOWS
 ) -> DataFrame:
     """The indicators of each watched asset's own last bar, however old that is."""
-    latest = latest_indicators(prices, windows, watched_ids(assets, watchlist))
-    return latest.join(watched_assets(assets, watchlist), "asset_id").selectExpr(
-        "asset_id", "pos", "bar_date", *windows.columns, "yahoo_ticker"
-    )
+    recent = recent_closes(prices, windows.lookback_bars, watched_ids(assets, watchlist))
+    return snapshot_of_recent(recent, watched_assets(assets, watchlist), windows)
 
 
 def as_stored(indicators: DataFrame, windows: Windows = DEFAULT_WINDOWS) -> DataFrame:

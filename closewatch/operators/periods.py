@@ -36,30 +36,49 @@ def shortest_period(as_of: date) -> Column:
     return F.expr(f"CASE {cases} ELSE 'max' END")
 
 
-def trim_to_period(bars: DataFrame, period: str, as_of: date, key: Sequence[str]) -> DataFrame:
+def _later_date(as_of: date) -> str:
+    """SQL for a bar's date if it is after `as_of`. Ranked apart by this, such a bar always stays."""
+    return f"if(bar_date > DATE '{as_of.isoformat()}', bar_date, NULL)"
+
+
+def _within_dates(period: str, as_of: date, keep_later: bool) -> str:
+    condition = date_condition(period, as_of)
+    return f"({condition} OR {_later_date(as_of)} IS NOT NULL)" if keep_later else f"({condition})"
+
+
+def trim_to_period(
+    bars: DataFrame, period: str, as_of: date, key: Sequence[str], keep_later: bool = False
+) -> DataFrame:
     """Cheaply drop rows that `filter_period` cannot keep. Repeats and rows without a date stay.
 
     For a period that counts bars, each task keeps the newest dates that it has itself seen of a
     series. Spark applies that limit before the shuffle, so the older rows never leave the task.
     """
-    dated = bars.where(f"({date_condition(period, as_of)}) IS NOT FALSE")
+    dated = bars.where(f"{_within_dates(period, as_of, keep_later)} IS NOT FALSE")
     if period not in _BARS:
         return dated
-    in_task = f"(PARTITION BY {', '.join(key)}, bar_date IS NULL, _task ORDER BY bar_date DESC)"
+    series = ", ".join([*key, "bar_date IS NULL", _later_date(as_of), "_task"])
+    recency = f"dense_rank() OVER (PARTITION BY {series} ORDER BY bar_date DESC) AS _recency"
     return (
         dated.selectExpr("*", "spark_partition_id() AS _task")
-        .selectExpr("*", f"dense_rank() OVER {in_task} AS _recency")
+        .selectExpr("*", recency)
         .where(f"_recency <= {_BARS[period]}")
         .drop("_task", "_recency")
     )
 
 
-def filter_period(bars: DataFrame, period: str, as_of: date, key: str = "asset_id") -> DataFrame:
-    """Keep `period` of each series. `bars` has one row per `key` and `bar_date`."""
-    dated = bars.where(date_condition(period, as_of))
+def filter_period(
+    bars: DataFrame, period: str, as_of: date, key: str = "asset_id", keep_later: bool = False
+) -> DataFrame:
+    """Keep `period` of each series. `bars` has one row per `key` and `bar_date`.
+
+    With `keep_later`, the bars after `as_of` stay too: then all is kept that a later date can need.
+    """
+    dated = bars.where(_within_dates(period, as_of, keep_later))
     if period not in _BARS:
         return dated
-    recency = f"row_number() OVER (PARTITION BY {key} ORDER BY bar_date DESC) AS _recency"
+    series = f"{key}, {_later_date(as_of)}" if keep_later else key
+    recency = f"row_number() OVER (PARTITION BY {series} ORDER BY bar_date DESC) AS _recency"
     return dated.selectExpr("*", recency).where(f"_recency <= {_BARS[period]}").drop("_recency")
 
 

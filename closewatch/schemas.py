@@ -17,6 +17,9 @@ RSI = "decimal(5,2)"
 MAX_TICKER_LENGTH = 50
 MAX_ISIN_LENGTH = 12
 
+# The column by which the files of a load are laid out in folders.
+YEAR = "year"
+
 BAR_KEY = ("asset_id", "bar_date")
 PRICE_COLUMNS = ("close_price", "open_price", "high_price", "low_price")
 BAR_VALUES = (*PRICE_COLUMNS, "volume")

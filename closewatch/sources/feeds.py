@@ -14,7 +14,8 @@ does not fit the declared fields.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, field
 from typing import ClassVar, Literal, Self, get_args
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
@@ -23,16 +24,20 @@ from pyspark.sql.streaming import DataStreamReader
 
 from closewatch import schemas
 from closewatch.functions.parsing import NULL_TOKEN
+from closewatch.operators.joins import balanced_join
 from closewatch.operators.ordering import number_rows
 from closewatch.schemas import Schema, conform, ddl
-from closewatch.session import session_setting, unique_id
+from closewatch.session import materialize, session_setting, unique_id
 from closewatch.settings import DEFAULT_WINDOWS, Windows
 from closewatch.sources import folders
-from closewatch.sources.warehouse import table_path
+from closewatch.sources.warehouse import DataDir, read_parquet, table_path
 
 Layout = Literal["files", "bundles", "parquet"]
 LAYOUTS = get_args(Layout)
 Reader = DataFrameReader | DataStreamReader
+Paths = str | list[str]
+
+ANY_CSV = "*.{csv,CSV,csv.gz}"
 
 CSV_DIALECT = {
     "header": True,
@@ -61,7 +66,7 @@ def stream_reader(spark: SparkSession, max_files: int | None) -> DataStreamReade
 
 def _scan_csv(
     reader: Reader,
-    path: str,
+    path: Paths,
     fields: Schema,
     *extra: str,
     in_folders: Schema | None = None,
@@ -86,7 +91,7 @@ def _timestamps(schema: Schema) -> list[str]:
     return [name for name, sql_type in schema.items() if sql_type == "timestamp"]
 
 
-def _scan_bundles(reader: Reader, path: str, schema: Schema) -> DataFrame:
+def _scan_bundles(reader: Reader, path: Paths, schema: Schema) -> DataFrame:
     stored = {**schema, **dict.fromkeys(_timestamps(schema), "bigint")}
     lines = _scan_csv(reader, path, stored, multiLine=True)
     return lines.withColumns({name: F.timestamp_micros(name) for name in _timestamps(schema)})
@@ -98,7 +103,9 @@ def _bundle_writer(lines: DataFrame, schema: Schema, null_text: str) -> DataFram
     return stored.write.format("csv").options(**options)
 
 
-def _scan_in_order(reader: Reader, path: str, fields: Schema, file_id: str, **options) -> DataFrame:
+def _scan_in_order(
+    reader: Reader, path: Paths, fields: Schema, file_id: str, **options
+) -> DataFrame:
     """CSV lines with their file as `file_id` and the `_split` of it that they were read from."""
     split = "struct(_metadata.file_name, _metadata.file_block_start) AS _split"
     named = f"{_SOURCE_FILE} AS {file_id}"
@@ -114,10 +121,11 @@ def _number_lines(scanned: DataFrame, file_id: str, first: int) -> DataFrame:
 
 @dataclass(frozen=True)
 class Feed(ABC):
-    """A place where one kind of file lands."""
+    """A place where one kind of file lands. Of `files`, those whose names fit `pattern` count."""
 
     path: str
     layout: Layout = "files"
+    pattern: str | None = field(default=None, kw_only=True)
 
     table: ClassVar[str]
     origin: ClassVar[Schema]
@@ -128,7 +136,7 @@ class Feed(ABC):
             raise ValueError(f"layout must be one of {LAYOUTS}, not {self.layout!r}")
 
     @classmethod
-    def stored_in(cls, data_dir: str) -> Self:
+    def stored_in(cls, data_dir: DataDir) -> Self:
         """The feed's lines as kept in a warehouse table."""
         return cls(table_path(data_dir, cls.table), "parquet")
 
@@ -142,38 +150,47 @@ class Feed(ABC):
         return {**self.origin, **self.fields}
 
     @abstractmethod
-    def _scan_files(self, reader: Reader) -> DataFrame:
+    def _scan_files(self, reader: Reader, path: Paths) -> DataFrame:
         """Scan the `files` layout, using only operations that a stream allows."""
 
     def _complete_files(self, scanned: DataFrame) -> DataFrame:
         """Add to scanned `files` whatever only a batch can work out."""
         return scanned
 
-    def _scan(self, reader: Reader) -> DataFrame:
+    def _scan(self, reader: Reader, path: Paths) -> DataFrame:
         if self.layout == "files":
-            return self._scan_files(reader.option("pathGlobFilter", "*.{csv,CSV,csv.gz}"))
+            return self._scan_files(reader.option("pathGlobFilter", self.pattern or ANY_CSV), path)
         reader = reader.option("recursiveFileLookup", True)
         if self.layout == "bundles":
-            return _scan_bundles(reader, self.path, self.schema)
-        lines = reader.schema(ddl(self.schema)).parquet(self.path)
+            return _scan_bundles(reader, path, self.schema)
+        lines = reader.load(path, "parquet", ddl(self.schema))
         return lines.selectExpr("*", "false AS misshapen")
 
+    def _list_and_scan(self, spark: SparkSession, path: Paths) -> DataFrame:
+        # By default Spark starts one task for each folder that it has to list.
+        with session_setting(spark, _LISTING_TASKS, spark.sparkContext.defaultParallelism):
+            return self._scan(spark.read, path)
+
     def lines(self, scanned: DataFrame) -> DataFrame:
         """The lines of one micro-batch of `stream`, as `read` would give them."""
         if self.layout == "files":
             scanned = self._complete_files(scanned)
         return scanned.selectExpr(*self.schema, "misshapen")
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """Every line that has landed."""
-        # By default Spark starts one task for each folder that it has to list.
-        with session_setting(spark, _LISTING_TASKS, spark.sparkContext.defaultParallelism):
-            scanned = self._scan(spark.read)
-        return self.lines(scanned)
+    def landed_files(self, spark: SparkSession) -> list[str]:
+        """The address of every file that has landed. None is opened for this."""
+        return self._list_and_scan(spark, self.path).inputFiles()
+
+    def read(self, spark: SparkSession, files: Sequence[str] | None = None) -> DataFrame:
+        """Every line that has landed, or those of some of the `landed_files`."""
+        if files is not None and not files:
+            return read_parquet(spark, {**self.schema, "misshapen": "boolean"})
+        path = self.path if files is None else list(map(folders.literal_path, files))
+        return self.lines(self._list_and_scan(spark, path))
 
     def stream(self, spark: SparkSession, max_files: int | None = None) -> DataFrame:
         """Files as they land, oldest first and at most `max_files` in a micro-batch."""
-        return self._scan(stream_reader(spark, max_files))
+        return self._scan(stream_reader(spark, max_files), self.path)
 
     def pack(self, lines: DataFrame) -> None:
         """Add lines with the columns of the feed's table to a `bundles` or `parquet` landing.
@@ -192,16 +209,47 @@ class Feed(ABC):
 
 @dataclass(frozen=True)
 class VendorFeed(Feed):
-    """Daily bars. A single delivery lands as `yahoo_ticker=<ticker>/delivery_id=<n>/<any>.csv`."""
+    """Daily bars. A single delivery lands as `yahoo_ticker=<ticker>/delivery_id=<n>/<any>.csv`.
+
+    The vendor's trailing columns vary. So in such a file only a line that is wider than the file's
+    own header is `misshapen`: a stray comma has shifted its fields. For that, `stream` passes the
+    headers on to `lines`. Without `checks_width`, it skips them and no line is misshapen.
+    """
+
+    checks_width: bool = field(default=True, kw_only=True)
 
     table = "raw_bars"
     origin = schemas.VENDOR_ORIGIN
     fields = schemas.VENDOR_FIELDS
 
-    def _scan_files(self, reader: Reader) -> DataFrame:
+    def _scan_files(self, reader: Reader, path: Paths) -> DataFrame:
         named = {"yahoo_ticker": "string", "delivery_id": "bigint"}
-        fetched_at = "_metadata.file_modification_time AS fetched_at"
-        return _scan_csv(reader, self.path, self.fields, *named, fetched_at, in_folders=named)
+        commas = """regexp_count(regexp_replace(_unparsed, '"[^"]*("|$)', ''), ',')"""
+        extra = (
+            "_metadata.file_modification_time AS fetched_at",
+            "xxhash64(_metadata.file_path) AS _file",
+            "_metadata.file_block_start = 0 AS _in_first_split",
+            f"coalesce({commas} + 1, {len(self.fields)}) AS _width",
+        )
+        if not isinstance(path, str):
+            reader = reader.option("basePath", self.path)
+        options = {"in_folders": named, "header": not self.checks_width}
+        return _scan_csv(reader, path, self.fields, *named, *extra, **options)
+
+    def _complete_files(self, scanned: DataFrame) -> DataFrame:
+        if not self.checks_width:
+            return scanned.withColumn("misshapen", F.lit(False))
+        lines = materialize(scanned.selectExpr("*", "monotonically_increasing_id() AS _read_order"))
+        headers = lines.where("_in_first_split").groupBy("_file").agg(
+            F.expr("min(_read_order) AS _header"), F.expr("min_by(_width, _read_order) AS _named")
+        )
+        # A header too short to name the fields of a bar says nothing about its lines.
+        allowed = f"if(_named > {len(schemas.BAR_VALUES)}, _named, {len(self.fields)})"
+        return (
+            balanced_join(lines, materialize(headers), ["_file"], "inner", row_id="_read_order")
+            .where("_read_order <> _header")
+            .withColumn("misshapen", F.expr(f"_width > {allowed}"))
+        )
 
 
 @dataclass(frozen=True)
@@ -217,11 +265,11 @@ class StagedFeed(Feed):
     fields = schemas.STAGED_FIELDS
     null_text = NULL_TOKEN
 
-    def _scan_files(self, reader: Reader) -> DataFrame:
+    def _scan_files(self, reader: Reader, path: Paths) -> DataFrame:
         source = f"{_SOURCE_FILE} AS source"
         options = {"recursiveFileLookup": True, "multiLine": True}
-        lines = _scan_csv(reader, self.path, self.fields, source, **options)
-        by_ticker = r"source RLIKE r'/(ticker|shard)=[^/]*\z'"
+        lines = _scan_csv(reader, path, self.fields, source, **options)
+        by_ticker = r"source RLIKE r'/ticker=[^/]*\z'"
         return lines.selectExpr(
             f"if({by_ticker}, coalesce(yahoo_ticker, source), source) AS batch_id",
             *(f"coalesce({name}, '') AS {name}" for name in self.fields),
@@ -242,8 +290,8 @@ class SnapshotFeed(Feed):
     def fields(self) -> Schema:
         return schemas.snapshot_fields(self.windows)
 
-    def _scan_files(self, reader: Reader) -> DataFrame:
-        return _scan_in_order(reader, self.path, self.fields, "snapshot_id")
+    def _scan_files(self, reader: Reader, path: Paths) -> DataFrame:
+        return _scan_in_order(reader, path, self.fields, "snapshot_id")
 
     def _complete_files(self, scanned: DataFrame) -> DataFrame:
         return _number_lines(scanned, "snapshot_id", first=1)
@@ -257,9 +305,9 @@ class BrokerFeed(Feed):
     origin = schemas.BROKER_ORIGIN
     fields = schemas.BROKER_FIELDS
 
-    def _scan_files(self, reader: Reader) -> DataFrame:
+    def _scan_files(self, reader: Reader, path: Paths) -> DataFrame:
         options = {"header": False, "multiLine": True}
-        return _scan_in_order(reader, self.path, self.fields, "file_id", **options)
+        return _scan_in_order(reader, path, self.fields, "file_id", **options)
 
     def _complete_files(self, scanned: DataFrame) -> DataFrame:
         # The header is read as line 0: its text is ignored, but its width counts.

@@ -1,7 +1,10 @@
 """Folder operations on whichever file system a path names."""
 
 import logging
+import re
 from collections.abc import Callable
+from contextlib import closing
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -31,8 +34,33 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
-def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
-    """Make the new folder `path` appear whole or not at all.
+def make(spark: SparkSession, path: str) -> None:
+    file_system, location = resolve(spark, path)
+    file_system.mkdirs(location)
+
+
+def literal_path(uri: str) -> str:
+    """A file's address as Spark reports it, in the form in which its readers find just that file."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri))
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small new file without starting a job."""
+    file_system, location = resolve(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(content)
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    file_system, location = resolve(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
+def publish(
+    spark: SparkSession, path: str, write: Callable[[str], None], unless_empty: bool = False
+) -> bool:
+    """Make the new folder `path` appear whole or not at all, and say whether it did.
 
     `write` fills a hidden sibling, which one rename then reveals. Spark's own commit moves
     files one at a time, so a stop in the middle of it would leave half a result in view.
@@ -42,6 +70,10 @@ def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> Non
         raise FileExistsError(f"{path} exists already")
     pending = f"{target.getParent().toString()}/_pending-{unique_id()}"
     write(pending)
+    if unless_empty and not children(spark, pending):
+        file_system.delete(resolve(spark, pending)[1], True)
+        return False
     if file_system.exists(target) or not file_system.rename(resolve(spark, pending)[1], target):
         raise OSError(f"could not publish {pending} as {path}")
     log.debug("published %s", path)
+    return True

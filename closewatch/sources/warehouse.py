@@ -5,10 +5,11 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from closewatch.schemas import TABLES, Schema, ddl, indicator_schema
+from closewatch.schemas import TABLES, YEAR, Schema, ddl, indicator_schema
 from closewatch.session import scratch_folder, unique_id
 from closewatch.settings import DEFAULT_WINDOWS, Windows
 from closewatch.sources import folders
@@ -16,8 +17,16 @@ from closewatch.sources.watchlists import read_watchlist_document
 
 log = logging.getLogger(__name__)
 
+type DataDir = str | Warehouse
+"""A folder of tables, or a warehouse where some of them are kept elsewhere."""
 
-def table_path(data_dir: str, name: str) -> str:
+_LOAD = "load="
+_FILE_IDS = ("batch_id", "file_id", "list_id", "snapshot_id")
+
+
+def table_path(data_dir: DataDir, name: str) -> str:
+    if isinstance(data_dir, Warehouse):
+        return data_dir.table(name)
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -28,30 +37,51 @@ def read_parquet(spark: SparkSession, schema: Schema, *paths: str) -> DataFrame:
     return spark.read.schema(ddl(schema)).option("recursiveFileLookup", True).parquet(*paths)
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def _year_of(schema: Schema) -> str:
+    (date_column,) = (name for name, sql_type in schema.items() if sql_type == "date")
+    return f"year({date_column}) AS {YEAR}"
+
+
+def _read_by_year(spark: SparkSession, schema: Schema, path: str) -> DataFrame:
+    """A table with its `year`: from the folder names of loads, or else from each row's date."""
+    names = folders.children(spark, path)
+    loads = [f"{path}/{name}" for name in names if name.startswith(_LOAD)]
+    others = [f"{path}/{name}" for name in names if not name.startswith(_LOAD)]
+    flat = read_parquet(spark, schema, *(others if loads else [path]))
+    flat = flat.selectExpr("*", _year_of(schema))
+    if not loads:
+        return flat
+    reader = spark.read.schema(ddl({**schema, "load": "string", YEAR: "int"}))
+    return flat.unionByName(reader.option("basePath", path).parquet(*loads).drop("load"))
+
+
+def read_table(spark: SparkSession, data_dir: DataDir, name: str) -> DataFrame:
     """The table `<data_dir>/<name>.parquet`, with its declared schema."""
     return read_parquet(spark, TABLES[name], table_path(data_dir, name))
 
 
-def create_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write `rows` as a new Parquet table, all or nothing, and return them as stored."""
-    spark = rows.sparkSession
-    folders.publish(spark, path, rows.write.parquet)
-    stored = read_parquet(spark, dict(rows.dtypes), path)
+def _written(spark: SparkSession, schema: Schema, path: str) -> DataFrame:
+    stored = read_parquet(spark, schema, path)
     if log.isEnabledFor(logging.INFO):
         log.info("wrote %d rows to %s", stored.count(), path)
     return stored
 
 
+def create_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write `rows` as a new Parquet table, all or nothing, and return them as stored."""
+    folders.publish(rows.sparkSession, path, rows.write.parquet)
+    return _written(rows.sparkSession, dict(rows.dtypes), path)
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """The folder that jobs read from and write to. Each table has one writer at a time.
 
     Attributes:
-        root: holds `<table>.parquet`, `reports/`, `staging/`, `snapshot/` and `outbox/`.
+        root: holds `<table>.parquet`, `reports/`, `staging/`, `snapshot/`, `state/` and `outbox/`.
         base: another warehouse, whose tables this one starts from without changing them.
         locations: paths of the tables and folders that live elsewhere, by name.
-        run_id: names this run's reports; a report of that run is written only once.
+        run_id: names this run's reports; see `report`.
     """
 
     spark: SparkSession
@@ -60,6 +90,10 @@ class Warehouse:
     locations: Mapping[str, str] = field(default_factory=dict)
     run_id: str | None = None
 
+    @classmethod
+    def at(cls, spark: SparkSession, data_dir: DataDir) -> Warehouse:
+        return data_dir if isinstance(data_dir, Warehouse) else cls(spark, data_dir)
+
     def trial(self, without: Sequence[str] = ()) -> Warehouse:
         """A writable copy in the shared folder, less the tables named in `without`.
 
@@ -77,22 +111,29 @@ class Warehouse:
     def table(self, name: str) -> str:
         return self.locations.get(name, table_path(self.root, name))
 
-    def _stored_paths(self, name: str) -> list[str]:
+    def stored_paths(self, name: str) -> list[str]:
         own = [self.table(name)] if folders.exists(self.spark, self.table(name)) else []
         if self.base is None or name in self.locations:
             return own
-        return own + self.base._stored_paths(name)
+        return own + self.base.stored_paths(name)
 
     def read(self, name: str) -> DataFrame:
         """A table that must exist."""
-        paths = self._stored_paths(name)
+        paths = self.stored_paths(name)
         if not paths:
             raise FileNotFoundError(f"table {name} is not at {self.table(name)}")
         return read_parquet(self.spark, TABLES[name], *paths)
 
     def history(self, name: str, schema: Schema | None = None) -> DataFrame:
         """An append-only table, which counts as empty until its first load."""
-        return read_parquet(self.spark, schema or TABLES[name], *self._stored_paths(name))
+        return read_parquet(self.spark, schema or TABLES[name], *self.stored_paths(name))
+
+    def history_by_year(self, name: str, schema: Schema | None = None) -> DataFrame:
+        """`history` with a `year` column, a filter on which skips whole folders."""
+        schema = schema or TABLES[name]
+        parts = (_read_by_year(self.spark, schema, path) for path in self.stored_paths(name))
+        nothing = read_parquet(self.spark, {**schema, YEAR: "int"})
+        return reduce(DataFrame.unionByName, parts, nothing)
 
     def indicators(self, windows: Windows = DEFAULT_WINDOWS) -> DataFrame:
         """The indicator history kept for these windows."""
@@ -108,10 +149,16 @@ class Warehouse:
     def append(self, name: str, rows: DataFrame, date_column: str = "bar_date") -> DataFrame:
         """Add `rows` to a table as one load, all or nothing, and return them as stored.
 
-        Files are sorted by date so that later loads can skip the pages outside their own dates.
+        A load is `load=<id>/year=<year>`, with files sorted by date. Later loads skip the folders,
+        and then the pages, outside their own dates. A load without rows adds nothing.
         """
-        load = f"{self.table(name)}/load-{unique_id()}"
-        return create_table(rows.sortWithinPartitions(date_column), load)
+        schema, load = dict(rows.dtypes), f"{self.table(name)}/{_LOAD}{unique_id()}"
+        ordered = rows.selectExpr("*", _year_of(schema)).sortWithinPartitions(YEAR, date_column)
+        write = ordered.write.partitionBy(YEAR).parquet
+        if not folders.publish(self.spark, load, write, unless_empty=True):
+            log.info("nothing to add to %s", self.table(name))
+            return read_parquet(self.spark, schema)
+        return _written(self.spark, schema, load)
 
     def current(self, name: str) -> DataFrame | None:
         """The newest version of a table kept by `supersede`, or None before the first."""
@@ -125,13 +172,23 @@ class Warehouse:
         return create_table(rows, f"{self.folder(name)}/version-{number:010d}")
 
     def report(self, name: str, rows: DataFrame) -> None:
-        """Keep rows that need a person's attention under `reports/<name>/run=<id>`."""
-        path = f"{self.folder('reports')}/{name}/run={self.run_id or unique_id()}"
+        """Keep rows that need a person's attention under `reports/<name>/run=<id>`.
+
+        Repeating a run repeats no row. A run with a `run_id` writes each of its reports once, and
+        any other adds only the rows that the report does not hold yet.
+        """
+        report = f"{self.folder('reports')}/{name}"
+        path = f"{report}/run={self.run_id or unique_id()}"
         if folders.exists(self.spark, path):
             return
+        if log.isEnabledFor(logging.INFO) and (count := rows.count()):
+            log.warning("%d rows need attention in %s", count, report)
+        # Ids are numbers or paths, by the layout of the feed, and one report can hold both kinds.
+        ids = [column for column in _FILE_IDS if column in rows.columns]
+        rows = rows.withColumns({column: rows[column].cast("string") for column in ids})
+        if self.run_id is None and folders.children(self.spark, report):
+            rows = rows.exceptAll(read_parquet(self.spark, dict(rows.dtypes), report))
         folders.publish(self.spark, path, rows.write.parquet)
-        if log.isEnabledFor(logging.INFO) and (count := self.spark.read.parquet(path).count()):
-            log.warning("%d rows need attention in %s", count, path)
 
     def read_report(self, name: str) -> DataFrame:
         """What all runs have reported under `name`, with a `run` column."""

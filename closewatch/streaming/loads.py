@@ -1,6 +1,11 @@
-"""Streams that load prices and trades, and one that watches the vendor feed."""
+"""Streams that load prices and trades, and one that watches the vendor feed.
+
+The two that load always take all that has landed as one micro-batch. Spark would cut smaller ones
+by the files' ages, which could split a delivery or export, or let a later one win.
+"""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -22,7 +27,7 @@ _MONITOR_STATE_STORES = 4
 
 
 def ingest_prices(
-    warehouse: Warehouse, vendor: VendorFeed, pace: Pace = CATCH_UP
+    warehouse: Warehouse, vendor: VendorFeed, interval: str | None = None
 ) -> StreamingQuery:
     """Append the unseen bars of each landed delivery, watched or not. Revisions are ignored.
 
@@ -34,14 +39,13 @@ def ingest_prices(
         usable = set_malformed_aside(run, judge_bars(vendor.lines(batch)))
         append_prices(run, vet_batches(convert_deliveries(usable)))
 
-    deliveries = vendor.stream(warehouse.spark, pace.max_files)
-    return start(warehouse, "ingest_prices", deliveries, ingest, pace)
+    return start(warehouse, "ingest_prices", vendor.stream(warehouse.spark), ingest, Pace(interval))
 
 
 def import_trades(
     warehouse: Warehouse,
     broker: BrokerFeed,
-    pace: Pace = CATCH_UP,
+    interval: str | None = None,
     key: Sequence[str] = DEFAULT_KEY,
     fee_required: bool = True,
 ) -> StreamingQuery:
@@ -50,8 +54,7 @@ def import_trades(
     def load(run: Warehouse, batch: DataFrame) -> None:
         append_trades(run, broker.lines(batch), key, fee_required)
 
-    exports = broker.stream(warehouse.spark, pace.max_files)
-    return start(warehouse, "import_trades", exports, load, pace)
+    return start(warehouse, "import_trades", broker.stream(warehouse.spark), load, Pace(interval))
 
 
 def monitor_deliveries(
@@ -69,6 +72,7 @@ def monitor_deliveries(
     def publish(run: Warehouse, totals: DataFrame) -> None:
         run.supersede(DELIVERY_COUNTS, totals)
 
-    counts = delivery_counts(vendor.stream(warehouse.spark, pace.max_files))
+    rows = replace(vendor, checks_width=False).stream(warehouse.spark, pace.max_files)
+    counts = delivery_counts(rows)
     with session_setting(warehouse.spark, "spark.sql.shuffle.partitions", _MONITOR_STATE_STORES):
         return start(warehouse, "monitor_deliveries", counts, publish, pace, "complete")

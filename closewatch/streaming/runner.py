@@ -18,8 +18,8 @@ class Pace:
     Attributes:
         interval: time between micro-batches, such as "5 minutes". Without it the stream takes
             what has landed so far and then ends, which suits a scheduled run.
-        max_files: the most files in one micro-batch. Set it only where no delivery or export is
-            spread over several files, because each must be validated whole.
+        max_files: the most files in one micro-batch, for streams whose result does not depend on
+            how files are grouped or ordered.
     """
 
     interval: str | None = None

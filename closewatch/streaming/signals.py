@@ -1,5 +1,7 @@
 """Streams that keep signals current and raise alerts."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,6 +13,7 @@ from closewatch.operators.series import SO_FAR, recent_closes
 from closewatch.schemas import BAR_KEY, TABLES, ddl
 from closewatch.session import materialize
 from closewatch.settings import DEFAULT_THRESHOLDS, DEFAULT_WINDOWS, Thresholds, Windows
+from closewatch.sources import folders
 from closewatch.sources.feeds import SnapshotFeed, stream_reader
 from closewatch.sources.warehouse import Warehouse
 from closewatch.streaming.runner import CATCH_UP, Pace, start
@@ -54,12 +57,14 @@ def track_signals(
         advanced = advance_signals(run.current(CURRENT_SIGNALS), prices, windows, thresholds)
         run.supersede(CURRENT_SIGNALS, advanced)
 
+    folders.make(warehouse.spark, warehouse.table("price_history"))
     loads = (
         stream_reader(warehouse.spark, pace.max_files)
         .schema(ddl(TABLES["price_history"]))
-        .parquet(warehouse.table("price_history"), recursiveFileLookup=True)
+        .parquet(path, recursiveFileLookup=True)
+        for path in warehouse.stored_paths("price_history")
     )
-    return start(warehouse, "track_signals", loads, update, pace)
+    return start(warehouse, "track_signals", reduce(DataFrame.unionByName, loads), update, pace)
 
 
 def raise_alerts(
@@ -77,7 +82,7 @@ def raise_alerts(
             .where(f"signal IN {TRADE_ZONES}")
             .distinct()
         )
-        raised = around_dates_of(alerts, run.history(SIGNAL_ALERTS))
+        raised = around_dates_of(alerts, run.history_by_year(SIGNAL_ALERTS))
         run.append(SIGNAL_ALERTS, unseen(alerts, raised, ["yahoo_ticker", "signal"]))
 
     lines = snapshots.stream(warehouse.spark, pace.max_files)
