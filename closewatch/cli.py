@@ -29,7 +29,7 @@ from closewatch.operators.fills import DEFAULT_KEY, KEY_WITH_ASSET
 from closewatch.operators.periods import PERIODS
 from closewatch.plans.catalog import QUERIES
 from closewatch.session import build_session
-from closewatch.settings import DEFAULT_THRESHOLDS, DEFAULT_WINDOWS, Thresholds, Windows
+from closewatch.settings import DEFAULT_THRESHOLDS, DEFAULT_WINDOWS, Thresholds, Windows, today
 from closewatch.sources.database import Database
 from closewatch.sources.feeds import LAYOUTS, BrokerFeed, SnapshotFeed, StagedFeed, VendorFeed
 from closewatch.sources.warehouse import Warehouse, create_table
@@ -49,6 +49,7 @@ JOBS: dict[str, Callable] = {
     "load-indicators": indicators.load_indicators,
     "backfill-indicators": indicators.backfill_indicators,
     "catch-up-indicators": indicators.catch_up_indicators,
+    "switch-windows": indicators.switch_windows,
     "digest-snapshots": digests.digest_snapshots,
     "digest-watchlists": digests.digest_watchlists,
     "score-momentum": scoring.score_momentum,
@@ -58,6 +59,10 @@ JOBS: dict[str, Callable] = {
     "compact-indicators": compaction.compact_indicators,
     "compact-trades": compaction.compact_trades,
     "import-database-table": database.import_table,
+    "migrate-database": database.migrate,
+    "merge-database-prices": database.merge_prices,
+    "merge-database-indicators": database.merge_indicators,
+    "merge-database-trades": database.merge_trades,
     "scan-database-prices": database.scan_prices,
     "stage-database-trades": database.stage_trades,
     "stream-prices": loads.ingest_prices,
@@ -89,6 +94,7 @@ _PLAIN_OPTIONS = {
     str | None: {},
     int: {"type": int},
     date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
+    date | None: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     Windows: {"type": windows, "metavar": "RSI,SHORT,LONG"},
     Thresholds: {"type": thresholds, "metavar": "OVERSOLD,UNDERVALUED,OVERBOUGHT"},
 }
@@ -98,8 +104,8 @@ def _add_plain_option(
     parser: argparse.ArgumentParser, name: str, kind: type, default: object
 ) -> None:
     options = {"choices": PERIODS} if name == "period" else dict(_PLAIN_OPTIONS[kind])
-    if default is inspect.Parameter.empty and name in ("run_date", "as_of"):
-        default = date.today()
+    if default in (None, inspect.Parameter.empty) and name in ("run_date", "as_of"):
+        default = today()
     if default is inspect.Parameter.empty:
         options["required"] = True
     else:
@@ -115,29 +121,30 @@ def _add_options(parser: argparse.ArgumentParser, parameter: inspect.Parameter)
     match parameter.name:
         case "spark":
             pass
-        case "data_dir":
-            add("--warehouse", dest="data_dir", required=True, help="the folder of tables")
-        case "warehouse":
+        case "warehouse" | "data_dir" as name:
             add("--warehouse", required=True, help="the folder of tables, reports and outbox")
-            add("--trial", action="store_true", help="run on a copy and change nothing")
+            if name == "warehouse":
+                add("--trial", action="store_true", help="run on a copy and change nothing")
             elsewhere = "a table or folder kept elsewhere, such as outbox=/var/spool/digests"
             add("--at", type=location, action="append", metavar="NAME=PATH", help=elsewhere)
         case name if name in _FEEDS:
             add("path", help=f"where the {name} feed lands")
             add("--layout", choices=LAYOUTS, default="files", help="default: %(default)s")
+            add("--pattern", help="read only the files whose names fit, such as 'staging_*.csv'")
             if name == "snapshots":
                 add_plain("windows", Windows, DEFAULT_WINDOWS)
         case "documents":
             add("path", help="a folder of watchlist documents")
         case "digest":
-            add_plain("run_date", date, date.today())
+            add_plain("run_date", date, today())
             add_plain("windows", Windows, DEFAULT_WINDOWS)
             add_plain("thresholds", Thresholds, DEFAULT_THRESHOLDS)
         case "database":
             add("--database", type=Path, required=True, help="JSON file: url and JDBC properties")
-        case "pace":
+        case "pace" | "interval" as name:
             add("--interval", help="keep running, with this time between micro-batches")
-            add("--max-files", type=int, help="the most files in one micro-batch")
+            if name == "pace":
+                add("--max-files", type=int, help="the most files in one micro-batch")
         case "key":
             add("--by-asset", action="store_true", help="tell equal fills in two assets apart")
         case "fee_required":
@@ -148,7 +155,7 @@ def _add_options(parser: argparse.ArgumentParser, parameter: inspect.Parameter)
 
 def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
     warehouse = Warehouse(spark, options.warehouse, locations=dict(options.at or []))
-    return warehouse.trial() if options.trial else warehouse
+    return warehouse.trial() if getattr(options, "trial", False) else warehouse
 
 
 def _database(path: Path) -> Database:
@@ -157,13 +164,17 @@ def _database(path: Path) -> Database:
 
 
 def _argument(name: str, spark: SparkSession, options: argparse.Namespace) -> object:
+    def feed(kind: Callable, *settings: object) -> object:
+        return kind(options.path, options.layout, *settings, pattern=options.pattern)
+
     builders = {
         "spark": lambda: spark,
         "warehouse": lambda: _warehouse(spark, options),
-        "vendor": lambda: VendorFeed(options.path, options.layout),
-        "staged": lambda: StagedFeed(options.path, options.layout),
-        "snapshots": lambda: SnapshotFeed(options.path, options.layout, options.windows),
-        "broker": lambda: BrokerFeed(options.path, options.layout),
+        "data_dir": lambda: _warehouse(spark, options),
+        "vendor": lambda: feed(VendorFeed),
+        "staged": lambda: feed(StagedFeed),
+        "snapshots": lambda: feed(SnapshotFeed, options.windows),
+        "broker": lambda: feed(BrokerFeed),
         "documents": lambda: read_documents(spark, options.path),
         "digest": lambda: Digest(options.run_date, options.windows, options.thresholds),
         "database": lambda: _database(options.database),

@@ -1,5 +1,7 @@
 """Positions, costs and gains from stored trades. Equal rows are real fills, and all count."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,28 +56,36 @@ def holdings(
     )
 
 
-def monthly_holdings(trades: DataFrame, prices: DataFrame) -> DataFrame:
-    """Each open position at the end of every month in which its asset has a bar or a trade.
+def monthly_holdings(trades: DataFrame, prices: DataFrame, as_of: date) -> DataFrame:
+    """Each open position at the end of every month, up to `as_of` in the last.
 
-    It is valued at the last close stored by then, which `bar_date` dates.
+    It is valued at the last close stored by then, however old, which `bar_date` dates.
     """
-    traded = trades.groupBy("asset_id", F.expr(_MONTH)).agg(F.expr("sum(quantity) AS units"))
+    last_day = f"DATE '{as_of.isoformat()}'"
+    traded = (
+        trades.where(f"trade_date <= {last_day}")
+        .groupBy("asset_id", F.expr(_MONTH))
+        .agg(F.expr("sum(quantity) AS units"))
+    )
     month_ends = (
-        prices.where(HAS_CLOSE)
+        prices.where(f"{HAS_CLOSE} AND bar_date <= {last_day}")
         .groupBy("asset_id", F.expr("trunc(bar_date, 'month') AS month_start"))
         .agg(F.expr("max(struct(bar_date, close_price)) AS last_bar"))
     )
-    to_date = "(PARTITION BY asset_id ORDER BY month_start ROWS UNBOUNDED PRECEDING)"
+    by_month = "PARTITION BY asset_id ORDER BY month_start"
+    to_date = f"({by_month} ROWS UNBOUNDED PRECEDING)"
+    quiet_months_too = "explode(sequence(month_start, until, INTERVAL 1 MONTH)) AS month_start"
     return (
         traded.join(month_ends, ["asset_id", "month_start"], "full")
         .selectExpr(
             "asset_id",
             "month_start",
+            f"coalesce(lead(month_start) OVER ({by_month}) - 1, {last_day}) AS until",
             f"sum(units) OVER {to_date} AS units_held",
             f"last(last_bar) IGNORE NULLS OVER {to_date} AS known",
         )
         .where("units_held <> 0")
-        .selectExpr("* EXCEPT (known)", "known.*")
+        .selectExpr("asset_id", quiet_months_too, "units_held", "known.*")
         .selectExpr("*", _MARKET_VALUE)
     )
 

@@ -142,18 +142,20 @@ def missing_sessions(prices: DataFrame, listings: DataFrame) -> DataFrame:
 
 
 def refetch_plan(
-    prices: DataFrame, listings: DataFrame, watched: DataFrame, as_of: date
+    prices: DataFrame, listings: DataFrame, watched: DataFrame, as_of: date, grace_days: int = 4
 ) -> DataFrame:
     """The period to ask the vendor for, per watched ticker whose stored history has holes.
 
     `needed_since` is the first missing session, or the day after the last bar of an asset that
-    trails its market. It is null, and the period `max`, if an asset has no stored bar at all.
+    trails its market or is more than `grace_days` older than `as_of`; the default covers a long
+    weekend. It is null, and the period `max`, if an asset has no stored bar at all.
     """
     gaps = missing_sessions(prices, listings).selectExpr("asset_id", "first_missing AS since")
+    age = f"datediff(DATE '{as_of.isoformat()}', latest_date)"
     behind = (
         watched.select("asset_id")
         .join(staleness(prices, listings), "asset_id", "left")
-        .where("days_behind IS DISTINCT FROM 0")
+        .where(f"days_behind IS DISTINCT FROM 0 OR {age} > {grace_days}")
         .selectExpr("asset_id", "date_add(latest_date, 1) AS since")
     )
     return (

@@ -2,9 +2,6 @@
 
 The folder is only ever read. A query that runs a job does so on a trial copy of it in the shared
 folder, and so shows what the job would do. Beside each module, a `*_sql` module states the same
-results in DuckDB's SQL, independently of the Spark code; the tests compare the two.
+results in DuckDB's SQL, independently of the Spark code; the tests compare the two. Where a query
+takes `as_of`, it defaults to today.
 """
-
-from datetime import date
-
-DEFAULT_RUN_DATE = date(2024, 11, 5)

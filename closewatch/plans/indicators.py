@@ -11,13 +11,13 @@ from closewatch.operators.series import weekly_closes
 from closewatch.plans.inputs import stored_closes, tables, trial_of
 from closewatch.plans.loads import new_prices
 from closewatch.settings import DEFAULT_WINDOWS, Windows
-from closewatch.sources.warehouse import read_table
+from closewatch.sources.warehouse import DataDir, read_table
 
 SLOW_WINDOWS = Windows(rsi=14, short=20, long=50)
 
 
 def indicator_snapshot(
-    spark: SparkSession, data_dir: str, windows: Windows = DEFAULT_WINDOWS
+    spark: SparkSession, data_dir: DataDir, windows: Windows = DEFAULT_WINDOWS
 ) -> DataFrame:
     """Each watched asset's latest indicators, as written to the snapshot file."""
     return jobs.take_snapshot(trial_of(spark, data_dir), windows)
@@ -25,7 +25,7 @@ def indicator_snapshot(
 
 def snapshot_as_of(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     as_of: date = date(2024, 9, 30),
     windows: Windows = SLOW_WINDOWS,
 ) -> DataFrame:
@@ -37,38 +37,45 @@ def snapshot_as_of(
 
 
 def indicator_backfill(
-    spark: SparkSession, data_dir: str, windows: Windows = DEFAULT_WINDOWS
+    spark: SparkSession, data_dir: DataDir, windows: Windows = DEFAULT_WINDOWS
 ) -> DataFrame:
     """A complete new indicator history, with a row for every stored bar."""
     trial = trial_of(spark, data_dir)
     return jobs.backfill_indicators(trial, trial.table("backfilled_indicators"), windows)
 
 
-def indicator_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
+def indicator_catch_up(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The days that a catch-up adds to the watched assets' indicator history."""
     return jobs.catch_up_indicators(trial_of(spark, data_dir))
 
 
-def late_bar_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+def switch_indicator_windows(
+    spark: SparkSession, data_dir: DataDir, windows: Windows = SLOW_WINDOWS
+) -> DataFrame:
+    """The watchlist's signals and their start, from a history stored anew for other windows."""
+    return jobs.switch_windows(trial_of(spark, data_dir), windows)
+
+
+def late_bar_restatement(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The earlier indicator values that loading the staged prices would invalidate."""
     prices = read_table(spark, data_dir, "price_history")
     return indicators.restated_by(prices, new_prices(spark, data_dir))
 
 
-def rolling_gain_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_gain_loss(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The ingredients of the RSI on every bar."""
     return indicators.gains_and_losses(stored_closes(spark, data_dir))
 
 
 def daily_indicators(
-    spark: SparkSession, data_dir: str, windows: Windows = DEFAULT_WINDOWS
+    spark: SparkSession, data_dir: DataDir, windows: Windows = DEFAULT_WINDOWS
 ) -> DataFrame:
     """Every stored close with its unrounded indicators, as a chart needs them."""
     return indicators.with_indicators(stored_closes(spark, data_dir), windows)
 
 
 def weekly_indicators(
-    spark: SparkSession, data_dir: str, windows: Windows = DEFAULT_WINDOWS
+    spark: SparkSession, data_dir: DataDir, windows: Windows = DEFAULT_WINDOWS
 ) -> DataFrame:
     """The indicators on weekly closes, for long-term investing."""
     weeks = weekly_closes(read_table(spark, data_dir, "price_history"))
@@ -76,7 +83,7 @@ def weekly_indicators(
 
 
 def smoothed_indicators(
-    spark: SparkSession, data_dir: str, windows: Windows = DEFAULT_WINDOWS
+    spark: SparkSession, data_dir: DataDir, windows: Windows = DEFAULT_WINDOWS
 ) -> DataFrame:
     """Exponential averages and Wilder's RSI on every bar."""
     return smoothing.smoothed_indicators(stored_closes(spark, data_dir), windows)

@@ -64,3 +64,28 @@ SELECT asset_id, bar_date, {_fold("prices", "2 / 6")} AS ema_5,
   CASE WHEN bar_no >= 8 THEN 100 * {_wilder("gains")} / nullif({_wilder("movements")}, 0) END
     AS smoothed_rsi
 FROM histories"""
+
+SWITCH_INDICATOR_WINDOWS = f"""WITH {sql.CLOSES}, {sql.MOVES}, {sql.WATCHED},
+sums AS (
+  SELECT *, {sql.rolling_sum("cents", 20)} AS s20, {sql.rolling_sum("cents", 50)} AS s50,
+    {sql.rolling_sum("gain", 14)} AS g, {sql.rolling_sum("loss", 14)} AS l
+  FROM moves {sql.BY_DATE}),
+slow AS (
+  SELECT *, {sql.ZONE} AS zone,
+    CASE WHEN sma_20 > sma_50 THEN 'bullish' WHEN sma_20 < sma_50 THEN 'bearish' END AS trend
+  FROM (SELECT asset_id, bar_date, {sql.two_places("s20", "20", 10)} AS sma_20,
+          {sql.two_places("s50", "50", 10)} AS sma_50,
+          {sql.two_places("10000 * g", "nullif(g + l, 0)", 5)} AS rsi FROM sums)),
+latest AS (FROM slow {sql.IS_LAST}),
+breaks AS (
+  SELECT asset_id, max(s.bar_date) FILTER (s.zone IS DISTINCT FROM n.zone) AS zone_break,
+    max(s.bar_date) FILTER (s.trend <> n.trend) AS trend_break
+  FROM slow s JOIN latest n USING (asset_id) GROUP BY asset_id)
+SELECT asset_id, yahoo_ticker, n.bar_date, n.sma_20, n.sma_50, n.rsi, n.zone,
+  min(s.bar_date) FILTER (s.zone = n.zone AND coalesce(s.bar_date > zone_break, true))
+    AS zone_since,
+  n.trend,
+  min(s.bar_date) FILTER (s.trend = n.trend AND coalesce(s.bar_date > trend_break, true))
+    AS trend_since
+FROM latest n JOIN watched USING (asset_id) JOIN breaks USING (asset_id)
+JOIN slow s USING (asset_id) GROUP BY ALL"""

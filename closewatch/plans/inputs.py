@@ -6,55 +6,62 @@ from closewatch.operators.assets import listings
 from closewatch.operators.batches import convert_staged
 from closewatch.operators.series import daily_closes, indicator_record, recorded_rsi
 from closewatch.operators.watchlists import watched_assets, watched_ids
+from closewatch.schemas import indicator_schema
+from closewatch.settings import Windows
 from closewatch.sources.feeds import StagedFeed
-from closewatch.sources.warehouse import Warehouse, read_table
+from closewatch.sources.warehouse import DataDir, Warehouse, read_parquet, read_table, table_path
 
 
-def trial_of(spark: SparkSession, data_dir: str) -> Warehouse:
+def trial_of(spark: SparkSession, data_dir: DataDir) -> Warehouse:
     """A copy of the folder that a job may write to."""
-    return Warehouse(spark, data_dir).trial()
+    return Warehouse.at(spark, data_dir).trial()
 
 
-def tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+def tables(spark: SparkSession, data_dir: DataDir, *names: str) -> list[DataFrame]:
     """The named tables. The watchlist may also be a document, as it may for the jobs."""
-    warehouse = Warehouse(spark, data_dir)
+    warehouse = Warehouse.at(spark, data_dir)
     return [
         warehouse.watchlist() if name == "watchlist" else read_table(spark, data_dir, name)
         for name in names
     ]
 
 
-def stored_closes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stored_closes(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each asset's series of closes, one per date."""
     return daily_closes(read_table(spark, data_dir, "price_history"))
 
 
-def stored_record(spark: SparkSession, data_dir: str) -> DataFrame:
+def stored_indicators(spark: SparkSession, data_dir: DataDir, windows: Windows) -> DataFrame:
+    """The indicator table that is kept for these windows."""
+    return read_parquet(spark, indicator_schema(windows), table_path(data_dir, windows.table))
+
+
+def stored_record(spark: SparkSession, data_dir: DataDir, windows: Windows) -> DataFrame:
     """The stored indicators, one row per asset and date."""
-    return indicator_record(read_table(spark, data_dir, "indicator_history"))
+    return indicator_record(stored_indicators(spark, data_dir, windows), windows)
 
 
-def stored_rsi(spark: SparkSession, data_dir: str) -> DataFrame:
+def stored_rsi(spark: SparkSession, data_dir: DataDir, windows: Windows) -> DataFrame:
     """The stored RSI, one row per asset and date."""
-    return recorded_rsi(read_table(spark, data_dir, "indicator_history"))
+    return recorded_rsi(stored_indicators(spark, data_dir, windows))
 
 
-def listed_assets(spark: SparkSession, data_dir: str) -> DataFrame:
+def listed_assets(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The assets that have a ticker, with their market."""
     return listings(read_table(spark, data_dir, "assets"))
 
 
-def watched(spark: SparkSession, data_dir: str) -> DataFrame:
+def watched(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The assets on the watchlist, with their position in it."""
     return watched_assets(*tables(spark, data_dir, "assets", "watchlist"))
 
 
-def watched_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def watched_series(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The closes of the assets on the watchlist."""
     prices, assets, watchlist = tables(spark, data_dir, "price_history", "assets", "watchlist")
     return daily_closes(prices, watched_ids(assets, watchlist))
 
 
-def staged_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+def staged_batches(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The staged price lines in the price table's types, each with its problem if it has one."""
     return convert_staged(StagedFeed.stored_in(data_dir).read(spark))

@@ -7,59 +7,58 @@ from pyspark.sql import DataFrame, SparkSession
 from closewatch.functions.parsing import without_null_token
 from closewatch.jobs import daily, digests, prices
 from closewatch.operators import assets, bars, batches, sketches
-from closewatch.plans import DEFAULT_RUN_DATE
 from closewatch.plans.inputs import staged_batches, tables, trial_of
 from closewatch.schemas import BAR_VALUES
-from closewatch.settings import DEFAULT_WINDOWS
+from closewatch.settings import DEFAULT_WINDOWS, today
 from closewatch.sources.feeds import SnapshotFeed, StagedFeed, VendorFeed
-from closewatch.sources.warehouse import Warehouse, read_table
+from closewatch.sources.warehouse import DataDir, Warehouse, read_table
 
 
 def daily_run(
-    spark: SparkSession, data_dir: str, period: str = "1d", as_of: date = DEFAULT_RUN_DATE
+    spark: SparkSession, data_dir: DataDir, period: str = "1d", as_of: date | None = None
 ) -> DataFrame:
     """The digest entries that the whole weekday job arrives at."""
     trial = trial_of(spark, data_dir)
-    return daily.daily_run(trial, VendorFeed.stored_in(data_dir), as_of, period)
+    return daily.daily_run(trial, VendorFeed.stored_in(data_dir), as_of or today(), period)
 
 
 def stage_prices(
-    spark: SparkSession, data_dir: str, period: str = "3mo", as_of: date = DEFAULT_RUN_DATE
+    spark: SparkSession, data_dir: DataDir, period: str = "3mo", as_of: date | None = None
 ) -> DataFrame:
     """The watchlist's cleaned bars for a period, as staged in CSV files."""
     trial = trial_of(spark, data_dir)
-    return prices.stage_prices(trial, VendorFeed.stored_in(data_dir), period, as_of)
+    return prices.stage_prices(trial, VendorFeed.stored_in(data_dir), period, as_of or today())
 
 
 def backfill_prices(
-    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_RUN_DATE
+    spark: SparkSession, data_dir: DataDir, as_of: date | None = None
 ) -> DataFrame:
     """The price table that a new installation would build from the vendor's whole history."""
-    trial = Warehouse(spark, data_dir).trial(without=["price_history"])
-    return prices.backfill_prices(trial, VendorFeed.stored_in(data_dir), as_of)
+    trial = Warehouse.at(spark, data_dir).trial(without=["price_history"])
+    return prices.backfill_prices(trial, VendorFeed.stored_in(data_dir), as_of or today())
 
 
-def restate_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def restate_prices(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The bars that change if staged corrections may replace what was first stored."""
     trial = trial_of(spark, data_dir)
     staged = StagedFeed.stored_in(data_dir)
     return prices.restate_prices(trial, staged, trial.table("restated_prices"))
 
 
-def staged_batch_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def staged_batch_report(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Which staged batches a load would refuse, and why."""
     known = read_table(spark, data_dir, "assets")
     return batches.batch_report(staged_batches(spark, data_dir), known, BAR_VALUES)
 
 
-def new_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def new_prices(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The bars that loading the staged batches would append."""
     stored = read_table(spark, data_dir, "price_history")
     vetted = batches.vet_batches(staged_batches(spark, data_dir))
     return vetted.unseen_in(stored, read_table(spark, data_dir, "assets"))
 
 
-def new_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+def new_indicators(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The days that loading the snapshot files would append."""
     stored = read_table(spark, data_dir, "indicator_history")
     converted = batches.convert_snapshots(SnapshotFeed.stored_in(data_dir).read(spark))
@@ -67,35 +66,35 @@ def new_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     return vetted.unseen_in(stored, read_table(spark, data_dir, "assets"))
 
 
-def malformed_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+def malformed_bars(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The vendor's complete but unusable rows, each with the reason: a list to send back."""
     return bars.malformed_bars(bars.judge_bars(read_table(spark, data_dir, "raw_bars")))
 
 
-def revised_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+def revised_bars(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Bars whose close the vendor changed between deliveries, which a load ignores."""
     judged = bars.judge_bars(read_table(spark, data_dir, "raw_bars"))
     return bars.revised_closes(bars.usable_bars(judged))
 
 
-def approx_feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_feed_coverage(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Estimated distinct tickers and bars per market: how much of the feed is redelivery."""
     return sketches.feed_coverage(read_table(spark, data_dir, "raw_bars"))
 
 
-def read_watchlists(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_watchlists(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The ordered, distinct tickers of every readable watchlist document."""
     trial = trial_of(spark, data_dir)
     return digests.read_watchlists(trial, trial.read("watchlist_files"))
 
 
-def skipped_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
+def skipped_tickers(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Watched tickers that a run would skip for lack of vendor bars, an asset or stored prices."""
     needed = ("watchlist", "raw_bars", "assets", "price_history")
     return assets.skipped_tickers(*tables(spark, data_dir, *needed))
 
 
-def unknown_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
+def unknown_tickers(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Incoming tickers that the asset table lacks, with assets that differ by case or spacing."""
     feeds = ("raw_bars", "staged_prices", "snapshot_files")
     sources = {name: read_table(spark, data_dir, name) for name in feeds}

@@ -8,15 +8,14 @@ from pyspark.sql import functions as F
 from closewatch.jobs import prices as jobs
 from closewatch.operators import periods, quality, series
 from closewatch.operators.assets import with_tickers
-from closewatch.plans import DEFAULT_RUN_DATE
 from closewatch.plans.inputs import listed_assets, stored_closes, tables, trial_of, watched
-from closewatch.settings import DEFAULT_WINDOWS, Windows
-from closewatch.sources.warehouse import read_table
+from closewatch.settings import DEFAULT_WINDOWS, Windows, today
+from closewatch.sources.warehouse import DataDir, read_table
 
 
 def close_range_lookup(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     first: date = date(2024, 7, 1),
     last: date = date(2024, 9, 30),
     ticker: str | None = None,
@@ -32,65 +31,67 @@ def close_range_lookup(
 
 
 def filter_period(
-    spark: SparkSession, data_dir: str, period: str = "1y", as_of: date = DEFAULT_RUN_DATE
+    spark: SparkSession, data_dir: DataDir, period: str = "1y", as_of: date | None = None
 ) -> DataFrame:
     """Each asset's closes within one period."""
-    prices = read_table(spark, data_dir, "price_history")
+    prices, as_of = read_table(spark, data_dir, "price_history"), as_of or today()
     closes = series.daily_closes(prices.where(periods.date_condition(period, as_of)))
     return periods.filter_period(closes, period, as_of)
 
 
 def period_coverage(
-    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_RUN_DATE
+    spark: SparkSession, data_dir: DataDir, as_of: date | None = None
 ) -> DataFrame:
     """What each of the ten periods holds of each asset's history."""
-    return periods.period_coverage(stored_closes(spark, data_dir), as_of)
+    return periods.period_coverage(stored_closes(spark, data_dir), as_of or today())
 
 
 def lookback_calendar(
-    spark: SparkSession, data_dir: str, windows: Windows = DEFAULT_WINDOWS
+    spark: SparkSession, data_dir: DataDir, windows: Windows = DEFAULT_WINDOWS
 ) -> DataFrame:
     """Each asset's closes within the widest window, taken as calendar days, of its latest date."""
     return series.recent_days(read_table(spark, data_dir, "price_history"), windows.lookback_days)
 
 
 def lookback_rows(
-    spark: SparkSession, data_dir: str, windows: Windows = DEFAULT_WINDOWS
+    spark: SparkSession, data_dir: DataDir, windows: Windows = DEFAULT_WINDOWS
 ) -> DataFrame:
     """The recent bars that each asset's latest indicators depend on."""
     return series.recent_closes(read_table(spark, data_dir, "price_history"), windows.lookback_bars)
 
 
-def latest_price_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_price_dates(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each asset's latest stored date, and how far it lags its own market."""
     prices = read_table(spark, data_dir, "price_history")
     return quality.staleness(prices, listed_assets(spark, data_dir))
 
 
-def missing_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_sessions(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The stretches of trading days that missed runs left out of each asset's history."""
     prices = read_table(spark, data_dir, "price_history")
     return quality.missing_sessions(prices, listed_assets(spark, data_dir))
 
 
-def refetch_plan(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_RUN_DATE) -> DataFrame:
+def refetch_plan(
+    spark: SparkSession, data_dir: DataDir, as_of: date | None = None, grace_days: int = 4
+) -> DataFrame:
     """The shortest vendor period that would fill each watched ticker's holes."""
     prices = read_table(spark, data_dir, "price_history")
-    listed = listed_assets(spark, data_dir)
-    return quality.refetch_plan(prices, listed, watched(spark, data_dir), as_of)
+    listed, wanted = listed_assets(spark, data_dir), watched(spark, data_dir)
+    return quality.refetch_plan(prices, listed, wanted, as_of or today(), grace_days)
 
 
-def price_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_audit(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Nulls, repeated days and impossible bars per stored asset."""
     return quality.audit_prices(*tables(spark, data_dir, "price_history", "assets"))
 
 
-def price_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_jumps(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Breaks in stored closes, such as unrestated splits, that would trigger false signals."""
     return quality.price_jumps(stored_closes(spark, data_dir))
 
 
-def repair_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def repair_price_history(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The price table rewritten with one bar per known asset and date."""
     trial = trial_of(spark, data_dir)
     return jobs.repair_prices(trial, trial.table("repaired_prices"))

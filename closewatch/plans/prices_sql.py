@@ -59,7 +59,8 @@ REFETCH_PLAN = f"""WITH {WATCHED},
 latest AS ({LATEST_PRICE_DATES}),
 needs AS (
   SELECT asset_id, first_missing AS since FROM ({MISSING_SESSIONS})
-  UNION ALL SELECT asset_id, latest_date + 1 FROM latest WHERE days_behind > 0
+  UNION ALL SELECT asset_id, latest_date + 1 FROM latest
+    WHERE days_behind > 0 OR latest_date < '2024-11-01'
   UNION ALL SELECT asset_id, NULL FROM watched ANTI JOIN latest USING (asset_id))
 SELECT yahoo_ticker, first(since ORDER BY since NULLS FIRST) AS needed_since,
   CASE WHEN needed_since > '2024-11-04' THEN '1d' WHEN needed_since > '2024-10-31' THEN '5d'

@@ -9,13 +9,14 @@ from closewatch.models import clusters, regression
 from closewatch.operators import backtests
 from closewatch.plans.inputs import listed_assets, stored_closes, trial_of, watched_series
 from closewatch.settings import DEFAULT_THRESHOLDS, DEFAULT_WINDOWS, Thresholds, Windows
+from closewatch.sources.warehouse import DataDir
 
 SWEPT_WINDOWS = (Windows(7, 5, 10), Windows(14, 5, 10), Windows(14, 20, 50), Windows(21, 50, 200))
 
 
 def signal_forward_returns(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     windows: Windows = DEFAULT_WINDOWS,
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
 ) -> DataFrame:
@@ -25,14 +26,14 @@ def signal_forward_returns(
 
 
 def threshold_sweep(
-    spark: SparkSession, data_dir: str, windows: Windows = DEFAULT_WINDOWS
+    spark: SparkSession, data_dir: DataDir, windows: Windows = DEFAULT_WINDOWS
 ) -> DataFrame:
     """The hit rate of RSI thresholds other than 30 and 70."""
     return backtests.threshold_sweep(stored_closes(spark, data_dir), windows=windows)
 
 
 def window_sweep(
-    spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS
+    spark: SparkSession, data_dir: DataDir, thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
     """How often each of four indicator settings would have signalled, per asset."""
     return backtests.window_sweep(stored_closes(spark, data_dir), SWEPT_WINDOWS, thresholds)
@@ -40,7 +41,7 @@ def window_sweep(
 
 def rsi_round_trips(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     windows: Windows = DEFAULT_WINDOWS,
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
 ) -> DataFrame:
@@ -48,24 +49,24 @@ def rsi_round_trips(
     return backtests.rsi_round_trips(stored_closes(spark, data_dir), windows, thresholds)
 
 
-def momentum_ranking(spark: SparkSession, data_dir: str, lookback: int = 20) -> DataFrame:
+def momentum_ranking(spark: SparkSession, data_dir: DataDir, lookback: int = 20) -> DataFrame:
     """The watched assets ranked by recent momentum, month by month."""
     return backtests.momentum_ranking(watched_series(spark, data_dir), lookback)
 
 
 def momentum_score_model(
-    spark: SparkSession, data_dir: str, split: date = date(2024, 9, 1)
+    spark: SparkSession, data_dir: DataDir, split: date = date(2024, 9, 1)
 ) -> DataFrame:
     """Momentum scores from `split` on, by a saved model that has seen only earlier outcomes."""
     return score_momentum(trial_of(spark, data_dir), since=split)
 
 
-def return_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+def return_regression(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Per market, the weights of RSI and trend in the return of the next five bars."""
     cases = regression.regression_cases(stored_closes(spark, data_dir))
     return regression.fit_per_market(cases, listed_assets(spark, data_dir))
 
 
-def asset_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def asset_clusters(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Assets in four groups by how much and how often their prices rise and fall."""
     return clusters.cluster_assets(clusters.price_behaviour(stored_closes(spark, data_dir)))

@@ -10,10 +10,10 @@ from closewatch.operators.digest import Digest
 from closewatch.operators.indicators import snapshot
 from closewatch.operators.series import latest_record, recent_closes
 from closewatch.operators.watchlists import watched_ids
-from closewatch.plans import DEFAULT_RUN_DATE
 from closewatch.plans.inputs import (
     listed_assets,
     stored_closes,
+    stored_indicators,
     stored_record,
     stored_rsi,
     tables,
@@ -21,13 +21,13 @@ from closewatch.plans.inputs import (
     watched,
 )
 from closewatch.session import materialize
-from closewatch.settings import DEFAULT_THRESHOLDS, DEFAULT_WINDOWS, Thresholds, Windows
-from closewatch.sources.warehouse import read_table
+from closewatch.settings import DEFAULT_THRESHOLDS, DEFAULT_WINDOWS, Thresholds, Windows, today
+from closewatch.sources.warehouse import DataDir, read_table
 
 
 def latest_signals(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     windows: Windows = DEFAULT_WINDOWS,
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
 ) -> DataFrame:
@@ -39,7 +39,7 @@ def latest_signals(
 
 def signal_changes(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     windows: Windows = DEFAULT_WINDOWS,
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
 ) -> DataFrame:
@@ -50,17 +50,17 @@ def signal_changes(
 
 
 def doubtful_signals(
-    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_RUN_DATE, max_days: int = 7
+    spark: SparkSession, data_dir: DataDir, as_of: date | None = None, max_days: int = 7
 ) -> DataFrame:
     """Watched signals to check before acting: their bars hold a jump or a gap, or are old."""
     prices, assets, watchlist = tables(spark, data_dir, "price_history", "assets", "watchlist")
     recent = recent_closes(prices, DEFAULT_WINDOWS.lookback_bars, watched_ids(assets, watchlist))
-    doubtful = quality.doubtful_signals(recent, as_of, max_days)
+    doubtful = quality.doubtful_signals(recent, as_of or today(), max_days)
     return assets.select("asset_id", "yahoo_ticker").join(doubtful, "asset_id")
 
 
 def screen_signals(
-    spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS
+    spark: SparkSession, data_dir: DataDir, thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
     """Every signal that each line of the snapshot files meets."""
     met = screens.screen(read_table(spark, data_dir, "snapshot_files"), thresholds=thresholds)
@@ -68,70 +68,88 @@ def screen_signals(
 
 
 def signal_lists(
-    spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS
+    spark: SparkSession, data_dir: DataDir, thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
     """Each snapshot's five ordered lists, including the undervalued one that no digest prints."""
     lines = read_table(spark, data_dir, "snapshot_files")
     return screens.signal_lists(lines, thresholds=thresholds)
 
 
-def digest_text(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_RUN_DATE) -> DataFrame:
+def digest_text(spark: SparkSession, data_dir: DataDir, as_of: date | None = None) -> DataFrame:
     """The watchlist's message from the stored prices as they are, as numbered lines of text."""
-    digest = Digest(as_of)
+    digest = Digest(as_of or today())
     latest = materialize(snapshot(*tables(spark, data_dir, "price_history", "assets", "watchlist")))
     return digest.lines(digest.numbered_entries(latest))
 
 
 def watchlist_digests(
-    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_RUN_DATE
+    spark: SparkSession, data_dir: DataDir, as_of: date | None = None
 ) -> DataFrame:
     """The four digest sections of every readable watchlist document."""
     trial = trial_of(spark, data_dir)
-    messages = digest_watchlists(trial, trial.read("watchlist_files"), Digest(as_of))
+    messages = digest_watchlists(trial, trial.read("watchlist_files"), Digest(as_of or today()))
     return messages.drop("subject", "body")
 
 
 def screen_stored_indicators(
-    spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS
+    spark: SparkSession,
+    data_dir: DataDir,
+    windows: Windows = DEFAULT_WINDOWS,
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
 ) -> DataFrame:
     """The watchlist screened on each asset's last stored indicator row."""
-    latest = latest_record(read_table(spark, data_dir, "indicator_history"))
-    met = screens.screen(latest.join(watched(spark, data_dir), "asset_id"), thresholds=thresholds)
+    latest = latest_record(stored_indicators(spark, data_dir, windows), windows)
+    met = screens.screen(latest.join(watched(spark, data_dir), "asset_id"), windows, thresholds)
     return met.select("asset_id", "signal", "pos", "yahoo_ticker", "bar_date", "rsi")
 
 
-def strongest_signals(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
+def strongest_signals(
+    spark: SparkSession, data_dir: DataDir, windows: Windows = DEFAULT_WINDOWS, places: int = 10
+) -> DataFrame:
     """The strongest buy and sell signals of each market."""
-    latest = latest_record(read_table(spark, data_dir, "indicator_history"))
+    latest = latest_record(stored_indicators(spark, data_dir, windows), windows)
     with_markets = latest.join(listed_assets(spark, data_dir), "asset_id")
     return screens.strongest_signals(with_markets, places)
 
 
-def trend_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+def trend_shifts(
+    spark: SparkSession, data_dir: DataDir, windows: Windows = DEFAULT_WINDOWS
+) -> DataFrame:
     """Every day on which an asset's short average crossed its long one."""
-    return episodes.trend_shifts(stored_record(spark, data_dir))
+    return episodes.trend_shifts(stored_record(spark, data_dir, windows), windows)
 
 
 def zone_episodes(
-    spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS
+    spark: SparkSession,
+    data_dir: DataDir,
+    windows: Windows = DEFAULT_WINDOWS,
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
 ) -> DataFrame:
     """How long each asset stayed overbought, oversold or undervalued."""
-    return episodes.zone_episodes(stored_rsi(spark, data_dir), thresholds)
+    return episodes.zone_episodes(stored_rsi(spark, data_dir, windows), thresholds)
 
 
 def market_breadth(
-    spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS
+    spark: SparkSession,
+    data_dir: DataDir,
+    windows: Windows = DEFAULT_WINDOWS,
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
 ) -> DataFrame:
     """Each market's mood by day: assets showing each signal, and their mean RSI."""
-    record = stored_record(spark, data_dir)
-    return episodes.market_breadth(record, listed_assets(spark, data_dir), thresholds)
+    record = stored_record(spark, data_dir, windows)
+    return episodes.market_breadth(record, listed_assets(spark, data_dir), windows, thresholds)
 
 
-def indicator_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def indicator_drift(
+    spark: SparkSession, data_dir: DataDir, windows: Windows = DEFAULT_WINDOWS
+) -> DataFrame:
     """Which assets' stored indicators no longer follow from their prices, and need a backfill."""
-    return episodes.indicator_drift(stored_record(spark, data_dir), stored_closes(spark, data_dir))
+    record = stored_record(spark, data_dir, windows)
+    return episodes.indicator_drift(record, stored_closes(spark, data_dir), windows)
 
 
-def approx_rsi_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_rsi_quantiles(
+    spark: SparkSession, data_dir: DataDir, windows: Windows = DEFAULT_WINDOWS
+) -> DataFrame:
     """The daily spread of the RSI across assets, which shows how extreme the thresholds are."""
-    return sketches.rsi_quantiles(stored_rsi(spark, data_dir))
+    return sketches.rsi_quantiles(stored_rsi(spark, data_dir, windows))

@@ -1,90 +1,105 @@
 """Queries on broker exports, on the asset table that matches them, and on stored trades."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from closewatch.jobs.trades import load_trades
-from closewatch.operators import assets, fills, matching, portfolio, sketches
-from closewatch.plans.inputs import stored_rsi, tables, trial_of
+from closewatch.operators import assets, fills, matching, portfolio, sketches, valuation
+from closewatch.plans.inputs import listed_assets, stored_rsi, tables, trial_of
+from closewatch.settings import DEFAULT_WINDOWS, Windows, today
 from closewatch.sources.feeds import BrokerFeed
-from closewatch.sources.warehouse import read_table
+from closewatch.sources.warehouse import DataDir, read_table
 
 
-def new_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+def new_trades(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The fills that importing the broker's exports would append."""
     stored = read_table(spark, data_dir, "trade_history")
     vetted = fills.vet_exports(BrokerFeed.stored_in(data_dir).read(spark))
     return vetted.unseen_in(stored, read_table(spark, data_dir, "assets"))
 
 
-def load_trades_by_asset(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_trades_by_asset(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The fills that an import appends with the asset in its key and with fees optional."""
     trial, broker = trial_of(spark, data_dir), BrokerFeed.stored_in(data_dir)
     return load_trades(trial, broker, key=fills.KEY_WITH_ASSET, fee_required=False)
 
 
-def broker_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def broker_file_report(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """What an import would do with every line of every export."""
     judged = fills.judge_lines(BrokerFeed.stored_in(data_dir).read(spark))
     return fills.file_report(judged, read_table(spark, data_dir, "assets"))
 
 
-def unmatched_isins(spark: SparkSession, data_dir: str) -> DataFrame:
+def unmatched_isins(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The work list for manual matching: traded ISINs that no asset has."""
     return assets.unmatched_isins(*tables(spark, data_dir, "broker_exports", "assets"))
 
 
-def suggest_isin_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+def suggest_isin_matches(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The likely asset behind each unmatched ISIN, judged by its fill prices or its spelling."""
     needed = ("broker_exports", "assets", "price_history")
     return matching.suggest_assets(*tables(spark, data_dir, *needed))
 
 
-def approx_most_traded(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_most_traded(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The instruments that dominate the exports, and so deserve to be matched first."""
     return sketches.most_traded(read_table(spark, data_dir, "broker_exports"))
 
 
-def asset_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def asset_identity_groups(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Asset rows linked by shared tickers or ISINs, over which loads fan out."""
     return assets.identity_groups(read_table(spark, data_dir, "assets"))
 
 
-def position_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def position_history(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each asset's running position and cash flow, day by day."""
     return portfolio.position_history(read_table(spark, data_dir, "trade_history"))
 
 
-def holdings_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+def holdings_signals(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """What is held, valued at the latest close and with its current zone and trend."""
     return portfolio.holdings(*tables(spark, data_dir, "trade_history", "price_history"))
 
 
-def monthly_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_holdings(
+    spark: SparkSession, data_dir: DataDir, as_of: date | None = None
+) -> DataFrame:
     """What was held at the end of each month, and what it was worth then."""
-    return portfolio.monthly_holdings(*tables(spark, data_dir, "trade_history", "price_history"))
+    trades, prices = tables(spark, data_dir, "trade_history", "price_history")
+    return portfolio.monthly_holdings(trades, prices, as_of or today())
+
+
+def portfolio_value(spark: SparkSession, data_dir: DataDir, as_of: date | None = None) -> DataFrame:
+    """The whole portfolio's value and cash day by day, at the exchange rates its fills imply."""
+    trades, prices = tables(spark, data_dir, "trade_history", "price_history")
+    listed = listed_assets(spark, data_dir)
+    return valuation.portfolio_value(trades, prices, listed, as_of or today())
 
 
-def trade_signal_context(spark: SparkSession, data_dir: str) -> DataFrame:
+def trade_signal_context(
+    spark: SparkSession, data_dir: DataDir, windows: Windows = DEFAULT_WINDOWS
+) -> DataFrame:
     """Whether each trade followed the last signal known before its day."""
     trades = read_table(spark, data_dir, "trade_history")
-    return portfolio.signal_context(trades, stored_rsi(spark, data_dir))
+    return portfolio.signal_context(trades, stored_rsi(spark, data_dir, windows))
 
 
-def monthly_trade_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_trade_costs(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Turnover and broker fees per asset and month."""
     return portfolio.monthly_costs(read_table(spark, data_dir, "trade_history"))
 
 
-def trade_price_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def trade_price_check(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Fill prices against the day's stored range, which exposes wrongly matched ISINs."""
     return portfolio.price_check(*tables(spark, data_dir, "trade_history", "price_history"))
 
 
-def realized_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+def realized_gains(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Realized gains per asset and month, first in, first out."""
     return portfolio.realized_gains(read_table(spark, data_dir, "trade_history"))
 
 
-def unrealized_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+def unrealized_gains(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The cost of each open position, first in, first out, and its gain at the latest close."""
     return portfolio.unrealized_gains(*tables(spark, data_dir, "trade_history", "price_history"))

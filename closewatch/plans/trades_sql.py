@@ -104,12 +104,33 @@ FROM still_open LEFT JOIN (FROM closes {sql.IS_LAST}) USING (asset_id)"""
 
 MONTHLY_HOLDINGS = f"""WITH {sql.CLOSES},
 months AS (
-  SELECT asset_id, last_day(bar_date) AS month_end FROM closes
-  UNION SELECT asset_id, last_day(trade_date) FROM trade_history),
+  SELECT least(last_day(unnest(generate_series(
+      date_trunc('month', min(trade_date)), DATE '2024-11-05', INTERVAL 1 MONTH))),
+    DATE '2024-11-05') AS month_end
+  FROM trade_history),
 held AS (
   SELECT asset_id, month_end, sum(quantity)::BIGINT AS units_held
-  FROM months JOIN trade_history USING (asset_id) WHERE trade_date <= month_end GROUP BY ALL)
+  FROM months JOIN trade_history ON trade_date <= month_end GROUP BY ALL)
 SELECT held.asset_id, date_trunc('month', month_end)::DATE AS month_start, units_held, bar_date,
   close_price, (units_held * close_price)::DECIMAL(32,2) AS market_value
 FROM held ASOF LEFT JOIN closes ON held.asset_id = closes.asset_id AND month_end >= bar_date
 WHERE units_held <> 0"""
+
+PORTFOLIO_VALUE = f"""WITH {sql.CLOSES}, {sql.LISTINGS},
+days AS (SELECT bar_date AS value_date FROM closes UNION SELECT trade_date FROM trade_history),
+rates AS (
+  SELECT market, trade_date,
+    median(abs(trade_value::DOUBLE / (quantity * price::DOUBLE))) AS rate
+  FROM trade_history JOIN listings USING (asset_id) WHERE quantity <> 0 AND price <> 0 GROUP BY ALL),
+held AS (
+  SELECT value_date, asset_id, market, sum(quantity) AS units,
+    sum(trade_value - coalesce(fee, 0)) AS cash
+  FROM days JOIN trade_history ON trade_date <= value_date LEFT JOIN listings USING (asset_id)
+  WHERE value_date <= '2024-11-05' GROUP BY ALL)
+SELECT value_date, count(*) FILTER (units <> 0) AS positions,
+  count(*) FILTER (units <> 0 AND close_price * rate IS NULL) AS unvalued,
+  coalesce(sum(units * close_price::DOUBLE * rate), 0) AS holdings_value,
+  sum(cash)::DECIMAL(24,2) AS cash_to_date
+FROM held ASOF LEFT JOIN closes ON held.asset_id = closes.asset_id AND value_date >= bar_date
+ASOF LEFT JOIN rates ON held.market = rates.market AND value_date >= trade_date
+GROUP BY value_date"""

@@ -1,6 +1,16 @@
-"""Indicator windows and screen thresholds."""
+"""Indicator windows, screen thresholds and the date of a run."""
 
+import os
 from dataclasses import dataclass
+from datetime import date
+
+RUN_DATE_VARIABLE = "CLOSEWATCH_RUN_DATE"
+
+
+def today() -> date:
+    """The date that a run is for unless it is told one. A scheduler can pin it in the environment."""
+    pinned = os.environ.get(RUN_DATE_VARIABLE)
+    return date.fromisoformat(pinned) if pinned else date.today()
 
 
 @dataclass(frozen=True)
