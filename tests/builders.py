@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from closewatch.schemas import TABLES, Schema
 
 FIRST_DAY = date(2024, 1, 1)
+SAMPLE_RUN_DATE = date(2024, 11, 5)
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -75,6 +76,13 @@ def read_parts(folder: Path | str) -> list[str]:
     return [line for part in parts for line in part.read_text(encoding="utf-8").splitlines()]
 
 
+def read_csv_parts(folder: Path | str) -> list[str]:
+    """The header that all part files of a folder have, and then their other lines in name order."""
+    parts = [part.read_text().splitlines() for part in sorted(Path(folder).glob("part-*"))]
+    (header,) = {lines[0] for lines in parts}
+    return [header, *(line for lines in parts for line in lines[1:])]
+
+
 def deliver(landing: Path, ticker: str, delivery_id: int, closes: dict[int, object]) -> None:
     """Land one vendor file with a bar for each `day number: close`."""
     write_lines(

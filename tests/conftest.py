@@ -6,7 +6,11 @@ from pyspark.sql import SparkSession
 
 from closewatch import Warehouse
 from closewatch.session import build_session
+from closewatch.settings import RUN_DATE_VARIABLE
 from tests.awkward import write_awkward_tables
+from tests.builders import SAMPLE_RUN_DATE
+
+os.environ[RUN_DATE_VARIABLE] = SAMPLE_RUN_DATE.isoformat()
 
 
 @pytest.fixture(scope="session")

@@ -1,6 +1,7 @@
 """The weekday job end to end, also from the command line. The corrupted input is made up."""
 
 from dataclasses import replace
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -8,8 +9,10 @@ import pytest
 from closewatch import Warehouse, cli
 from closewatch.jobs import daily
 from closewatch.plans.catalog import QUERIES
+from closewatch.settings import RUN_DATE_VARIABLE
 from closewatch.sources.feeds import VendorFeed
-from tests.builders import day, deliver, price_rows, read_parts, store, values, write_lines
+from closewatch.sources.summaries import RunningSummary
+from tests.builders import day, deliver, frame, price_rows, read_parts, store, values, write_lines
 
 MESSAGE = """Subject: Assets to watch for January 11, 2024
 
@@ -52,15 +55,16 @@ def assert_ran_once(warehouse: Warehouse) -> None:
     assert read_parts(message) == MESSAGE
     assert len(read_parts(warehouse.folder("snapshot"))) == 3
     assert len(read_parts(Path(warehouse.folder("staging"), "ticker=UP"))) == 2
+    assert values(warehouse.read_report("malformed_bars"), "close_price") == ["oops"]
+    assert values(warehouse.read_report("refused_price_batches"), "batch_id") == ["STALE"]
+    assert values(warehouse.read_report("rejected_prices"), "yahoo_ticker") == ["NEW"]
+    assert values(warehouse.read_report("tickers_without_prices"), "yahoo_ticker") == ["NEW"]
 
 
 def test_a_run_reports_bad_input_and_can_be_repeated(installation):
     warehouse, vendor = installation
     entries = values(daily.daily_run(warehouse, vendor, day(10)))
-
-    assert values(warehouse.read_report("malformed_bars"), "close_price") == ["oops"]
-    assert values(warehouse.read_report("refused_price_batches"), "batch_id") == ["STALE"]
-    assert values(warehouse.read_report("rejected_prices"), "yahoo_ticker") == ["NEW"]
+    assert_ran_once(warehouse)
     assert values(daily.daily_run(warehouse, vendor, day(10))) == entries
     assert_ran_once(warehouse)
 
@@ -71,14 +75,67 @@ def test_a_run_stopped_at_every_stage_is_finished_by_the_next(installation, monk
     def stop(*_):
         raise InterruptedError
 
-    for stage in ("append_prices", "compute_snapshot", "record_snapshot"):
+    stages = ("append_prices", "compute_snapshot", "record_snapshot")
+    for owner, stage in [(RunningSummary, "advance"), *((daily, stage) for stage in stages)]:
         with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-            patch.setattr(daily, stage, stop)
+            patch.setattr(owner, stage, stop)
             daily.daily_run(warehouse, vendor, day(10))
     daily.daily_run(warehouse, vendor, day(10))
     assert_ran_once(warehouse)
 
 
+def test_the_next_run_reads_only_what_is_new_and_equals_a_fresh_one(spark, installation, tmp_path):
+    warehouse, vendor = installation
+    landing, table = Path(vendor.path), Path(warehouse.table("price_history"))
+    assets = [(1, "STALE", None), (2, "UP", None), (3, "LATER", None)]
+    store(tmp_path / "grown", assets=assets)
+    deliver(landing, "LATER", 4, {3: 7, 4: 8})
+    daily.daily_run(warehouse, vendor, day(10))
+
+    old_files = [*landing.rglob("*.csv"), *table.rglob("*.parquet")]
+    warehouse.append("price_history", frame(spark, "price_history", price_rows(3, range(9, 19), -9)))
+    deliver(landing, "STALE", 5, {9: 0.5})
+    write_lines(tmp_path / "tickers.json", '{"tickers": ["LATER", "UP", "STALE"]}')
+    grown = {**warehouse.locations, "assets": str(tmp_path / "grown" / "assets.parquet")}
+    warehouse = replace(warehouse, locations=grown)
+    afresh = warehouse.trial()
+    entries = values(daily.daily_run(afresh, vendor, day(11)))
+    stored = values(afresh.history("price_history"))
+    assert {entry[2:4] for entry in entries} == {(1, day(9)), (2, day(11)), (3, day(4))}
+
+    for delivery in (file for file in old_files if file.suffix == ".csv"):
+        write_lines(delivery, "header", f"{day(11)},1,1,1,777,1,0,0")
+    assert values(daily.daily_run(warehouse, vendor, day(11))) == entries
+    assert values(warehouse.history("price_history")) == stored
+
+    # A day on which every bar is among the last closes needs no stored price at all.
+    for file in table.rglob("*.parquet"):
+        file.write_text("no longer readable")
+    assert values(daily.daily_run(warehouse, vendor, day(12))) == entries
+
+
+def test_a_summary_starts_afresh_for_an_earlier_date_or_when_a_file_is_gone(spark, warehouse):
+    RunningSummary(warehouse, "any", ["a", "b"], day(5)).advance(spark.range(1))
+
+    def new_files(files: str, as_of: date) -> str:
+        return "".join(RunningSummary(warehouse, "any", list(files), as_of).new_files)
+
+    assert new_files("abc", day(5)) == "c"
+    assert new_files("abc", day(4)) == "abc"
+    assert new_files("ac", day(6)) == "ac"
+
+
+def test_queries_run_as_of_today_and_find_tables_kept_elsewhere(
+    spark, tmp_path, monkeypatch, capsys
+):
+    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+    monkeypatch.delenv(RUN_DATE_VARIABLE)
+    store(tmp_path / "moved", price_history=price_rows(1, [4321], (date.today() - day(0)).days))
+    moved = f"price_history={tmp_path}/moved/price_history.parquet"
+    cli.main(["query", "filter_period", "--warehouse", str(tmp_path), "--at", moved])
+    assert "4321" in capsys.readouterr().out
+
+
 def test_an_unreadable_watchlist_stops_the_run(installation, tmp_path):
     write_lines(tmp_path / "tickers.json", '{"tickers": ["UP",')
     with pytest.raises(ValueError, match="tickers array"):

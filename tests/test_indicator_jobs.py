@@ -8,10 +8,12 @@ import pytest
 from closewatch import Windows
 from closewatch.jobs import digests, indicators
 from closewatch.operators.digest import Digest
+from closewatch.operators.watchlists import parse_documents
+from closewatch.plans import signals
 from closewatch.session import session_setting
 from closewatch.sources.feeds import SnapshotFeed
 from closewatch.sources.watchlists import read_documents
-from tests.builders import day, price_rows, read_parts, store, values, write_lines
+from tests.builders import day, frame, price_rows, read_parts, store, values, write_lines
 
 HEADER = "date,sma_5,sma_10,rsi,yahoo_ticker"
 
@@ -108,3 +110,36 @@ def test_each_readable_watchlist_document_gets_a_message(spark, priced, tmp_path
     assert values(messages, "bullish") == ["None", "UP"]
     reasons = values(priced.read_report("unreadable_watchlists"), "reason")
     assert reasons == ["no tickers array", "not a JSON object"]
+
+
+def test_a_document_is_one_whole_object_and_its_numbers_stay_as_written(spark):
+    bodies = {
+        '{"tickers":["A"]},{"end_of_input":true}] junk': None,
+        '{"tickers": [01]}': None,
+        '{"n": -1, "tickers": [1.50, 1.5, 1e3, "a\\"1,", [2.0], true, null]}': (
+            ["1.50", "1.5", "1e3", 'a"1,', "[2.0]", "true", None]
+        ),
+        '{"tickers": [' + '"A", ' * 20_000 + "7]}": ["A"] * 20_000 + ["7"],
+    }
+    parsed = parse_documents(frame(spark, "watchlist_files", list(enumerate(bodies))))
+    found = values(parsed, "list_id", "if(problem IS NULL, tickers, NULL)")
+    assert found == list(enumerate(bodies.values()))
+
+
+def test_after_a_switch_the_reports_read_the_table_of_the_new_windows(spark, priced):
+    windows = Windows(3, 2, 4)
+    for _ in range(2):
+        standing = indicators.switch_windows(priced, windows)
+        assert values(standing, "yahoo_ticker", "zone", "zone_since", "trend", "trend_since") == [
+            ("UP", "overbought", day(2), "bullish", day(3)),
+            ("YOUNG", None, None, None, None),
+        ]
+    assert (priced.indicators(windows).count(), priced.indicators().count()) == (17, 0)
+
+    where = (spark, priced.root, windows)
+    assert values(signals.screen_stored_indicators(*where), "signal") == ["bullish", "overbought"]
+    assert values(signals.strongest_signals(*where), "yahoo_ticker") == ["UP"]
+    assert values(signals.zone_episodes(*where), "bars") == [8]
+    assert values(signals.market_breadth(*where), "sum(bullish)") == [7]
+    assert values(signals.indicator_drift(*where), "stale_days") == [0, 0, 0]
+    assert signals.trend_shifts(*where).isEmpty()

@@ -11,7 +11,16 @@ from closewatch.schemas import STAGED_FIELDS
 from closewatch.session import session_setting
 from closewatch.sources.exports import write_staged_prices
 from closewatch.sources.feeds import StagedFeed, VendorFeed
-from tests.builders import day, deliver, frame, price_rows, read_parts, store, values, write_lines
+from tests.builders import (
+    day,
+    deliver,
+    frame,
+    price_rows,
+    read_csv_parts,
+    store,
+    values,
+    write_lines,
+)
 
 ASSETS = [(1, "AAA", None), (2, "BBB.QA", None), (3, "BBB.QA", None)]
 STAGED_HEADER = "bar_date,close_price,open_price,high_price,low_price,volume,yahoo_ticker"
@@ -52,7 +61,7 @@ def test_staging_writes_each_tickers_newest_bars_in_date_order(warehouse, tmp_pa
 
     staging = Path(warehouse.folder("staging"))
     assert [folder.name for folder in staging.glob("*=*")] == ["ticker=AAA"]
-    assert read_parts(staging / "ticker=AAA") == [
+    assert read_csv_parts(staging / "ticker=AAA") == [
         STAGED_HEADER,
         "2024-01-02,2.25,1,2,0.5,100,AAA",
         "2024-01-03,1.111,1,2,0.5,100,AAA",
@@ -74,22 +83,56 @@ def test_malformed_bars_take_no_place_in_a_period(spark, warehouse, tmp_path, br
     assert values(warehouse.read_report("malformed_bars"), "close_price") == ["new", "old"]
 
 
-@pytest.mark.parametrize(("limit", "layout"), [(100, "ticker"), (2, "shard")])
-def test_staging_replaces_only_its_own_tickers(spark, tmp_path, limit, layout):
+def test_staging_gives_every_ticker_a_folder_and_replaces_only_its_own(spark, tmp_path):
     def bars(tickers, close):
         rows = [("2024-01-01", close, "1", "1", "1", "1", ticker) for ticker in tickers]
         return frame(spark, STAGED_FIELDS, rows)
 
-    tickers = [f"T{n}" for n in range(30)] + ["t1", "", "../up", "a\nb", "Z" * 400]
-    write_staged_prices(bars(tickers, "old"), str(tmp_path), limit)
-    write_staged_prices(bars(["T1", "NEW"], "new"), str(tmp_path), limit)
+    def files() -> set[tuple[Path, int]]:
+        return {(part, part.stat().st_mtime_ns) for part in tmp_path.glob("ticker=*/part-*")}
 
-    assert {folder.name.split("=")[0] for folder in tmp_path.glob("*=*")} == {layout}
+    tickers = [f"T{n}" for n in range(500)] + ["t1", "", "../up", "a\nb", "Z" * 400]
+    write_staged_prices(bars(tickers, "old"), str(tmp_path))
+    before = files()
+    write_staged_prices(bars(["T1", "NEW"], "new"), str(tmp_path))
+
+    assert len({part.parent for part, _ in before}) == len(tickers)
+    assert {part.parent.name for part, _ in before ^ files()} == {"ticker=T1", "ticker=NEW"}
     expected = dict.fromkeys(tickers, "old") | {"T1": "new", "NEW": "new"}
     staged = StagedFeed(str(tmp_path)).read(spark)
     assert values(staged, "batch_id", "close_price") == sorted(expected.items())
 
 
+def test_copies_of_one_bar_are_staged_by_several_tasks(spark, tmp_path):
+    copies = spark.range(4000, numPartitions=4).selectExpr(*(f"'A' AS {n}" for n in STAGED_FIELDS))
+    write_staged_prices(copies, str(tmp_path))
+    assert len(list(tmp_path.glob("ticker=A/part-*"))) > 1
+    assert len(read_csv_parts(tmp_path / "ticker=A")) == 4001
+
+
+def test_a_line_wider_than_its_own_header_is_set_aside(warehouse, tmp_path):
+    six = "Date,Open,High,Low,Close,Volume"
+    files = {1: (f"{six},Dividends,Splits", ",0,0"), 2: (six, ""), 3: (f"{six},A,B,C", ',0,0,"1,5"')}
+    for delivery_id, (header, rest) in files.items():
+        path = tmp_path / "landing" / "yahoo_ticker=AAA" / f"delivery_id={delivery_id}" / "bars.csv"
+        lines = (f"2024-01-02,990,999,980,{close},5000{rest}" for close in ("1,204.00", "995"))
+        write_lines(path, header, *lines)
+
+    cleaned = prices.clean_prices(warehouse, VendorFeed(str(tmp_path / "landing")))
+
+    assert values(cleaned, "delivery_id", "close_price") == [(n, 995) for n in files]
+    set_aside = values(warehouse.read_report("malformed_bars"), "delivery_id", "reason")
+    assert set_aside == [(n, "line does not fit its header") for n in files]
+
+
+def test_staged_files_are_chosen_by_pattern_and_taken_in_numeric_order(warehouse, tmp_path):
+    store(warehouse.root, assets=ASSETS)
+    for name, close in {"staging_10.csv": 10, "staging_2.csv": 2, "notes_1.csv": 1}.items():
+        stage(tmp_path / "staged" / name, ("AAA", day(0), close))
+    feed = StagedFeed(str(tmp_path / "staged"), pattern="staging_*.csv")
+    assert values(prices.load_prices(warehouse, feed), "close_price") == [2]
+
+
 def test_loading_appends_only_unseen_bars_of_sound_batches(warehouse, tmp_path):
     store(warehouse.root, assets=ASSETS, price_history=price_rows(1, [10], first=5))
     folder = tmp_path / "staged"

@@ -68,7 +68,9 @@ def test_the_digest_text_lists_every_signal_in_watchlist_order(spark, sample_dir
                 JOIN (SELECT asset_id, pos FROM ({statement("indicator_snapshot")}))
                 USING (asset_id) ORDER BY pos, asset_id"""
         ).fetchall()
-    text = "\n".join(row.text for row in signals.digest_text(spark, sample_dir).collect())
+    rows = [row.text for row in signals.digest_text(spark, sample_dir).collect()]
+    text = "\n".join(rows)
+    assert text.splitlines() == rows
     sections = [part.partition("\n")[2] for part in text.split("\n\n")[2:]]
 
     for name, lines in zip(("oversold", "overbought", "bullish", "bearish"), sections, strict=True):

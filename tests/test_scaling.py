@@ -8,6 +8,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from closewatch.operators.assets import with_tickers
 from closewatch.operators.bars import judge_bars, within_reach
 from closewatch.operators.components import connected_components
 from closewatch.operators.digest import Digest
@@ -17,13 +18,12 @@ from closewatch.operators.joins import KeyFilter, broadcast_if_small, lookup, sa
 from closewatch.operators.ordering import running_total
 from closewatch.operators.portfolio import realized_gains
 from closewatch.operators.screens import signal_lists
-from closewatch.operators.series import daily_closes
-from closewatch.plans import DEFAULT_RUN_DATE
+from closewatch.operators.series import daily_closes, recent_closes
 from closewatch.plans.trades_sql import REALIZED_GAINS
 from closewatch.schemas import TABLES, conform
 from closewatch.session import materialize, session_setting
 from closewatch.sources.warehouse import create_table, read_table, table_path
-from tests.builders import day, frame, price_rows, values
+from tests.builders import SAMPLE_RUN_DATE, day, frame, price_rows, values
 from tests.comparison import assert_matches_sql, physical_plan
 
 # With these limits Spark treats a few thousand rows as it would treat terabytes.
@@ -115,9 +115,31 @@ def test_a_few_chosen_assets_are_picked_before_any_shuffle(spark, sample_dir):
     assert plan.rindex("Exchange hashpartitioning") < plan.index("LeftSemi")
 
 
+def test_old_closes_are_dropped_before_the_first_shuffle(spark, sample_dir):
+    plan = physical_plan(recent_closes(read_table(spark, sample_dir, "price_history"), 10))
+    assert ", 10, Partial" in plan.rpartition("Exchange")[2]
+
+
+def test_copies_of_one_close_are_merged_before_their_asset_comes_together(skewed):
+    prices = skewed.selectExpr(
+        "0L AS asset_id", "DATE '2024-01-01' - int(key) AS bar_date", "key AS close_price"
+    )
+    recent = recent_closes(prices, 2)
+    assert "task" in physical_plan(recent).rpartition("Exchange")[2].splitlines()[0]
+    assert values(recent, "bars_back", "bar_date") == [(0, day(0)), (1, day(-1))]
+
+
+def test_labelling_spreads_a_mass_of_equal_prices(spark, skewed):
+    assets = spark.range(1000).selectExpr("id AS asset_id", "string(id) AS yahoo_ticker")
+    with session_setting(spark, "spark.sql.adaptive.skewJoin.enabled", False):
+        labelled = with_tickers(skewed.selectExpr("key AS asset_id"), assets)
+        tasks = values(labelled.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(tasks) == 30_000 and max(tasks) < 7500
+
+
 def test_a_daily_extract_drops_old_bars_before_its_shuffle(spark, sample_dir):
     judged = judge_bars(read_table(spark, sample_dir, "raw_bars"))
-    kept = within_reach(judged, "1d", DEFAULT_RUN_DATE)
+    kept = within_reach(judged, "1d", SAMPLE_RUN_DATE)
     assert ", 1, Partial" in physical_plan(kept).partition("Exchange")[2]
     assert kept.count() < judged.count() / 10
 

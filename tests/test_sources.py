@@ -1,18 +1,23 @@
 """The warehouse, packed feeds and the embedded SQL database."""
 
+import re
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
 
-from closewatch.jobs.database import import_table, scan_prices, stage_trades
+from closewatch.jobs.database import import_table, merge_trades, migrate, scan_prices, stage_trades
 from closewatch.jobs.trades import clean_trades
 from closewatch.operators.assets import with_tickers
+from closewatch.operators.increments import around_dates_of
+from closewatch.schemas import TABLES
 from closewatch.session import scratch_folder
 from closewatch.sources import folders
 from closewatch.sources.database import Database
 from closewatch.sources.feeds import BrokerFeed, SnapshotFeed, VendorFeed
 from closewatch.sources.warehouse import create_table, read_table
-from tests.builders import frame, price_rows, store, values
+from tests.builders import day, export, fill_line, frame, price_rows, store, values
+from tests.comparison import physical_plan
 
 
 def assert_same_rows(left, right):
@@ -40,6 +45,26 @@ def test_a_load_that_stops_before_it_is_published_stays_invisible(spark, warehou
     assert warehouse.history("price_history").count() == 2
 
 
+def test_a_load_opens_only_the_folders_of_its_own_years(spark, warehouse):
+    store(warehouse.root, price_history=price_rows(2, [7, 8]))
+    history = [row for n in (-800, -400, 0) for row in price_rows(1, [1], n)]
+    warehouse.append("price_history", frame(spark, "price_history", [*history, (None,) * 7]))
+    assert warehouse.history("price_history").count() == 6
+    for file in Path(warehouse.table("price_history")).glob("load=*/year=202[12]/part-*"):
+        file.write_text("no longer readable")
+
+    batch = frame(spark, "price_history", price_rows(1, [5]))
+    stored = around_dates_of(batch, warehouse.history_by_year("price_history"))
+
+    assert values(stored) == price_rows(1, [1]) + price_rows(2, [7])
+    assert re.search(r"PartitionFilters: \[[^]]*year#\d+ >= 2024", physical_plan(stored))
+
+
+def test_a_load_without_rows_adds_no_folder(spark, warehouse):
+    assert warehouse.append("price_history", frame(spark, "price_history", [])).isEmpty()
+    assert not list(Path(warehouse.table("price_history")).iterdir())
+
+
 def test_a_new_table_never_replaces_a_folder(spark, tmp_path):
     with pytest.raises(FileExistsError):
         create_table(spark.range(1), str(tmp_path))
@@ -116,3 +141,38 @@ def test_rows_doubled_by_a_repeated_task_are_noticed(spark, database, monkeypatc
     monkeypatch.setattr(Database, "count", count_after_a_repeat)
     database.fill("numbers", rows)
     assert values(database.read(spark, "numbers", ["id"])) == [0, 1, 2]
+
+
+@pytest.fixture
+def installed(spark, database, tmp_path) -> tuple[BrokerFeed, Database]:
+    """A database that keeps times of day as such, and an export with one known and one new fill."""
+    database.fill("assets", frame(spark, "assets", [(1, "AAA", "XX0000000001")]))
+    for table in ("price_history", "indicator_history"):
+        database.fill(table, frame(spark, table, []))
+    types = {**TABLES["trade_history"], "trade_time": "TIME", "quantity": 'INT CHECK ("quantity" < 99)'}
+    columns = ", ".join(f'"{name}" {sql_type}' for name, sql_type in types.items())
+    database.execute(spark, f"CREATE TABLE trade_history ({columns})")
+    known = (day(4), "09:05:00", 10, "100.01", "-1000.05", 2, 1)
+    database.fill("trade_history", frame(spark, "trade_history", [known]))
+    export(tmp_path / "in" / "1.csv", fill_line(), fill_line(trade_time="9:06"))
+    return BrokerFeed(str(tmp_path / "in")), database
+
+
+def test_a_migration_keeps_times_of_day_and_doubles_no_trade(warehouse, installed):
+    for _ in range(2):
+        trades = values(migrate(warehouse, *installed), "trade_time", "origin")
+        assert trades == [("09:05:00", "migrated"), ("09:06:00", "imported")]
+
+
+def test_a_merge_inserts_all_that_is_new_or_nothing(spark, warehouse, installed, tmp_path):
+    broker, database = installed
+    after = (day(4), Decimal("-2000.10"))
+    assert values(merge_trades(warehouse, broker, database)) == [("trade", 1, 1, 1, *after)]
+    assert values(merge_trades(warehouse, broker, database)) == [("trade", 1, 2, 0, *after)]
+
+    export(tmp_path / "in" / "2.csv", fill_line(quantity="3"), fill_line(quantity="100"))
+    with pytest.raises(Exception, match="check constraint"):
+        merge_trades(warehouse, broker, database)
+
+    assert [database.count(spark, f"trade_history{x}") for x in ("", "_incoming")] == [2, 0]
+    assert values(warehouse.read_report("failed_database_loads"), "table_name") == ["trade_history"]

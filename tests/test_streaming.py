@@ -1,5 +1,6 @@
 """Streams across late input, restarts and stops in mid-batch. The corrupted input is made up."""
 
+import os
 from collections.abc import Callable
 from pathlib import Path
 
@@ -7,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from closewatch import Warehouse
+from closewatch.schemas import BROKER_FIELDS
 from closewatch.sources.feeds import BrokerFeed, SnapshotFeed, VendorFeed
 from closewatch.streaming import loads, signals
 from closewatch.streaming.runner import Pace
@@ -66,7 +68,7 @@ def test_a_stream_started_on_an_empty_folder_takes_files_as_they_land(warehouse,
     store(warehouse.root, assets=[(1, "AAA", None)])
     landing = tmp_path / "landing"
     landing.mkdir()
-    query = loads.ingest_prices(warehouse, VendorFeed(str(landing)), Pace(interval="1 second"))
+    query = loads.ingest_prices(warehouse, VendorFeed(str(landing)), interval="1 second")
     try:
         deliver(tmp_path / "download", "AAA", 1, {0: 7})
         (tmp_path / "download" / "yahoo_ticker=AAA").rename(landing / "yahoo_ticker=AAA")
@@ -76,20 +78,59 @@ def test_a_stream_started_on_an_empty_folder_takes_files_as_they_land(warehouse,
     assert values(warehouse.history("price_history"), "close_price") == [7]
 
 
-@pytest.mark.parametrize("pace", [Pace(), Pace(max_files=1)])
-def test_trades_are_stored_once_however_files_are_grouped(warehouse, tmp_path, pace):
+def take_all(start: Callable, *arguments) -> None:
+    query = start(*arguments)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+
+
+def test_trades_are_stored_once_across_a_stop(warehouse, tmp_path):
     store(warehouse.root, assets=[(1, "AAA", "XX0000000001")])
     broker = BrokerFeed(str(tmp_path / "in"))
     export(tmp_path / "in" / "1.csv", fill_line(), fill_line())
-    stop_after_writing("append", loads.import_trades, warehouse, broker, pace)
+    stop_after_writing("append", loads.import_trades, warehouse, broker)
 
     export(tmp_path / "in" / "2.csv", fill_line(), fill_line(quantity="2"))
     export(tmp_path / "in" / "3.csv", fill_line(quantity="2"), fill_line(quantity="3"))
-    catch_up(loads.import_trades, warehouse, broker, pace)
+    catch_up(loads.import_trades, warehouse, broker)
 
     assert values(warehouse.history("trade_history"), "quantity") == [2, 3, 10, 10]
 
 
+@pytest.mark.parametrize("interval", [None, "1 second"])
+def test_the_lowest_delivery_wins_in_whatever_order_they_landed(warehouse, tmp_path, interval):
+    store(warehouse.root, assets=[(1, "AAA", None)])
+    deliver(tmp_path / "in", "AAA", 2, {0: 2})
+    os.utime(next(tmp_path.rglob("bars.csv")), (1e9, 1e9))
+    deliver(tmp_path / "in", "AAA", 1, {0: 1})
+    take_all(loads.ingest_prices, warehouse, VendorFeed(str(tmp_path / "in")), interval)
+    assert values(warehouse.history("price_history"), "close_price") == [1]
+
+
+@pytest.mark.parametrize("interval", [None, "1 second"])
+def test_an_export_that_spans_bundles_keeps_its_equal_fills(spark, warehouse, tmp_path, interval):
+    store(warehouse.root, assets=[(1, "AAA", "XX0000000001")])
+    export(tmp_path / "1.csv", fill_line(), fill_line())
+    lines = BrokerFeed(str(tmp_path / "1.csv")).read(spark)
+    broker = BrokerFeed(str(tmp_path / "in"), "bundles")
+    numbered = lines.selectExpr("1 AS file_id", "line_no", *BROKER_FIELDS)
+    broker.pack(numbered.repartitionByRange(2, "line_no"))
+    assert len(list(Path(broker.path).rglob("part-*.csv"))) == 2
+
+    take_all(loads.import_trades, warehouse, broker, interval)
+
+    assert values(warehouse.history("trade_history"), "quantity") == [10, 10]
+
+
+def test_a_trial_tracks_the_signals_of_its_base(warehouse):
+    store(warehouse.root, price_history=price_rows(1, range(10, 20)))
+    trial = warehouse.trial()
+    catch_up(signals.track_signals, trial, Pace(max_files=1))
+    assert values(trial.current(signals.CURRENT_SIGNALS), "zone") == ["overbought"]
+
+
 def test_the_monitor_counts_no_row_twice(warehouse, tmp_path):
     landing = tmp_path / "landing"
     vendor = VendorFeed(str(landing))
