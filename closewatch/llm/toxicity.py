@@ -5,8 +5,8 @@ compressed with both. Windows whose saving reaches a calibrated threshold are ev
 logistic curve turns into a score. The corpus is scored in one pass without a shuffle.
 
 An insult is a few words among hundreds, and chance differences between two dictionaries of plain
-text drown it. Two steps remove that noise. Each word is written as an eight-byte code, so that only
-whole words match. And the training text is cut down to the words that lean to its own class.
+text drown it. Two steps remove that noise. Each word and its stem are written as eight-byte codes,
+so that only these match. And the training text is cut down to the codes that lean to its own class.
 """
 
 from collections.abc import Sequence
@@ -25,6 +25,7 @@ from closewatch.llm.ragged import changes, runs
 from closewatch.llm.words import NOT_SPACE_OR_PUNCTUATION, Words
 
 _CODE_BYTES = 8
+_STEM_BYTES = 6
 _FOLDS = 3
 _THRESHOLDS = range(1, 13)
 _RIDGE = 0.05
@@ -34,13 +35,15 @@ _RIDGE = 0.05
 _MIN_RATIO = 5
 _MIN_STATISTIC = 11
 
-# zstandard stores a block as it is unless it shrinks by some bytes, which would hide one match.
-_LEAD_IN, _LEAD_OUT = bytes(64), bytes(16)
+# zstandard stores a block as it is unless it shrinks by some bytes, which would hide one match, and
+# it seeks no match in the last bytes. So a window has a lead-in that shrinks and a lead-out that cannot.
+_LEAD_IN, _LEAD_OUT = bytes(64), bytes(range(1, 17))
 
 
 def _coded(texts: pa.Array) -> list[np.ndarray]:
+    """Per text, a row of two codes for each word: its own, and that of its stem."""
     words = Words.of(texts, NOT_SPACE_OR_PUNCTUATION)
-    codes = words.hashes()
+    codes = np.column_stack([words.hashes(), ~words.cut_to(_STEM_BYTES).hashes()])
     return [codes[start:end] for start, end in pairwise(words.bounds)]
 
 
@@ -123,12 +126,17 @@ def _sigmoid(values: np.ndarray) -> np.ndarray:
 
 
 def _fit_logistic(evidence: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndarray]:
-    """The loss and the weights of a ridge logistic regression, by Newton's method."""
+    """The loss and the weights of a ridge logistic regression, by Newton's method.
+
+    More evidence must never lower a score, so a column whose weight would be negative is left out.
+    """
     weights, ridge = np.zeros(evidence.shape[1]), _RIDGE * np.eye(evidence.shape[1])
     for _ in range(30):
         scores = _sigmoid(evidence @ weights)
         curvature = (evidence.T * scores * (1 - scores)) @ evidence + ridge
         weights -= np.linalg.solve(curvature, evidence.T @ (scores - labels) + ridge @ weights)
+    if weights[1:].min() < 0:
+        return _fit_logistic(evidence * (np.arange(len(weights)) != weights[1:].argmin() + 1), labels)
     return np.logaddexp(0, (1 - 2 * labels) * (evidence @ weights)).sum(), weights
 
 
@@ -141,14 +149,14 @@ class ToxicityModel:
 
     @classmethod
     def fit(
-        cls, examples: Examples, window_words: int = 64, dictionary_bytes: int = 32 << 10
+        cls, examples: Examples, window_words: int = 32, dictionary_bytes: int = 32 << 10
     ) -> "ToxicityModel":
         """Train the dictionaries, and calibrate on savings of texts that they had not seen.
 
         With examples of one class only, all texts score alike; with none, they score a half.
         """
         texts = [text for piece in examples.text_slices() for text in _coded(piece)]
-        word_sets = [ordered[changes(ordered)] for ordered in map(np.sort, texts)]
+        word_sets = [codes[changes(codes)] for codes in (np.sort(text, None) for text in texts)]
         fold = np.arange(len(texts)) % _FOLDS
 
         def trained(on: np.ndarray) -> Dictionaries:

@@ -1,7 +1,7 @@
 """The words and word windows of a slice of texts, found on its UTF-8 bytes without Python loops."""
 
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
@@ -79,6 +79,11 @@ class Words:
     def text_of(self, words: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.bounds, words, "right") - 1
 
+    def cut_to(self, n_bytes: int) -> "Words":
+        """The first bytes of each word."""
+        edges = np.column_stack([self.starts, np.minimum(self.ends, self.starts + n_bytes)])
+        return replace(self, edges=edges.ravel())
+
     def strings(self, words: np.ndarray | None = None) -> pa.Array:
         """The words of these numbers, or all."""
         if not len(self):
