@@ -20,7 +20,7 @@ from closewatch.operators.joins import salted_join
 from closewatch.session import materialize
 
 _RINGS_PER_UNIT = 64
-_SETTLED_LOG_DETERMINANT = 0.02
+_SETTLED_LOG_DETERMINANT = 0.002
 _NORMAL_QUARTILE_RANGE = 1.349
 
 # An estimate takes some hundred bytes.
@@ -78,7 +78,10 @@ class RobustCovariance:
         self._floors, self._support, self._axes = floors, support, range(len(floors))
         self._pairs = list(combinations_with_replacement(self._axes, 2))
         points = points.select("cohort", "vector")
-        self.estimates = materialize(self._start(points))
+        # The start is no subset's covariance, so the first step need not fall below it.
+        self.estimates = materialize(
+            self._start(points).withColumn("log_determinant", F.col("previous"))
+        )
         self._n_cohorts = self.estimates.count()
         for _ in range(max_steps):
             step = self._concentrate(points).coalesce(1 + self._n_cohorts // _COHORTS_PER_TASK)
