@@ -3,7 +3,6 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import closing
 from itertools import pairwise
 from pathlib import Path
 from threading import Lock
@@ -17,7 +16,7 @@ from pyspark.sql.types import StructField, StructType
 
 from closewatch.llm.frames import named, passed_through
 from closewatch.session import scratch_folder
-from closewatch.sources.folders import resolve
+from closewatch.sources.folders import write_bytes
 
 SLICE_BYTES = 1 << 20
 
@@ -39,9 +38,7 @@ def ship_library(spark: SparkSession) -> None:
             for source in _PACKAGE.rglob("*.py"):
                 archive.write(source, source.relative_to(_PACKAGE.parent))
         path = f"{scratch_folder(spark, 'library')}/{_ARCHIVE}"
-        file_system, location = resolve(spark, path)
-        with closing(file_system.create(location)) as stream:
-            stream.write(content.getvalue())
+        write_bytes(spark, path, content.getvalue())
         context.addPyFile(path)
 
 

@@ -7,12 +7,10 @@ that lose a row are rewritten, each by the task that reads it: no text is shuffl
 one record per file, as Spark's own listing of a table does, and one per block of a split file.
 """
 
-import re
 from collections import deque
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
-from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +19,7 @@ from pyspark.sql import functions as F
 
 from closewatch.llm.frames import broadcast_if_few, named, passed_through
 from closewatch.llm.transport import cheapest_transport
+from closewatch.sources.folders import literal_path
 
 _BLOCKS_PER_SPLIT_FILE = 1024
 
@@ -115,8 +114,8 @@ class Shards:
         return [(self.size + n_shards - 1 - shard) // n_shards for shard in range(n_shards)]
 
     def _read(self, paths: Sequence[str]) -> DataFrame:
-        literal = (re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(path)) for path in paths)
-        return _located(self.empty.sparkSession.read.schema(self.empty.schema).parquet(*literal))
+        reader = self.empty.sparkSession.read.schema(self.empty.schema)
+        return _located(reader.parquet(*map(literal_path, paths)))
 
     def _manifest(self) -> DataFrame:
         filled: dict[int, int] = {}
