@@ -108,10 +108,10 @@ def _pack(blocks: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> pa.Table
 
 
 def _unpack(packed: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    rows, lengths, columns = (
-        packed[name].combine_chunks().flatten().to_numpy() for name in ("rows", "lengths", "columns")
-    )
-    return np.repeat(rows, lengths), columns
+    def flat(name: str) -> np.ndarray:
+        return packed[name].combine_chunks().flatten().to_numpy()
+
+    return np.repeat(flat("rows"), flat("lengths")), flat("columns")
 
 
 def _shared_entries(rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -156,7 +156,8 @@ def shared_matrix(
 
     Two linked rows share a column among the `leading` ones of both: all but the fewest commonest
     that the link needs. A row's `anchor` is the first leading column of the commonest level, which
-    near copies mostly agree on. A block holds about `entries` entries at any size of the corpus.
+    near copies mostly agree on. Rows of one `pattern` differ only in shingles that no other has. A
+    block holds about `entries` entries at any size of the corpus.
     """
     total, recurrences = described.agg(F.sum("n_shingles"), F.sum(F.size("recurring"))).first()
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -196,6 +197,10 @@ def shared_matrix(
     )
     needed = f"({percent} * n_shingles + 99) DIV 100"
     level_start = f"shiftleft(shiftright(element_at(leading, -1), {_HASH_BITS}), {_HASH_BITS})"
-    return matrix.selectExpr(
-        "*", f"slice(columns, 1, int(size(columns) - {needed} + 1)) AS leading"
-    ).selectExpr("*", f"filter(leading, id -> id >= {level_start})[0] AS anchor")
+    leading = f"slice(columns, 1, int(size(columns) - {needed} + 1)) AS leading"
+    return matrix.selectExpr("*", leading).selectExpr(
+        "*",
+        f"filter(leading, id -> id >= {level_start})[0] AS anchor",
+        "size(columns) AS n_shared",
+        "xxhash64(n_shingles, columns) AS pattern",
+    )

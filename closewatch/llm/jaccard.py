@@ -3,8 +3,11 @@
 With A the matrix of texts by shingles (see `incidence`), A times its transpose holds all overlaps.
 The rows of A are cut into blocks of bounded size, near copies mostly together. A symbolic pass
 finds which rows can reach which blocks within the bounds that their sizes set. Each such tile is
-then multiplied by one task, which accumulates overlaps panel by panel and keeps the pairs that reach
-the threshold. Every pair lies in exactly one tile, and a large family of near copies in many.
+then multiplied by one task, which accumulates overlaps panel by panel and keeps the pairs that
+reach the threshold. Every pair lies in exactly one tile.
+
+Copies of a text are one row, and so are the fillings of one template, however many. Any other large
+family of near copies is spread over many tiles, and costs the square of its size in arithmetic.
 """
 
 from collections.abc import Sequence
@@ -43,12 +46,16 @@ class JaccardSettings:
             raise ValueError("width must be positive, and percent from 1 to 100")
 
 
-def _tiles(matrix: DataFrame, settings: JaccardSettings) -> GroupedData:
-    """The rows of `matrix`, grouped by each pair of blocks in which they may have a link."""
+def _tiles(matrix: DataFrame, chosen: DataFrame, settings: JaccardSettings) -> GroupedData:
+    """The `chosen` rows of `matrix`, grouped by each pair of blocks in which they may link."""
     load = F.greatest(F.col("n_shingles") / settings.block_entries, F.lit(1 / settings.block_rows))
-    pieces = matrix.groupBy("anchor").agg(F.ceil(F.sum(load.cast("decimal(18,9)"))).alias("pieces"))
-    leading = lookup(matrix, pieces, "anchor").selectExpr(
-        "row", "n_shingles", "xxhash64(anchor, pmod(row, pieces)) AS block", "explode(leading) AS id"
+    # A sum of decimals comes out the same in any order, and so in any repeat of a task.
+    pieces = chosen.groupBy("anchor").agg(F.ceil(F.sum(load.cast("decimal(18,9)"))).alias("pieces"))
+    leading = (
+        lookup(chosen, pieces, "anchor")
+        .selectExpr("row", "n_shingles", "copies", "xxhash64(anchor, pmod(row, pieces)) AS block")
+        .join(matrix.select("row", "leading"), "row")
+        .withColumn("id", F.explode("leading"))
     )
     holders = leading.groupBy("id", F.col("block").alias("other")).agg(
         F.min("n_shingles").alias("smallest"),
@@ -59,10 +66,12 @@ def _tiles(matrix: DataFrame, settings: JaccardSettings) -> GroupedData:
         f"(block <> other OR members > 1) AND 100 * largest >= {settings.percent} * n_shingles"
         f" AND 100 * n_shingles >= {settings.percent} * smallest"
     )
-    meetings = lookup(leading, holders, "id").where(within_reach).select("row", "block", "other")
     return (
-        meetings.distinct()
-        .join(matrix.drop("leading", "anchor"), "row")
+        lookup(leading, holders, "id")
+        .where(within_reach)
+        .select("row", "copies", "block", "other")
+        .distinct()
+        .join(matrix.select("row", "n_shingles", "columns"), "row")
         .selectExpr("*", "least(block, other) AS low", "greatest(block, other) AS high")
         .groupBy("low", "high")
     )
@@ -143,7 +152,7 @@ class JaccardJoin:
             settings.percent,
             settings.shuffle_block_entries,
         )
-        self._tiles = _tiles(stash(matrix, "incidence"), settings)
+        self._matrix = stash(matrix, "incidence")
 
     def pairs(self) -> DataFrame:
         """Every link between different sets: `left_id`, `right_id`, `n_shared` and `n_union`.
@@ -158,7 +167,8 @@ class JaccardJoin:
             columns = [rows[left], rows[right], shared, sizes[left] + sizes[right] - shared]
             return pa.table(columns, ["a", "b", "n_shared", "n_union"])
 
-        links = self._tiles.applyInArrow(list_links, "a long, b long, n_shared long, n_union long")
+        tiles = _tiles(self._matrix, self._matrix, self._settings)
+        links = tiles.applyInArrow(list_links, "a long, b long, n_shared long, n_union long")
         for end in "ab":
             links = links.join(self._sets.selectExpr(f"row AS {end}", f"first AS {end}_first"), end)
         return links.selectExpr(
@@ -168,21 +178,40 @@ class JaccardJoin:
             "n_union",
         )
 
-    def groups(self) -> DataFrame:
-        """One row per document, without ever listing the pairs of a group.
+    def _linked_sets(self) -> DataFrame:
+        """Each `row` that links with other sets, with its `component` and their documents' number.
 
-        `component_id` is the smallest id that links lead to, `n_links` the number of documents
-        linked directly, and `is_first` marks the one id and text that stand for each group.
+        One row of each pattern is multiplied for all. Those have its links, and link with each
+        other if their shared shingles are enough for that.
         """
         percent = self._settings.percent
-        forest = self._tiles.applyInArrow(
+        patterns = self._matrix.groupBy("pattern", "anchor", "n_shingles").agg(
+            F.min("row").alias("row"), F.sum("copies").alias("copies")
+        )
+        patterns = stash(patterns, "patterns")
+        forest = _tiles(self._matrix, patterns, self._settings).applyInArrow(
             lambda tile: _forest(tile, percent), "row long, root long, links long"
         )
         forest = stash(forest, "link-forest")
+        linked_patterns = (
+            patterns.join(forest.groupBy("row").agg(F.sum("links").alias("links")), "row", "left")
+            .join(connected_components(forest.select("row", "root")), F.expr("row = node"), "left")
+            .selectExpr("pattern", "copies AS total", "links", "nvl(component, row) AS component")
+        )
+        enough = f"100 * n_shared >= {percent} * (2 * n_shingles - n_shared)"
+        links = f"zeroifnull(links) + if({enough}, total - copies, 0) AS links"
+        members = lookup(self._matrix, linked_patterns, "pattern")
+        return members.selectExpr("row", "component", links).where("links > 0")
+
+    def groups(self) -> DataFrame:
+        """One row per document, without ever listing the pairs of a group.
+
+        `component_id` is the smallest id that links lead to, `n_links` the number of documents
+        linked directly, and `is_first` marks the one id and text that stand for each group.
+        """
         grouped = (
-            self._sets.join(forest.groupBy("row").agg(F.sum("links").alias("links")), "row", "left")
+            self._sets.join(self._linked_sets(), "row", "left")
             .where("copies > 1 OR links > 0")
-            .join(connected_components(forest.select("row", "root")), F.expr("row = node"), "left")
             .selectExpr(
                 "row",
                 "first",

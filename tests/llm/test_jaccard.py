@@ -21,7 +21,7 @@ from tests.llm.corpus import (
 
 
 def hard_corpus() -> list[str | None]:
-    """Families near the threshold, a chain, exact ties, nested texts and a shared passage."""
+    """Families near the threshold, a chain, ties, nested texts, a passage and templates."""
     random = Random(1)
     base, passage, long = prose(random, 100), prose(random, 60), prose(random, 20_000)
     texts = [edited(random, base, random.randint(0, 3)) for _ in range(150)]
@@ -32,6 +32,10 @@ def hard_corpus() -> list[str | None]:
     texts += [" ".join(nested[:length]) for length in (8, 9, 35, 36, 44, 54, 55)]
     texts += [f"{passage} {prose(random, random.randint(1, 30))}" for _ in range(60)]
     texts += [" ".join(random.choices("ab", k=random.randint(1, 90))) for _ in range(60)]
+    for blank in (3, 11, 16):
+        template = prose(random, 84)
+        texts += [f"{template} {prose(random, blank)}" for _ in range(5)] * 2
+    texts.append(template)
     texts += [long, edited(random, long, 400), edited(random, long, 600), *ODD_TEXTS, *ODD_TEXTS]
     random.shuffle(texts)
     return texts
