@@ -56,7 +56,8 @@ class WordCutter:
 
     def __init__(self, definition: dict) -> None:
         added = definition["added_tokens"]
-        if any(t[rule] for t in added for rule in ("normalized", "single_word", "lstrip", "rstrip")):
+        matching_rules = ("normalized", "single_word", "lstrip", "rstrip")
+        if any(token[rule] for token in added for rule in matching_rules):
             raise ValueError("only added tokens that match the raw text as it is are supported")
         # No UTF-8 text holds the byte FF, which therefore tells a special token from a word.
         self.special_ids = {b"\xff" + token["content"].encode(): token["id"] for token in added}
@@ -186,7 +187,13 @@ def encode(
     return map_rows(docs, keep, added, tokenize, limit=_SLICE_BYTES)
 
 
-def decode(encoded: DataFrame, vocabulary: Vocabulary, *, keep: Sequence[str] = DOC_ID) -> DataFrame:
+def decode(
+    encoded: DataFrame, vocabulary: Vocabulary, *, keep: Sequence[str] = DOC_ID
+) -> DataFrame:
     """Add the text `decoded` from `ids`. A null list gives an empty text; an unknown id fails."""
     shared = encoded.sparkSession.sparkContext.broadcast(vocabulary)
-    return map_rows(encoded, keep, "decoded string", lambda ids: [shared.value.decode(ids)], ["ids"])
+
+    def detokenize(ids: pa.ListArray) -> Columns:
+        return [shared.value.decode(ids)]
+
+    return map_rows(encoded, keep, "decoded string", detokenize, inputs=["ids"])

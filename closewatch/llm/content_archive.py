@@ -85,8 +85,8 @@ class ContentArchive:
         is_hot = F.col("digest").isin(hot)
         joined = addressed.where(~is_hot).join(self.payloads, "digest", "left")
         if hot:
-            spread = salted_join(addressed.where(is_hot), self.payloads.where(is_hot), ["digest"], "left")
-            joined = joined.unionByName(spread)
+            crowd, shared = addressed.where(is_hot), self.payloads.where(is_hot)
+            joined = joined.unionByName(salted_join(crowd, shared, ["digest"], "left"))
 
         complaint = F.concat(F.lit("the archive has lost or altered payload "), "digest")
         intact = F.sha2("payload", 256) == F.col("digest")

@@ -33,8 +33,8 @@ def draw_examples(
 ) -> Examples:
     """A sample of whole `docs` (`doc_id`, `text`) that have `labels` (`doc_id`, `label`).
 
-    It holds at most `max_examples` texts of `max_bytes` together, and is drawn by hash, so it is the
-    same in every run. Null ids, and labels other than 0 and 1, are ignored. A text with several
+    It holds at most `max_examples` texts of `max_bytes` together, and is drawn by hash, so it is
+    the same in every run. Null ids, and labels other than 0 and 1, are ignored. A text with several
     labels has the highest.
     """
     usable = labels.select("doc_id", "label").where("doc_id IS NOT NULL AND label IN (0, 1)")

@@ -13,6 +13,7 @@ share of all tokens are broadcast, which bounds their number and leaves no hot k
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -55,6 +56,10 @@ def _spelling_groups(words: Words, n_groups: int) -> np.ndarray:
     return 2 * opening + _ENDS_SENTENCE[words.octets[words.ends - 1]]
 
 
+def _with_ends(symbols: np.ndarray, words: Words) -> np.ndarray:
+    return np.insert(symbols, words.bounds[1:], END)
+
+
 def _count_words(texts: DataFrame, n_groups: int) -> DataFrame:
     """Every distinct token's `word`, spelling `group` and `count`. The end is the empty word."""
 
@@ -86,7 +91,7 @@ class Lexicon:
         return len(self.masses) - self.n_groups
 
     def look_up(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's place among the frequent ones, or their number if it is rare; and its symbol."""
+        """Each word's place among the frequent ones (past them if rare), and its symbol."""
         places = pc.index_in(words.strings(), self.words).fill_null(len(self.words)).to_numpy()
         has_own = places < min(len(self.words), self.first_group - 1)
         grouped = self.first_group + _spelling_groups(words, self.n_groups)
@@ -115,7 +120,7 @@ def _train(texts: DataFrame, lexicon: Lexicon, settings: TrainingSettings) -> Ne
             trainer, n_tokens = Trainer(start, rate, settings.window), 0
             for piece in pieces:
                 words = Words.of(piece.column(0))
-                stream = np.insert(shared.value.look_up(words)[1], words.bounds[1:], END)
+                stream = _with_ends(shared.value.look_up(words)[1], words)
                 trainer.learn(stream)
                 n_tokens += len(stream)
             if n_tokens:
@@ -148,7 +153,7 @@ class LanguageModel:
     n_distinct: int
 
     @classmethod
-    def fit(cls, docs: DataFrame, settings: TrainingSettings = TrainingSettings()) -> "LanguageModel":
+    def fit(cls, docs: DataFrame, settings: TrainingSettings = TrainingSettings()) -> Self:
         """Count and learn all of `docs`. A null or empty text is an end alone."""
         texts = docs.select("text")
         counts = stash(_count_words(texts, _n_groups(settings.shape)), "word-counts")
@@ -200,9 +205,10 @@ class LanguageModel:
             words = Words.of(texts)
             places, symbols = lexicon.look_up(words)
             text, n_tokens = owners(words.counts), words.counts + 1
-            of_symbols = network.log_likelihoods(np.insert(symbols, words.bounds[1:], END), n_tokens)
+            of_symbols = network.log_likelihoods(_with_ends(symbols, words), n_tokens)
 
-            count_logs, mass_logs = np.log10(np.append(lexicon.counts, 0) + 1), np.log10(lexicon.masses)
+            count_logs = np.log10(np.append(lexicon.counts, 0) + 1)
+            mass_logs = np.log10(lexicon.masses)
             grouped = np.flatnonzero(symbols >= lexicon.first_group)
             within_group = count_logs[places[grouped]] - mass_logs[symbols[grouped]]
             rare = np.flatnonzero(places == len(lexicon.words))

@@ -52,8 +52,9 @@ def _term_counts(texts: pa.Array) -> Iterator[np.ndarray]:
             _BAND_OF_LENGTH.take(words.ends - words.starts, mode="clip"),
             ~changes(row, hashes),
         )
-        terms = (hashes % _WORD_TERMS).view(np.int64), _WORD_TERMS + np.ravel_multi_index(traits, _SHAPES)
-        cells = np.concatenate([row * _TERMS + term for term in terms])
+        spellings = (hashes % _WORD_TERMS).view(np.int64)
+        shapes = _WORD_TERMS + np.ravel_multi_index(traits, _SHAPES)
+        cells = np.concatenate([row * _TERMS + spellings, row * _TERMS + shapes])
         yield np.bincount(cells, minlength=len(block) * _TERMS).reshape(-1, _TERMS)
 
 

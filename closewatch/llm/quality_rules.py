@@ -75,9 +75,10 @@ def text_statistics(texts: DataFrame, keep: Sequence[str]) -> DataFrame:
             words, slice(words, 2, size(words)), slice(words, 3, size(words)),
             sequence(0, size(words)))
         AS array<struct<first: string, second: string, third: string, at: int>>))"""
-    repeats = """filter(sequence(0, size(windows) - 1), i ->
-        i > 0 AND windows[i].third <=> windows[i - 1].third
-        AND windows[i].second <=> windows[i - 1].second AND windows[i].first = windows[i - 1].first)"""
+    repeats = """filter(sequence(0, size(windows) - 1), i -> i > 0
+        AND windows[i].third <=> windows[i - 1].third
+        AND windows[i].second <=> windows[i - 1].second
+        AND windows[i].first = windows[i - 1].first)"""
     covered = f"""transform({repeats}, i -> concat(
         sequence(windows[i].at, windows[i].at + 2),
         sequence(windows[i - 1].at, windows[i - 1].at + 2)))"""

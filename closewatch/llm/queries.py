@@ -128,25 +128,29 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's credentials as `kind:start:end`, with counts and a digest of the base kinds."""
+    """Every document's credentials as `kind:start:end`, with counts and a digest of the base kinds.
+
+    `spans` are whole matches, and `secret_spans` just the secrets within them.
+    """
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("findings", lambda found: found.kind.isin(*kinds))
 
-    def spelt(findings: Column) -> Column:
-        return F.transform(findings, lambda one: F.concat_ws(":", one.kind, one.start, one.end))
+    def spelt(findings: Column | str, start: str = "start") -> Column:
+        return F.transform(findings, lambda one: F.concat_ws(":", one.kind, one[start], one.end))
 
     base_kinds = [rule.kind for rule in secret_scan.BASE_RULES]
     return secret_scan.find_secrets(read_table(spark, data_dir, "documents")).select(
         "doc_id",
         *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds),
         _digest(spelt(of_kind(*base_kinds)), ",").alias("base_sha256"),
-        F.array_join(spelt(F.col("findings")), ",").alias("spans"),
+        F.array_join(spelt("findings"), ",").alias("spans"),
+        F.array_join(spelt("findings", "secret_start"), ",").alias("secret_spans"),
     )
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's text statistics, and whether the fixed rules and the outlier test keep it."""
+    """Every document's statistics, and whether the fixed rules and the outlier test keep it."""
     return quality_rules.judge_quality(read_table(spark, data_dir, "documents"))
 
 

@@ -57,7 +57,7 @@ def _softmax(logits: np.ndarray, chosen: np.ndarray) -> np.ndarray:
 
 
 class Network:
-    """The parts of a network, as views of one flat vector of `weights`. Gradients have this form too."""
+    """A network's parts, or their gradients, as views of one flat vector of `weights`."""
 
     def __init__(self, shape: Shape, weights: np.ndarray | None = None) -> None:
         sizes = [math.prod(matrix) for matrix in shape.matrices]
@@ -66,7 +66,8 @@ class Network:
         if weights is not None:
             self.weights[:] = weights
         parts = map(np.reshape, np.split(self.weights, np.cumsum(sizes)[:-1]), shape.matrices)
-        self.embedding, self.inward, self.bias, self.recurrent, self.to_class, self.to_member = parts
+        self.embedding, self.inward, self.bias, self.recurrent, *outputs = parts
+        self.to_class, self.to_member = outputs
 
     def __reduce__(self) -> tuple:
         return Network, (self.shape, self.weights)
@@ -88,7 +89,7 @@ class Network:
     def _step(self, gates: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The next state, and what the last one offered to the candidate.
 
-        `gates` comes as the input's share of reset, update and candidate, and leaves as their values.
+        `gates` brings the input's share of reset, update and candidate, and takes their values.
         """
         size = self.shape.hidden
         recalled = self.recurrent @ state
@@ -213,7 +214,8 @@ class Trainer:
         """One pass over `stream`, cut into lanes. The last lane is filled up from the start."""
         lanes = int(np.clip(len(stream) // (self._window * _MIN_UPDATES), 1, _MAX_LANES))
         steps = math.ceil(len(stream) / lanes)
-        inputs, targets = (np.resize(x, (lanes, steps)).T.copy() for x in (np.roll(stream, 1), stream))
+        inputs = np.resize(np.roll(stream, 1), (lanes, steps)).T.copy()
+        targets = np.resize(stream, (lanes, steps)).T.copy()
         state = np.zeros((self.network.shape.hidden, lanes), np.float32)
         for first in range(0, steps, self._window):
             window = slice(first, first + self._window)

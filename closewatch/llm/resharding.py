@@ -61,8 +61,8 @@ def _quotas(
     files: Sequence[ShardFile], capacities: Sequence[int], cost: Callable[[int, int], int]
 ) -> dict[str, dict[int, int]]:
     """How many bytes of each file go to which shard."""
-    shards = range(len(capacities))
-    tariffs = {old: tuple(cost(old, new) for new in shards) for old in {file.shard for file in files}}
+    old_shards, new_shards = {file.shard for file in files}, range(len(capacities))
+    tariffs = {old: tuple(cost(old, new) for new in new_shards) for old in old_shards}
     # Old shards with the same costs, such as all that are given up, are one supplier.
     suppliers: dict[tuple[int, ...], list[ShardFile]] = {}
     for file in files:
@@ -94,7 +94,7 @@ class Shards:
 
     @classmethod
     def of_table(cls, spark: SparkSession, path: str) -> "Shards":
-        """A Parquet table with a `text` column, taken as one shard per file from the largest down."""
+        """A Parquet table with a `text` column, as one shard per file from the largest down."""
         docs = spark.read.option("recursiveFileLookup", True).parquet(path)
         return cls(docs.limit(0), [ShardFile(n, *file) for n, file in enumerate(_measure(docs))])
 
@@ -102,8 +102,8 @@ class Shards:
     def load(cls, spark: SparkSession, folder: str) -> "Shards":
         """What `reshard` left in `folder`."""
         files = spark.read.parquet(f"{folder}/manifest").select(*ShardFile._fields, "first_slot")
-        ordered = files.orderBy("shard", "first_slot").collect()
-        return cls(spark.read.parquet(f"{folder}/columns"), [ShardFile(*row[:-1]) for row in ordered])
+        ordered = [ShardFile(*row[:-1]) for row in files.orderBy("shard", "first_slot").collect()]
+        return cls(spark.read.parquet(f"{folder}/columns"), ordered)
 
     @property
     def size(self) -> int:
@@ -128,10 +128,11 @@ class Shards:
         return self.empty.sparkSession.createDataFrame(pa.Table.from_pylist(records, schema))
 
     def documents(self) -> DataFrame:
-        """All rows, each with its `shard` and its `slot` there, which counts from 0 without gaps."""
+        """All rows, each with its `shard` and its `slot` there: from 0, without gaps."""
         columns = passed_through(self.empty.columns, ["shard", "slot"])
         if not self.files:
-            return self.empty.select(*map(named, columns), F.expr("0 AS shard"), F.expr("0L AS slot"))
+            nothing = self.empty.select(*map(named, columns))
+            return nothing.selectExpr("*", "0 AS shard", "0L AS slot")
         located = self._read([file.path for file in self.files]).drop("size")
         return located.join(broadcast_if_few(self._manifest()), "path").select(
             *(F.col("row")[name].alias(name) for name in columns),
@@ -140,7 +141,7 @@ class Shards:
         )
 
     def _routes(self, quotas: dict[str, dict[int, int]]) -> dict[str, list[int]]:
-        """The new shard of each block of each file. Row i is in block i modulo the list's length."""
+        """Per file, each block's new shard. Row i is in block i modulo their number."""
         routes = {path: [max(quota, key=quota.get)] for path, quota in quotas.items()}
         if split := [path for path, quota in quotas.items() if len(quota) > 1]:
             block = (F.col("row_index") % _BLOCKS_PER_SPLIT_FILE).alias("block")
@@ -152,6 +153,21 @@ class Shards:
                 quotas[path][shard] -= size
         return routes
 
+    def _rewrite(self, routes: dict[str, list[int]], folder: str) -> list[ShardFile]:
+        spark, column = self.empty.sparkSession, "shard"
+        while column in map(str.lower, self.empty.columns):
+            column = f"new_{column}"
+        plan = spark.createDataFrame(pa.table({"path": list(routes), "to": list(routes.values())}))
+        routed = self._read(list(routes)).join(broadcast_if_few(plan), "path")
+        shard = F.expr("to[int(row_index % size(to))]").alias(column)
+        routed.select("row.*", shard).write.partitionBy(column).parquet(folder)
+
+        written = spark.read.schema(self.empty.schema).parquet(folder, recursiveFileLookup=True)
+        return [
+            ShardFile(int(path.split("/")[-2].removeprefix(f"{column}=")), path, rows, size)
+            for path, rows, size in _measure(written)
+        ]
+
     def reshard(
         self, capacities: Sequence[int], folder: str, cost: Callable[[int, int], int] = moved_bytes
     ) -> "Shards":
@@ -162,22 +178,13 @@ class Shards:
         remain part of their shard. Blocks are not divided, so a shard can be off by less than a
         block per transfer. Rows are moved as they are, nulls and repeats included.
         """
-        spark = self.empty.sparkSession
         routes = self._routes(_quotas(self.files, capacities, cost))
         files = [file for file in self.files if set(routes[file.path]) == {file.shard}]
-        moving = sorted(routes.keys() - {file.path for file in files})
+        for untouched in files:
+            del routes[untouched.path]
         self.empty.write.parquet(f"{folder}/columns")
-        if moving:
-            column = "shard"
-            while column in map(str.lower, self.empty.columns):
-                column = f"new_{column}"
-            plan = spark.createDataFrame(pa.table({"path": moving, "to": [routes[p] for p in moving]}))
-            routed = self._read(moving).join(broadcast_if_few(plan), "path")
-            shard = F.expr("to[int(row_index % size(to))]").alias(column)
-            routed.select("row.*", shard).write.partitionBy(column).parquet(f"{folder}/files")
-            reader = spark.read.schema(self.empty.schema).option("recursiveFileLookup", True)
-            for path, rows, size in _measure(reader.parquet(f"{folder}/files")):
-                files.append(ShardFile(int(path.split("/")[-2].split("=")[1]), path, rows, size))
+        if routes:
+            files += self._rewrite(routes, f"{folder}/files")
         resharded = Shards(self.empty, files)
         resharded._manifest().write.parquet(f"{folder}/manifest")
         return resharded

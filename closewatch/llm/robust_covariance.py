@@ -1,7 +1,7 @@
 """Minimum-covariance-determinant estimates for many cohorts at once, with DataFrame functions only.
 
-The concentration steps are those of Rousseeuw and Van Driessen (Technometrics 1999), from a start at
-the medians and with a ridge as in Boudt et al. (Statistics and Computing 2020). A step needs the
+The concentration steps are those of Rousseeuw and Van Driessen (Technometrics 1999), from a start
+at the medians and with a ridge as in Boudt et al. (Statistics and Computing 2020). A step needs the
 moments of each cohort's nearest points. It sums moments by narrow rings of distance before the
 shuffle, and takes rings from the inside out, the last one in part. So every point counts in every
 step, nothing is sorted but rings, and a cohort may be of any size.
@@ -91,7 +91,7 @@ class RobustCovariance:
                 break
 
     def with_distances(self, points: DataFrame) -> DataFrame:
-        """Add the cohort's `population` and the `squared_distance` of Mahalanobis from its centre."""
+        """Add the cohort's `population` and each point's Mahalanobis `squared_distance`."""
         if self._n_cohorts <= _MAX_BROADCAST_COHORTS:
             joined = points.join(F.broadcast(self.estimates), "cohort", "left")
         else:
@@ -126,7 +126,9 @@ class RobustCovariance:
                 for i in self._axes
             ),
         )
-        spread = {(i, i): f"pow((q{i}[2] - q{i}[0]) / {_NORMAL_QUARTILE_RANGE}, 2)" for i in self._axes}
+        spread = {
+            (i, i): f"pow((q{i}[2] - q{i}[0]) / {_NORMAL_QUARTILE_RANGE}, 2)" for i in self._axes
+        }
         return self._estimate(quartiles, [f"q{i}[1]" for i in self._axes], spread)
 
     def _concentrate(self, points: DataFrame) -> DataFrame:

@@ -9,9 +9,10 @@ text drown it. Two steps remove that noise. Each word and its stem are written a
 so that only these match. And the training text is cut down to the codes that lean to its own class.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import compress, pairwise
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +37,7 @@ _MIN_RATIO = 5
 _MIN_STATISTIC = 11
 
 # zstandard stores a block as it is unless it shrinks by some bytes, which would hide one match, and
-# it seeks no match in the last bytes. So a window has a lead-in that shrinks and a lead-out that cannot.
+# seeks no match in the last bytes. So a lead-in that shrinks and a lead-out frame each window.
 _LEAD_IN, _LEAD_OUT = bytes(64), bytes(range(1, 17))
 
 
@@ -48,7 +49,7 @@ def _coded(texts: pa.Array) -> list[np.ndarray]:
 
 
 def _leaning(own: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, int]:
-    """The words that lean to the first sorted bag, most telling first, and how many are beyond doubt."""
+    """The codes that lean to the first sorted bag, most telling first, and how many are sure."""
     if not len(own) or not len(other):
         return own[:0], 0
     starts, here = runs(own)
@@ -74,41 +75,43 @@ def _train_dictionary(texts: list[np.ndarray], telling: np.ndarray, size: int) -
     return zstandard.train_dictionary(size, samples, k=32, d=_CODE_BYTES, split_point=1).as_bytes()
 
 
+def _compressor(dictionary: bytes) -> Callable[[bytes], bytes]:
+    """Only the dictionary's content counts: the lead-in keeps its entropy tables from loading."""
+    matching = zstandard.ZstdCompressionParameters(
+        strategy=zstandard.STRATEGY_GREEDY, window_log=20, hash_log=17, search_log=2, min_match=6
+    )
+    content = zstandard.ZstdCompressionDict(_LEAD_IN + dictionary)
+    return zstandard.ZstdCompressor(dict_data=content, compression_params=matching).compress
+
+
 @dataclass(frozen=True)
 class Dictionaries:
     ordinary: bytes
     toxic: bytes
 
     @classmethod
-    def train(cls, ordinary: list[np.ndarray], toxic: list[np.ndarray], size: int) -> "Dictionaries":
+    def train(cls, ordinary: list[np.ndarray], toxic: list[np.ndarray], size: int) -> Self:
         """From the distinct words of each text. Both classes keep equally many telling words."""
         bags = [np.sort(np.concatenate([np.empty(0, np.uint64), *x])) for x in (ordinary, toxic)]
         ranked, sure = zip(_leaning(*bags), _leaning(*bags[::-1]))
         count = min(max(sure), size // _CODE_BYTES)
-        return cls(*(_train_dictionary(x, r[:count], size) for x, r in zip((ordinary, toxic), ranked)))
+        return cls(
+            _train_dictionary(ordinary, ranked[0][:count], size),
+            _train_dictionary(toxic, ranked[1][:count], size),
+        )
 
     def savings(self, texts: list[np.ndarray], window_words: int) -> list[np.ndarray]:
         """Per text, how many bytes fewer each window takes with the toxic dictionary."""
-        matching = zstandard.ZstdCompressionParameters(
-            strategy=zstandard.STRATEGY_GREEDY, window_log=20, hash_log=17, search_log=2, min_match=6
-        )
-        # Only the dictionaries' content counts; the lead-in keeps their entropy tables from loading.
-        ordinary, toxic = (
-            zstandard.ZstdCompressor(
-                dict_data=zstandard.ZstdCompressionDict(_LEAD_IN + content),
-                compression_params=matching,
-            ).compress
-            for content in (self.ordinary, self.toxic)
-        )
+        ordinary, toxic = _compressor(self.ordinary), _compressor(self.toxic)
 
         def saving(window: np.ndarray) -> int:
             framed = _LEAD_IN + window.tobytes() + _LEAD_OUT
             return len(ordinary(framed)) - len(toxic(framed))
 
-        return [
-            np.array([saving(text[at : at + window_words]) for at in range(0, len(text), window_words)])
-            for text in texts
-        ]
+        def windows(text: np.ndarray) -> Iterator[np.ndarray]:
+            return (text[at : at + window_words] for at in range(0, len(text), window_words))
+
+        return [np.fromiter(map(saving, windows(text)), np.int64) for text in texts]
 
 
 def _evidence(savings: list[np.ndarray], threshold: int) -> np.ndarray:
@@ -118,7 +121,8 @@ def _evidence(savings: list[np.ndarray], threshold: int) -> np.ndarray:
     counted = np.where(saved >= threshold, saved, 0)
     total, peak = np.bincount(text, counted, len(savings)), np.zeros(len(savings))
     np.maximum.at(peak, text, counted)
-    return np.column_stack([np.ones(len(savings)), *np.log1p([total, total / windows.clip(1), peak])])
+    mean = total / windows.clip(1)
+    return np.column_stack([np.ones(len(savings)), *np.log1p([total, mean, peak])])
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
@@ -136,7 +140,8 @@ def _fit_logistic(evidence: np.ndarray, labels: np.ndarray) -> tuple[float, np.n
         curvature = (evidence.T * scores * (1 - scores)) @ evidence + ridge
         weights -= np.linalg.solve(curvature, evidence.T @ (scores - labels) + ridge @ weights)
     if weights[1:].min() < 0:
-        return _fit_logistic(evidence * (np.arange(len(weights)) != weights[1:].argmin() + 1), labels)
+        others = np.arange(len(weights)) != 1 + weights[1:].argmin()
+        return _fit_logistic(evidence * others, labels)
     return np.logaddexp(0, (1 - 2 * labels) * (evidence @ weights)).sum(), weights
 
 
@@ -150,7 +155,7 @@ class ToxicityModel:
     @classmethod
     def fit(
         cls, examples: Examples, window_words: int = 32, dictionary_bytes: int = 32 << 10
-    ) -> "ToxicityModel":
+    ) -> Self:
         """Train the dictionaries, and calibrate on savings of texts that they had not seen.
 
         With examples of one class only, all texts score alike; with none, they score a half.
@@ -160,8 +165,9 @@ class ToxicityModel:
         fold = np.arange(len(texts)) % _FOLDS
 
         def trained(on: np.ndarray) -> Dictionaries:
-            chosen = (np.flatnonzero(on & (examples.labels == label)) for label in (0, 1))
-            return Dictionaries.train(*([word_sets[i] for i in x] for x in chosen), dictionary_bytes)
+            ordinary = list(compress(word_sets, on & (examples.labels == 0)))
+            toxic = list(compress(word_sets, on & (examples.labels == 1)))
+            return Dictionaries.train(ordinary, toxic, dictionary_bytes)
 
         savings = []
         for left_out in range(_FOLDS):

@@ -8,7 +8,7 @@ def _cheapest_path(
 ) -> tuple[list[int], list[int]]:
     """Suppliers and receivers along a cheapest way from spare supply to spare room, from its end.
 
-    Supplier i sends more to receiver i and, unless it is the last, that much less to receiver i + 1.
+    Supplier i sends more to receiver i, and that much less to receiver i + 1 if there is one.
     """
     to_supplier, to_receiver = np.where(supply > 0, 0, np.inf), np.full(len(room), np.inf)
     relieved_by, fed_by = np.full(len(supply), -1), np.full(len(room), -1)

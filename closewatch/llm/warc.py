@@ -9,6 +9,7 @@ import io
 import re
 from collections.abc import Iterator
 from datetime import UTC, datetime
+from string import ascii_uppercase
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -92,10 +93,10 @@ def field(name: str) -> Column:
 
 
 def base32_of_sha1(hex_digits: Column) -> Column:
-    """A SHA-1 digest in the alphabet of RFC 4648, as WARC writes it: 8 letters for 10 hex digits."""
+    """A SHA-1 digest in the alphabet of RFC 4648, as WARC writes it."""
     parts = (F.conv(F.substring(hex_digits, start, 10), 16, 32) for start in range(1, 40, 10))
     digits = F.concat(*(F.lpad(part, 8, "0") for part in parts))
-    return F.translate(digits, "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
+    return F.translate(digits, f"0123456789{ascii_uppercase[:22]}", f"{ascii_uppercase}234567")
 
 
 def _head(first_line: str, fields: dict[str, Column]) -> Column:

@@ -1,8 +1,8 @@
 """Byte-pair encoding of many words at once, by one depth-first walk of their trie.
 
 Without its last token, an encoding is the encoding of the remaining prefix. So a trie node needs to
-know just the last token of its own prefix, and shares the rest with its ancestors. That token is the
-only one which ends at the node and would not merge across its border with the last token before it.
+know just the last token of its own prefix, and shares the rest with its ancestors. That is the one
+token which ends at the node and would not merge across its border with the last token before it.
 See Berglund and van der Merwe, "Formalizing BPE Tokenization" (NCMA 2023).
 
 A token is spelt with one character per byte, whose code is the byte's value, raised by `WORD_END`
@@ -124,7 +124,7 @@ class MergeTable:
     def _walk(self, trie: WordTrie) -> tuple[array, array]:
         """Each leaf's tokens from last to first, and where in that array each leaf ends.
 
-        The state of the path is, per depth, the last token and the longest tail that begins a token.
+        The path's state is, per depth, the last token and the longest tail that begins a token.
         """
         codes = trie.octets + self._word_end * trie.is_leaf
         symbols = codes.astype("<u2").tobytes().decode("utf-16-le")

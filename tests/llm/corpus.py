@@ -33,7 +33,8 @@ _FOLD = str.maketrans(ascii_uppercase, ascii_lowercase)
 
 
 def prose(random: Random, n_words: int, letters: str = ascii_lowercase) -> str:
-    return " ".join("".join(random.choices(letters, k=random.randint(3, 7))) for _ in range(n_words))
+    words = (random.choices(letters, k=random.randint(3, 7)) for _ in range(n_words))
+    return " ".join(map("".join, words))
 
 
 def edited(random: Random, text: str, n_edits: int) -> str:

@@ -26,7 +26,12 @@ def record(kind: str, content_type: str, block: bytes) -> bytes:
 
 
 def response(payload: bytes, server: bytes = b"a") -> bytes:
-    return record("response", "application/http", b"HTTP/1.0 200 OK\r\nServer: %b\r\n\r\n%b" % (server, payload))
+    message = b"HTTP/1.0 200 OK\r\nServer: %b\r\n\r\n%b" % (server, payload)
+    return record("response", "application/http", message)
+
+
+def digest(text: str) -> str:
+    return base64.b32encode(hashlib.sha1(text.encode()).digest()).decode()
 
 
 def unzipped(folder: Path) -> bytes:
@@ -39,7 +44,8 @@ def test_files_come_back_byte_for_byte_with_each_payload_stored_once(spark, tmp_
     second = response(tricky, b"\xff") + response(b"z" * 3_000_000) + response(tricky) * 1200
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "1.warc").write_bytes(first)
-    (tmp_path / "in" / "2.warc.gz").write_bytes(gzip.compress(second[:9]) + gzip.compress(second[9:]))
+    two_members = gzip.compress(second[:9]) + gzip.compress(second[9:])
+    (tmp_path / "in" / "2.warc.gz").write_bytes(two_members)
 
     ContentArchive.of_records(warc.read_warc(spark, str(tmp_path / "in")), str(tmp_path / "store"))
     archive = ContentArchive(spark, str(tmp_path / "store"))
@@ -51,15 +57,18 @@ def test_files_come_back_byte_for_byte_with_each_payload_stored_once(spark, tmp_
 
 @pytest.mark.parametrize("min_revisit_bytes", [0, 3])
 def test_later_copies_of_a_page_revisit_the_first(spark, tmp_path, min_revisit_bytes):
-    pages = [(9, "é\r\n\r\n"), (4, "é\r\n\r\n"), (4, "é\r\n\r\n"), (None, "é\r\n\r\n"), (1, None), (2, "")]
-    urls = ["http://a.example/\r\nWARC-Type: forged", None, None, "", "u", "u"]
-    table = pa.table({"page_id": [p[0] for p in pages], "html": [p[1] for p in pages], "url": urls})
-    rows = spark.createDataFrame(table).withColumns({n: F.lit(0) for n in ("digest", "size", "header")})
+    pages = {
+        "page_id": [9, 4, 4, None, 1, 2],
+        "html": ["é\r\n\r\n"] * 4 + [None, ""],
+        "url": ["http://a.example/\r\nWARC-Type: forged", None, None, "", "u", "u"],
+        **dict.fromkeys(("digest", "size", "header"), ["extra"] * 6),
+    }
+    rows = spark.createDataFrame(pa.table(pages))
 
     archive = ContentArchive.of_pages(rows, str(tmp_path / "store"), NOON, min_revisit_bytes)
     warc.write_warc(archive.records(), str(tmp_path / "out"))
 
-    full, empty = (base64.b32encode(hashlib.sha1(x.encode()).digest()).decode() for x in ("é\r\n\r\n", ""))
+    full, empty = digest("é\r\n\r\n"), digest("")
     assert values(warc.list_pages(warc.read_warc(spark, str(tmp_path / "out")))) == [
         (None, 6, full, "revisit", 4),
         (1, 0, empty, "response", None),
@@ -80,7 +89,8 @@ def test_payloads_are_joined_in_place_and_verified(spark, tmp_path):
         plan = physical_plan(archive.records())
     assert plan.count("Exchange") == 1 and "Bucketed: true" in plan
 
-    for damaged in (archive.payloads.withColumn("payload", F.lit(b"two")), archive.payloads.limit(0)):
+    altered = archive.payloads.withColumn("payload", F.lit(b"two"))
+    for damaged in (altered, archive.payloads.limit(0)):
         archive.payloads = damaged
         with pytest.raises(Exception, match="lost or altered"):
             archive.records().collect()

@@ -15,7 +15,8 @@ from closewatch.llm.bpe import Vocabulary, decode, encode
 from closewatch.llm.word_trie import WordTrie
 from tests.llm.corpus import ODD_TEXTS, column, documents, prose
 
-FRAGMENTS = ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "</w>", "'s", "'LL", "ΑΣ", " ", "aa"]
+FRAGMENTS = [" ", *"<|endoftext|> <|startoftext|> <|ENDOFTEXT|> </w> 's 'LL ΑΣ aa".split()]
+TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=4)).map("".join)
 
 
 @pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json"])
@@ -35,7 +36,7 @@ def assert_same_as_library(tokenizers: tuple[Vocabulary, Tokenizer], texts: list
     assert (ids.to_pylist(), vocabulary.decode(ids).to_pylist()) == expected(library, texts)
 
 
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=4)).map("".join), min_size=1))
+@given(st.lists(TEXTS, min_size=1))
 @settings(deadline=None, database=None)
 def test_any_text(tokenizers, texts):
     assert_same_as_library(tokenizers, texts)

@@ -51,7 +51,8 @@ def test_neighbours_vote_as_a_full_sort_of_all_cosines_says(spark):
     texts += [prose(random, 30_000), *ODD_TEXTS]
     docs = documents(spark, texts)
 
-    model = NeighbourModel.fit(docs, draw_examples(docs, labels(spark, dict(enumerate(truth[:300])))))
+    examples = draw_examples(docs, labels(spark, dict(enumerate(truth[:300]))))
+    model = NeighbourModel.fit(docs, examples)
     scored = score_quality(docs, model, neighbours=7)
 
     assert column(scored, "predicted")[300:601] == [*truth[300:], 1]
@@ -66,7 +67,8 @@ def test_neighbours_vote_as_a_full_sort_of_all_cosines_says(spark):
 def test_examples_that_tie_for_the_last_place_all_vote(spark):
     docs = documents(spark, ["a b", "a  b", "a\nb", "b a", "QQQQ!"])
     model = NeighbourModel.fit(docs, draw_examples(docs, labels(spark, {0: 1, 1: 0, 2: 0, 4: 1})))
-    assert column(score_quality(docs, model, neighbours=1), "score")[3] == pytest.approx(1 / 3, 0.01)
+    scores = column(score_quality(docs, model, neighbours=1), "score")
+    assert scores[3] == pytest.approx(1 / 3, rel=0.01)
 
 
 @pytest.mark.parametrize(("marks", "predicted"), [({}, 1), ({0: 0, 1: None}, 0), ({0: 1}, 1)])

@@ -20,7 +20,8 @@ WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 def benchmark(spark, items: list[tuple]):
     schema = pa.schema({"item_id": pa.int64(), "text": pa.string()})
-    return spark.createDataFrame(pa.table([[i[0] for i in items], [i[1] for i in items]], schema=schema))
+    rows = [dict(zip(schema.names, item)) for item in items]
+    return spark.createDataFrame(pa.Table.from_pylist(rows, schema))
 
 
 def by_brute_force(text: str | None, items: list[tuple]) -> tuple:

@@ -1,4 +1,4 @@
-"""Text statistics against plain loops, and the robust estimate against numpy. The junk is made up."""
+"""Statistics against plain loops, and the robust estimate against numpy. The junk is made up."""
 
 import re
 from collections import Counter
@@ -35,7 +35,8 @@ def test_statistics_are_exact_and_need_no_python(spark):
     random = Random(1)
     twice = prose(random, 15)
     texts = [*ODD_TEXTS, "a a a", "a a a a", "<#*$%&|>", prose(random, 49), prose(random, 50)]
-    texts += [f"{twice} {prose(random, n)} {twice}" for n in (29, 30)] + [prose(random, 30_000, "ab")]
+    texts += [f"{twice} {prose(random, n)} {twice}" for n in (29, 30)]
+    texts += [prose(random, 30_000, "ab")]
     texts += ["".join(random.choices("ab \n\t#", k=200)) for _ in range(20)]
 
     judged = judge_quality(documents(spark, texts))

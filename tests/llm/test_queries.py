@@ -10,9 +10,18 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from closewatch.llm import queries
+from closewatch.llm import queries, queries_sql
 from tests.builders import values
-from tests.llm.corpus import ODD_TEXTS, document_table, documents, edited, prose, write_table
+from tests.comparison import assert_matches_sql
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    column,
+    document_table,
+    documents,
+    edited,
+    prose,
+    write_table,
+)
 
 QUERIES = [
     queries.language_model_scores,
@@ -36,7 +45,8 @@ def sha256(text: str) -> str:
 @pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
 def test_empty_tables_give_no_rows(spark, sample_dir, tmp_path, query):
     for name in ("documents", "labels", "pages", "benchmark"):
-        write_table(tmp_path, name, pq.read_schema(Path(sample_dir, f"{name}.parquet")).empty_table())
+        schema = pq.read_schema(Path(sample_dir, f"{name}.parquet"))
+        write_table(tmp_path, name, schema.empty_table())
     assert query(spark, str(tmp_path)).collect() == []
 
 
@@ -44,13 +54,23 @@ def test_empty_tables_give_no_rows(spark, sample_dir, tmp_path, query):
     ("query", "label", "folds", "remainder"),
     [(queries.toxicity_scores, "toxic", 5, 0), (queries.quality_scores, "quality", 3, 1)],
 )
-def test_held_out_labels_of_the_sample_are_predicted(spark, sample_dir, query, label, folds, remainder):
-    rows = query(spark, sample_dir).join(queries.read_table(spark, sample_dir, "labels"), "doc_id").collect()
-    assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % folds == remainder) for row in rows)
+def test_held_out_labels_are_predicted(spark, sample_dir, query, label, folds, remainder):
+    labels = queries.read_table(spark, sample_dir, "labels")
+    rows = query(spark, sample_dir).join(labels, "doc_id").collect()
+    for row in rows:
+        assert row.held_out == (zlib.crc32(b"%d" % row.doc_id) % folds == remainder)
     right = [row.predicted == row[label] for row in rows if row.held_out]
     assert sum(right) >= 0.95 * len(right)
 
 
+@pytest.mark.parametrize(
+    "name", ["archived_pages", "benchmark_contamination", "near_duplicate_groups"]
+)
+def test_a_query_equals_its_sql(spark, sample_dir, name):
+    result = getattr(queries, name)(spark, sample_dir)
+    assert_matches_sql(result, getattr(queries_sql, name.upper()), sample_dir)
+
+
 def test_digests_spell_out_the_operators_results(spark, tmp_path):
     text = f"é token={'a' * 24} Bearer {'Z' * 20}"
     write_table(tmp_path, "documents", document_table([text, None, "A b"]))
@@ -96,8 +116,9 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
 
     survivors = [*texts[:41], leaky.replace("made-up", "[REDACTED]")]
     assert counts == [46, 43, 42, 42]
-    assert values(docs, "doc_id", "text", "n_chars") == [(n, t, len(t)) for n, t in enumerate(survivors)]
+    assert values(docs, "doc_id", "text") == list(enumerate(survivors))
+    assert column(docs, "n_chars") == list(map(len, survivors))
 
     given.write.parquet(str(tmp_path / "documents.parquet"))
     encoded = queries.word_vocabulary().encode(pa.array(survivors)).to_pylist()
-    assert values(corpus_pipeline.run(spark, str(tmp_path)), "doc_id", "ids") == list(enumerate(encoded))
+    assert column(corpus_pipeline.run(spark, str(tmp_path)), "ids") == encoded

@@ -66,7 +66,8 @@ def test_dear_routes_are_avoided_and_too_little_room_is_refused(spark, tmp_path)
 
     new = old.reshard([40, 20, 40, 40], str(tmp_path / "new"), across_racks)
 
-    assert set(values(new.documents(), "doc_id DIV 1000", "shard")) == {(0, 0), (0, 3), (1, 1), (1, 2)}
+    routes = set(values(new.documents(), "doc_id DIV 1000", "shard"))
+    assert routes == {(0, 0), (0, 3), (1, 1), (1, 2)}
     with pytest.raises(ValueError, match="capacity"):
         old.reshard([139], str(tmp_path / "small"))
 
@@ -75,7 +76,8 @@ def test_dear_routes_are_avoided_and_too_little_room_is_refused(spark, tmp_path)
 def test_odd_rows_all_arrive_in_even_shards_with_gapless_slots(spark, tmp_path, n_shards):
     random = Random(1)
     varied = ["é" * int(random.paretovariate(2) * 20) for _ in range(3000)]
-    old = stored(spark, tmp_path / "old", [*varied, "x" * 20_000], ODD_TEXTS, [], ["same"] * 900, [None])
+    files = [*varied, "x" * 20_000], ODD_TEXTS, [], ["same"] * 900, [None]
+    old = stored(spark, tmp_path / "old", *files)
 
     new = old.reshard(old.even_capacities(n_shards), str(tmp_path / "new"))
 

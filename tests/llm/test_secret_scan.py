@@ -63,7 +63,7 @@ def test_only_a_rule_without_mandatory_trigrams_scans_everything():
     queries = {rule.kind: trigram_query(rule.pattern) for rule in DEFAULT_RULES}
     assert [kind for kind, query in queries.items() if query == EVERY_TEXT] == ["hex"]
     assert queries["access"] == AllOf(frozenset({"aki", "kia"}))
-    assert not meets(queries["assign"], "a pass and a word, a secretion-free api".replace("cre", ""))
+    assert not meets(queries["assign"], "a pass, a word, an api and a key")
 
 
 def test_findings_are_exact_and_need_no_python(spark):
@@ -88,7 +88,8 @@ def test_a_stored_index_of_all_trigrams_serves_a_new_rule(spark, pattern):
 
 
 def test_candidates_are_the_intersection_of_postings(spark):
-    index = trigram_index.build_index(documents(spark, ["aki", "kia aki", "kia", "AKIA"], [0, 1, 2, 67]))
+    docs = documents(spark, ["aki", "kia aki", "kia", "AKIA"], [0, 1, 2, 67])
+    index = trigram_index.build_index(docs)
     assert values(trigram_index.candidates(index, [trigram_query("AKIA")])) == [(0, [2]), (1, [8])]
 
 
@@ -98,5 +99,6 @@ def test_masking_leaves_no_secret_and_changes_nothing_else(spark):
     masked = column(redacted, "text")
 
     assert redacted.columns == docs.columns
-    assert masked[: len(ODD_TEXTS) + 1] == [*ODD_TEXTS, '😀 é Token = "<>" and API_KEY:<>, apikey=short']
+    assert masked[: len(ODD_TEXTS)] == ODD_TEXTS
+    assert masked[len(ODD_TEXTS)] == '😀 é Token = "<>" and API_KEY:<>, apikey=short'
     assert not any(map(by_brute_force, masked))
