@@ -29,14 +29,14 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, with its credentials masked and `n_chars` moved by as much as the text."""
+    """Keep every document, with its credentials masked and `n_chars` changed to match."""
     without_text = docs.withColumn("n_chars", F.col("n_chars") - F.zeroifnull(F.length("text")))
     masked = secret_scan.redact_secrets(without_text)
     return masked.withColumn("n_chars", F.col("n_chars") + F.zeroifnull(F.length("text")))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's token `ids` and their number, and a digest of the text that they decode to."""
+    """Each document's token `ids` and their number, and a digest of the decoded text."""
     encoded = bpe.encode(docs, word_vocabulary(), decoded=True, keep=["doc_id", "lang", "source"])
     return encoded.withColumns(
         {"n_tokens": F.size("ids").cast("long"), "decoded_sha256": F.sha2("decoded", 256)}
