@@ -53,7 +53,7 @@ def broadcast_if_small(side: DataFrame) -> DataFrame:
 
 
 def _salts_of_hot_values(facts: DataFrame, key: Column) -> dict[int, int]:
-    """Into how many parts each hot value of `key` is cut: in proportion to its share of the rows."""
+    """Into how many parts each hot value of `key` is cut, in proportion to its share."""
     counts = facts.select(key.alias("key")).sample(_SAMPLED_SHARE, seed=1).rollup("key").count()
     large = counts.where(F.col("count") >= _HOT_ROWS * _SAMPLED_SHARE)
     sampled = dict(large.orderBy(F.desc("count"), "key").take(_HOTTEST_KEYS + 1))

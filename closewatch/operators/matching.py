@@ -156,7 +156,7 @@ def suggest_assets(
     """
     # Only then are two shared days in a row sure to agree, which is how candidates are found.
     if min_days < 2 or min_share <= 2 / 3:
-        raise ValueError("a proposal needs at least two days, and over two thirds of those compared")
+        raise ValueError("a proposal needs two days, and over two thirds of those compared")
     with_isin = lines.where(~parsing.any_missing("isin"))
     traded = materialize(with_isin.select("isin", "exchange_code").distinct())
     exported, known = traded.select("isin").distinct(), assets.select("isin").distinct()

@@ -17,7 +17,7 @@ _DIGITS = 20
 
 
 def file_order(rows: DataFrame, file_id: str) -> str:
-    """SQL that sorts files by id. In a path, runs of digits count as numbers: 2.csv before 10.csv."""
+    """SQL that sorts files by id. Digits in a path count as numbers: 2.csv before 10.csv."""
     if dict(rows.dtypes)[file_id] != "string":
         return file_id
     padded = f"regexp_replace({file_id}, '[0-9]+', '{'0' * _DIGITS}$0')"

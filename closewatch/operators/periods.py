@@ -37,7 +37,7 @@ def shortest_period(as_of: date) -> Column:
 
 
 def _later_date(as_of: date) -> str:
-    """SQL for a bar's date if it is after `as_of`. Ranked apart by this, such a bar always stays."""
+    """SQL for a bar's date if it is after `as_of`. Ranked apart by this, such a bar stays."""
     return f"if(bar_date > DATE '{as_of.isoformat()}', bar_date, NULL)"
 
 

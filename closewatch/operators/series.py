@@ -48,7 +48,7 @@ def recent_closes(prices: DataFrame, count: int, chosen: DataFrame | None = None
 
     Each scan task keeps only the newest dates that it has itself seen of an asset. Spark applies
     that limit before the shuffle, so older history never leaves the task, and a mass of copies of
-    one row stays as spread out as it was read. What is left travels on as one row per asset and task.
+    one row stays as spread out as it was read. The rest travels as one row per asset and task.
     """
     wanted = None if chosen is None else KeyFilter(chosen.select("asset_id"))
     closes = prices.where(HAS_CLOSE).select(*BAR_KEY, "close_price")

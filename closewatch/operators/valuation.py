@@ -1,6 +1,6 @@
 """The whole portfolio's value day by day, in the account's currency.
 
-No row per asset and day is ever made. Each asset contributes the changes on its own bars and trades.
+No row per asset and day is ever made. Each asset gives the changes on its own bars and trades.
 Those are summed per market in exact decimals, and converted only then.
 """
 
@@ -45,7 +45,7 @@ def implied_rates(trades: DataFrame, listings: DataFrame) -> DataFrame:
 
 
 def _changes(trades: DataFrame, prices: DataFrame) -> DataFrame:
-    """Per traded asset and `bar_date` with a bar or a trade: its `cash`, and how its shares moved."""
+    """Per traded asset and `bar_date` with a bar or trade: its `cash` and changed shares."""
     days = trades.groupBy("asset_id", F.expr("trade_date AS bar_date")).agg(
         F.expr("sum(quantity) AS bought"), F.expr("sum(trade_value - coalesce(fee, 0)) AS cash")
     )

@@ -121,7 +121,8 @@ days AS (SELECT bar_date AS value_date FROM closes UNION SELECT trade_date FROM
 rates AS (
   SELECT market, trade_date,
     median(abs(trade_value::DOUBLE / (quantity * price::DOUBLE))) AS rate
-  FROM trade_history JOIN listings USING (asset_id) WHERE quantity <> 0 AND price <> 0 GROUP BY ALL),
+  FROM trade_history JOIN listings USING (asset_id)
+  WHERE quantity <> 0 AND price <> 0 GROUP BY ALL),
 held AS (
   SELECT value_date, asset_id, market, sum(quantity) AS units,
     sum(trade_value - coalesce(fee, 0)) AS cash

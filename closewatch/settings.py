@@ -8,7 +8,7 @@ RUN_DATE_VARIABLE = "CLOSEWATCH_RUN_DATE"
 
 
 def today() -> date:
-    """The date that a run is for unless it is told one. A scheduler can pin it in the environment."""
+    """The date of a run that is not told one. A scheduler can pin it in the environment."""
     pinned = os.environ.get(RUN_DATE_VARIABLE)
     return date.fromisoformat(pinned) if pinned else date.today()
 

@@ -40,7 +40,7 @@ def make(spark: SparkSession, path: str) -> None:
 
 
 def literal_path(uri: str) -> str:
-    """A file's address as Spark reports it, in the form in which its readers find just that file."""
+    """A file's address as Spark reports it, in the form that makes it read just that file."""
     return re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri))
 
 

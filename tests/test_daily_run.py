@@ -92,8 +92,9 @@ def test_the_next_run_reads_only_what_is_new_and_equals_a_fresh_one(spark, insta
     deliver(landing, "LATER", 4, {3: 7, 4: 8})
     daily.daily_run(warehouse, vendor, day(10))
 
-    old_files = [*landing.rglob("*.csv"), *table.rglob("*.parquet")]
-    warehouse.append("price_history", frame(spark, "price_history", price_rows(3, range(9, 19), -9)))
+    old_deliveries = list(landing.rglob("*.csv"))
+    late_bars = price_rows(3, range(9, 19), first=-9)
+    warehouse.append("price_history", frame(spark, "price_history", late_bars))
     deliver(landing, "STALE", 5, {9: 0.5})
     write_lines(tmp_path / "tickers.json", '{"tickers": ["LATER", "UP", "STALE"]}')
     grown = {**warehouse.locations, "assets": str(tmp_path / "grown" / "assets.parquet")}
@@ -103,7 +104,7 @@ def test_the_next_run_reads_only_what_is_new_and_equals_a_fresh_one(spark, insta
     stored = values(afresh.history("price_history"))
     assert {entry[2:4] for entry in entries} == {(1, day(9)), (2, day(11)), (3, day(4))}
 
-    for delivery in (file for file in old_files if file.suffix == ".csv"):
+    for delivery in old_deliveries:
         write_lines(delivery, "header", f"{day(11)},1,1,1,777,1,0,0")
     assert values(daily.daily_run(warehouse, vendor, day(11))) == entries
     assert values(warehouse.history("price_history")) == stored

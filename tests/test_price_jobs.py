@@ -112,7 +112,7 @@ def test_copies_of_one_bar_are_staged_by_several_tasks(spark, tmp_path):
 
 def test_a_line_wider_than_its_own_header_is_set_aside(warehouse, tmp_path):
     six = "Date,Open,High,Low,Close,Volume"
-    files = {1: (f"{six},Dividends,Splits", ",0,0"), 2: (six, ""), 3: (f"{six},A,B,C", ',0,0,"1,5"')}
+    files = {1: (f"{six},A,B", ",0,0"), 2: (six, ""), 3: (f"{six},A,B,C", ',0,0,"1,5"')}
     for delivery_id, (header, rest) in files.items():
         path = tmp_path / "landing" / "yahoo_ticker=AAA" / f"delivery_id={delivery_id}" / "bars.csv"
         lines = (f"2024-01-02,990,999,980,{close},5000{rest}" for close in ("1,204.00", "995"))

@@ -149,7 +149,8 @@ def installed(spark, database, tmp_path) -> tuple[BrokerFeed, Database]:
     database.fill("assets", frame(spark, "assets", [(1, "AAA", "XX0000000001")]))
     for table in ("price_history", "indicator_history"):
         database.fill(table, frame(spark, table, []))
-    types = {**TABLES["trade_history"], "trade_time": "TIME", "quantity": 'INT CHECK ("quantity" < 99)'}
+    stricter = {"trade_time": "TIME", "quantity": 'INT CHECK ("quantity" < 99)'}
+    types = {**TABLES["trade_history"], **stricter}
     columns = ", ".join(f'"{name}" {sql_type}' for name, sql_type in types.items())
     database.execute(spark, f"CREATE TABLE trade_history ({columns})")
     known = (day(4), "09:05:00", 10, "100.01", "-1000.05", 2, 1)

@@ -84,8 +84,9 @@ def test_the_portfolio_is_valued_at_the_last_median_rate(spark):
 
 def test_a_trade_sees_only_the_signal_of_an_earlier_day(spark):
     readings = record(spark, (1, 1, 1, 20), (3, 1, 1, 80), (5, 1, 1, 35), (7, 1, 1, None))
-    fills = trades(spark, *((1, n, q, 1) for n, q in [(1, 1), (3, 1), (4, 1), (5, -1), (6, 1), (8, 1)]))
-    assert values(portfolio.signal_context(fills, readings), "trade_date", "signal_date", "verdict") == [
+    fills = trades(spark, (1, 5, -1, 1), *((1, n, 1, 1) for n in (1, 3, 4, 6, 8)))
+    found = portfolio.signal_context(fills, readings)
+    assert values(found, "trade_date", "signal_date", "verdict") == [
         (day(1), None, "unknown"),
         (day(3), day(1), "followed"),
         (day(4), day(3), "against"),
@@ -157,7 +158,8 @@ def test_a_jump_a_gap_or_age_makes_a_signal_doubtful(spark):
 
 
 def test_an_audit_counts_each_kind_of_fault(spark):
-    stored = prices(spark, price_rows(1, [5, 6, None, 0]), price_rows(1, [5, 7]), price_rows(9, [1]))
+    repeated = price_rows(1, [5, 6, None, 0]) + price_rows(1, [5, 7])
+    stored = prices(spark, repeated, price_rows(9, [1]))
     assert values(quality.audit_prices(stored, frame(spark, "assets", [(1, "A", None)]))) == [
         (1, True, 6, 1, 2, 1, 1),
         (9, False, 1, 0, 0, 0, 0),
