@@ -25,7 +25,7 @@ from closewatch.session import materialize, run_together
 from closewatch.settings import DEFAULT_THRESHOLDS, DEFAULT_WINDOWS, Thresholds, Windows
 from closewatch.sources.exports import write_staged_prices
 from closewatch.sources.feeds import VendorFeed
-from closewatch.sources.folders import literal_path
+from closewatch.sources.folders import literal_path, stamped_files
 from closewatch.sources.summaries import RunningSummary
 from closewatch.sources.warehouse import Warehouse, read_parquet
 
@@ -53,7 +53,7 @@ def take_deliveries(
 
 
 def _last_closes(warehouse: Warehouse, windows: Windows) -> RunningSummary:
-    files = warehouse.history("price_history").inputFiles()
+    files = stamped_files(warehouse.spark, warehouse.stored_paths("price_history"))
     return RunningSummary(warehouse, f"last_{windows.lookback_bars}_closes", files)
 
 

@@ -27,7 +27,7 @@ from closewatch.functions.parsing import NULL_TOKEN
 from closewatch.operators.joins import balanced_join
 from closewatch.operators.ordering import number_rows
 from closewatch.schemas import Schema, conform, ddl
-from closewatch.session import materialize, session_setting, unique_id
+from closewatch.session import materialize, unique_id
 from closewatch.settings import DEFAULT_WINDOWS, Windows
 from closewatch.sources import folders
 from closewatch.sources.warehouse import DataDir, read_parquet, table_path
@@ -55,8 +55,6 @@ _NEVER_IN_TEXT = chr(0xFFFF)
 # A file's path, or its folder's if it is one of the parts in which Spark writes a single result.
 _SOURCE_FILE = r"regexp_replace(_metadata.file_path, r'/part-\d{5,}-[^/]*\z', '')"
 
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-
 
 def stream_reader(spark: SparkSession, max_files: int | None) -> DataStreamReader:
     """A reader of landing files. Spark would skip any that is a week older than the newest."""
@@ -166,27 +164,25 @@ class Feed(ABC):
         lines = reader.load(path, "parquet", ddl(self.schema))
         return lines.selectExpr("*", "false AS misshapen")
 
-    def _list_and_scan(self, spark: SparkSession, path: Paths) -> DataFrame:
-        # By default Spark starts one task for each folder that it has to list.
-        with session_setting(spark, _LISTING_TASKS, spark.sparkContext.defaultParallelism):
-            return self._scan(spark.read, path)
-
     def lines(self, scanned: DataFrame) -> DataFrame:
         """The lines of one micro-batch of `stream`, as `read` would give them."""
         if self.layout == "files":
             scanned = self._complete_files(scanned)
         return scanned.selectExpr(*self.schema, "misshapen")
 
-    def landed_files(self, spark: SparkSession) -> list[str]:
-        """The address of every file that has landed. None is opened for this."""
-        return self._list_and_scan(spark, self.path).inputFiles()
+    def landed_files(self, spark: SparkSession) -> dict[str, str]:
+        """The `stamped_files` that have landed."""
+        pattern = (self.pattern or ANY_CSV) if self.layout == "files" else "*"
+        return folders.stamped_files(spark, [self.path], pattern)
 
     def read(self, spark: SparkSession, files: Sequence[str] | None = None) -> DataFrame:
         """Every line that has landed, or those of some of the `landed_files`."""
         if files is not None and not files:
             return read_parquet(spark, {**self.schema, "misshapen": "boolean"})
         path = self.path if files is None else list(map(folders.literal_path, files))
-        return self.lines(self._list_and_scan(spark, path))
+        with folders.listing_in_few_tasks(spark):
+            scanned = self._scan(spark.read, path)
+        return self.lines(scanned)
 
     def stream(self, spark: SparkSession, max_files: int | None = None) -> DataFrame:
         """Files as they land, oldest first and at most `max_files` in a micro-batch."""

@@ -2,14 +2,14 @@
 
 import logging
 import re
-from collections.abc import Callable
-from contextlib import closing
+from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager, closing
 from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
-from closewatch.session import unique_id
+from closewatch.session import session_setting, unique_id
 
 log = logging.getLogger(__name__)
 
@@ -34,6 +34,23 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def listing_in_few_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """By default Spark starts one task for each folder that it has to list."""
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    return session_setting(spark, setting, spark.sparkContext.defaultParallelism)
+
+
+def stamped_files(spark: SparkSession, paths: Sequence[str], pattern: str = "*") -> dict[str, str]:
+    """The address of each file at or below `paths`, with its size and age. None is opened."""
+    if not paths:
+        return {}
+    with listing_in_few_tasks(spark):
+        reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=pattern)
+        files = reader.load(list(paths), "binaryFile")
+    stamp = "concat(length, '@', unix_millis(modificationTime))"
+    return dict(files.selectExpr("_metadata.file_path", stamp).collect())
+
+
 def make(spark: SparkSession, path: str) -> None:
     file_system, location = resolve(spark, path)
     file_system.mkdirs(location)

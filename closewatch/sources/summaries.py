@@ -1,7 +1,7 @@
 """Small tables that stand in for all the files which a job has read so far."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -11,11 +11,11 @@ from closewatch.sources.warehouse import Warehouse, read_parquet
 
 
 class RunningSummary:
-    """What earlier runs kept of an append-only set of `files`, and which files are new since.
+    """What earlier runs kept of a growing set of `stamped_files`, and which are new since.
 
     A version holds its rows and the names of the files behind them, and appears in one step. So
     after a stop a file is either in the summary or still new. The summary starts afresh if one of
-    its files is gone, as after a repair, or if it was made for a later date than `as_of`.
+    its files is gone or changed, as after a repair, or if it was made for a date after `as_of`.
 
     Attributes:
         rows: the summary so far, or None if there is none to build on.
@@ -23,10 +23,10 @@ class RunningSummary:
     """
 
     def __init__(
-        self, warehouse: Warehouse, name: str, files: Sequence[str], as_of: date = date.min
+        self, warehouse: Warehouse, name: str, files: Mapping[str, str], as_of: date = date.min
     ) -> None:
         self._spark, self._folder = warehouse.spark, f"{warehouse.folder('state')}/{name}"
-        self._coverage = {"as_of": as_of.isoformat(), "files": sorted(files)}
+        self._coverage = {"as_of": as_of.isoformat(), "files": dict(files)}
         self.rows: DataFrame | None = None
         self.new_files = sorted(files)
 
@@ -35,7 +35,7 @@ class RunningSummary:
         if versions:
             latest = f"{self._folder}/{versions[-1]}"
             held = json.loads(folders.read_bytes(self._spark, f"{latest}/coverage.json"))
-            if held["as_of"] <= self._coverage["as_of"] and set(held["files"]) <= set(files):
+            if held["as_of"] <= self._coverage["as_of"] and held["files"].items() <= files.items():
                 self.rows = read_parquet(self._spark, held["schema"], f"{latest}/rows")
                 self.new_files = sorted(set(files) - set(held["files"]))
 

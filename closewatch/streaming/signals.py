@@ -15,7 +15,7 @@ from closewatch.session import materialize
 from closewatch.settings import DEFAULT_THRESHOLDS, DEFAULT_WINDOWS, Thresholds, Windows
 from closewatch.sources import folders
 from closewatch.sources.feeds import SnapshotFeed, stream_reader
-from closewatch.sources.warehouse import Warehouse
+from closewatch.sources.warehouse import Warehouse, read_parquet
 from closewatch.streaming.runner import CATCH_UP, Pace, start
 
 CURRENT_SIGNALS = "current_signals"
@@ -42,6 +42,15 @@ def advance_signals(
     )
 
 
+def current_signals(warehouse: Warehouse, windows: Windows = DEFAULT_WINDOWS) -> DataFrame:
+    """What `track_signals` has arrived at: no rows until it has seen a bar."""
+    current = warehouse.current(CURRENT_SIGNALS)
+    if current is None:
+        no_prices = read_parquet(warehouse.spark, TABLES["price_history"])
+        current = advance_signals(None, no_prices, windows, DEFAULT_THRESHOLDS)
+    return current.drop("recent_closes")
+
+
 def track_signals(
     warehouse: Warehouse,
     pace: Pace = CATCH_UP,
@@ -50,7 +59,7 @@ def track_signals(
 ) -> StreamingQuery:
     """Follow the loads of the price table and keep `current_signals` up to date.
 
-    Read the result with `Warehouse.current`. Bars may arrive in any order.
+    Read the result with `current_signals`. Bars may arrive in any order.
     """
 
     def update(run: Warehouse, prices: DataFrame) -> None:

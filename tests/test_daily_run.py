@@ -1,5 +1,6 @@
 """The weekday job end to end, also from the command line. The corrupted input is made up."""
 
+import os
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
@@ -84,6 +85,13 @@ def test_a_run_stopped_at_every_stage_is_finished_by_the_next(installation, monk
     assert_ran_once(warehouse)
 
 
+def spoil_unnoticed(file: Path) -> None:
+    """Make a file useless to anyone who reads it, but leave its size and age."""
+    before = file.stat()
+    file.write_bytes(b"?" * before.st_size)
+    os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
 def test_the_next_run_reads_only_what_is_new_and_equals_a_fresh_one(spark, installation, tmp_path):
     warehouse, vendor = installation
     landing, table = Path(vendor.path), Path(warehouse.table("price_history"))
@@ -105,25 +113,26 @@ def test_the_next_run_reads_only_what_is_new_and_equals_a_fresh_one(spark, insta
     assert {entry[2:4] for entry in entries} == {(1, day(9)), (2, day(11)), (3, day(4))}
 
     for delivery in old_deliveries:
-        write_lines(delivery, "header", f"{day(11)},1,1,1,777,1,0,0")
+        spoil_unnoticed(delivery)
     assert values(daily.daily_run(warehouse, vendor, day(11))) == entries
     assert values(warehouse.history("price_history")) == stored
 
     # A day on which every bar is among the last closes needs no stored price at all.
     for file in table.rglob("*.parquet"):
-        file.write_text("no longer readable")
+        spoil_unnoticed(file)
     assert values(daily.daily_run(warehouse, vendor, day(12))) == entries
 
 
-def test_a_summary_starts_afresh_for_an_earlier_date_or_when_a_file_is_gone(spark, warehouse):
-    RunningSummary(warehouse, "any", ["a", "b"], day(5)).advance(spark.range(1))
+def test_a_summary_starts_afresh_for_an_earlier_date_or_other_files(spark, warehouse):
+    RunningSummary(warehouse, "any", {"a": "1", "b": "1"}, day(5)).advance(spark.range(1))
 
-    def new_files(files: str, as_of: date) -> str:
-        return "".join(RunningSummary(warehouse, "any", list(files), as_of).new_files)
+    def new_files(as_of: date, **files: str) -> str:
+        return "".join(RunningSummary(warehouse, "any", files, as_of).new_files)
 
-    assert new_files("abc", day(5)) == "c"
-    assert new_files("abc", day(4)) == "abc"
-    assert new_files("ac", day(6)) == "ac"
+    assert new_files(day(5), a="1", b="1", c="1") == "c"
+    assert new_files(day(4), a="1", b="1", c="1") == "abc"
+    assert new_files(day(6), a="1", c="1") == "ac"
+    assert new_files(day(6), a="1", b="2") == "ab"
 
 
 def test_queries_run_as_of_today_and_find_tables_kept_elsewhere(
