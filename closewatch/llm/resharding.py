@@ -94,7 +94,10 @@ class Shards:
 
     @classmethod
     def of_table(cls, spark: SparkSession, path: str) -> "Shards":
-        """A Parquet table with a `text` column, as one shard per file from the largest down."""
+        """A Parquet table with a `text` column, as one shard per file from the largest down.
+
+        Only the files' own columns count, not folder names. A file without rows is no shard.
+        """
         docs = spark.read.option("recursiveFileLookup", True).parquet(path)
         return cls(docs.limit(0), [ShardFile(n, *file) for n, file in enumerate(_measure(docs))])
 

@@ -96,6 +96,14 @@ def test_digests_spell_out_the_operators_results(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize(("number", "rows"), enumerate([2, 4, 5, 5, 5]))
+def test_a_stage_takes_nulls_in_every_column_and_repeated_rows(spark, sample_dir, number, rows):
+    long, nulls = prose(Random(2), 20_000), [None] * 5
+    docs = documents(spark, [None, None, "", long, long], nulls, lang=nulls, source=nulls)
+    _, stage = corpus_pipeline.STAGES[number]
+    assert len(stage(spark, docs, sample_dir).collect()) == rows
+
+
 def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     random = Random(1)
     clean, passage = [prose(random, 120) for _ in range(40)], prose(random, 20)
