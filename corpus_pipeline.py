@@ -3,6 +3,10 @@
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of tables. All but the last
 return the columns of `documents`. `run` writes each result as Parquet into the shared folder and
 hands the next stage that table, so a lost executor costs only tasks of the current stage.
+
+Every stage takes texts whole and a null text as empty, and gives no rows for an empty table. Nulls
+in other columns, and extra columns of any name, stay as they are. Only `deduplicate` tells repeated
+rows apart.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +23,10 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of exact and near copies: one with the smallest id."""
+    """Keep one row of each group of exact and near copies: one with the smallest id.
+
+    A null id counts as the largest. Texts without words are no copies of each other, and all stay.
+    """
     return jaccard.remove_near_duplicates(docs)
 
 
