@@ -1,6 +1,8 @@
 """Running vectorised Python over a table, in Arrow slices of bounded size."""
 
+import ctypes
 import io
+import os
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
@@ -67,6 +69,13 @@ def as_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, schema=schema)
 
 
+def _release_memory() -> None:
+    """Hand freed memory back. A worker serves many tasks, and would keep each allocator's peak."""
+    pa.default_memory_pool().release_unused()
+    if os.name == "posix" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def map_partitions(
     rows: DataFrame,
     schema: str | StructType,
@@ -79,9 +88,10 @@ def map_partitions(
     arrow_schema = to_arrow_schema(result)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _release_memory()
         for columns in compute(slices(batches, limit)):
             yield as_batch(columns, arrow_schema)
-        pa.default_memory_pool().release_unused()
+        _release_memory()
 
     return rows.toDF(*(f"c{i}" for i in range(len(rows.columns)))).mapInArrow(run, result)
 

@@ -21,8 +21,8 @@ from closewatch.llm.batches import Columns, map_rows
 from closewatch.llm.frames import DOC_ID
 from closewatch.llm.word_trie import WORD_END, MergeTable
 
-# A larger slice shares more words and prefixes.
-_SLICE_BYTES = 6 << 20
+# A larger slice shares more words and prefixes, but takes some thirty times its size in memory.
+_SLICE_BYTES = 2 << 20
 
 # The text rules of vocabularies that fold case and drop white space.
 _WORD = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"

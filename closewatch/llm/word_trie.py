@@ -23,7 +23,7 @@ from closewatch.llm.ragged import as_lists, bounds_of, ranges
 WORD_END = 256
 
 _NO_TOKEN = -1
-_REMEMBERED_PAIRS = 500_000
+_REMEMBERED_PAIRS = 150_000
 
 
 @dataclass(frozen=True)
