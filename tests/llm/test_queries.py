@@ -79,8 +79,8 @@ def test_digests_spell_out_the_operators_results(spark, tmp_path):
 
     base = "assign:2:32,hex:8:32"
     assert values(queries.secret_findings(spark, folder))[:2] == [
-        (0, 1, 0, 1, sha256(base), f"{base},bearer:33:60"),
-        (1, 0, 0, 0, nothing, ""),
+        (0, 1, 0, 1, sha256(base), f"{base},bearer:33:60", "assign:8:32,hex:8:32,bearer:40:60"),
+        (1, 0, 0, 0, nothing, "", ""),
     ]
     assert values(queries.benchmark_contamination(spark, folder))[1:] == [
         (1, 0, 0, 0, nothing, False),
@@ -96,7 +96,7 @@ def test_digests_spell_out_the_operators_results(spark, tmp_path):
     ]
 
 
-@pytest.mark.parametrize(("number", "rows"), enumerate([2, 4, 5, 5, 5]))
+@pytest.mark.parametrize(("number", "rows"), list(enumerate([2, 4, 5, 5, 5])))
 def test_a_stage_takes_nulls_in_every_column_and_repeated_rows(spark, sample_dir, number, rows):
     long, nulls = prose(Random(2), 20_000), [None] * 5
     docs = documents(spark, [None, None, "", long, long], nulls, lang=nulls, source=nulls)
