@@ -1,4 +1,4 @@
-"""The bounded sample of labelled texts on which a classifier is fitted."""
+"""Labelled texts: all of them as a table, or the bounded sample that a classifier is fitted on."""
 
 from dataclasses import dataclass
 
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closewatch.llm.batches import SLICE_BYTES, slices
-from closewatch.llm.frames import stash, whole_text
+from closewatch.llm.frames import broadcast_if_few, stash, whole_text
 
 
 @dataclass(frozen=True)
@@ -28,6 +28,20 @@ class Examples:
         return [piece.column(0) for piece in pieces] or [self.texts]
 
 
+def _usable(labels: DataFrame) -> DataFrame:
+    return labels.select("doc_id", "label").where("doc_id IS NOT NULL AND label IN (0, 1)")
+
+
+def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The `text` and `label` of all `docs` that have `labels` (`doc_id`, `label`).
+
+    Null ids, and labels other than 0 and 1, are ignored. An id with several labels has the highest.
+    """
+    highest = _usable(labels).groupBy("doc_id").agg(F.max("label").cast("int").alias("label"))
+    texts = docs.select("doc_id", whole_text().alias("text"))
+    return texts.join(broadcast_if_few(stash(highest, "labels")), "doc_id").drop("doc_id")
+
+
 def draw_examples(
     docs: DataFrame, labels: DataFrame, max_examples: int = 10_000, max_bytes: int = 32 << 20
 ) -> Examples:
@@ -37,8 +51,7 @@ def draw_examples(
     the same in every run. Null ids, and labels other than 0 and 1, are ignored. A text with several
     labels has the highest.
     """
-    usable = labels.select("doc_id", "label").where("doc_id IS NOT NULL AND label IN (0, 1)")
-    chosen = usable.orderBy(F.xxhash64("doc_id"), "label").limit(max_examples)
+    chosen = _usable(labels).orderBy(F.xxhash64("doc_id"), "label").limit(max_examples)
     distinct = (
         docs.select("doc_id", whole_text().alias("text"))
         .join(F.broadcast(chosen), "doc_id")

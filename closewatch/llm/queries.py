@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from closewatch.llm import bpe, decontamination, jaccard, quality_rules, secret_scan, warc
 from closewatch.llm.content_archive import ContentArchive
-from closewatch.llm.examples import Examples, draw_examples
+from closewatch.llm.examples import draw_examples, labelled_texts
 from closewatch.llm.frames import whole_text
 from closewatch.llm.language_model import LanguageModel
 from closewatch.llm.quality_classifier import NeighbourModel, score_quality
@@ -50,9 +50,9 @@ def _documents(spark: SparkSession, data_dir: str, held_out: Column) -> DataFram
     return docs.select("doc_id", "text", held_out.alias("held_out"))
 
 
-def _examples(docs: DataFrame, data_dir: str, label: str, held_out: Column) -> Examples:
-    labels = read_table(docs.sparkSession, data_dir, "labels").where(~held_out)
-    return draw_examples(docs, labels.select("doc_id", F.col(label).alias("label")))
+def _training_labels(spark: SparkSession, data_dir: str, label: str, held_out: Column) -> DataFrame:
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    return labels.select("doc_id", F.col(label).alias("label"))
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +65,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely every document is toxic, learnt from the labels outside a held-out fifth."""
     held_out = _held_out(5, 0)
     docs = _documents(spark, data_dir, held_out)
-    model = ToxicityModel.fit(_examples(docs, data_dir, "toxic", held_out))
+    labels = _training_labels(spark, data_dir, "toxic", held_out)
+    model = ToxicityModel.fit(labelled_texts(docs, labels), draw_examples(docs, labels))
     return score_toxicity(docs, model, keep=_ID_AND_FOLD)
 
 
@@ -73,7 +74,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely every document is of good quality, by the labels outside a held-out third."""
     held_out = _held_out(3, 1)
     docs = _documents(spark, data_dir, held_out)
-    model = NeighbourModel.fit(docs, _examples(docs, data_dir, "quality", held_out))
+    labels = _training_labels(spark, data_dir, "quality", held_out)
+    model = NeighbourModel.fit(docs, draw_examples(docs, labels))
     return score_quality(docs, model, keep=_ID_AND_FOLD)
 
 

@@ -4,6 +4,9 @@ One dictionary is trained on toxic text and one on ordinary text. Every window o
 compressed with both. Windows whose saving reaches a calibrated threshold are evidence, which a
 logistic curve turns into a score. The corpus is scored in one pass without a shuffle.
 
+Only the dictionaries come from a sample. Threshold and curve are calibrated on all labelled texts,
+each compressed with dictionaries that have not seen it.
+
 An insult is a few words among hundreds, and chance differences between two dictionaries of plain
 text drown it. Two steps remove that noise. Each word and its stem are written as eight-byte codes,
 so that only these match. And the training text is cut down to the codes that lean to its own class.
@@ -18,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from closewatch.llm.batches import Columns, map_rows
 from closewatch.llm.examples import Examples
@@ -30,6 +34,11 @@ _STEM_BYTES = 6
 _FOLDS = 3
 _THRESHOLDS = range(1, 13)
 _RIDGE = 0.05
+_EVIDENCE = ("constant", "total", "mean", "peak")
+_CELLS_PER_UNIT = 4
+
+# The gain in log likelihood that one free parameter makes by chance once in twenty times.
+_CHANCE_GAIN = 1.92
 
 # A word tells a class if it is this many times as common there, with a likelihood-ratio statistic
 # that chance reaches about once in a thousand words.
@@ -48,6 +57,11 @@ def _coded(texts: pa.Array) -> list[np.ndarray]:
     return [codes[start:end] for start, end in pairwise(words.bounds)]
 
 
+def _folds(texts: list[np.ndarray]) -> np.ndarray:
+    """The fold of each coded text. Its words decide, so that all its copies lie in the same one."""
+    return np.array([text.sum() % _FOLDS for text in texts], np.int64)
+
+
 def _leaning(own: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, int]:
     """The codes that lean to the first sorted bag, most telling first, and how many are sure."""
     if not len(own) or not len(other):
@@ -125,24 +139,75 @@ def _evidence(savings: list[np.ndarray], threshold: int) -> np.ndarray:
     return np.column_stack([np.ones(len(savings)), *np.log1p([total, mean, peak])])
 
 
+def _calibration_cells(
+    labelled: DataFrame, without_fold: Sequence[Dictionaries], window_words: int
+) -> pa.Table:
+    """The number of distinct `texts` and their mean evidence, by `threshold`, `label` and cell.
+
+    Evidence is logarithmic, so the grid has a bounded number of cells however many texts there are.
+    """
+
+    def measure(texts: pa.Array) -> Columns:
+        coded = _coded(texts)
+        folds, evidence = _folds(coded), np.empty((len(coded), len(_THRESHOLDS), len(_EVIDENCE)))
+        for fold, dictionaries in enumerate(without_fold):
+            saved = dictionaries.savings(list(compress(coded, folds == fold)), window_words)
+            evidence[folds == fold] = np.stack([_evidence(saved, t) for t in _THRESHOLDS], axis=1)
+        return [evidence.tolist()]
+
+    hashed = labelled.select("text", "label", F.xxhash64("text").alias("text_hash"))
+    # A sum of decimals comes out the same in any order, and so does the model in every run.
+    axes = {name: F.col("point")[i].cast("decimal(12,8)") for i, name in enumerate(_EVIDENCE)}
+    cell = F.array(*(F.ceil(axis * _CELLS_PER_UNIT) for axis in axes.values())).alias("cell")
+    means = (F.avg(axis).cast("double").alias(name) for name, axis in axes.items())
+    cells = (
+        map_rows(hashed, ["text_hash", "label"], "evidence array<array<double>>", measure)
+        .groupBy("text_hash", "evidence")
+        .agg(F.max("label").alias("label"))
+        .select("label", F.posexplode("evidence").alias("place", "point"))
+        .groupBy(F.lit(list(_THRESHOLDS))[F.col("place")].alias("threshold"), "label", cell)
+        .agg(F.count("*").alias("texts"), *means)
+        .drop("cell")
+    )
+    return cells.toArrow().sort_by([(name, "ascending") for name in cells.columns])
+
+
 def _sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(values / 2)
 
 
-def _fit_logistic(evidence: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndarray]:
-    """The loss and the weights of a ridge logistic regression, by Newton's method.
+def _fit_logistic(
+    evidence: np.ndarray, labels: np.ndarray, counts: np.ndarray
+) -> tuple[float, np.ndarray]:
+    """The loss and the weights of a ridge logistic regression on counted rows, by Newton's method.
 
     More evidence must never lower a score, so a column whose weight would be negative is left out.
     """
     weights, ridge = np.zeros(evidence.shape[1]), _RIDGE * np.eye(evidence.shape[1])
+    counted = evidence.T * counts
     for _ in range(30):
         scores = _sigmoid(evidence @ weights)
-        curvature = (evidence.T * scores * (1 - scores)) @ evidence + ridge
-        weights -= np.linalg.solve(curvature, evidence.T @ (scores - labels) + ridge @ weights)
+        curvature = (counted * scores * (1 - scores)) @ evidence + ridge
+        weights -= np.linalg.solve(curvature, counted @ (scores - labels) + ridge @ weights)
     if weights[1:].min() < 0:
         others = np.arange(len(weights)) != 1 + weights[1:].argmin()
-        return _fit_logistic(evidence * others, labels)
-    return np.logaddexp(0, (1 - 2 * labels) * (evidence @ weights)).sum(), weights
+        return _fit_logistic(evidence * others, labels, counts)
+    return counts @ np.logaddexp(0, (1 - 2 * labels) * (evidence @ weights)), weights
+
+
+def _calibrate(cells: pa.Table) -> tuple[int, np.ndarray]:
+    """The lowest threshold that no other beats by more than chance, and its curve's weights.
+
+    The very best may lie just under the weakest toxic window seen, and so miss the next one.
+    """
+    fits = {}
+    for threshold in _THRESHOLDS:
+        own = cells.filter(cells["threshold"].to_numpy() == threshold)
+        evidence = np.column_stack([own[name].to_numpy() for name in _EVIDENCE])
+        fits[threshold] = _fit_logistic(evidence, own["label"].to_numpy(), own["texts"].to_numpy())
+    good_enough = min(loss for loss, _ in fits.values()) + _CHANCE_GAIN
+    lowest = min(threshold for threshold, (loss, _) in fits.items() if loss <= good_enough)
+    return lowest, fits[lowest][1]
 
 
 @dataclass(frozen=True)
@@ -154,28 +219,29 @@ class ToxicityModel:
 
     @classmethod
     def fit(
-        cls, examples: Examples, window_words: int = 32, dictionary_bytes: int = 32 << 10
+        cls,
+        labelled: DataFrame,
+        examples: Examples,
+        window_words: int = 32,
+        dictionary_bytes: int = 32 << 10,
     ) -> Self:
-        """Train the dictionaries, and calibrate on savings of texts that they had not seen.
+        """Train the dictionaries on `examples`, and calibrate on all `labelled` (`text`, `label`).
 
-        With examples of one class only, all texts score alike; with none, they score a half.
+        Copies of a text count once, with their highest label. With labels of one class only, all
+        texts score alike; with none, they score a half.
         """
         texts = [text for piece in examples.text_slices() for text in _coded(piece)]
         word_sets = [codes[changes(codes)] for codes in (np.sort(text, None) for text in texts)]
-        fold = np.arange(len(texts)) % _FOLDS
+        folds = _folds(texts)
 
         def trained(on: np.ndarray) -> Dictionaries:
             ordinary = list(compress(word_sets, on & (examples.labels == 0)))
             toxic = list(compress(word_sets, on & (examples.labels == 1)))
             return Dictionaries.train(ordinary, toxic, dictionary_bytes)
 
-        savings = []
-        for left_out in range(_FOLDS):
-            savings += trained(fold != left_out).savings(texts[left_out::_FOLDS], window_words)
-        labels = examples.labels[np.argsort(fold, kind="stable")]
-        fits = {least: _fit_logistic(_evidence(savings, least), labels) for least in _THRESHOLDS}
-        threshold = min(fits, key=lambda least: fits[least][0])
-        return cls(trained(fold >= 0), window_words, threshold, fits[threshold][1])
+        without_fold = [trained(folds != fold) for fold in range(_FOLDS)]
+        threshold, weights = _calibrate(_calibration_cells(labelled, without_fold, window_words))
+        return cls(trained(folds >= 0), window_words, threshold, weights)
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         savings = self.dictionaries.savings(_coded(texts), self.window_words)

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from closewatch.llm.examples import draw_examples
+from closewatch.llm.examples import draw_examples, labelled_texts
 from closewatch.llm.quality_classifier import NeighbourModel, score_quality
 from closewatch.llm.toxicity import ToxicityModel, score_toxicity
 from tests.llm.corpus import ODD_TEXTS, column, documents, labels, prose
@@ -35,14 +35,32 @@ def test_toxic_texts_are_told_from_ordinary_ones(spark, dictionary_bytes):
     long = prose(random, 30_000)
     docs = documents(spark, [*texts, *ODD_TEXTS, long, f"{long} {insulting(random, 'you')}"])
 
-    examples = draw_examples(docs, labels(spark, dict(enumerate(truth[:500]))))
-    scored = score_toxicity(docs, ToxicityModel.fit(examples, dictionary_bytes=dictionary_bytes))
+    marks = labels(spark, dict(enumerate(truth[:500])))
+    labelled, examples = labelled_texts(docs, marks), draw_examples(docs, marks)
+    model = ToxicityModel.fit(labelled, examples, dictionary_bytes=dictionary_bytes)
+    scored = score_toxicity(docs, model)
 
     assert column(scored, "predicted")[500:-1] == truth[500:] + [0] * (len(ODD_TEXTS) + 1)
     *scores, plain_end, toxic_end = column(scored, "score")
     assert all(0 <= score <= 1 for score in scores) and toxic_end > 10 * plain_end
 
 
+def test_labels_outside_the_sample_calibrate_the_score_and_copies_count_once(spark):
+    random = Random(3)
+    plain = [prose(random, 60, "abcdefg") for _ in range(700)]
+    texts = [insulting(random, text) if n % 2 else text for n, text in enumerate(plain)]
+    # Beyond the sample the same words are mostly harmless: 100 of their 350 texts are toxic.
+    marks = {n: int(n % 2 == 1 and n < 200) for n in range(700)}
+    docs = documents(spark, texts + [texts[1]] * 1000)
+    sample = draw_examples(docs, labels(spark, {n: marks[n] for n in range(100)}))
+    labelled = labelled_texts(docs, labels(spark, marks | dict.fromkeys(range(700, 1700), 1)))
+
+    scores = ToxicityModel.fit(labelled, sample).scores(pa.array(texts))
+
+    assert scores[1::2].mean() == pytest.approx(100 / 350, abs=0.05)
+    assert scores[::2].mean() < 0.02
+
+
 def test_neighbours_vote_as_a_full_sort_of_all_cosines_says(spark):
     random = Random(2)
     truth = [int(n % 4 > 0) for n in range(600)]
@@ -74,9 +92,10 @@ def test_examples_that_tie_for_the_last_place_all_vote(spark):
 @pytest.mark.parametrize(("marks", "predicted"), [({}, 1), ({0: 0, 1: None}, 0), ({0: 1}, 1)])
 def test_with_one_class_or_none_all_rows_get_one_verdict(spark, marks, predicted):
     docs = documents(spark, ["a b", "a b", "c", None], [0, 0, None, 1])
-    examples = draw_examples(docs, labels(spark, marks))
+    given = labels(spark, marks)
+    examples = draw_examples(docs, given)
     for scored in (
-        score_toxicity(docs, ToxicityModel.fit(examples)),
+        score_toxicity(docs, ToxicityModel.fit(labelled_texts(docs, given), examples)),
         score_quality(docs, NeighbourModel.fit(docs, examples), keep=docs.columns),
     ):
         assert [row.predicted for row in scored.collect()] == [predicted] * 4
