@@ -22,6 +22,7 @@ from closewatch.operators.joins import salted_join
 from closewatch.sources import folders
 
 _RECORD_END = b"\r\n\r\n"
+_GZIP_LEVEL = 4
 _CONTENT_LENGTH = re.compile(rb"\nContent-Length:[ \t]*(\d+)", re.IGNORECASE)
 _HTTP_BLOCK = re.compile(rb"\nContent-Type:[ \t]*application/http", re.IGNORECASE)
 _BLANK_LINE = re.compile(rb"\r?\n\r?\n")
@@ -69,19 +70,42 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     return map_partitions(files, "file string, position long, header binary, payload binary", parse)
 
 
-def write_warc(records: DataFrame, folder: str, records_per_file: int = 10_000) -> None:
-    """Write `records` in any order as gzipped files of the new `folder`, which appears whole."""
+def _gzip_members(pieces: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Per slice, a gzip member for each record, end to end but for a last zero byte.
+
+    A member ends in the top byte of its length. Where that is not zero, an empty member follows.
+    """
+    for piece in pieces:
+        records = (record + _RECORD_END for record in piece.column(0).to_pylist())
+        members = [gzip.compress(record, _GZIP_LEVEL, mtime=0) for record in records]
+        if not members[-1].endswith(b"\0"):
+            members.append(gzip.compress(b"", mtime=0))
+        yield [[b"".join(members)[:-1]]]
+
+
+def write_warc(records: DataFrame, folder: str, file_bytes: int = 64 << 20) -> None:
+    """Write `records` as `.warc.gz` files of the new `folder`, which appears whole.
+
+    Each record is a gzip member of its own, as indexers and replay tools need to seek to it. A file
+    holds up to about `file_bytes` before compression, a record above a megabyte counting as one
+    megabyte. A null payload is an empty one, and a row without a header is no record.
+    """
     spark = records.sparkSession
+    whole = F.concat("header", F.coalesce("payload", F.lit(b"")))
+    real = records.where("header IS NOT NULL").select(whole)
+    compressed = map_partitions(real, "members binary", _gzip_members)
 
     def write(pending: str) -> None:
-        # The text writer passes bytes through unchecked, and brings Spark's commit protocol.
-        records.select(F.concat("header", "payload").cast("string")).write.options(
-            maxRecordsPerFile=records_per_file, **{"zlib.compress.level": "BEST_SPEED"}
-        ).text(pending, compression="gzip", lineSep=_RECORD_END.decode())
+        # The text writer passes bytes through unchecked, and brings Spark's commit protocol. It
+        # must end each row with something, and so supplies the zero byte that the row lacks.
+        writer = compressed.select(F.col("members").cast("string")).write
+        writer = writer.option("maxRecordsPerFile", max(1, file_bytes // SLICE_BYTES))
+        writer.text(pending, compression="none", lineSep="\0")
         file_system, location = folders.resolve(spark, pending)
         for name in folders.children(spark, pending):
-            renamed = name.replace(".txt.gz", ".warc.gz")
-            file_system.rename(location.suffix(f"/{name}"), location.suffix(f"/{renamed}"))
+            renamed = name.replace(".txt", ".warc.gz")
+            if not file_system.rename(location.suffix(f"/{name}"), location.suffix(f"/{renamed}")):
+                raise OSError(f"could not rename {name} in {pending}")
 
     folders.publish(spark, folder, write)
 

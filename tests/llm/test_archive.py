@@ -4,6 +4,7 @@ import base64
 import gzip
 import hashlib
 import io
+import zlib
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -38,6 +39,28 @@ def unzipped(folder: Path) -> bytes:
     return b"".join(gzip.decompress(file.read_bytes()) for file in sorted(folder.glob("*.warc.gz")))
 
 
+def members_of(content: bytes) -> list[bytes]:
+    members = []
+    while content:
+        inflater = zlib.decompressobj(zlib.MAX_WBITS | 16)
+        members.append(inflater.decompress(content))
+        assert inflater.eof
+        content = inflater.unused_data
+    return members
+
+
+def test_each_record_is_a_gzip_member_in_a_file_of_bounded_size(spark, tmp_path):
+    given = [response(bytes([n]) * 300_000) for n in range(12)] + [response(b"z" * (1 << 24))]
+    headers, payloads = zip(*warc.parse_records(io.BytesIO(response(b"") + b"".join(given))))
+    table = pa.table({"header": [None, *headers], "payload": [b"stray", None, *payloads[1:]]})
+
+    warc.write_warc(spark.createDataFrame(table).coalesce(1), str(tmp_path / "out"), 1 << 20)
+
+    files = [members_of(file.read_bytes()) for file in sorted(tmp_path.glob("out/*.warc.gz"))]
+    assert [member for file in files for member in file if member] == [response(b""), *given]
+    assert max(map(len, files)) <= 5
+
+
 def test_files_come_back_byte_for_byte_with_each_payload_stored_once(spark, tmp_path):
     tricky = bytes(range(256)) + b"\r\n\r\nWARC/1.0\r\n"
     first = record("warcinfo", "text/plain", b"a\r\n\r\nb") + response(tricky) + response(b"")
