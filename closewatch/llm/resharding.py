@@ -4,7 +4,7 @@ A shard is a list of Parquet files, and a document weighs the UTF-8 bytes of its
 minimum-cost flow from the old shards to the new says how many bytes go where. Files fill those
 transfers whole, except that a file which spans several is dealt out in blocks of rows. Only files
 that lose a row are rewritten, each by the task that reads it: no text is shuffled. Planning takes
-one record per file, as Spark's own listing of a table does, and one per block of a split file.
+one record per file, as Spark's own listing of a table does. Blocks are dealt out by tasks.
 """
 
 from collections import deque
@@ -17,11 +17,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closewatch.llm.frames import broadcast_if_few, named, passed_through
+from closewatch.llm.batches import ship_library
+from closewatch.llm.frames import broadcast_if_few, named, passed_through, stash
 from closewatch.llm.transport import cheapest_transport
 from closewatch.sources.folders import literal_path
 
 _BLOCKS_PER_SPLIT_FILE = 1024
+_MAX_BROADCAST_ROUTE_BYTES = 64 << 20
+
+# The whole-number cost of a byte from one old shard to each of an array of new shards.
+type Cost = Callable[[int, np.ndarray], np.ndarray]
 
 
 class ShardFile(NamedTuple):
@@ -35,9 +40,9 @@ def document_size() -> Column:
     return F.zeroifnull(F.octet_length("text")).cast("long") + 1
 
 
-def moved_bytes(old_shard: int, new_shard: int) -> int:
+def moved_bytes(old_shard: int, new_shards: np.ndarray) -> np.ndarray:
     """The default cost of a byte: nothing if it stays, and the same wherever it goes."""
-    return int(old_shard != new_shard)
+    return (new_shards != old_shard).astype(np.int8)
 
 
 def _located(docs: DataFrame) -> DataFrame:
@@ -58,22 +63,23 @@ def _measure(docs: DataFrame) -> list[tuple[str, int, int]]:
 
 
 def _quotas(
-    files: Sequence[ShardFile], capacities: Sequence[int], cost: Callable[[int, int], int]
+    files: Sequence[ShardFile], capacities: Sequence[int], cost: Cost
 ) -> dict[str, dict[int, int]]:
     """How many bytes of each file go to which shard."""
-    old_shards, new_shards = {file.shard for file in files}, range(len(capacities))
-    tariffs = {old: tuple(cost(old, new) for new in new_shards) for old in old_shards}
+    new_shards = np.arange(len(capacities))
     # Old shards with the same costs, such as all that are given up, are one supplier.
-    suppliers: dict[tuple[int, ...], list[ShardFile]] = {}
+    suppliers: dict[bytes, list[ShardFile]] = {}
     for file in files:
-        suppliers.setdefault(tariffs[file.shard], []).append(file)
-    costs = np.array(list(suppliers)).reshape(len(suppliers), len(capacities))
+        tariff = np.asarray(cost(file.shard, new_shards), np.int32)
+        suppliers.setdefault(tariff.tobytes(), []).append(file)
+    costs = np.frombuffer(b"".join(suppliers), np.int32).reshape(len(suppliers), len(capacities))
     supply = [sum(file.size for file in members) for members in suppliers.values()]
     flow = cheapest_transport(supply, capacities, costs)
 
     quotas: dict[str, dict[int, int]] = {}
-    for tariff, members, amounts in zip(costs, suppliers.values(), flow.tolist()):
-        receivers = deque(int(new) for new in np.argsort(tariff, kind="stable") if amounts[new])
+    for tariff, members, sent in zip(costs, suppliers.values(), flow):
+        amounts = {int(new): int(sent[new]) for new in np.flatnonzero(sent)}
+        receivers = deque(sorted(amounts, key=tariff.item))
         for file in members:
             left, quota = file.size, quotas.setdefault(file.path, {})
             while left:
@@ -85,6 +91,17 @@ def _quotas(
     return quotas
 
 
+def _deal_blocks(blocks: pa.Table, file: pa.Table) -> pa.Table:
+    """The shard that each block of one split `file` goes `to`, so that its quotas are filled."""
+    room = dict(zip(file["to"][0].as_py(), file["amounts"][0].as_py()))
+    route = [max(room, key=room.get)] * _BLOCKS_PER_SPLIT_FILE
+    # Largest first, so that the last blocks are small enough to even the transfers out.
+    for block in blocks.sort_by([("size", "descending"), ("block", "ascending")]).to_pylist():
+        route[block["block"]] = shard = max(room, key=room.get)
+        room[shard] -= block["size"]
+    return pa.table({"path": file["path"], "to": [route]})
+
+
 @dataclass(frozen=True)
 class Shards:
     """The `files` of each shard, in order. `empty` is a table with their columns and no rows."""
@@ -143,25 +160,28 @@ class Shards:
             F.expr("first_slot + row_index AS slot"),
         )
 
-    def _routes(self, quotas: dict[str, dict[int, int]]) -> dict[str, list[int]]:
-        """Per file, each block's new shard. Row i is in block i modulo their number."""
-        routes = {path: [max(quota, key=quota.get)] for path, quota in quotas.items()}
+    def _routes(self, quotas: dict[str, dict[int, int]]) -> DataFrame:
+        """Per `path`, the shard that each block goes `to`. Rows fall into the blocks in turn."""
+        spark = self.empty.sparkSession
+        to = [list(quota) for quota in quotas.values()]
+        amounts = [list(quota.values()) for quota in quotas.values()]
+        plan = spark.createDataFrame(pa.table({"path": list(quotas), "to": to, "amounts": amounts}))
+        routes = plan.where("size(to) = 1").drop("amounts")
         if split := [path for path, quota in quotas.items() if len(quota) > 1]:
+            ship_library(spark)
             block = (F.col("row_index") % _BLOCKS_PER_SPLIT_FILE).alias("block")
-            blocks = self._read(split).groupBy("path", block).agg(F.sum("size")).collect()
-            routes |= {path: routes[path] * _BLOCKS_PER_SPLIT_FILE for path in split}
-            # Largest first, so that the last blocks are small enough to even the transfers out.
-            for path, number, size in sorted(blocks, key=lambda row: (-row[2], row[0], row[1])):
-                routes[path][number] = shard = max(quotas[path], key=quotas[path].get)
-                quotas[path][shard] -= size
-        return routes
-
-    def _rewrite(self, routes: dict[str, list[int]], folder: str) -> list[ShardFile]:
+            blocks = self._read(split).groupBy("path", block).agg(F.sum("size").alias("size"))
+            by_file = blocks.groupBy("path").cogroup(plan.where("size(to) > 1").groupBy("path"))
+            routes = routes.union(by_file.applyInArrow(_deal_blocks, "path string, to array<long>"))
+        return stash(routes, "shard-routes")
+
+    def _rewrite(self, paths: Sequence[str], routes: DataFrame, folder: str) -> list[ShardFile]:
         spark, column = self.empty.sparkSession, "shard"
         while column in map(str.lower, self.empty.columns):
             column = f"new_{column}"
-        plan = spark.createDataFrame(pa.table({"path": list(routes), "to": list(routes.values())}))
-        routed = self._read(list(routes)).join(broadcast_if_few(plan), "path")
+        route_bytes = routes.selectExpr("sum(octet_length(path) + 8 * size(to))").first()[0]
+        strategy = "broadcast" if route_bytes <= _MAX_BROADCAST_ROUTE_BYTES else "merge"
+        routed = self._read(paths).join(routes.hint(strategy), "path")
         shard = F.expr("to[int(row_index % size(to))]").alias(column)
         routed.select("row.*", shard).write.partitionBy(column).parquet(folder)
 
@@ -171,23 +191,26 @@ class Shards:
             for path, rows, size in _measure(written)
         ]
 
-    def reshard(
-        self, capacities: Sequence[int], folder: str, cost: Callable[[int, int], int] = moved_bytes
-    ) -> "Shards":
+    def _transfer(self, quotas: dict[str, dict[int, int]], folder: str) -> list[ShardFile]:
+        """The files that lose no row, and those that are written to `folder` for the others."""
+        routes = self._routes(quotas)
+        undivided = routes.where("array_min(to) = array_max(to)").selectExpr("path", "to[0]")
+        destinations = dict(undivided.collect())
+        untouched = [file for file in self.files if destinations.get(file.path) == file.shard]
+        affected = [file.path for file in self.files if destinations.get(file.path) != file.shard]
+        return untouched + (self._rewrite(affected, routes, folder) if affected else [])
+
+    def reshard(self, capacities: Sequence[int], folder: str, cost: Cost = moved_bytes) -> "Shards":
         """Spread the documents over shards of these `capacities`, at the least total `cost`.
 
-        `cost` gives a whole number per byte from an old shard to a new one. Rewritten files and,
+        `cost` prices a byte from an old shard to each new one, from 0 up. Rewritten files and,
         last, a manifest go to the new `folder`. No old file is touched, and those that lose no row
         remain part of their shard. Blocks are not divided, so a shard can be off by less than a
         block per transfer. Rows are moved as they are, nulls and repeats included.
         """
-        routes = self._routes(_quotas(self.files, capacities, cost))
-        files = [file for file in self.files if set(routes[file.path]) == {file.shard}]
-        for untouched in files:
-            del routes[untouched.path]
+        quotas = _quotas(self.files, capacities, cost)
         self.empty.write.parquet(f"{folder}/columns")
-        if routes:
-            files += self._rewrite(routes, f"{folder}/files")
+        files = self._transfer(quotas, f"{folder}/files") if quotas else []
         resharded = Shards(self.empty, files)
         resharded._manifest().write.parquet(f"{folder}/manifest")
         return resharded

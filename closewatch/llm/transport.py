@@ -31,6 +31,18 @@ def _cheapest_path(
     return suppliers, receivers
 
 
+def _send_directly(
+    usable: np.ndarray, flow: np.ndarray, supply: np.ndarray, room: np.ndarray
+) -> None:
+    """Fill the `usable` single edges from spare supply to spare room, in place."""
+    for supplier in np.flatnonzero(supply):
+        offered = room * usable[supplier]
+        sent = np.clip(supply[supplier] - (offered.cumsum() - offered), 0, offered)
+        flow[supplier] += sent
+        supply[supplier] -= sent.sum()
+        room -= sent
+
+
 def cheapest_transport(supply: np.ndarray, capacity: np.ndarray, costs: np.ndarray) -> np.ndarray:
     """How much each supplier sends to each receiver, at whole-number `costs` per unit."""
     supply, room = np.array(supply, np.int64), np.array(capacity, np.int64)
@@ -38,10 +50,7 @@ def cheapest_transport(supply: np.ndarray, capacity: np.ndarray, costs: np.ndarr
         raise ValueError(f"a capacity of {room.sum()} cannot take {supply.sum()}")
     flow = np.zeros(costs.shape, np.int64)
     # A flow that costs nothing is a cheapest one of its size, and so a valid start.
-    for supplier, receiver in np.argwhere(costs == 0):
-        flow[supplier, receiver] = amount = min(supply[supplier], room[receiver])
-        supply[supplier] -= amount
-        room[receiver] -= amount
+    _send_directly(costs == 0, flow, supply, room)
     while supply.any():
         suppliers, receivers = _cheapest_path(costs, flow, supply, room)
         undone = suppliers[:-1], receivers[1:]
@@ -50,4 +59,7 @@ def cheapest_transport(supply: np.ndarray, capacity: np.ndarray, costs: np.ndarr
         flow[undone] -= amount
         supply[suppliers[-1]] -= amount
         room[receivers[0]] -= amount
+        # No later path is cheaper than this one, so single edges of the same price need no search.
+        price = costs[suppliers, receivers].sum() - costs[undone].sum()
+        _send_directly(costs == price, flow, supply, room)
     return flow

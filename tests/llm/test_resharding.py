@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from closewatch.llm.resharding import Shards
+from closewatch.llm.resharding import ShardFile, Shards, _quotas, moved_bytes
 from closewatch.llm.transport import cheapest_transport
 from tests.builders import values
 from tests.llm.corpus import ODD_TEXTS, document_table, write_table
@@ -30,6 +30,20 @@ def test_no_assignment_is_cheaper_than_the_flow(supply, capacity, cells):
     assert flow.sum(1).tolist() == supply and (flow.sum(0) <= capacity).all() and flow.min() >= 0
 
 
+def test_a_plan_for_thousands_of_shards_moves_only_the_surplus():
+    random = Random(2)
+    files = [ShardFile(n, f"file-{n}", 1, random.randint(1, 1 << 30)) for n in range(30_000)]
+    old = Shards(None, files)
+    capacities = old.even_capacities(2000)
+
+    quotas = _quotas(files, capacities, moved_bytes)
+
+    transfers = [transfer for quota in quotas.values() for transfer in quota.items()]
+    assert np.bincount(*zip(*transfers)).tolist() == capacities
+    assert all(quotas[file.path] == {file.shard: file.size} for file in files[:2000])
+    assert sum(len(quota) > 1 for quota in quotas.values()) < 2000
+
+
 def stored(spark, folder: Path, *files: list) -> Shards:
     folder.mkdir()
     for number, texts in enumerate(files):
@@ -61,8 +75,8 @@ def test_only_the_surplus_moves_and_other_files_stay_as_they_are(spark, tmp_path
 def test_dear_routes_are_avoided_and_too_little_room_is_refused(spark, tmp_path):
     old = stored(spark, tmp_path / "old", *(["1"] * rows for rows in (40, 30)))
 
-    def across_racks(old_shard: int, new_shard: int) -> int:
-        return 0 if old_shard == new_shard else 1 if old_shard + new_shard == 3 else 10
+    def across_racks(old_shard: int, new_shards: np.ndarray) -> np.ndarray:
+        return np.select([new_shards == old_shard, old_shard + new_shards == 3], [0, 1], 10)
 
     new = old.reshard([40, 20, 40, 40], str(tmp_path / "new"), across_racks)
 
