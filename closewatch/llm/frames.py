@@ -35,9 +35,10 @@ class Carried:
     def columns(self) -> list[Column]:
         return [named(name).alias(alias) for name, alias in zip(self._names, self.aliases)]
 
-    def finish(self, rows: DataFrame) -> DataFrame:
-        """The kept columns under their own names again, followed by the results."""
-        return rows.select(*self.aliases, *self._results).toDF(*self._names, *self._results)
+    def finish(self, rows: DataFrame, only: Sequence[str] | None = None) -> DataFrame:
+        """The kept columns under their own names again, followed by the results or `only` some."""
+        results = only or self._results
+        return rows.select(*self.aliases, *results).toDF(*self._names, *results)
 
 
 def pack_row(docs: DataFrame) -> DataFrame:

@@ -7,11 +7,14 @@ then multiplied by one task, which accumulates overlaps panel by panel and keeps
 reach the threshold. Every pair lies in exactly one tile.
 
 Copies of a text are one row, and so are the fillings of one template, however many. Any other large
-family of near copies is spread over many tiles, and costs the square of its size in arithmetic.
+family of near copies is spread over many tiles. To list or count its links takes all of them, the
+square of its size. To find its members does not: tiles between rows that are known to be connected
+are left out.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -26,13 +29,16 @@ from closewatch.operators.joins import lookup, salted_join
 
 _PANEL_CELLS = 1 << 22
 _RESULTS = ("n_shingles", "component_id", "n_links", "is_first")
+_COMPONENT_RESULTS = ("n_shingles", "component_id", "is_linked", "is_first")
+_NO_FAMILY = 0
 
 
 @dataclass(frozen=True)
 class JaccardSettings:
     """Texts link if their sets of `width`-word shingles overlap in `percent` of their union.
 
-    The other three only size the work of one task, and never change the result.
+    The others never change the result. Three size the work of one task, and `crowded_blocks` is the
+    size of a family from which it pays to look for tiles that its components do not need.
     """
 
     width: int = 5
@@ -40,41 +46,60 @@ class JaccardSettings:
     shuffle_block_entries: int = 2_000_000
     block_entries: int = 500_000
     block_rows: int = 768
+    crowded_blocks: int = 8
 
     def __post_init__(self) -> None:
         if self.width < 1 or not 0 < self.percent <= 100:
             raise ValueError("width must be positive, and percent from 1 to 100")
 
 
-def _tiles(matrix: DataFrame, chosen: DataFrame, settings: JaccardSettings) -> GroupedData:
-    """The `chosen` rows of `matrix`, grouped by each pair of blocks in which they may link."""
+def _pieces(rows: DataFrame, key: str, settings: JaccardSettings) -> DataFrame:
+    """The number of blocks, `pieces`, that the rows of each `key` fill."""
     load = F.greatest(F.col("n_shingles") / settings.block_entries, F.lit(1 / settings.block_rows))
     # A sum of decimals comes out the same in any order, and so in any repeat of a task.
-    pieces = chosen.groupBy("anchor").agg(F.ceil(F.sum(load.cast("decimal(18,9)"))).alias("pieces"))
-    leading = (
-        lookup(chosen, pieces, "anchor")
-        .selectExpr("row", "n_shingles", "copies", "xxhash64(anchor, pmod(row, pieces)) AS block")
-        .join(matrix.select("row", "leading"), "row")
-        .withColumn("id", F.explode("leading"))
+    return rows.groupBy(key).agg(F.ceil(F.sum(load.cast("decimal(18,9)"))).alias("pieces"))
+
+
+def _blocked(rows: DataFrame, settings: JaccardSettings) -> DataFrame:
+    """Deal the rows of each `anchor` out to blocks of bounded size."""
+    return lookup(rows, _pieces(rows, "anchor", settings), "anchor").selectExpr(
+        "row", "n_shingles", "copies", "family", "xxhash64(anchor, pmod(row, pieces)) AS block"
     )
+
+
+def _by_tile(matrix: DataFrame, visits: DataFrame) -> GroupedData:
+    """The rows of `matrix`, once for each of their `visits` from a `block` to an `other`."""
+    return (
+        visits.join(matrix.select("row", "n_shingles", "columns"), "row")
+        .selectExpr("*", "least(block, other) AS low", "greatest(block, other) AS high")
+        .groupBy("low", "high")
+    )
+
+
+def _tiles(
+    matrix: DataFrame, blocked: DataFrame, percent: int, within_families: bool = True
+) -> GroupedData:
+    """The `blocked` rows of `matrix`, grouped by each pair of blocks in which they may link."""
+    leading = blocked.join(matrix.select("row", "leading"), "row")
+    leading = leading.withColumn("id", F.explode("leading"))
     holders = leading.groupBy("id", F.col("block").alias("other")).agg(
         F.min("n_shingles").alias("smallest"),
         F.max("n_shingles").alias("largest"),
         F.count("*").alias("members"),
+        F.max("family").alias("other_family"),
     )
-    within_reach = (
-        f"(block <> other OR members > 1) AND 100 * largest >= {settings.percent} * n_shingles"
-        f" AND 100 * n_shingles >= {settings.percent} * smallest"
-    )
-    return (
-        lookup(leading, holders, "id")
-        .where(within_reach)
-        .select("row", "copies", "block", "other")
-        .distinct()
-        .join(matrix.select("row", "n_shingles", "columns"), "row")
-        .selectExpr("*", "least(block, other) AS low", "greatest(block, other) AS high")
-        .groupBy("low", "high")
+    if within_families:
+        met = lookup(leading, holders, "id")
+    else:
+        # With the family in the join key, no row has to step through its own family's blocks.
+        visitors = holders.selectExpr("id", "other_family AS family").distinct()
+        foreign = f"family = {_NO_FAMILY} OR family <> other_family"
+        met = lookup(leading, lookup(holders, visitors, "id").where(foreign), ["id", "family"])
+    within_reach = met.where(
+        f"(block <> other OR members > 1) AND 100 * largest >= {percent} * n_shingles"
+        f" AND 100 * n_shingles >= {percent} * smallest"
     )
+    return _by_tile(matrix, within_reach.select("row", "copies", "block", "other").distinct())
 
 
 def _overlaps(columns: pa.ListArray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -133,7 +158,7 @@ class JaccardJoin:
         settings: JaccardSettings = JaccardSettings(),
         keep: Sequence[str] = DOC_ID,
     ) -> None:
-        self._settings, self._carried = settings, Carried(keep, _RESULTS)
+        self._settings, self._carried = settings, Carried(keep, _RESULTS + _COMPONENT_RESULTS)
         place = F.expr("struct(doc_id IS NULL AS unnamed, doc_id, xxhash64(text) AS text) AS place")
         texts = docs.select("text", place, *self._carried.columns())
         described = incidence.describe(texts, settings.width, ["place", *self._carried.aliases])
@@ -152,7 +177,7 @@ class JaccardJoin:
             settings.percent,
             settings.shuffle_block_entries,
         )
-        self._matrix = stash(matrix, "incidence")
+        self._matrix = stash(matrix, "incidence").withColumn("family", F.lit(_NO_FAMILY))
 
     def pairs(self) -> DataFrame:
         """Every link between different sets: `left_id`, `right_id`, `n_shared` and `n_union`.
@@ -167,7 +192,7 @@ class JaccardJoin:
             columns = [rows[left], rows[right], shared, sizes[left] + sizes[right] - shared]
             return pa.table(columns, ["a", "b", "n_shared", "n_union"])
 
-        tiles = _tiles(self._matrix, self._matrix, self._settings)
+        tiles = _tiles(self._matrix, _blocked(self._matrix, self._settings), percent)
         links = tiles.applyInArrow(list_links, "a long, b long, n_shared long, n_union long")
         for end in "ab":
             links = links.join(self._sets.selectExpr(f"row AS {end}", f"first AS {end}_first"), end)
@@ -178,21 +203,62 @@ class JaccardJoin:
             "n_union",
         )
 
-    def _linked_sets(self) -> DataFrame:
-        """Each `row` that links with other sets, with its `component` and their documents' number.
-
-        One row of each pattern is multiplied for all. Those have its links, and link with each
-        other if their shared shingles are enough for that.
-        """
-        percent = self._settings.percent
-        patterns = self._matrix.groupBy("pattern", "anchor", "n_shingles").agg(
+    @cached_property
+    def _patterns(self) -> DataFrame:
+        """The one row of each pattern that is multiplied for all."""
+        patterns = self._matrix.groupBy("pattern", "anchor", "n_shingles", "family").agg(
             F.min("row").alias("row"), F.sum("copies").alias("copies")
         )
-        patterns = stash(patterns, "patterns")
-        forest = _tiles(self._matrix, patterns, self._settings).applyInArrow(
-            lambda tile: _forest(tile, percent), "row long, root long, links long"
+        return stash(patterns, "patterns")
+
+    def _multiply(self, tiles: GroupedData) -> DataFrame:
+        percent, schema = self._settings.percent, "row long, root long, links long"
+        return stash(tiles.applyInArrow(lambda tile: _forest(tile, percent), schema), "link-forest")
+
+    def _whole_forest(self, rows: DataFrame) -> DataFrame:
+        """The `_forest` of every tile of `rows`."""
+        blocked = _blocked(rows, self._settings)
+        return self._multiply(_tiles(self._matrix, blocked, self._settings.percent))
+
+    def _spanning_forest(self, rows: DataFrame) -> DataFrame:
+        """Connects what `_whole_forest` does, but need not count every link.
+
+        Each block is first multiplied with itself, and the best-linked rows of its trees, at most
+        half of all, are joined in turn. What that connects beyond one block is a family. Only the
+        tiles within a family are then left out, and no link in those could connect anything new.
+        """
+        settings = self._settings
+        crowded = F.col("pieces") >= settings.crowded_blocks
+        if _pieces(rows, "anchor", settings).where(crowded).isEmpty():
+            return self._whole_forest(rows)
+
+        diagonal = _blocked(rows, settings).selectExpr("row", "copies", "block", "block AS other")
+        trees = self._multiply(_by_tile(self._matrix, diagonal))
+        hubs = trees.groupBy("root").agg(F.expr("max(struct(links, row)).row AS row"))
+        known = trees.union(self._spanning_forest(stash(rows.join(hubs, "row", "semi"), "hubs")))
+
+        parts = connected_components(known.select("row", "root")).toDF("row", "family")
+        members = rows.select("row", "n_shingles").join(parts, "row")
+        large = _pieces(members, "family", settings).where("pieces > 1")
+        regrouped = rows.drop("family").join(lookup(parts, large, "family"), "row", "left")
+        regrouped = regrouped.selectExpr(
+            "row",
+            "n_shingles",
+            "copies",
+            "coalesce(family, anchor) AS anchor",
+            f"coalesce(family, {_NO_FAMILY}) AS family",
         )
-        forest = stash(forest, "link-forest")
+        blocked = _blocked(stash(regrouped, "families"), settings)
+        between = _tiles(self._matrix, blocked, settings.percent, within_families=False)
+        return known.union(self._multiply(between))
+
+    def _linked_sets(self, forest: DataFrame) -> DataFrame:
+        """Each `row` that links with other sets, with its `component` and their documents' number.
+
+        All rows of a pattern have the links of the one in `forest`, and link with each other if
+        their shared shingles are enough for that.
+        """
+        percent, patterns = self._settings.percent, self._patterns
         linked_patterns = (
             patterns.join(forest.groupBy("row").agg(F.sum("links").alias("links")), "row", "left")
             .join(connected_components(forest.select("row", "root")), F.expr("row = node"), "left")
@@ -203,14 +269,9 @@ class JaccardJoin:
         members = lookup(self._matrix, linked_patterns, "pattern")
         return members.selectExpr("row", "component", links).where("links > 0")
 
-    def groups(self) -> DataFrame:
-        """One row per document, without ever listing the pairs of a group.
-
-        `component_id` is the smallest id that links lead to, `n_links` the number of documents
-        linked directly, and `is_first` marks the one id and text that stand for each group.
-        """
+    def _documents(self, forest: DataFrame) -> DataFrame:
         grouped = (
-            self._sets.join(self._linked_sets(), "row", "left")
+            self._sets.join(self._linked_sets(forest), "row", "left")
             .where("copies > 1 OR links > 0")
             .selectExpr(
                 "row",
@@ -222,14 +283,27 @@ class JaccardJoin:
         grouped = stash(grouped, "linked-sets")
         leaders = grouped.groupBy("component").agg(F.min("first").alias("leader"))
         led = lookup(grouped, leaders, "component").select("row", "n_links", "leader")
-        documents = salted_join(self._described, led, ["row"], "left").selectExpr(
+        return salted_join(self._described, led, ["row"], "left").selectExpr(
             *self._carried.aliases,
             "n_shingles",
             "coalesce(leader, place).doc_id AS component_id",
             "coalesce(n_links, 0) AS n_links",
+            "leader IS NOT NULL AS is_linked",
             "coalesce(leader, place) <=> place AS is_first",
         )
-        return self._carried.finish(documents)
+
+    def groups(self) -> DataFrame:
+        """One row per document, without ever listing the pairs of a group.
+
+        `component_id` is the smallest id that links lead to, `n_links` the number of documents
+        linked directly, and `is_first` marks the one id and text that stand for each group.
+        """
+        return self._carried.finish(self._documents(self._whole_forest(self._patterns)), _RESULTS)
+
+    def components(self) -> DataFrame:
+        """`groups` with `is_linked` for `n_links`. That spares a large family most of its tiles."""
+        documents = self._documents(self._spanning_forest(self._patterns))
+        return self._carried.finish(documents, _COMPONENT_RESULTS)
 
 
 def remove_near_duplicates(
@@ -237,8 +311,8 @@ def remove_near_duplicates(
 ) -> DataFrame:
     """The rows of `docs`, with just one left of each linked group: one with the smallest id."""
     keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
-    groups = JaccardJoin(keyed, settings, keep=["doc_id", "text_hash"]).groups()
-    counted = groups.where("n_links > 0").groupBy("doc_id", "text_hash", "is_first").count()
+    groups = JaccardJoin(keyed, settings, keep=["doc_id", "text_hash"]).components()
+    counted = groups.where("is_linked").groupBy("doc_id", "text_hash", "is_first").count()
     surplus = stash(counted.where("NOT is_first OR count > 1"), "near-duplicates")
 
     def matched(keys: DataFrame, how: str) -> DataFrame:

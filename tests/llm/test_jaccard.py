@@ -65,6 +65,36 @@ def test_links_and_groups_are_exact(spark, settings):
     assert values(join.pairs()) == [(*pair, *links[pair]) for pair in links if set(pair) <= firsts]
 
 
+def test_components_lose_no_link_where_families_are_left_out(spark):
+    texts = hard_corpus()
+    links = linked_pairs(texts)
+    roots, linked = smallest_reachable(len(texts), links), set(chain.from_iterable(links))
+
+    join = JaccardJoin(documents(spark, texts), JaccardSettings(block_rows=10, crowded_blocks=4))
+
+    assert values(join.components(), "doc_id", "component_id", "is_linked", "is_first") == [
+        (n, roots[n], n in linked, roots[n] == n) for n in range(len(texts))
+    ]
+
+
+def test_a_large_family_is_connected_without_multiplying_all_its_blocks(spark, monkeypatch):
+    random = Random(3)
+    base = prose(random, 400)
+    texts = [edited(random, base, 3) for _ in range(600)]
+    multiply, multiplied = JaccardJoin._multiply, []
+
+    def counting(join, tiles):
+        multiplied.extend(row["count"] for row in tiles.count().collect())
+        return multiply(join, tiles)
+
+    monkeypatch.setattr(JaccardJoin, "_multiply", counting)
+    found = JaccardJoin(documents(spark, texts), JaccardSettings(block_rows=20)).components()
+
+    assert values(found, "component_id") == [0] * len(texts)
+    # The whole product takes each row once for each of the 30 blocks.
+    assert sum(multiplied) < 8 * len(texts)
+
+
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     random = Random(2)
     one, two, three = (prose(random, 100) for _ in range(3))
