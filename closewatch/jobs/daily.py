@@ -29,6 +29,9 @@ from closewatch.sources.folders import literal_path, stamped_files
 from closewatch.sources.summaries import RunningSummary
 from closewatch.sources.warehouse import Warehouse, read_parquet
 
+# Staging must leave some cores free, or the chain of small jobs up to the digest waits for it.
+_STAGING_CORE_SHARE = 0.625
+
 
 def take_deliveries(
     warehouse: Warehouse, vendor: VendorFeed, period: str, as_of: date
@@ -101,6 +104,6 @@ def daily_run(
     return run_together(
         spark,
         load_and_screen,
-        lambda: write_staged_prices(listed, warehouse.folder("staging")),
+        lambda: write_staged_prices(listed, warehouse.folder("staging"), _STAGING_CORE_SHARE),
         lambda: warehouse.report("tickers_without_bars", listed_but_absent(watchlist, delivered)),
     )[0]

@@ -1,5 +1,7 @@
 """CSV files that one stage hands to the next: staged prices and the indicator snapshot."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,12 +16,19 @@ _TICKER_FOLDER = (
     r"if(yahoo_ticker RLIKE r'\A[A-Z0-9][A-Z0-9.-]{0,49}\z', yahoo_ticker, sha2(yahoo_ticker, 256))"
 )
 
+# On a local disk, Hadoop would put a hidden checksum file beside each ticker's.
+_NO_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
-def write_staged_prices(bars: DataFrame, path: str) -> None:
+def write_staged_prices(bars: DataFrame, path: str, core_share: float = 1) -> None:
     """Stage `bars` as CSV in a folder `ticker=<ticker>` each, replacing only those folders.
 
     Tasks get even ranges of the rows, so a ticker with a large share is spread over many. A
-    ticker's part files, in name order, have ascending dates.
+    ticker's part files, in name order, have ascending dates. The tasks run long, so a `core_share`
+    below one leaves cores to the jobs that run beside this one.
     """
     spark = bars.sparkSession
     if not all(name.startswith("ticker=") for name in folders.children(spark, path)):
@@ -29,10 +38,12 @@ def write_staged_prices(bars: DataFrame, path: str) -> None:
     )
     # The task that read a row comes last in the order, so that even equal rows can be divided.
     order = ["ticker", "bar_date", F.spark_partition_id()]
+    tasks = math.ceil(core_share * spark.sparkContext.defaultParallelism)
     (
-        rows.repartitionByRange(spark.sparkContext.defaultParallelism, *order)
+        rows.repartitionByRange(tasks, *order)
         .sortWithinPartitions("ticker", "bar_date")
         .write.partitionBy("ticker")
+        .options(**_NO_CHECKSUM_FILES)
         .options(**CSV_DIALECT, partitionOverwriteMode="dynamic", maxRecordsPerFile=LINES_PER_FILE)
         .csv(path, mode="overwrite", nullValue=NULL_TOKEN)
     )
