@@ -20,6 +20,13 @@ def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
+def local_path(spark: SparkSession, path: str) -> str | None:
+    """`path` as the operating system names it, if it lies on a local or mounted disk."""
+    file_system, location = resolve(spark, path)
+    uri = file_system.makeQualified(location).toUri()
+    return uri.getPath() if uri.getScheme() == "file" else None
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = resolve(spark, path)
     return file_system.exists(location)

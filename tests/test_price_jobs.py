@@ -5,10 +5,12 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from closewatch.jobs import prices
 from closewatch.schemas import STAGED_FIELDS
 from closewatch.session import session_setting
+from closewatch.sources import folders
 from closewatch.sources.exports import write_staged_prices
 from closewatch.sources.feeds import StagedFeed, VendorFeed
 from tests.builders import (
@@ -110,6 +112,43 @@ def test_copies_of_one_bar_are_staged_by_several_tasks(spark, tmp_path):
     assert len(read_csv_parts(tmp_path / "ticker=A")) == 4001
 
 
+def test_short_files_are_staged_and_restaged_without_a_commit_per_folder(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.delattr(DataFrameWriter, "csv")
+    staging = tmp_path / "staged 100%"
+    for close in ("1.5", "2.5"):
+        rows = [(str(day(n)), close, "1", "1", "1", "1", t) for n in (1, 0) for t in "AB"]
+        write_staged_prices(frame(spark, STAGED_FIELDS, rows), f"file://{staging}")
+
+        assert sorted(entry.name for entry in staging.iterdir()) == ["ticker=A", "ticker=B"]
+        lines = [f"{day(n)},{close},1,1,1,1,B" for n in (0, 1)]
+        assert read_csv_parts(staging / "ticker=B") == [STAGED_HEADER, *lines]
+
+
+def test_staged_files_are_the_same_on_a_disk_as_in_other_storage(spark, tmp_path, monkeypatch):
+    texts = [None, "", " A ", "NULL", 'a"b', "a,b", "a\nb", "a\r", "a\\", "#a", "é\U0001f4c8", "A.Q"]
+    dates = [str(day(0)), "#", "", None]
+    rows = [(bar_date, text, *"1111", text) for text in texts for bar_date in dates]
+
+    def staged(folder: Path) -> dict[str, bytes]:
+        write_staged_prices(frame(spark, STAGED_FIELDS, rows), str(folder), core_share=0.01)
+        return {part.parent.name: part.read_bytes() for part in folder.glob("*/*")}
+
+    on_disk = staged(tmp_path / "disk")
+    monkeypatch.setattr(folders, "local_path", lambda *_: None)
+    assert on_disk == staged(tmp_path / "other")
+    assert len(on_disk) == len(texts)
+
+
+def test_restaging_leaves_no_old_part_as_a_ticker_grows_and_shrinks(spark, tmp_path):
+    for close, copies in [("1", 1), ("2", 5000), ("3", 2), ("4", 1)]:
+        rows = [(str(day(n)), close, *"1111", "A") for n in range(copies)]
+        rows.append((str(day(0)), close, *"1111", "B"))
+        write_staged_prices(frame(spark, STAGED_FIELDS, rows), str(tmp_path))
+        assert values(StagedFeed(str(tmp_path)).read(spark), *STAGED_FIELDS) == sorted(rows)
+
+
 def test_a_line_wider_than_its_own_header_is_set_aside(warehouse, tmp_path):
     six = "Date,Open,High,Low,Close,Volume"
     files = {1: (f"{six},A,B", ",0,0"), 2: (six, ""), 3: (f"{six},A,B,C", ',0,0,"1,5"')}
