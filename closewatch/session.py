@@ -68,6 +68,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def planned_now(rows: DataFrame) -> DataFrame:
+    """`rows` with their scan cut into tasks by the present settings. Nothing is read yet."""
+    spark = rows.sparkSession
+    planned = spark._jsparkSession.createDataFrame(rows._jdf.rdd(), rows._jdf.schema())
+    return DataFrame(planned, spark)
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side, so that small ones leave no executor idle.
 

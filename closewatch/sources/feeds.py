@@ -27,7 +27,7 @@ from closewatch.functions.parsing import NULL_TOKEN
 from closewatch.operators.joins import balanced_join
 from closewatch.operators.ordering import number_rows
 from closewatch.schemas import Schema, conform, ddl
-from closewatch.session import materialize, unique_id
+from closewatch.session import materialize, planned_now, session_setting, unique_id
 from closewatch.settings import DEFAULT_WINDOWS, Windows
 from closewatch.sources import folders
 from closewatch.sources.warehouse import DataDir, read_parquet, table_path
@@ -49,6 +49,9 @@ CSV_DIALECT = {
 # A file that may hold quoted line breaks is read by a single task. This keeps that task small.
 LINES_PER_FILE = 1_000_000
 
+# Spark counts every file as 4 MB more than it is, which gives a task only a handful of short ones.
+_SHORT_FILE_COST = "32k"
+
 # With a Unicode noncharacter as null marker, an empty field is null but `""` stays empty text.
 _NEVER_IN_TEXT = chr(0xFFFF)
 
@@ -272,6 +275,11 @@ class StagedFeed(Feed):
             "misshapen",
         )
 
+    def _complete_files(self, scanned: DataFrame) -> DataFrame:
+        setting = "spark.sql.files.openCostInBytes"
+        with session_setting(scanned.sparkSession, setting, _SHORT_FILE_COST):
+            return planned_now(scanned)
+
 
 @dataclass(frozen=True)
 class SnapshotFeed(Feed):

@@ -22,8 +22,9 @@ from closewatch.operators.series import daily_closes, recent_closes
 from closewatch.plans.trades_sql import REALIZED_GAINS
 from closewatch.schemas import TABLES, conform
 from closewatch.session import materialize, session_setting
+from closewatch.sources.feeds import StagedFeed
 from closewatch.sources.warehouse import create_table, read_table, table_path
-from tests.builders import SAMPLE_RUN_DATE, day, frame, price_rows, values
+from tests.builders import SAMPLE_RUN_DATE, day, frame, price_rows, values, write_lines
 from tests.comparison import assert_matches_sql, physical_plan
 
 # With these limits Spark treats a few thousand rows as it would treat terabytes.
@@ -202,3 +203,17 @@ def test_a_list_of_many_pieces_keeps_its_order(skewed):
     assert (message.bullish, message.bearish) == (", ".join(tickers), "None")
     at_both_ends = [f"- {ticker}: RSI 80.0" for ticker in tickers if abs(int(ticker)) > 49000]
     assert message.overbought.split("\n") == at_both_ends
+
+
+def test_a_task_reads_many_short_staged_files(spark, tmp_path):
+    tickers = sorted(f"T{number}" for number in range(600))
+    for ticker in tickers:
+        part = tmp_path / f"ticker={ticker}" / "part-00000-a.csv"
+        write_lines(part, "header", f"{day(0)},1,1,1,1,1,{ticker}")
+
+    with session_setting(spark, "spark.sql.files.openCostInBytes", "4m"):
+        staged = StagedFeed(str(tmp_path)).read(spark)
+
+        assert spark.conf.get("spark.sql.files.openCostInBytes") == "4m"
+        assert 1 < staged.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism + 1
+        assert values(staged, "batch_id") == tickers
