@@ -43,7 +43,8 @@ def digest_snapshots(warehouse: Warehouse, snapshots: SnapshotFeed, digest: Dige
     posted, _ = run_together(
         warehouse.spark,
         lambda: _post(warehouse, "snapshots", digest, messages),
-        lambda: warehouse.report("unreadable_snapshots", lines.where("misshapen")),
+        # Spark refuses to count unparsed lines straight from their CSV files.
+        lambda: warehouse.report("unreadable_snapshots", materialize(lines.where("misshapen"))),
     )
     return posted
 

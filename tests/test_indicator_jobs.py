@@ -1,5 +1,6 @@
 """Snapshot files, the indicator table and digests. The corrupted input is made up."""
 
+import logging
 from decimal import Decimal
 from pathlib import Path
 
@@ -98,6 +99,19 @@ def test_a_digest_keeps_line_order_across_the_splits_of_a_file(spark, warehouse,
     assert values(warehouse.read_report("unreadable_snapshots"), "yahoo_ticker") == ["FLAT"]
 
 
+def test_a_digest_of_bundles_logs_its_unreadable_lines(warehouse, tmp_path, caplog):
+    lines = ("1,1,2024-01-01,2,1,35,UP", "1,2,2024-01-01,1,1,high,FLAT")
+    write_lines(tmp_path / "in" / "bundle.csv", f"snapshot_id,line_no,{HEADER}", *lines)
+    feed = SnapshotFeed(str(tmp_path / "in"), "bundles")
+
+    with caplog.at_level(logging.INFO, "closewatch"):
+        messages = digests.digest_snapshots(warehouse, feed, Digest(day(4)))
+
+    assert values(messages, "bullish") == ["UP"]
+    assert values(warehouse.read_report("unreadable_snapshots"), "yahoo_ticker") == ["FLAT"]
+    assert "1 rows need attention" in caplog.text
+
+
 def test_each_readable_watchlist_document_gets_a_message(spark, priced, tmp_path):
     write_lines(tmp_path / "lists" / "a.json", "{", '"tickers": ["UP", "UP"]', "}")
     write_lines(tmp_path / "lists" / "b.json", '{"tickers": []}')
