Recompute only assets with a late bar in late_bar_restatement

Symptom: late_bar_restatement shuffled 77 MB for 0.03 GB of input, half of it stored history whose indicators could not change.
Evidence: The history of every asset that got any new bar (13,644) crossed three shuffles, but only 2,627 of them got one before their last stored date.
Fix: Added bars are compared with each asset's latest stored date first, and those that merely extend a series are dropped. The remaining asset ids are still broadcast only if they measure small.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 385 -> 309 s, shuffle 0.80 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.16 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 117 -> 122 MB; at 6 GB of input CPU 1530 -> 735 s, shuffle 5.57 -> 2.61 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.93 GB, longest task 45 -> 18 s, peak JVM execution memory of a task 369 -> 336 MB; with hot keys, at 1 GB of input CPU 345 -> 319 s, shuffle 0.58 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.19 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 117 -> 121 MB.

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closewatch.functions.rounding import two_places
-from closewatch.operators.joins import broadcast_if_small
-from closewatch.operators.series import BY_DATE, SO_FAR, daily_closes, recent_closes
+from closewatch.operators.joins import broadcast_if_small, lookup
+from closewatch.operators.series import BY_DATE, SO_FAR, daily_closes, latest_dates, recent_closes
 from closewatch.operators.watchlists import watched_assets, watched_ids
 from closewatch.schemas import BAR_KEY, indicator_schema
 from closewatch.session import materialize
@@ -110,12 +110,20 @@ def gains_and_losses(closes: DataFrame, bars: int = DEFAULT_WINDOWS.rsi) -> Data
     )
 
 
+def _late_closes(prices: DataFrame, added: DataFrame) -> DataFrame:
+    """The `added` closes that a stored bar follows. Windows look back, so no other one matters."""
+    closes = added.where("close_price IS NOT NULL").select(*BAR_KEY, "close_price")
+    placed = lookup(closes, latest_dates(prices), "asset_id")
+    return placed.where("(bar_date > latest_date) IS NOT TRUE").drop("latest_date")
+
+
 def restated_by(
     prices: DataFrame, added: DataFrame, windows: Windows = DEFAULT_WINDOWS
 ) -> DataFrame:
     """Stored bars whose rounded indicators change once the unseen bars `added` join them.
 
-    Both versions are computed on one shuffle of the affected assets: first with the added bars,
+    A load extends most series at their end, which changes nothing, so only the assets with a late
+    bar are recomputed. Both versions share one ordering of their bars: first with the late ones,
     then again after dropping them.
     """
     types = indicator_schema(windows)
@@ -124,7 +132,7 @@ def restated_by(
         rounded = {f"{prefix}_{name}": two_places(name, types[name]) for name in windows.columns}
         return with_indicators(closes, windows).withColumns(rounded).drop(*windows.columns)
 
-    late = materialize(added.where("close_price IS NOT NULL").select(*BAR_KEY, "close_price"))
+    late = materialize(_late_closes(prices, added))
     affected = materialize(late.select("asset_id").distinct())
     merged = (
         daily_closes(prices, broadcast_if_small(affected))

@@ -18,6 +18,22 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled(result: DataFrame, metric: str = "shuffleRecordsWritten") -> int:
+    """Compute `result`, and sum one metric over all shuffles of its plan."""
+
+    def total(node) -> int:
+        name, children = node.nodeName(), node.children()
+        if name == "AdaptiveSparkPlan":
+            return total(node.executedPlan())
+        if name.endswith("QueryStage"):
+            return total(node.plan())
+        own = node.metrics().apply(metric).value() if name == "Exchange" else 0
+        return own + sum(total(children.apply(index)) for index in range(children.size()))
+
+    result.collect()
+    return total(result._jdf.queryExecution().executedPlan())
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A connection with one view per table of the folder."""
     connection = duckdb.connect()

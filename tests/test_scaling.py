@@ -13,7 +13,7 @@ from closewatch.operators.bars import judge_bars, within_reach
 from closewatch.operators.components import connected_components
 from closewatch.operators.digest import Digest
 from closewatch.operators.increments import around_dates_of
-from closewatch.operators.indicators import latest_indicators, with_indicators
+from closewatch.operators.indicators import latest_indicators, restated_by, with_indicators
 from closewatch.operators.joins import KeyFilter, broadcast_if_small, lookup, salted_join
 from closewatch.operators.ordering import running_total
 from closewatch.operators.portfolio import realized_gains
@@ -25,7 +25,7 @@ from closewatch.session import materialize, session_setting
 from closewatch.sources.feeds import StagedFeed
 from closewatch.sources.warehouse import create_table, read_table, table_path
 from tests.builders import SAMPLE_RUN_DATE, day, frame, price_rows, values, write_lines
-from tests.comparison import assert_matches_sql, physical_plan
+from tests.comparison import assert_matches_sql, physical_plan, shuffled
 
 # With these limits Spark treats a few thousand rows as it would treat terabytes.
 LARGE_DATA_SETTINGS = {
@@ -130,6 +130,19 @@ def test_copies_of_one_close_are_merged_before_their_asset_comes_together(skewed
     assert values(recent, "bars_back", "bar_date") == [(0, day(0)), (1, day(-1))]
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", -1])
+def test_a_series_that_only_grows_at_its_end_is_not_restated(spark, broadcast_limit):
+    long_series = price_rows(1, range(2000))
+    stored = frame(spark, "price_history", long_series + price_rows(2, [5] * 4, first=1))
+    added = frame(spark, "price_history", price_rows(1, [7], first=2000) + price_rows(2, [10]))
+
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", broadcast_limit):
+        changed = restated_by(stored, added)
+
+        assert 0 < shuffled(changed) < len(long_series) / 4
+        assert values(changed, "asset_id", "bar_date", "new_sma_5") == [(2, day(4), 6)]
+
+
 def test_labelling_spreads_a_mass_of_equal_prices(spark, skewed):
     assets = spark.range(1000).selectExpr("id AS asset_id", "string(id) AS yahoo_ticker")
     with session_setting(spark, "spark.sql.adaptive.skewJoin.enabled", False):

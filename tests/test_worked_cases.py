@@ -146,6 +146,35 @@ def test_a_late_bar_restates_only_the_windows_that_reach_it(spark):
     ]
 
 
+def test_restating_copes_with_nulls_repeats_and_empty_tables(spark):
+    def undated(asset_id: int, close: int) -> list[tuple]:
+        return [(None, *row[1:]) for row in price_rows(asset_id, [close])]
+
+    stored = prices(
+        spark,
+        price_rows(1, [10, None], 1) * 2 + price_rows(1, [12], 1) + undated(1, 99),
+        price_rows(2, [10]) + price_rows(2, [None], 2),
+        price_rows(3, [10], 1),
+        price_rows(4, [10]),
+        undated(5, 10),
+        price_rows(None, [10], 1),
+    )
+    added = prices(
+        spark,
+        price_rows(1, [20]) * 2 + price_rows(1, [30], 3),
+        price_rows(2, [20], 1),
+        price_rows(3, [None]),
+        undated(4, 20),
+        *(price_rows(asset_id, [20]) for asset_id in (5, 6, None)),
+    )
+
+    changed = values(restated_by(stored, added, SHORT), "asset_id", "bar_date", "new_sma_2")
+
+    assert changed == [(1, day(1), 16), (4, day(0), 15)]
+    assert restated_by(stored, prices(spark), SHORT).isEmpty()
+    assert restated_by(prices(spark), added, SHORT).isEmpty()
+
+
 def test_a_jump_a_gap_or_age_makes_a_signal_doubtful(spark):
     series = [price_rows(1, [10, 11], 19), price_rows(2, [10, 15], 19), price_rows(3, [10, 11])]
     stored = prices(spark, *series, price_rows(4, [10]), price_rows(4, [11], 20))
