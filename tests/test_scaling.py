@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from closewatch.operators.assets import with_tickers
 from closewatch.operators.bars import judge_bars, within_reach
+from closewatch.operators.batches import merge_repeats
 from closewatch.operators.components import connected_components
 from closewatch.operators.digest import Digest
 from closewatch.operators.increments import around_dates_of
@@ -19,8 +20,9 @@ from closewatch.operators.ordering import running_total
 from closewatch.operators.portfolio import realized_gains
 from closewatch.operators.screens import signal_lists
 from closewatch.operators.series import daily_closes, recent_closes
+from closewatch.plans.inputs import staged_batches
 from closewatch.plans.trades_sql import REALIZED_GAINS
-from closewatch.schemas import TABLES, conform
+from closewatch.schemas import BAR_VALUES, TABLES, conform
 from closewatch.session import materialize, session_setting
 from closewatch.sources.feeds import StagedFeed
 from closewatch.sources.warehouse import create_table, read_table, table_path
@@ -180,6 +182,12 @@ def test_gains_of_an_asset_that_spans_many_ranges(spark, skewed, tmp_path):
     assert_matches_sql(realized_gains(stored), REALIZED_GAINS, folder)
 
 
+def test_finding_conflicts_shuffles_little_more_than_the_lines_themselves(spark, sample_dir):
+    lines = staged_batches(spark, sample_dir)
+    plain = shuffled(lines.groupBy(*lines.columns).count(), "shuffleBytesWritten")
+    assert 0 < shuffled(merge_repeats(lines, BAR_VALUES), "shuffleBytesWritten") < 1.3 * plain
+
+
 def test_a_load_reads_only_its_own_dates_of_the_stored_table(spark, sample_dir):
     batch = frame(spark, "price_history", price_rows(1, [1, 2]))
     stored = around_dates_of(batch, read_table(spark, sample_dir, "price_history"))

@@ -2,10 +2,12 @@
 
 from datetime import date
 from decimal import Decimal
+from itertools import product
 
 from closewatch import Windows
 from closewatch.operators import backtests, episodes, portfolio, quality
 from closewatch.operators.assets import listings
+from closewatch.operators.batches import merged_values
 from closewatch.operators.indicators import restated_by
 from closewatch.operators.series import daily_closes, recent_closes
 from closewatch.operators.valuation import portfolio_value
@@ -175,6 +177,22 @@ def test_restating_copes_with_nulls_repeats_and_empty_tables(spark):
     assert restated_by(prices(spark), added, SHORT).isEmpty()
 
 
+def test_rows_conflict_unless_they_are_equal_in_values_and_nulls(spark):
+    bars = list(product([None, 0, 1], repeat=2))
+    groups = [group for size in (1, 2, 3) for group in product(bars, repeat=size)]
+    schema = {"key": "int", "price": "decimal(10,2)", "volume": "bigint"}
+    rows = frame(spark, schema, [(key, *bar) for key, group in enumerate(groups) for bar in group])
+
+    merged = rows.repartition(3).groupBy("key").agg(*merged_values(["price", "volume"]))
+
+    assert values(merged, "key", "copies", "conflicting") == [
+        (key, len(group), len(set(group)) > 1) for key, group in enumerate(groups)
+    ]
+    assert values(merged.where("NOT conflicting"), "key", "price", "volume") == [
+        (key, *group[0]) for key, group in enumerate(groups) if len(set(group)) == 1
+    ]
+
+
 def test_a_jump_a_gap_or_age_makes_a_signal_doubtful(spark):
     series = [price_rows(1, [10, 11], 19), price_rows(2, [10, 15], 19), price_rows(3, [10, 11])]
     stored = prices(spark, *series, price_rows(4, [10]), price_rows(4, [11], 20))
