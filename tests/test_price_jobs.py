@@ -5,6 +5,8 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrameWriter
 
 from closewatch.jobs import prices
@@ -172,6 +174,36 @@ def test_staged_files_are_chosen_by_pattern_and_taken_in_numeric_order(warehouse
     assert values(prices.load_prices(warehouse, feed), "close_price") == [2]
 
 
+@pytest.mark.parametrize("lines", [[], [("AAA", "NULL", 1)] * 2, [("NULL", day(0), 1)]])
+def test_a_load_without_a_keyed_bar_appends_nothing(warehouse, tmp_path, lines):
+    store(warehouse.root, assets=ASSETS, price_history=price_rows(1, [10]))
+    stage(tmp_path / "staged" / "a.csv", *lines)
+    assert prices.load_prices(warehouse, StagedFeed(str(tmp_path / "staged"))).isEmpty()
+    assert sum(values(warehouse.read_report("rejected_prices"), "copies")) == len(lines)
+
+
+def test_stored_bars_are_found_however_scattered_a_loads_dates_are(warehouse, tmp_path):
+    known = [-30_000, *range(0, 400, 9)]
+    history = [row for n in known for row in price_rows(1, [10], n)]
+    store(warehouse.root, assets=ASSETS, price_history=history)
+    bars = [("AAA", day(n), 1) for n in (*known, -20_000, 4)] * 2
+    stage(tmp_path / "staged" / "a.csv", ("AAA", "NULL", 1), *bars)
+
+    appended = prices.load_prices(warehouse, StagedFeed(str(tmp_path / "staged")))
+
+    assert values(appended, "bar_date") == [day(-20_000), day(4)]
+
+
+def test_models_can_still_be_applied_in_a_session_that_has_loaded(spark, warehouse, tmp_path):
+    store(warehouse.root, assets=ASSETS)
+    stage(tmp_path / "staged" / "a.csv", ("AAA", day(0), 1), ("AAA", day(1), 2))
+    loaded = prices.load_prices(warehouse, StagedFeed(str(tmp_path / "staged")))
+
+    labelled = loaded.selectExpr("volume", "double(close_price > 1) AS label")
+    examples = VectorAssembler(inputCols=["volume"], outputCol="features").transform(labelled)
+    assert len(LogisticRegression(maxIter=1).fit(examples).transform(examples).collect()) == 2
+
+
 def test_loading_appends_only_unseen_bars_of_sound_batches(warehouse, tmp_path):
     store(warehouse.root, assets=ASSETS, price_history=price_rows(1, [10], first=5))
     folder = tmp_path / "staged"

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from closewatch.operators.assets import with_tickers
 from closewatch.operators.bars import judge_bars, within_reach
-from closewatch.operators.batches import merge_repeats
+from closewatch.operators.batches import convert_staged, merge_repeats, vet_batches
 from closewatch.operators.components import connected_components
 from closewatch.operators.digest import Digest
 from closewatch.operators.increments import around_dates_of
@@ -23,7 +23,7 @@ from closewatch.operators.series import daily_closes, recent_closes
 from closewatch.plans.inputs import staged_batches
 from closewatch.plans.trades_sql import REALIZED_GAINS
 from closewatch.schemas import BAR_VALUES, TABLES, conform
-from closewatch.session import materialize, session_setting
+from closewatch.session import materialize, run_together, session_setting
 from closewatch.sources.feeds import StagedFeed
 from closewatch.sources.warehouse import create_table, read_table, table_path
 from tests.builders import SAMPLE_RUN_DATE, day, frame, price_rows, values, write_lines
@@ -196,6 +196,24 @@ def test_a_load_reads_only_its_own_dates_of_the_stored_table(spark, sample_dir):
     assert "GreaterThanOrEqual(bar_date,2024-01-01), LessThanOrEqual(bar_date,2024-01-02)" in plan
 
 
+def test_vetted_batches_need_no_further_pass_to_narrow_the_stored_table(spark, sample_dir):
+    line = (1, str(day(0)), *"11111", "AAA")
+    lines = frame(spark, "staged_prices", [line]).withColumn("misshapen", F.lit(False))
+    vetted = vet_batches(convert_staged(lines))
+    stored, assets = (read_table(spark, sample_dir, name) for name in ("price_history", "assets"))
+
+    def plan_load():
+        spark.sparkContext.setJobGroup("planning", "planning a load")
+        return vetted.unseen_in(stored, assets)
+
+    (new,) = run_together(spark, plan_load)
+
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("planning")
+    with session_setting(spark, "spark.sql.maxMetadataStringLength", 1000):
+        plan = physical_plan(new)
+    assert "GreaterThanOrEqual(bar_date,2024-01-01), LessThanOrEqual(bar_date,2024-01-01)" in plan
+
+
 def test_late_bars_do_not_make_a_load_read_all_the_years_between(spark):
     late = [-4000, *range(-2000, 1, 50)]
     batch = frame(spark, "price_history", [row for n in late for row in price_rows(1, [1], n)])
